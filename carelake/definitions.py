@@ -2,13 +2,32 @@
 
 ``sql/<query>.sql`` beside a query's code states its result. Those files read the landing tables
 under their own names, and shared views such as ``visits`` that lie in ``sql/views/<view>.sql``.
+A generated key, whose values are arbitrary, is left out of a definition.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 PACKAGE = Path(__file__).parent
 
+# Functions of one argument that the SQL files may call. They are expanded in place, because a
+# single statement cannot define any.
+MACROS = {
+    "as_text": "nullif($value, '')",
+    "as_time": (
+        "try_cast(regexp_extract(trim(translate(split_part($value, '.', 1), 'TZ', ' ')), "
+        r"'^\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z') AS TIMESTAMP)"
+    ),
+    "number_in": r"regexp_extract(trim($value), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z')",
+    "digits_in": r"regexp_extract(trim($value), '^[+-]?\d+\z')",
+    "proper_case": (
+        "nullif(array_to_string(list_transform(string_split($value, ' '), "
+        "lambda word: upper(word[1]) || lower(word[2:])), ' '), '')"
+    ),
+}
+MACRO_CALL = re.compile(rf"\b({'|'.join(MACROS)})\(((?:[^()]|\([^()]*\))*)\)")
+
 
 def defined_queries() -> list[str]:
     """The names of the queries whose result SQL can state."""
@@ -16,7 +35,12 @@ def defined_queries() -> list[str]:
 
 
 def query_sql(name: str) -> str:
-    """A query's definition as one statement, preceded by the views that it uses."""
+    """A query's definition as one statement."""
+    return with_views(_files("sql/*.sql")[name].read_text())
+
+
+def with_views(select: str) -> str:
+    """A ``SELECT`` as one statement that also defines the shared views it reads."""
     view_files = _files("sql/views/*.sql")
     views: dict[str, str] = {}
 
@@ -27,11 +51,12 @@ def query_sql(name: str) -> str:
                 add_views_of(definition)
                 views[source] = definition
 
-    body = _files("sql/*.sql")[name].read_text()
-    add_views_of(body)
-    steps = ",\n".join(f"{view} AS (\n{sql})" for view, sql in (views | {"result": body}).items())
-    return f"WITH {steps}\nSELECT * FROM result"
+    add_views_of(select)
+    steps = ",\n".join(f"{name} AS (\n{sql})" for name, sql in (views | {"result": select}).items())
+    statement = f"WITH {steps}\nSELECT * FROM result"
+    return MACRO_CALL.sub(lambda call: MACROS[call[1]].replace("$value", call[2]), statement)
 
 
+@cache
 def _files(pattern: str) -> dict[str, Path]:
     return {path.stem: path for path in PACKAGE.rglob(pattern)}

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 
 def named(**columns: Column | str) -> list[Column]:
-    """Each column, given as an expression or by its name, under its keyword."""
+    """Each column, given as an expression or by its name or path, under its keyword."""
     return [
-        (F.col(column) if isinstance(column, str) else column).alias(name)
+        F.expr(f"{column} AS `{name}`") if isinstance(column, str) else column.alias(name)
         for name, column in columns.items()
     ]
 

@@ -1,22 +1,22 @@
 """Constraint checks. Each returns what violates the constraint, so an empty result is a pass."""
 
+import json
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.text import recode
+from carelake.functions.records import named
 from carelake.operators.joins import union_all
 
 
-class ForeignKey(NamedTuple):
-    """``table.column`` must be null or occur in ``parent.parent_column``."""
+class TableColumn(NamedTuple):
+    """A column of a named table."""
 
     table: str
     column: str
-    parent: str
-    parent_column: str
 
 
 def first_broken_rule(rules: Mapping[str, Column]) -> Column:
@@ -50,51 +50,47 @@ def outside_domain(
     )
 
 
-def value_counts(
-    tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]
+def key_violations(
+    tables: Mapping[str, DataFrame], keys: Mapping[TableColumn, Sequence[TableColumn]]
 ) -> DataFrame:
-    """``num_rows`` per ``table_name``, ``column_name`` and non-null ``value``, as text.
+    """Check unique ``keys``, each of which is mapped to the columns that link to it.
 
-    However many columns are asked for, each table is read once and all share one shuffle.
+    Returns ``problem``, ``table_name``, ``column_name``, the ``value`` as text and its
+    ``num_rows``. The problem is ``repeated`` for a key value that occurs more than once, and
+    ``dangling`` for a link value that its key does not hold. Nulls pass.
+
+    There is no join. A key and its links form a family, and every value is counted once per member
+    of its family. So each table is read once, all checks share one shuffle, and a hot value is
+    reduced to its counts before it gets there.
     """
-    cells = union_all(
-        tables[table]
-        .select(F.lit(table).alias("table_name"), *(F.col(name).cast("string") for name in names))
-        .unpivot("table_name", list(names), "column_name", "value")
-        for table, names in columns.items()
-    )
-    return (
-        cells.where(F.col("value").isNotNull())
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.count("*").alias("num_rows"))
+    families = [[key, *links] for key, links in keys.items()]
+    cells = defaultdict(list)
+    for family, members in enumerate(families):
+        for member, (table, column) in enumerate(members):
+            cells[table].append(f"({family} AS family, {member} AS member, string(`{column}`) AS value)")
+    values = union_all(
+        tables[table].selectExpr(f"inline(array({', '.join(structs)}))")
+        for table, structs in cells.items()
     )
 
-
-def repeated_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The ``value_counts`` of values that occur more than once in a column that must be unique."""
-    return value_counts(tables, keys).where(F.col("num_rows") > 1)
-
-
-def dangling_links(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> DataFrame:
-    """The ``value_counts`` of link values that their parent table does not hold.
-
-    Both sides are counted before they meet, so the join sees a hot value once per link.
-    """
-    children = value_counts(tables, _by_table((link.table, link.column) for link in links))
-    parents = value_counts(tables, _by_table((link.parent, link.parent_column) for link in links))
-    place = F.concat_ws(".", "table_name", "column_name")
-    targets = {
-        f"{link.table}.{link.column}": f"{link.parent}.{link.parent_column}" for link in links
-    }
+    member, rows, held = F.col("member"), F.col("num_rows"), F.col("counts")[0]
+    counts = F.array(*(F.count_if(member == place) for place in range(max(map(len, families)))))
+    labels = F.from_json(F.lit(json.dumps(families)), "array<array<array<string>>>")
+    label = labels[F.col("family")][member]
     return (
-        children.withColumn("target", recode(place, targets))
-        .join(parents.select(place.alias("target"), "value"), ["value", "target"], "left_anti")
-        .select(*children.columns)
+        values.where("value IS NOT NULL")
+        .groupBy("value", "family")
+        .agg(counts.alias("counts"))
+        .where(held != 1)
+        .select("*", F.posexplode("counts").alias("member", "num_rows"))
+        .where((rows > 0) & ((member == 0) | (held == 0)))
+        .select(
+            *named(
+                problem=F.when(member == 0, "repeated").otherwise("dangling"),
+                table_name=label[0],
+                column_name=label[1],
+            ),
+            "value",
+            "num_rows",
+        )
     )
-
-
-def _by_table(columns: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
-    grouped: dict[str, list[str]] = {}
-    for table, column in dict.fromkeys(columns):
-        grouped.setdefault(table, []).append(column)
-    return grouped

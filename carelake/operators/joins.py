@@ -4,32 +4,25 @@ Nothing here forces a broadcast: Spark broadcasts the parents if their size allo
 shuffles both sides and lets adaptive execution split the hot partitions.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, parents: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``parents``, which hold each key once.
-
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle.
-    Parents that were just grouped by the key would skip theirs, and the hot key would stay in one
-    task. ``greatest(key, key)`` keeps the value but hides that partitioning from the planner.
-    """
-    reshuffled = parents.withColumns({key: F.greatest(key, key) for key in keys})
-    return rows.join(reshuffled, list(keys), how)
+    """Join ``rows`` to ``parents``, which hold each key once."""
+    return rows.join(_splittable(parents, parents.columns, keys), list(keys), how)
 
 
 def keep_matching(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows whose key is among ``parents``, which hold each key once."""
-    return lookup(rows, parents.select(key), key, how="left_semi")
+    return rows.join(_splittable(parents, [key], [key]), key, "left_semi")
 
 
 def drop_matching(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or not among ``parents``, which hold each key once."""
-    return lookup(rows, parents.select(key), key, how="left_anti")
+    return rows.join(_splittable(parents, [key], [key]), key, "left_anti")
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
@@ -40,3 +33,15 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def _splittable(parents: DataFrame, columns: Iterable[str], keys: Collection[str]) -> DataFrame:
+    """The parents' ``columns``, in a form that leaves adaptive execution free to split the join.
+
+    It splits a hot partition only if both sides come straight from a shuffle. Parents that were
+    just grouped by the key would skip theirs, and the hot key would stay in one task.
+    ``greatest(key, key)`` keeps the value but hides that partitioning from the planner.
+    """
+    return parents.selectExpr(
+        *(f"greatest(`{c}`, `{c}`) AS `{c}`" if c in keys else f"`{c}`" for c in columns)
+    )

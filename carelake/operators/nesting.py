@@ -34,21 +34,26 @@ def nest(parents: DataFrame, lists: Mapping[str, DataFrame], key: str) -> DataFr
 
 
 def nest_in_pages(
-    parents: DataFrame, lists: Mapping[str, DataFrame], key: str, page_size: int
+    parents: DataFrame,
+    lists: Mapping[str, DataFrame],
+    key: str,
+    page_size: int,
+    owners: Iterable[DataFrame] = (),
 ) -> DataFrame:
     """Like ``nest``, but a parent with more than ``page_size`` entries gets several rows.
 
     ``page`` counts from 0 up to ``num_pages``. Page 0 holds the newest entries, and a list read
-    page after page is whole and in order. No task ever holds more than one page of a parent.
+    page after page is whole and in order. No group ever holds more than one page.
+
+    Finding the large parents takes a pass over the entries' keys. ``owners`` can stand in for them
+    if they are cheaper to read: tables that hold each key at least as often.
     """
     single_page = {"page": F.lit(0), "num_pages": F.lit(1)}
-    large = large_groups(_stack(lists), key, page_size) if lists else None
+    keys = [rows.select(key) for rows in list(owners) or lists.values()]
+    large = large_groups(union_all(keys), key, page_size) if keys else None
     if large is None:
         return nest(parents, lists, key).withColumns(single_page)
 
-    short_lists = {name: drop_matching(rows, large, key) for name, rows in lists.items()}
-    short = nest(drop_matching(parents, large, key), short_lists, key).withColumns(single_page)
-
     order = [F.desc(column) for column in ("at", *lists)]
     paged = position_in_group(keep_matching(_stack(lists), large, key), key, order).withColumns(
         {
@@ -56,8 +61,13 @@ def nest_in_pages(
             "num_pages": (whole_quotient(F.col("group_size") - 1, page_size) + 1).cast("int"),
         }
     )
+    paged_keys = paged.where("position = 0").select(key)
     pages = _collect(paged, lists, key, *PAGE_COLUMNS)
-    return short.unionByName(lookup(pages, keep_matching(parents, large, key), key, how="inner"))
+    long = lookup(pages, keep_matching(parents, large, key), key, how="inner")
+
+    short_lists = {name: drop_matching(rows, large, key) for name, rows in lists.items()}
+    short = nest(drop_matching(parents, paged_keys, key), short_lists, key)
+    return short.withColumns(single_page).unionByName(long)
 
 
 def merge_pages(pages: DataFrame, sums: Sequence[str] = (), lists: Sequence[str] = ()) -> DataFrame:

@@ -21,12 +21,14 @@ from carelake.plans.population import conditions, facilities, patients
 from carelake.plans.population.views import PATIENT, Population, stored_population
 from carelake.sources.layers import Layer, Release
 
+DEFAULT_SEARCH = "Hypertension"
+
 
 def publish_staff_feeds(
     spark: SparkSession,
     document_folder: str,
     feed_folder: str,
-    search_pattern: str = "Hypertension",
+    search_pattern: str = DEFAULT_SEARCH,
     watched_facility: str | None = None,
 ) -> Release:
     """Replace the staff dashboard's four feeds. By default the busiest facility is watched."""

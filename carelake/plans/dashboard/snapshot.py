@@ -18,6 +18,11 @@ from carelake.sources.layers import Layer, Release
 
 SNAPSHOT = "snapshot"
 
+# How many facilities and conditions the dashboard ranks.
+BUSIEST_FACILITIES = 15
+COMMONEST_CONDITIONS = 20
+
+# The names of the metrics.
 TOTAL_PATIENTS = "total_patients"
 HIGH_COST_PATIENTS = "high_cost_patients"
 FACILITY_VISITS = "departments"
@@ -29,8 +34,8 @@ def refresh_snapshot(
     spark: SparkSession,
     document_folder: str,
     snapshot_folder: str,
-    facilities: int | None = 15,
-    conditions: int = 20,
+    facilities: int | None = BUSIEST_FACILITIES,
+    conditions: int = COMMONEST_CONDITIONS,
     **properties: Any,
 ) -> Release:
     """Replace the snapshot with counters from the stored documents.

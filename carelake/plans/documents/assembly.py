@@ -52,7 +52,7 @@ def document_pages(
         ),
     )
     entries = {name: LISTS[name](model) for name in lists}
-    pages = nest_in_pages(patients, entries, "patient_id", page_size)
+    pages = nest_in_pages(patients, entries, "patient_id", page_size, map(model.owners, lists))
     return pages.select(*_document(lists), *PAGE_COLUMNS)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from carelake.operators.joins import lookup
 from carelake.plans.model.schema import Model
 
 
+@cache
 def age_on(as_of: date) -> Column:
     """A patient's completed years on a day, dead or not."""
     return whole_years(F.col("birthdate"), moment(as_of))
 
 
+@cache
 def demographics(as_of: date) -> Column:
     """Who a patient is and where they live."""
     return record(

@@ -97,6 +97,8 @@ def _scaled(means: Sequence[float], deviations: Sequence[float]) -> list[Column]
 
 def _best_centres(points: DataFrame, k: int) -> list[list[float]]:
     points = checkpoint(points)
+    if len(few := points.take(k + 1)) <= k:
+        return sorted(point.features.tolist() for point in few)
 
     def attempt(mode: str, seed: int) -> tuple[int, float, list[list[float]]]:
         kmeans = KMeans(k=k, weightCol="weight", initMode=mode, seed=seed, maxIter=50, tol=0.01)

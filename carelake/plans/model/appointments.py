@@ -1,14 +1,18 @@
 """Appointments: the short visits of the classes that are booked."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.clinical import is_appointment_class
+from carelake.functions.records import named
 from carelake.functions.times import whole_hours, whole_minutes
 
 MAX_WHOLE_HOURS = 24
 
 
+@cache
 def is_appointment(max_hours: int = MAX_WHOLE_HOURS) -> Column:
     """Whether a visit is of a booked class and is open or at most ``max_hours`` whole hours long."""
     start, stop = F.col("start_time"), F.col("stop_time")
@@ -24,9 +28,11 @@ def appointments_of(visits: DataFrame, max_hours: int = MAX_WHOLE_HOURS) -> Data
         "patient_id",
         "org_id",
         "provider_id",
-        F.col("start_time").alias("appointment_datetime"),
-        minutes.cast("int").alias("duration_minutes"),
-        F.col("encounterclass").alias("appointment_class"),
+        *named(
+            appointment_datetime="start_time",
+            duration_minutes=minutes.cast("int"),
+            appointment_class="encounterclass",
+        ),
         "code",
         "description",
         "reason_code",

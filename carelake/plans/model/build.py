@@ -14,7 +14,7 @@ from carelake.operators.joins import lookup, union_all
 from carelake.operators.numbering import number_rows, with_unique_key
 from carelake.plans.model.appointments import appointments_of
 from carelake.plans.model.cohort import Sample
-from carelake.plans.model.schema import TABLES, Link, Model, StoredModel
+from carelake.plans.model.schema import TABLES, Link
 from carelake.plans.model.study import Study
 from carelake.plans.model.validation import model_violations, require_none
 from carelake.session import run_together
@@ -61,11 +61,10 @@ def publish_model(
     and so on in id order instead, which is the same on every run and costs a sort of each.
     """
     draft = layer.draft()
-    written = StoredModel(draft)
     levels = list(_parents_first(tables))
 
     def write(name: str) -> None:
-        rows, table = _linked_rows(study, name, written), TABLES[name]
+        rows, table = _linked_rows(study, name, draft), TABLES[name]
         if dense_keys and table.source_id:
             draft.write(name, number_rows(rows, [table.source_id], table.key))
         else:
@@ -91,7 +90,10 @@ def publish_table(study: Study, name: str, layer: Layer) -> Release:
     rows = study.in_use(name, study.select(name))
     for link in table.links:
         if not link.required:
-            rows = resolve_link(rows, link, study)
+            parents = study.select(link.parent, *TABLES[link.parent].identifiers)
+            # A visit puts its own parents in use, but a provider's home facility may not be.
+            parents = study.in_use(link.parent, parents) if name == "providers" else parents
+            rows = resolve_link(rows, link, parents)
     source_names = {link.column: TABLES[link.parent].source_id for link in table.links}
     outputs = {name: with_unique_key(rows.withColumnsRenamed(source_names), table.key)}
     if name in SCREENED_TABLES:
@@ -100,11 +102,11 @@ def publish_table(study: Study, name: str, layer: Layer) -> Release:
     draft = layer.draft()
     draft.write_all(outputs)
     if table.violations:
-        require_none(broken_rules(draft[name], table.content_rules()).groupBy("rule_name").count())
+        require_none(broken_rules(draft[name], table.content_rules).groupBy("rule_name").count())
     return draft.publish(window=str(study.window))
 
 
-def resolve_link(rows: DataFrame, link: Link, parents: Model) -> DataFrame:
+def resolve_link(rows: DataFrame, link: Link, parents: DataFrame) -> DataFrame:
     """Replace the source id in a link by the parent's key.
 
     Without a parent, a required link drops the row and an optional one becomes null.
@@ -112,17 +114,16 @@ def resolve_link(rows: DataFrame, link: Link, parents: Model) -> DataFrame:
     parent = TABLES[link.parent]
     if link.column == parent.source_id:
         return rows
-    keys = parents.select(link.parent, parent.source_id, parent.key).toDF(link.column, "_key")
+    keys = parents.selectExpr(f"{parent.source_id} AS {link.column}", f"{parent.key} AS _key")
     joined = lookup(rows, keys, link.column, how="inner" if link.required else "left")
-    return joined.withColumn(link.column, F.col("_key")).select(*rows.columns)
+    return joined.selectExpr(*(f"_key AS {c}" if c == link.column else c for c in rows.columns))
 
 
 def quarantine(study: Study, name: str) -> DataFrame:
     """A table's rejected candidates: the first rule that each breaks, and the row as JSON."""
-    rejected = study.in_use(name, study.screened(name).where(F.isnotnull("broken_rule")))
-    record = F.struct(*(column for column in rejected.columns if column != "broken_rule"))
-    return rejected.select(
-        F.lit(name).alias("table_name"), "broken_rule", F.to_json(record).alias("record")
+    rejected = study.in_use(name, study.screened(name).where("broken_rule IS NOT NULL"))
+    return rejected.selectExpr(
+        f"'{name}' AS table_name", "broken_rule", "to_json(struct(* EXCEPT (broken_rule))) AS record"
     )
 
 
@@ -140,14 +141,14 @@ def load_summary(model: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _linked_rows(study: Study, name: str, written: Model) -> DataFrame:
+def _linked_rows(study: Study, name: str, written: Mapping[str, DataFrame]) -> DataFrame:
     if name == "appointments":
-        return appointments_of(written.select("encounters"))
+        return appointments_of(written["encounters"])
     # Resolving the patient link drops strangers. Tables with ids of their own join first all the
     # same, because dropping their copies then shares that shuffle.
     rows = study.in_use(name, study.select(name, any_patient=TABLES[name].source_id is None))
     for link in TABLES[name].links:
-        rows = resolve_link(rows, link, written)
+        rows = resolve_link(rows, link, written[link.parent])
     return rows
 
 

@@ -1,6 +1,6 @@
 """Choose the patients of a study from the staged encounters."""
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,16 @@ class Sample(NamedTuple):
     size: int = 1000
     seed: int = 7
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read ``SIZE`` or ``SIZE:SEED``."""
+        return cls(*map(int, text.split(":")))
+
 
 def window_encounters(encounters: DataFrame, window: StudyWindow) -> DataFrame:
     """The encounters that have an id and a patient and start in the window, whatever their stop."""
-    identified = F.isnotnull("id") & F.isnotnull("patient")
-    return encounters.where(identified & window.covers(F.col("start_time")))
+    identified = F.expr("id IS NOT NULL AND patient IS NOT NULL")
+    return encounters.where(identified & window.covers("start_time"))
 
 
 def patient_pool(encounters: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carelake.functions.numbers import total
 from carelake.operators.joins import keep_matching, lookup, union_all
 from carelake.plans.model.schema import ENTITIES, TABLES
-from carelake.plans.model.validation import model_violations, require_none
+from carelake.plans.model.validation import key_and_link_violations, require_none
 from carelake.session import run_together, scratch_table
 from carelake.sources.layers import Layer, Release
 
@@ -36,7 +36,7 @@ def delete_records(spark: SparkSession, model_folder: str, requests: DataFrame)
     run_together(
         spark,
         {
-            "validate": lambda: require_none(model_violations(draft)),
+            "validate": lambda: require_none(key_and_link_violations(draft)),
             "summarize": lambda: draft.write(DELETION_SUMMARY, union_all(summaries.values())),
         },
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.operators.chains import follow_chains
 from carelake.operators.joins import lookup, union_all
 from carelake.plans.model.schema import ENTITIES, TABLES
-from carelake.plans.model.validation import model_violations, require_none
+from carelake.plans.model.validation import key_and_link_violations, require_none
 from carelake.session import checkpoint
 from carelake.sources.layers import Layer, Release
 
@@ -36,7 +36,8 @@ def rekey_records(spark: SparkSession, model_folder: str, requests: DataFrame) -
                 changed[name] = replace_ids(model[name], column, changes)
     draft.write_all(changed)
 
-    require_none(model_violations(draft))
+    source_ids = [TABLES[name].source_id for name in ENTITIES.values()]
+    require_none(key_and_link_violations(draft, source_ids))
     return draft.publish(window=model.properties["window"])
 
 

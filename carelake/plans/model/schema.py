@@ -3,12 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.clinical import APPOINTMENT_STATUSES
 from carelake.operators.joins import lookup
+from carelake.sources.extracts import LINK_FIELDS
 
 
 @dataclass(frozen=True)
@@ -40,15 +42,17 @@ class Table:
         """The columns that each identify a row."""
         return tuple(filter(None, (self.key, self.source_id, *self.unique)))
 
+    @cached_property
     def content_rules(self) -> dict[str, Column]:
         """The rules on a row's own values, as conditions that are true when they are broken."""
         missing = {f"missing_{column}": F.isnull(column) for column in self.required}
         return missing | {name: F.expr(condition) for name, condition in self.violations.items()}
 
+    @cached_property
     def row_rules(self) -> dict[str, Column]:
         """The ``content_rules``, and that identifiers and required links are filled."""
         filled = (*self.identifiers, *(link.column for link in self.links if link.required))
-        return {f"missing_{column}": F.isnull(column) for column in filled} | self.content_rules()
+        return {f"missing_{column}": F.isnull(column) for column in filled} | self.content_rules
 
 
 PATIENT = Link("patient_id", "patients", required=True)
@@ -96,13 +100,7 @@ TABLES = {
 }
 
 # The table of each entity that the records office can name in a request.
-ENTITIES = {
-    "patient": "patients",
-    "organization": "organizations",
-    "payer": "payers",
-    "provider": "providers",
-    "encounter": "encounters",
-}
+ENTITIES = {entity: table for table, entity in LINK_FIELDS.items()}
 
 
 class Model(ABC):
@@ -120,6 +118,10 @@ class Model(ABC):
         people outside the study may then be left in, which saves a join.
         """
 
+    def owners(self, table: str) -> DataFrame:
+        """The ``patient_id`` of every row of a table, and maybe more: a cheap bound on histories."""
+        return self.select(table, "patient_id", any_patient=True)
+
     def facilities(self) -> DataFrame:
         """The ``facility`` of each ``org_id``: its name, so equal names are one facility."""
         names = self.select("organizations", "org_id", "org_name")
@@ -138,4 +140,4 @@ class StoredModel(Model):
         self.tables = tables
 
     def select(self, table: str, *columns: str, any_patient: bool = False) -> DataFrame:
-        return self.tables[table].select(*columns or "*")
+        return self.tables[table].selectExpr(*columns or "*")

@@ -1,27 +1,24 @@
 """Which staged rows belong to the model, as views that read only the columns asked for."""
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.clinical import department_group, speciality_group
+from carelake.functions.records import named
 from carelake.operators.checks import first_broken_rule
 from carelake.operators.joins import keep_matching, lookup
 from carelake.plans.model.appointments import appointments_of
 from carelake.plans.model.cohort import Sample, cohort_encounters
 from carelake.plans.model.schema import PATIENT, TABLES, Model
+from carelake.sources.extracts import EXTRACTS, LINK_FIELDS
 from carelake.sources.landing import Landing
 from carelake.window import STUDY_WINDOW, StudyWindow
 
 # Staged columns that the model calls by another name.
 MODEL_NAMES = {
-    "patient": "patient_id",
-    "organization": "org_id",
-    "provider": "provider_id",
-    "payer": "payer_id",
-    "encounter": "encounter_id",
     "speciality": "specialty",
     "totalcost": "total_cost",
     "reasoncode": "reason_code",
@@ -44,76 +41,83 @@ class Study(Model):
     ) -> None:
         self.staged = staged
         self.window = window
-        self.kept_encounters = cohort_encounters(staged["encounters"], window, sample)
-        self._screened: dict[str, DataFrame] = {}
+        self._kept_encounters = cohort_encounters(staged["encounters"], window, sample)
+        self._candidate_views: dict[str, DataFrame] = {}
 
     def select(self, table: str, *columns: str, any_patient: bool = False) -> DataFrame:
         rows = self._accepted(table)
-        wanted = columns or rows.columns
+        wanted = columns or [column for column in rows.columns if column != "broken_rule"]
         return _without_copies(table, rows if any_patient else self._enrolled(table, rows), wanted)
 
+    def owners(self, table: str) -> DataFrame:
+        return self.staged[table].selectExpr("patient AS patient_id")
+
     def screened(self, table: str) -> DataFrame:
         """A table's candidates with their ``broken_rule``, which is null for the accepted ones."""
-        rows = self._screen(table)
+        rows = self._candidates(table)
         return _without_copies(table, self._enrolled(table, rows), rows.columns)
 
     def in_use(self, table: str, rows: DataFrame) -> DataFrame:
         """Narrow organizations or providers to those that a kept encounter names."""
-        if table not in ("organizations", "providers"):
-            return rows
-        key = TABLES[table].key
-        return keep_matching(rows, self._named(key), key)
+        return self._named(table, rows) if table in ("organizations", "providers") else rows
 
-    def _accepted(self, table: str) -> DataFrame:
-        return self._screen(table).where(F.isnull("broken_rule")).drop("broken_rule")
-
-    def _screen(self, table: str) -> DataFrame:
-        if table not in self._screened:
-            rows, rules = self._candidates(table), TABLES[table].content_rules()
-            columns = _links_first(table, rows.columns)
-            if table == "medications":
-                payers = self.select("payers", "payer_source_id", "payer_name")
-                rows = lookup(rows, payers, "payer_source_id")
-                rules["unknown_payer"] = F.isnotnull("payer_source_id") & F.isnull("payer_name")
-            verdict = first_broken_rule(rules).alias("broken_rule")
-            self._screened[table] = rows.select(*columns, verdict)
-        return self._screened[table]
+    def patients_with_visit_counts(self, *columns: str) -> DataFrame:
+        """The given columns of the patients, and their ``total_encounters``.
 
-    def _candidates(self, table: str) -> DataFrame:
+        The one pass that counts the visits also tells who is a patient of the study.
+        """
+        kept = _without_copies(
+            "encounters", self._candidates("encounters"), ["patient_id", "broken_rule"]
+        )
+        visits = F.count_if(F.isnull("broken_rule")).alias("total_encounters")
+        on_record = self.select("patients", "patient_id", *columns, any_patient=True)
+        return on_record.join(kept.groupBy("patient_id").agg(visits), "patient_id")
+
+    def _accepted(self, table: str) -> DataFrame:
         if table == "appointments":
             return appointments_of(self._accepted("encounters"))
+        return self._candidates(table).where("broken_rule IS NULL")
 
-        rows = self.kept_encounters if table == "encounters" else self.staged[table]
-        rows = rows.withColumnsRenamed(MODEL_NAMES)
-        key, source_id = TABLES[table].key, TABLES[table].source_id
-        if source_id:
-            identified = rows.where(F.isnotnull("id")).withColumn(key, F.col("id"))
-            rows = identified.withColumnRenamed("id", source_id)
-
-        match table:
-            case "providers":
-                return rows.withColumn("speciality_group", speciality_group(F.col("specialty")))
-            case "encounters":
-                return rows.withColumn("dept_group", department_group(F.col("encounterclass")))
-            case "medications":
-                return rows.withColumnRenamed("payer_id", "payer_source_id")
-            case "payer_transitions":
-                return keep_matching(rows, self.select("payers", "payer_id"), "payer_id")
+    def _candidates(self, table: str) -> DataFrame:
+        """Anyone's rows, copies included, under the model's names and with their ``broken_rule``."""
+        if table not in self._candidate_views:
+            rows = self._kept_encounters if table == "encounters" else self.staged[table]
+            if TABLES[table].source_id:
+                rows = rows.where("id IS NOT NULL")
+            self._candidate_views[table] = self._check_payer(table, rows.select(*_columns(table)))
+        return self._candidate_views[table]
+
+    def _check_payer(self, table: str, rows: DataFrame) -> DataFrame:
+        """An unknown payer drops a span of insurance and rejects a prescription."""
+        if table == "payer_transitions":
+            known = keep_matching(rows, self.select("payers", "payer_id"), "payer_id")
+            return known.selectExpr(*rows.columns)
+        if table == "medications":
+            payers = self.select("payers", "payer_source_id", "payer_name")
+            unknown = F.expr("payer_source_id IS NOT NULL AND payer_name IS NULL")
+            verdict = F.coalesce("broken_rule", F.when(unknown, "unknown_payer"))
+            checked = lookup(rows, payers, "payer_source_id").withColumn("broken_rule", verdict)
+            return checked.selectExpr(*rows.columns)
         return rows
 
     def _enrolled(self, table: str, rows: DataFrame) -> DataFrame:
         """Keep the rows of patients who have both a record and a kept encounter."""
         if table == "patients":
-            return keep_matching(rows, self._named("patient_id"), "patient_id")
+            return self._named(table, rows)
         if table in ("encounters", "appointments"):
-            on_record = self.select("patients", "patient_id", any_patient=True)
-            return keep_matching(rows, on_record, "patient_id")
+            return keep_matching(rows, self._on_record, "patient_id")
         if PATIENT in TABLES[table].links:
             return keep_matching(rows, self._patient_ids, "patient_id")
         return rows
 
-    def _named(self, link: str) -> DataFrame:
-        return self.kept_encounters.withColumnsRenamed(MODEL_NAMES).select(link).distinct()
+    def _named(self, table: str, rows: DataFrame) -> DataFrame:
+        key = TABLES[table].key
+        ids = self._kept_encounters.selectExpr(f"{LINK_FIELDS[table]} AS {key}").distinct()
+        return keep_matching(rows, ids, key)
+
+    @cached_property
+    def _on_record(self) -> DataFrame:
+        return self.staged["patients"].selectExpr("id AS patient_id").distinct()
 
     @cached_property
     def _patient_ids(self) -> DataFrame:
@@ -125,19 +129,34 @@ def open_study(spark: SparkSession, folder: str, window: StudyWindow = STUDY_WIN
     return Study(Landing(spark, folder).staged, window)
 
 
-def _links_first(table: str, columns: Sequence[str]) -> list[str]:
-    leading = (*TABLES[table].identifiers, *(link.column for link in TABLES[table].links))
-    return [column for column in dict.fromkeys([*leading, *columns]) if column in columns]
-
-
-def _without_copies(table: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+@cache
+def _columns(name: str) -> list[Column]:
+    """A table's columns from its staged ones: identifiers, links, values, groups and verdict."""
+    table = TABLES[name]
+    columns: dict[str, Column | str] = {}
+    if table.source_id:
+        columns |= dict.fromkeys(table.identifiers, "id")
+    columns |= {link.column: LINK_FIELDS[link.parent] for link in table.links}
+    values = [field for field in EXTRACTS[name].fields if field not in columns.values()]
+    columns |= {MODEL_NAMES.get(field, field): field for field in values}
+    if name == "providers":
+        columns["speciality_group"] = speciality_group(F.col("speciality"))
+    if name == "encounters":
+        columns["dept_group"] = department_group(F.col("encounterclass"))
+    return named(**columns, broken_rule=first_broken_rule(table.content_rules))
+
+
+def _without_copies(name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows that share an id are copies and count once; rows without an id of their own all count.
 
-    Grouping by the patient as well lets this reuse the shuffle of the join to the patients.
+    Grouping by the patient as well lets this reuse the shuffle of a join to the patients.
     """
-    identity = [column for column in TABLES[table].identifiers if column in rows.columns][:1]
+    table = TABLES[name]
+    identity = [table.key] if table.source_id else list(table.unique)
     if not identity:
-        return rows.select(*columns)
-    if "patient_id" in rows.columns:
-        identity.append("patient_id")
-    return rows.select(*dict.fromkeys([*identity, *columns])).distinct().select(*columns)
+        return rows.selectExpr(*columns)
+    if PATIENT in table.links:
+        identity.append(PATIENT.column)
+    helpers = [column for column in identity if column not in columns]
+    distinct = rows.selectExpr(*helpers, *columns).distinct()
+    return distinct.selectExpr(*columns) if helpers else distinct

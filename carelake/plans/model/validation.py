@@ -1,11 +1,15 @@
-"""Check stored tables against the model's constraints."""
+"""Check stored tables against the model's constraints.
 
-from collections.abc import Mapping
+Each check covers the model tables that are present, and returns ``num_rows`` per ``table_name``
+and broken ``rule_name``. A sound model gives no rows.
+"""
+
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.checks import ForeignKey, broken_rules, dangling_links, repeated_keys
+from carelake.operators.checks import TableColumn, broken_rules, key_violations
 from carelake.operators.joins import union_all
 from carelake.plans.model.schema import TABLES
 
@@ -15,33 +19,38 @@ class InvalidModel(ValueError):
 
 
 def model_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``num_rows`` per ``table_name`` and broken ``rule_name``; empty for a sound model.
+    """Every broken constraint."""
+    return row_violations(tables).union(key_and_link_violations(tables))
 
-    Covers required values, time order, durations, statuses, unique keys and links of those model
-    tables that are present.
-    """
-    present = {name: table for name, table in TABLES.items() if name in tables}
-    keys = {name: table.identifiers for name, table in present.items()}
-    links = [
-        ForeignKey(name, link.column, link.parent, link.column)
-        for name, table in present.items()
-        for link in table.links
-    ]
 
-    def by_column(problem: str, values: DataFrame) -> DataFrame:
-        rule = F.concat(F.lit(f"{problem}_"), "column_name")
-        return values.select("table_name", rule.alias("rule_name"), "num_rows")
+def row_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Missing required values, stops before starts, negative durations and unknown statuses."""
+    broken = union_all(
+        broken_rules(tables[name], table.row_rules).selectExpr(f"'{name}' AS table_name", "rule_name")
+        for name, table in TABLES.items()
+        if name in tables
+    )
+    return broken.groupBy("table_name", "rule_name").agg(F.count("*").alias("num_rows"))
 
-    found = [
-        broken_rules(tables[name], table.row_rules()).select(
-            F.lit(name).alias("table_name"), "rule_name", F.lit(1).alias("num_rows")
-        )
+
+def key_and_link_violations(
+    tables: Mapping[str, DataFrame], only: Collection[str] | None = None
+) -> DataFrame:
+    """Repeated identifiers and dangling links, in all such columns or ``only`` the named ones."""
+    present = {name: table for name, table in TABLES.items() if name in tables}
+    keys = {
+        TableColumn(name, column): [
+            TableColumn(child, column)
+            for child in present
+            for link in present[child].links
+            if (link.parent, link.column) == (name, column)
+        ]
         for name, table in present.items()
-    ]
-    found.append(by_column("repeated", repeated_keys(tables, keys)))
-    if links:
-        found.append(by_column("dangling", dangling_links(tables, links)))
-    per_rule = union_all(found).groupBy("table_name", "rule_name")
+        for column in table.identifiers
+        if only is None or column in only
+    }
+    rule = F.concat_ws("_", "problem", "column_name").alias("rule_name")
+    per_rule = key_violations(tables, keys).groupBy("table_name", rule)
     return per_rule.agg(F.sum("num_rows").alias("num_rows"))
 
 

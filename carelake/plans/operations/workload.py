@@ -56,17 +56,16 @@ def provider_daily_workload(
     providers = _providers(model)
     if provider_source_id is not None:
         providers = providers.where(F.col("provider_source_id") == provider_source_id)
-    start = F.col("appointment_datetime")
     appointments = model.select(
         "appointments", "provider_id", "appointment_datetime", "duration_minutes"
-    ).where(StudyWindow(first_day, last_day + timedelta(days=1)).covers(start))
+    ).where(StudyWindow(first_day, last_day + timedelta(days=1)).covers("appointment_datetime"))
     return (
         lookup(appointments, providers, "provider_id", how="inner")
         .groupBy(
             "provider_source_id",
             "provider_name",
             "department",
-            start.cast("date").alias("appt_date"),
+            F.col("appointment_datetime").cast("date").alias("appt_date"),
         )
         .agg(*_load(), _mean_minutes().alias("avg_minutes"))
     )

@@ -77,17 +77,19 @@ class StudyPopulation(Population):
         self.as_of = as_of
 
     def patients(self, *columns: str, **diagnosis_counts: DescriptionTest) -> DataFrame:
-        rows = self.study.select("patients", "patient_id", *self._sources(columns))
         if "total_encounters" in columns:
-            visits = self.study.select("encounters", "patient_id")
-            rows = _with_counts(rows, visits, {"total_encounters": F.count("*")})
+            rows = self.study.patients_with_visit_counts(*self._sources(columns))
+        else:
+            rows = self.study.select("patients", "patient_id", *self._sources(columns))
 
         description = F.col("description")
         counts = {name: F.count_if(test(description)) for name, test in diagnosis_counts.items()}
         if "total_conditions" in columns:
             counts["total_conditions"] = F.count("*")
         if counts:
-            rows = _with_counts(rows, self.study.select("conditions", any_patient=True), counts)
+            diagnoses = self.study.select("conditions", any_patient=True).groupBy("patient_id")
+            rows = rows.join(diagnoses.agg(*named(**counts)), "patient_id", "left")
+            rows = rows.fillna(0, list(counts))
         return rows.select(*map(self._column, (PATIENT, *columns)), *diagnosis_counts)
 
     def visits(self, *columns: str) -> DataFrame:
@@ -182,8 +184,3 @@ def open_population(spark: SparkSession, landing_folder: str) -> Population:
 def stored_population(spark: SparkSession, document_folder: str) -> Population:
     """The population of the current document collection."""
     return DocumentPopulation(read_documents(spark, document_folder))
-
-
-def _with_counts(patients: DataFrame, rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
-    counted = patients.join(rows.groupBy("patient_id").agg(*named(**counts)), "patient_id", "left")
-    return counted.withColumns({name: or_zero(name) for name in counts})

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.clinical import is_appointment_class
+from carelake.functions.records import named
 from carelake.functions.times import whole_minutes
 from carelake.operators import checks
 from carelake.operators.joins import union_all
-from carelake.sources.extracts import EXTRACTS, MODEL_EXTRACTS
+from carelake.sources.extracts import EXTRACTS, LINK_FIELDS, MODEL_EXTRACTS
 
 REQUIRED_COLUMNS = {
     "patients": ("id",),
@@ -23,35 +24,25 @@ REQUIRED_COLUMNS = {
     "payer_transitions": ("patient", "payer"),
 }
 
-# A column of one of these names holds an id of that table, in whichever extract it occurs.
-LINK_TARGETS = {
-    "patient": "patients",
-    "organization": "organizations",
-    "provider": "providers",
-    "payer": "payers",
-    "encounter": "encounters",
-}
-
 
 def unreadable_values(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The non-empty texts in typed fields that staging turns into null, with their row counts."""
+    finding = ("table_name", "column_name", "raw_value")
 
     def unreadable(table: str) -> DataFrame:
-        cells = (
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.when(kind.convert(F.col(name)).isNull(), F.col(name)).alias("raw_value"),
-            )
-            for name, kind in EXTRACTS[table].fields.items()
+        extract = EXTRACTS[table]
+        lost = (
+            F.struct(F.lit(name), F.when(F.isnull(extract.conversions[name]), F.col(name)))
+            for name, kind in extract.fields.items()
             if kind.typed
         )
-        parsed = raw[table].select(F.array(*cells).alias("cells"))
-        return parsed.select(F.lit(table).alias("table_name"), F.inline("cells"))
+        parsed = raw[table].select(F.array(*lost).alias("lost"))
+        return parsed.select(F.lit(table), F.inline("lost")).toDF(*finding)
 
     return (
         union_all(map(unreadable, raw))
         .where(F.col("raw_value") != "")
-        .groupBy("table_name", "column_name", "raw_value")
+        .groupBy(*finding)
         .agg(F.count("*").alias("num_rows"))
     )
 
@@ -85,16 +76,20 @@ def missing_values(staged: Mapping[str, DataFrame]) -> DataFrame:
 
 def repeated_ids(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Ids that occur more than once in their table, exact copies included."""
-    repeated = checks.repeated_keys(staged, dict.fromkeys(LINK_TARGETS.values(), ("id",)))
-    return repeated.select("table_name", F.col("value").alias("source_id"), "num_rows")
+    keys = {checks.TableColumn(table, "id"): () for table in LINK_FIELDS}
+    repeated = checks.key_violations(staged, keys)
+    return repeated.select("table_name", *named(source_id="value"), "num_rows")
 
 
 def broken_links(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Ids that a link names but its parent extract does not hold."""
-    links = [
-        checks.ForeignKey(table, column, LINK_TARGETS[column], "id")
-        for table, extract in MODEL_EXTRACTS.items()
-        for column in extract.fields
-        if column in LINK_TARGETS
-    ]
-    return checks.dangling_links(staged, links).withColumnRenamed("value", "missing_id")
+    keys = {
+        checks.TableColumn(parent, "id"): [
+            checks.TableColumn(table, link)
+            for table, extract in MODEL_EXTRACTS.items()
+            if link in extract.fields
+        ]
+        for parent, link in LINK_FIELDS.items()
+    }
+    dangling = checks.key_violations(staged, keys).where("problem = 'dangling'")
+    return dangling.select("table_name", "column_name", *named(missing_id="value"), "num_rows")

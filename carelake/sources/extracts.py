@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from carelake.functions import parsing, text
+from carelake.functions.records import named
 
 
 @dataclass(frozen=True)
@@ -56,9 +57,14 @@ class Extract:
         """Clean and type every field. No row is dropped or merged."""
         return raw.select(*self._staged_columns)
 
+    @cached_property
+    def conversions(self) -> dict[str, Column]:
+        """The staged value of each field. They are built once, since every query needs some."""
+        return {name: kind.convert(F.col(name)) for name, kind in self.fields.items()}
+
     @cached_property
     def _staged_columns(self) -> list[Column]:
-        return [kind.convert(F.col(name)).alias(name) for name, kind in self.fields.items()]
+        return named(**self.conversions)
 
 
 # The extracts from which the relational model is built.
@@ -237,3 +243,12 @@ SUPPLEMENTARY_EXTRACTS = {
 }
 
 EXTRACTS = MODEL_EXTRACTS | SUPPLEMENTARY_EXTRACTS
+
+# The extracts that have ids, and the field in which any other extract refers to them.
+LINK_FIELDS = {
+    "patients": "patient",
+    "organizations": "organization",
+    "providers": "provider",
+    "payers": "payer",
+    "encounters": "encounter",
+}

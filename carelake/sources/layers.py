@@ -39,9 +39,14 @@ class Release(Mapping[str, DataFrame]):
         self.number = number
         self.properties = properties
         self._tables = tables
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(name, StructType.fromJson(self._tables[name]["schema"]))
+        # Written files never change, so each folder is listed only once.
+        path = self.path(name)
+        if path not in self._opened:
+            self._opened[path] = self.read(name, StructType.fromJson(self._tables[name]["schema"]))
+        return self._opened[path]
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables

@@ -11,7 +11,7 @@ from carelake.operators.checks import first_broken_rule
 from carelake.operators.joins import keep_matching
 from carelake.operators.ranking import largest_first, top
 from carelake.plans.dashboard import activity
-from carelake.plans.dashboard.snapshot import SNAPSHOT
+from carelake.plans.dashboard.snapshot import COMMONEST_CONDITIONS, SNAPSHOT
 from carelake.plans.model.schema import TABLES
 from carelake.sources.extracts import EXTRACTS
 from carelake.sources.layers import Layer
@@ -74,7 +74,7 @@ def start_condition_ranking(
     raw_conditions: DataFrame,
     patients: DataFrame,
     output_folder: str,
-    k: int = 20,
+    k: int = COMMONEST_CONDITIONS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish the ``k`` commonest conditions of the model's ``patients`` after each batch.
@@ -84,7 +84,7 @@ def start_condition_ranking(
     members = patients.select(F.col("patient_source_id").alias("patient"))
 
     def count(batch: DataFrame) -> DataFrame:
-        complete = first_broken_rule(TABLES["conditions"].content_rules()).isNull()
+        complete = first_broken_rule(TABLES["conditions"].content_rules).isNull()
         diagnoses = EXTRACTS["conditions"].stage(batch).where(complete)
         one = F.lit(1).cast("bigint").alias("num_records")
         return keep_matching(diagnoses, members, "patient").select("description", one)

@@ -5,8 +5,7 @@ from datetime import date, timedelta
 from typing import Self
 
 from pyspark.sql import Column
-
-from carelake.functions.times import moment
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -44,9 +43,9 @@ class StudyWindow:
         """The first and last year, such as ``2017-2018``."""
         return f"{self.years[0]}-{self.years[-1]}"
 
-    def covers(self, time: Column) -> Column:
-        """Whether ``time`` lies in the window."""
-        return (time >= moment(self.start)) & (time < moment(self.end))
+    def covers(self, time: str) -> Column:
+        """Whether the column ``time`` lies in the window."""
+        return F.expr(f"{time} >= TIMESTAMP_NTZ '{self.start}' AND {time} < TIMESTAMP_NTZ '{self.end}'")
 
 
 STUDY_WINDOW = StudyWindow.of_years(2017, 2018)
