@@ -1,3 +1,3 @@
-"""Hospital analytics on Spark: from CSV extracts to a validated model, reports and live counters."""
+"""Hospital analytics on Spark: from CSV extracts to a checked model, reports and live counters."""
 
 __version__ = "0.1.0"

@@ -188,10 +188,14 @@ def executive_feeds(
 def reconcile(spark: SparkSession, warehouse: str, live: str | None = None) -> None:
     """Compare the patients in the model, in the documents and on the dashboard."""
     folders = refresh_jobs.LayerFolders.under(warehouse)
+    if live is None:
+        counters = read_snapshot(spark, folders.snapshot)
+    else:
+        counters = Layer(spark, live).current()["counters"]
     refresh_jobs.reconcile(
         Layer(spark, folders.model).current()["patients"],
         document_jobs.read_documents(spark, folders.documents),
-        Layer(spark, live).current()["counters"] if live else read_snapshot(spark, folders.snapshot),
+        counters,
     ).show()
 
 
@@ -238,6 +242,13 @@ def ingest(
     EncounterIngest(spark, target, patients, window).start(encounters, interval).awaitTermination()
 
 
+@command
+def superseded(spark: SparkSession, layer: str) -> None:
+    """List the folders that a layer's current release no longer needs. Nothing is removed."""
+    for path in Layer(spark, layer).superseded():
+        print(path)
+
+
 @command
 def query(spark: SparkSession, name: str, landing: str, output: str | None = None) -> None:
     """Run one query on a landing folder."""
@@ -262,7 +273,8 @@ def build_parser() -> argparse.ArgumentParser:
                 arguments.add_argument(option, default=parameter.default, **OPTIONS[parameter.name])
             else:
                 choices = all_queries() if (name, parameter.name) == ("query", "name") else None
-                arguments.add_argument(parameter.name, metavar=parameter.name.upper(), choices=choices)
+                placeholder = parameter.name.upper()
+                arguments.add_argument(parameter.name, metavar=placeholder, choices=choices)
     return parser
 
 

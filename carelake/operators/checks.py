@@ -67,7 +67,8 @@ def key_violations(
     cells = defaultdict(list)
     for family, members in enumerate(families):
         for member, (table, column) in enumerate(members):
-            cells[table].append(f"({family} AS family, {member} AS member, string(`{column}`) AS value)")
+            cell = f"struct({family} AS family, {member} AS member, string(`{column}`) AS value)"
+            cells[table].append(cell)
     values = union_all(
         tables[table].selectExpr(f"inline(array({', '.join(structs)}))")
         for table, structs in cells.items()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.numbers import whole_quotient
 from carelake.operators.joins import drop_matching, keep_matching, lookup, union_all
-from carelake.operators.sequences import large_groups, position_in_group
+from carelake.operators.sequences import position_in_group
 
 PAGE_COLUMNS = ("page", "num_pages")
 
@@ -29,7 +29,8 @@ def nest(parents: DataFrame, lists: Mapping[str, DataFrame], key: str) -> DataFr
     """
     if not lists:
         return parents
-    nested = parents.join(_collect(_stack(lists), lists, key), key, "left")
+    # Spark sizes a list as if it had one entry, so it is told not to consider a broadcast.
+    nested = parents.join(_collect(_stack(lists), lists, key).hint("merge"), key, "left")
     return nested.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
@@ -37,20 +38,16 @@ def nest_in_pages(
     parents: DataFrame,
     lists: Mapping[str, DataFrame],
     key: str,
+    large: DataFrame | None,
     page_size: int,
-    owners: Iterable[DataFrame] = (),
 ) -> DataFrame:
-    """Like ``nest``, but a parent with more than ``page_size`` entries gets several rows.
+    """Like ``nest``, but the parents in ``large`` get one row per ``page_size`` entries.
 
-    ``page`` counts from 0 up to ``num_pages``. Page 0 holds the newest entries, and a list read
-    page after page is whole and in order. No group ever holds more than one page.
-
-    Finding the large parents takes a pass over the entries' keys. ``owners`` can stand in for them
-    if they are cheaper to read: tables that hold each key at least as often.
+    ``large`` comes from ``large_groups`` and may name parents that turn out to be small. ``page``
+    counts from 0 up to ``num_pages``. Page 0 holds the newest entries, and a list read page after
+    page is whole and in order. No group ever holds more than one page.
     """
     single_page = {"page": F.lit(0), "num_pages": F.lit(1)}
-    keys = [rows.select(key) for rows in list(owners) or lists.values()]
-    large = large_groups(union_all(keys), key, page_size) if keys else None
     if large is None:
         return nest(parents, lists, key).withColumns(single_page)
 
@@ -80,14 +77,16 @@ def merge_pages(pages: DataFrame, sums: Sequence[str] = (), lists: Sequence[str]
     if not sums and not lists:
         return pages.where(F.col("page") == 0).select(*columns)
 
+    def added(name: str) -> Column:
+        return F.sum(name).cast(pages.schema[name].dataType).alias(name)
+
     def joined(name: str) -> Column:
         return F.flatten(F.sort_array(F.collect_list(F.struct("page", name)))[name]).alias(name)
 
     merged = (
         pages.where(F.col("num_pages") > 1)
         .groupBy(*(column for column in columns if column not in (*sums, *lists)))
-        .agg(*(F.sum(name).cast(pages.schema[name].dataType).alias(name) for name in sums),
-             *map(joined, lists))
+        .agg(*map(added, sums), *map(joined, lists))
     )
     return pages.where(F.col("num_pages") == 1).select(*columns).unionByName(merged)
 

@@ -1,4 +1,4 @@
-"""Top-k reports and the figures that accompany them."""
+"""Top-k reports."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,12 @@ def top(rows: DataFrame, k: int, order: list[Column]) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
 
 
+def most_frequent(rows: DataFrame, k: int, count: str) -> DataFrame:
+    """The ``k`` rows that occur most often, each once with its ``rank`` and its ``count``."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(count))
+    return top(counted, k, largest_first(count, *rows.columns))
+
+
 def top_per_group(rows: DataFrame, group: str, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank``.
 
@@ -25,17 +31,3 @@ def top_per_group(rows: DataFrame, group: str, k: int, order: list[Column]) -> D
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
-
-
-def row_count(rows: DataFrame) -> Column:
-    """The number of ``rows`` as a scalar subquery, for use in the columns of another table."""
-    return rows.agg(F.count("*")).scalar()
-
-
-def as_list(report: DataFrame, *fields: Column | str, order: Column | str = "rank") -> Column:
-    """A short report as one array of structs, by ``order`` and then by its fields, ascending.
-
-    The whole report ends up in one value, so it must be bounded: a top-k or a directory.
-    """
-    entries = report.select(F.struct(order, F.struct(*fields).alias("entry")).alias("ordered"))
-    return entries.agg(F.sort_array(F.collect_list("ordered"))["entry"]).scalar()

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.functions.numbers import or_zero
+from carelake.functions.records import named, record
 from carelake.operators.joins import drop_matching, keep_matching, lookup
 from carelake.operators.numbering import number_rows, with_unique_key
-from carelake.session import checkpoint, scratch_table
+from carelake.session import scratch_table
 
-MAX_ROWS_PER_WINDOW = 1_000_000
+# A group of up to this many rows is no burden for the task that sorts it.
+MAX_ROWS_PER_WINDOW = 20_000
 
 
 def large_groups(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
@@ -25,8 +28,9 @@ def position_in_group(rows: DataFrame, key: str, order: Sequence[Column | str])
     """
     distinguishable = scratch_table(with_unique_key(rows, "_row"))
     numbered = number_rows(distinguishable, [key, *order, "_row"], "_number")
-    groups = numbered.groupBy(key).agg(
-        F.min("_number").alias("_first"), F.count("*").alias("group_size")
+    # Stored, so that the few groups are broadcast instead of each being shuffled back together.
+    groups = scratch_table(
+        numbered.groupBy(key).agg(*named(_first=F.min("_number"), group_size=F.count("*")))
     )
     position = F.col("_number") - F.col("_first")
     return lookup(numbered, groups, key).select(
@@ -39,17 +43,15 @@ def with_previous(
     key: str,
     order: Sequence[str],
     columns: Sequence[str],
-    max_rows: int = MAX_ROWS_PER_WINDOW,
+    large: DataFrame | None,
 ) -> DataFrame:
     """Add ``previous``: the ``columns`` of the row before in the same group, or null.
 
-    Groups of up to ``max_rows`` use a window. Larger ones are numbered across tasks, and each row
-    is joined to the position before its own.
+    Most groups use a window. Those in ``large``, as ``large_groups`` finds them, are numbered
+    across tasks instead, and each of their rows is joined to the position before its own.
     """
-    rows = scratch_table(rows)
     values = F.struct(*columns)
     lagged = F.lag(values).over(Window.partitionBy(key).orderBy(*order))
-    large = large_groups(rows, key, max_rows)
     if large is None:
         return rows.withColumn("previous", lagged)
 
@@ -59,46 +61,50 @@ def with_previous(
     return drop_matching(rows, large, key).withColumn("previous", lagged).unionByName(joined)
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], position: str, amount: Column, slice_width: int
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], position: str, slice_width: int, **amounts: Column
 ) -> DataFrame:
-    """Per group and distinct ``position``: its ``amount``, ``running_total`` and ``group_total``.
+    """One row per group and distinct ``position``, with a struct for each of the ``amounts``.
+
+    The struct holds the amount's sum ``here``, ``so_far`` including here, and ``overall``.
 
     Rows are first summed per position. The positions are then cut into slices of ``slice_width``;
     one window runs inside each slice and another over the slices' totals. Both are bounded by the
     range of the positions, however many rows a group has. Null keys form groups of their own.
     """
     # A struct compares equal even if its fields are null, which the join below relies on.
-    slice_number = F.floor(F.col(position) / slice_width).alias("_number")
+    slice_key = record(*keys, _number=F.floor(F.col(position) / slice_width))
     steps = (
         rows.groupBy(*keys, position)
-        .agg(F.sum(amount).alias("amount"))
-        .withColumn("_slice", F.struct(*keys, slice_number))
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumn("_slice", slice_key)
     )
+
     group = Window.partitionBy(*(f"_slice.{key}" for key in keys))
-    carried = F.sum("amount").over(group.orderBy("_slice._number")) - F.col("amount")
+    earlier = group.orderBy("_slice._number").rowsBetween(Window.unboundedPreceding, -1)
     slices = (
         steps.groupBy("_slice")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            "_slice", carried.alias("_carried"), F.sum("amount").over(group).alias("group_total")
+            "_slice",
+            F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias("_before"),
+            F.struct(*(F.sum(name).over(group).alias(name) for name in amounts)).alias("_all"),
         )
     )
-    within_slice = F.sum("amount").over(Window.partitionBy("_slice").orderBy(position))
-    return steps.join(slices, "_slice").select(
-        *keys,
-        position,
-        "amount",
-        (F.col("_carried") + within_slice).alias("running_total"),
-        "group_total",
-    )
+
+    def totals(name: str) -> Column:
+        within_slice = F.sum(name).over(Window.partitionBy("_slice").orderBy(position))
+        so_far = or_zero(f"_before.{name}") + within_slice
+        return record(here=name, so_far=so_far, overall=f"_all.{name}").alias(name)
+
+    return steps.join(slices, "_slice").select(*keys, position, *map(totals, amounts))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, slice_width: int) -> DataFrame:
     """The ``median`` of a non-null ``value`` per group, without gathering a group's values."""
-    counted = running_total(rows, keys, value, F.lit(1), slice_width)
-    up_to, size = F.col("running_total"), F.col("group_total")
-    below = up_to - F.col("amount")
+    counted = running_totals(rows, keys, value, slice_width, _rows=F.lit(1))
+    up_to, size = F.col("_rows.so_far"), F.col("_rows.overall")
+    below = up_to - F.col("_rows.here")
     middle = counted.where((below * 2 <= size) & (up_to * 2 >= size))
     median = (F.min(value) + F.max(value)).cast("double") / 2
     return middle.groupBy(*keys).agg(median.alias("median"))

@@ -24,7 +24,9 @@ class AlertLimits(NamedTuple):
 def raised_alerts(population: Population, limits: AlertLimits = AlertLimits()) -> DataFrame:
     """One row per exceeded limit: the rule, the facility if it has one, severity and value."""
     share = ratio(F.count_if(is_high_cost()) * 100, F.count("*"))
-    network_rule = _rule("high_cost_share", F.lit(None), "critical", share, limits.high_cost_percent)
+    network_rule = _rule(
+        "high_cost_share", F.lit(None), "critical", share, limits.high_cost_percent
+    )
     network = population.patients("total_expenses").agg(network_rule.alias("rule")).select("rule.*")
 
     facility, visits, visitors = map(F.col, ("facility", "total_encounters", "frequent_visitors"))

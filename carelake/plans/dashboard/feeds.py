@@ -7,7 +7,8 @@ from carelake.functions.numbers import or_zero, percentage, rounded_ratio, total
 from carelake.functions.records import named, record
 from carelake.operators.joins import union_all
 from carelake.operators.literals import one_row
-from carelake.operators.ranking import as_list, largest_first, row_count, top
+from carelake.operators.ranking import largest_first, top
+from carelake.operators.summaries import as_list, row_count
 from carelake.plans.dashboard import activity
 from carelake.plans.dashboard.alerts import raised_alerts
 from carelake.plans.dashboard.snapshot import (
@@ -49,7 +50,7 @@ def publish_executive_feeds(
     tally: DataFrame,
     feed_folder: str,
 ) -> Release:
-    """Replace the executive dashboard's seven feeds. ``tally`` is the activity since the snapshot."""
+    """Replace the executive dashboard's seven feeds. ``tally`` holds the live activity."""
     population = stored_population(spark, document_folder)
     snapshot = read_snapshot(spark, snapshot_folder)
     feeds = {
@@ -73,7 +74,7 @@ def publish_executive_feeds(
 
 
 def headline_metrics(population: Population, watched_facility: str | None = None) -> DataFrame:
-    """One row: patients, the high-cost and hypertensive ones, and a facility's frequent visitors."""
+    """One row: all, high-cost and hypertensive patients, and a facility's frequent visitors."""
     loads = facilities.facility_loads(population)
     if watched_facility is not None:
         loads = loads.where(facilities.is_facility(watched_facility))

@@ -16,8 +16,9 @@ from carelake.functions.numbers import or_zero
 from carelake.functions.records import named, record
 from carelake.functions.text import full_name
 from carelake.functions.times import utc_now
-from carelake.operators.joins import keep_matching, lookup
+from carelake.operators.joins import keep_matching, lookup, union_all
 from carelake.operators.nesting import PAGE_COLUMNS, merge_pages, nest_in_pages
+from carelake.operators.sequences import large_groups
 from carelake.plans.documents.sections import LISTS, clinical_summary, demographics
 from carelake.plans.model.schema import Model
 from carelake.window import AS_OF, StudyWindow
@@ -52,7 +53,10 @@ def document_pages(
         ),
     )
     entries = {name: LISTS[name](model) for name in lists}
-    pages = nest_in_pages(patients, entries, "patient_id", page_size, map(model.owners, lists))
+    long_histories = None
+    if lists:
+        long_histories = large_groups(union_all(map(model.owners, lists)), "patient_id", page_size)
+    pages = nest_in_pages(patients, entries, "patient_id", long_histories, page_size)
     return pages.select(*_document(lists), *PAGE_COLUMNS)
 
 
@@ -100,7 +104,7 @@ def patient_name() -> Column:
 
 
 def flat_history(model: Model, patient_source_ids: Collection[str] | None = None) -> DataFrame:
-    """The relational form of a history: each diagnosis made at a visit, with the visit's patient."""
+    """A history as flat rows: each diagnosis made at a visit, with the visit and its patient."""
     patients = model.select(
         "patients",
         "patient_id",

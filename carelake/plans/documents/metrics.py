@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.records import named
-from carelake.operators.ranking import as_list, largest_first, top
+from carelake.operators.ranking import most_frequent
+from carelake.operators.summaries import as_list
 from carelake.plans.model.schema import Model
 from carelake.plans.operations.stays import facility_stays
 from carelake.window import StudyWindow
@@ -14,12 +15,7 @@ METRICS_ID = "operational_dashboard"
 
 def top_condition_records(model: Model, k: int = 10) -> DataFrame:
     """The ``k`` descriptions with the most lifetime diagnosis rows."""
-    counts = (
-        model.select("conditions", "description")
-        .groupBy("description")
-        .agg(F.count("*").alias("num_records"))
-    )
-    return top(counts, k, largest_first("num_records", "description"))
+    return most_frequent(model.select("conditions", "description"), k, "num_records")
 
 
 def metrics_document(model: Model, pages: DataFrame, window: StudyWindow) -> DataFrame:

@@ -11,19 +11,17 @@ from carelake.plans.documents import assembly, jobs
 from carelake.plans.documents.jobs import DOCUMENTS
 from carelake.plans.documents.metrics import metrics_document
 from carelake.plans.documents.sections import LISTS, demographics
-from carelake.plans.model.build import publish_model
+from carelake.plans.model.build import model_from_landing
 from carelake.plans.model.study import open_study
 from carelake.session import scratch_folder
 from carelake.sources.landing import Landing
-from carelake.sources.layers import Layer
 from carelake.window import AS_OF, PREVIOUS_WINDOW
 
 
 def migrate_patient_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Store the model, rebuild the documents from it, and show each one's clinical summary."""
-    model = Layer.scratch(spark, "model")
-    publish_model(open_study(spark, folder), model, tables=LISTS)
-    collection = jobs.migrate_documents(spark, model.folder, scratch_folder(spark, "documents"))
+    model = model_from_landing(spark, folder, LISTS)
+    collection = jobs.migrate_documents(spark, model, scratch_folder(spark, "documents"))
     return assembly.clinical_summaries(collection[DOCUMENTS])
 
 

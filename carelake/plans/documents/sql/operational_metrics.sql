@@ -5,7 +5,9 @@ SELECT
     '2017-2018' AS data_timeframe,
     (
         SELECT coalesce(list(
-            struct_pack(department := facility, encounter_count, average_stay_hours := avg_stay_hours)
+            struct_pack(
+                department := facility, encounter_count, average_stay_hours := avg_stay_hours
+            )
             ORDER BY encounter_count DESC, facility
         ), [])
         FROM facility_stay_lengths

@@ -1,4 +1,4 @@
-"""Breakdowns of claims and expenses. Missing amounts count as zero unless a report says otherwise."""
+"""Breakdowns of claims and expenses. Missing amounts count as zero, except in quantiles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,12 @@ def payer_coverage_mix(model: Model, window: StudyWindow) -> DataFrame:
     )
     claims = (
         model.select(
-            "encounters", "patient_id", "payer_id", "start_time", "total_claim_cost", "payer_coverage"
+            "encounters",
+            "patient_id",
+            "payer_id",
+            "start_time",
+            "total_claim_cost",
+            "payer_coverage",
         )
         .withColumn("visit_year", F.year("start_time"))
         .groupBy(*keys)
@@ -95,7 +100,7 @@ def cost_by_reason(model: Model) -> DataFrame:
 
 
 def cost_by_segment(population: Population) -> DataFrame:
-    """Lifetime expenses with their exact median per age decade and gender, per decade and overall."""
+    """Lifetime expenses and their exact median by age decade and gender, by decade and overall."""
     decade = (F.floor(F.col("age") / 10) * 10).cast("int")
     no_decade, no_gender = F.lit(None).cast("int"), F.lit(None).cast("string")
     segments = F.array(

@@ -1,5 +1,6 @@
 SELECT
-    CASE grouping(age_decade, gender) WHEN 0 THEN 'decade_gender' WHEN 1 THEN 'decade' ELSE 'all' END
+    CASE grouping(age_decade, gender)
+        WHEN 0 THEN 'decade_gender' WHEN 1 THEN 'decade' ELSE 'all' END
         AS segment_level,
     age_decade,
     gender,

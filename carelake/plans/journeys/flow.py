@@ -6,15 +6,24 @@ from pyspark.sql import functions as F
 from carelake.functions.numbers import ratio
 from carelake.functions.records import named, record
 from carelake.functions.times import DAY, HOUR, epoch_seconds, from_epoch_seconds, seconds_between
-from carelake.operators.sequences import running_total, with_previous
+from carelake.operators.sequences import (
+    MAX_ROWS_PER_WINDOW,
+    large_groups,
+    running_totals,
+    with_previous,
+)
 from carelake.plans.model.schema import Model
 
 
-def patient_flow(model: Model) -> DataFrame:
+def patient_flow(model: Model, window_limit: int = MAX_ROWS_PER_WINDOW) -> DataFrame:
     """Moves from one visit's department group to the next visit's, and the hours between starts."""
-    visits = model.select("encounters", "patient_id", "encounter_source_id", "start_time", "dept_group")
+    order = ["start_time", "encounter_source_id"]
     moves = with_previous(
-        visits, "patient_id", ["start_time", "encounter_source_id"], ["start_time", "dept_group"]
+        model.select("encounters", "patient_id", *order, "dept_group"),
+        "patient_id",
+        order,
+        columns=["start_time", "dept_group"],
+        large=large_groups(model.owners("encounters"), "patient_id", window_limit),
     ).where(F.isnotnull("previous"))
     gap = seconds_between(F.col("previous.start_time"), F.col("start_time"))
     route = named(from_department="previous.dept_group", to_department="dept_group")
@@ -43,8 +52,8 @@ def peak_load(model: Model) -> DataFrame:
         .where(F.isnotnull("facility") & (stop > start))
         .select("facility", F.inline(changes))
     )
-    load = running_total(events, ["facility"], "second", F.col("change"), slice_width=30 * DAY)
-    earliest_peak = F.max_by("second", F.struct("running_total", -F.col("second")))
+    load = running_totals(events, ["facility"], "second", 30 * DAY, visits=F.col("change"))
+    earliest_peak = F.max_by("second", F.struct("visits.so_far", -F.col("second")))
     return load.groupBy("facility").agg(
-        *named(peak_visits=F.max("running_total"), peak_at=from_epoch_seconds(earliest_peak))
+        *named(peak_visits=F.max("visits.so_far"), peak_at=from_epoch_seconds(earliest_peak))
     )

@@ -49,7 +49,7 @@ def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     available = baskets.count()
     if available < needed:
         return baskets.withColumn("freq", F.lit(0).cast("bigint")).limit(0)
-    # FP-growth rounds its share up to a count; half a basket less keeps that clear of float error.
+    # FP-growth takes the ceiling of share times baskets; half a basket less avoids float error.
     miner = FPGrowth(
         minSupport=(needed - 0.5) / available,
         numPartitions=baskets.sparkSession.sparkContext.defaultParallelism,

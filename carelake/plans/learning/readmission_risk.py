@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.numbers import or_zero, ratio, total
-from carelake.functions.records import named
+from carelake.functions.records import named, record
 from carelake.functions.times import DAY, epoch_seconds, moment, seconds_between, whole_years
 from carelake.operators.joins import lookup, union_all
 from carelake.operators.literals import one_row
-from carelake.operators.sequences import running_total
+from carelake.operators.sequences import running_totals
 from carelake.plans.journeys.readmissions import followed_up_by, stays_with_outcome
 from carelake.plans.model.schema import Model
 from carelake.session import checkpoint
 from carelake.sources.layers import Layer, Release
 from carelake.window import StudyWindow
 
-FEATURES = ("age", "log_stay_days", "log_diagnoses")
+FEATURES = ("age", "log_stay_days", "log_diagnoses", "log_recent_stays")
+
+# A stay counts as recent for this many seconds from its start.
+RECENT = 90 * DAY
 
 # Just enough shrinkage to keep the weights finite when a small sample is separable.
 RIDGE_PENALTY = 0.001
@@ -59,7 +62,8 @@ class RiskModel:
 
     def score(self, stays: DataFrame) -> DataFrame:
         """Add the ``probability`` of readmission to ``stay_features``."""
-        log_odds = sum((F.col(name) * weight for name, weight in self.weights.items()), self.intercept)
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        log_odds = sum(terms, self.intercept)
         return stays.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
@@ -83,23 +87,14 @@ def publish_risk_model(model: Model, window: StudyWindow, cutover: date, layer:
 def stay_features(model: Model) -> DataFrame:
     """Every closed stay with its outcome and ``FEATURES``, all as known at its stop."""
     start, stop = F.col("start_time"), F.col("stop_time")
-    stays = (
-        stays_with_outcome(model, "encounter_source_id")
-        .where(stop.isNotNull())
-        .withColumn("second", epoch_seconds(stop))
-    )
-    # A diagnosis counts from the second after its start, and a stop merely reads the count.
-    diagnoses = (
-        model.select("conditions", "patient_id", "start_time", any_patient=True)
-        .where(start.isNotNull())
-        .select("patient_id", *named(second=epoch_seconds(start) + 1, new=F.lit(1)))
-    )
-    timeline = union_all([diagnoses, stays.select("patient_id", "second", F.lit(0).alias("new"))])
-    known = running_total(timeline, ["patient_id"], "second", F.col("new"), slice_width=90 * DAY)
+    stays = stays_with_outcome(model, "encounter_source_id")
+    closed = stays.where(stop.isNotNull()).withColumn("second", epoch_seconds(stop))
+    diagnoses = model.select("conditions", "patient_id", "start_time", any_patient=True)
+    history = _history_at(closed.select("patient_id", "second"), diagnoses, stays)
     patients = model.select(
         "patients", "patient_id", "patient_source_id", "birthdate", any_patient=True
     )
-    return lookup(lookup(stays, known, "patient_id", "second"), patients, "patient_id").select(
+    return lookup(lookup(closed, history, "patient_id", "second"), patients, "patient_id").select(
         "encounter_source_id",
         "patient_source_id",
         "stop_time",
@@ -107,7 +102,8 @@ def stay_features(model: Model) -> DataFrame:
         *named(
             age=or_zero(whole_years(F.col("birthdate"), stop)).cast("double"),
             log_stay_days=F.log1p(seconds_between(start, stop) / DAY),
-            log_diagnoses=F.log1p("running_total"),
+            log_diagnoses=F.log1p("diagnoses.so_far"),
+            log_recent_stays=F.log1p("recent_stays.so_far"),
         ),
     )
 
@@ -134,3 +130,25 @@ def prediction_quality(scores: DataFrame) -> DataFrame:
             area_under_roc=ratio(F.sum("wins"), positives.cast("double") * negatives),
         )
     )
+
+
+def _history_at(moments: DataFrame, diagnoses: DataFrame, stays: DataFrame) -> DataFrame:
+    """A patient's ``diagnoses`` and ``recent_stays`` that started before each of their ``moments``.
+
+    All three go on one timeline. A record counts from the second after its start, a stay is taken
+    off again once it is no longer recent, and a moment adds nothing and merely reads the totals.
+    """
+    known = epoch_seconds(F.col("start_time")) + 1
+    recent = F.array(
+        record(second=known, stay=F.lit(1)), record(second=known + RECENT, stay=F.lit(-1))
+    )
+    dated = diagnoses.where(F.isnotnull("start_time"))
+    timeline = union_all(
+        [
+            moments,
+            dated.select("patient_id", *named(second=known, diagnosis=F.lit(1))),
+            stays.select("patient_id", F.inline(recent)),
+        ]
+    )
+    amounts = {"diagnoses": or_zero("diagnosis"), "recent_stays": or_zero("stay")}
+    return running_totals(timeline, ["patient_id"], "second", 90 * DAY, **amounts)

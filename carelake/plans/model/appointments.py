@@ -14,7 +14,7 @@ MAX_WHOLE_HOURS = 24
 
 @cache
 def is_appointment(max_hours: int = MAX_WHOLE_HOURS) -> Column:
-    """Whether a visit is of a booked class and is open or at most ``max_hours`` whole hours long."""
+    """Whether a visit is of a booked class, and open or at most ``max_hours`` whole hours long."""
     start, stop = F.col("start_time"), F.col("stop_time")
     short = stop.isNull() | (whole_hours(start, stop) <= max_hours)
     return is_appointment_class(F.col("encounterclass")) & short

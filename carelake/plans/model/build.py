@@ -15,10 +15,10 @@ from carelake.operators.numbering import number_rows, with_unique_key
 from carelake.plans.model.appointments import appointments_of
 from carelake.plans.model.cohort import Sample
 from carelake.plans.model.schema import TABLES, Link
-from carelake.plans.model.study import Study
+from carelake.plans.model.study import Study, open_study
 from carelake.plans.model.validation import model_violations, require_none
 from carelake.session import run_together
-from carelake.sources.layers import Layer, Release
+from carelake.sources.layers import Draft, Layer, Release
 from carelake.window import STUDY_WINDOW, StudyWindow
 
 QUARANTINE = "quarantine"
@@ -49,19 +49,42 @@ def build_model(
 
 
 def publish_model(
-    study: Study,
-    layer: Layer,
-    tables: Collection[str] = TABLES,
-    dense_keys: bool = False,
-    **properties: Any,
+    study: Study, layer: Layer, dense_keys: bool = False, **properties: Any
 ) -> Release:
-    """Write ``tables``, their parents and the rejected rows, and publish them if they are sound.
+    """Write the ten tables and the rejected rows, and publish them if the tables are sound."""
+    draft = layer.draft()
+
+    def write_and_validate() -> None:
+        write_tables(study, draft, TABLES, dense_keys)
+        require_none(model_violations(draft))
+
+    def write_quarantine() -> None:
+        draft.write(QUARANTINE, union_all(quarantine(study, name) for name in SCREENED_TABLES))
+
+    run_together(layer.spark, {"tables": write_and_validate, QUARANTINE: write_quarantine})
+    return draft.publish(window=str(study.window), **properties)
+
+
+def model_from_landing(
+    spark: SparkSession, landing_folder: str, tables: Collection[str] = TABLES
+) -> str:
+    """Store a working model straight from a landing folder, and return where it lies.
+
+    It holds only the ``tables`` that its consumer needs and their parents, and is not validated.
+    """
+    study, draft = open_study(spark, landing_folder), Layer.scratch(spark, "model").draft()
+    write_tables(study, draft, tables)
+    return draft.publish(window=str(study.window)).layer.folder
+
+
+def write_tables(
+    study: Study, draft: Draft, tables: Collection[str], dense_keys: bool = False
+) -> None:
+    """Write ``tables`` and their parents with surrogate keys, each linked to its written parents.
 
     Keys are unique but arbitrary. ``dense_keys`` numbers the tables that have source ids 1, 2, 3
     and so on in id order instead, which is the same on every run and costs a sort of each.
     """
-    draft = layer.draft()
-    levels = list(_parents_first(tables))
 
     def write(name: str) -> None:
         rows, table = _linked_rows(study, name, draft), TABLES[name]
@@ -70,18 +93,8 @@ def publish_model(
         else:
             draft.write(name, with_unique_key(rows, table.key))
 
-    def write_tables() -> None:
-        for level in levels:
-            run_together(layer.spark, {name: partial(write, name) for name in level})
-        require_none(model_violations(draft))
-
-    def write_quarantine() -> None:
-        screened = [name for level in levels for name in level if name in SCREENED_TABLES]
-        if screened:
-            draft.write(QUARANTINE, union_all(quarantine(study, name) for name in screened))
-
-    run_together(layer.spark, {"tables": write_tables, QUARANTINE: write_quarantine})
-    return draft.publish(window=str(study.window), **properties)
+    for level in _parents_first(tables):
+        run_together(draft.layer.spark, {name: partial(write, name) for name in level})
 
 
 def publish_table(study: Study, name: str, layer: Layer) -> Release:
@@ -123,7 +136,9 @@ def quarantine(study: Study, name: str) -> DataFrame:
     """A table's rejected candidates: the first rule that each breaks, and the row as JSON."""
     rejected = study.in_use(name, study.screened(name).where("broken_rule IS NOT NULL"))
     return rejected.selectExpr(
-        f"'{name}' AS table_name", "broken_rule", "to_json(struct(* EXCEPT (broken_rule))) AS record"
+        f"'{name}' AS table_name",
+        "broken_rule",
+        "to_json(struct(* EXCEPT (broken_rule))) AS record",
     )
 
 

@@ -9,7 +9,7 @@ from carelake.plans.model.cohort import Sample
 from carelake.plans.model.study import open_study
 from carelake.session import run_together
 from carelake.sources.landing import Landing
-from carelake.sources.layers import Layer, Release
+from carelake.sources.layers import Layer
 from carelake.window import STUDY_WINDOW, StudyWindow
 
 
@@ -54,7 +54,8 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_relational_model(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the ten-table model and count each table's loaded and rejected rows."""
-    return build.load_summary(_stored_model(spark, folder))
+    model = build.publish_model(open_study(spark, folder), Layer.scratch(spark, "model"))
+    return build.load_summary(model)
 
 
 def build_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,14 +130,14 @@ def build_payer_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the delete requests to the model and count what each table lost."""
-    model_folder = _stored_model(spark, folder).layer.folder
+    model_folder = build.model_from_landing(spark, folder)
     model = deletion.delete_records(spark, model_folder, Landing(spark, folder).requests())
     return model[deletion.DELETION_SUMMARY]
 
 
 def cascade_rekey(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the id changes to the model and count the rows that each one reaches."""
-    model_folder = _stored_model(spark, folder).layer.folder
+    model_folder = build.model_from_landing(spark, folder)
     model = rekeying.rekey_records(spark, model_folder, Landing(spark, folder).requests())
     return rekeying.rekey_impact(model)
 
@@ -146,9 +147,5 @@ def resolve_id_chains(spark: SparkSession, folder: str) -> DataFrame:
     return rekeying.final_ids(Landing(spark, folder).requests())
 
 
-def _stored_model(spark: SparkSession, folder: str) -> Release:
-    return build.publish_model(open_study(spark, folder), Layer.scratch(spark, "model"))
-
-
 def _stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return build.publish_table(open_study(spark, folder), name, Layer.scratch(spark, name))[name]

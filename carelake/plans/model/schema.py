@@ -119,7 +119,7 @@ class Model(ABC):
         """
 
     def owners(self, table: str) -> DataFrame:
-        """The ``patient_id`` of every row of a table, and maybe more: a cheap bound on histories."""
+        """The ``patient_id`` of each row of a table and maybe more: a cheap bound on histories."""
         return self.select(table, "patient_id", any_patient=True)
 
     def facilities(self) -> DataFrame:

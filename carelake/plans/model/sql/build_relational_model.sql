@@ -2,10 +2,15 @@ WITH candidates AS (
     SELECT 'organizations' AS table_name, count(DISTINCT id) AS num_candidates
     FROM staged_organizations WHERE id IN (SELECT organization FROM kept_encounters)
     UNION ALL SELECT 'payers', count(id) FROM staged_payers
-    UNION ALL SELECT 'encounters', count(*) FROM kept_encounters SEMI JOIN patients p ON p.id = patient
-    UNION ALL SELECT 'conditions', count(*) FROM staged_conditions SEMI JOIN patients ON id = patient
-    UNION ALL SELECT 'procedures', count(*) FROM staged_procedures SEMI JOIN patients ON id = patient
-    UNION ALL SELECT 'medications', count(*) FROM staged_medications SEMI JOIN patients ON id = patient
+    UNION ALL
+    SELECT 'encounters', count(*) FROM kept_encounters WHERE patient IN (SELECT id FROM patients)
+    UNION ALL
+    SELECT 'conditions', count(*) FROM staged_conditions WHERE patient IN (SELECT id FROM patients)
+    UNION ALL
+    SELECT 'procedures', count(*) FROM staged_procedures WHERE patient IN (SELECT id FROM patients)
+    UNION ALL
+    SELECT 'medications', count(*)
+    FROM staged_medications WHERE patient IN (SELECT id FROM patients)
 ),
 loaded AS (
     SELECT t.table_name, count(r.table_name) AS num_loaded

@@ -18,7 +18,7 @@ flagged AS (
     FROM model_rows
     JOIN model_tables USING (table_name)
 ),
-judged AS (
+outcomes AS (
     SELECT
         table_name,
         itself OR lost_patient
@@ -34,5 +34,5 @@ SELECT
     count(*) FILTER (NOT deleted) AS rows_left,
     coalesce(sum(lost_links) FILTER (NOT deleted), 0)::BIGINT AS links_nulled
 FROM model_tables
-LEFT JOIN judged USING (table_name)
+LEFT JOIN outcomes USING (table_name)
 GROUP BY table_name

@@ -12,7 +12,8 @@ SELECT DISTINCT
             THEN 'Primary Care / General'
         WHEN lower(speciality) = 'emergency medicine' THEN 'Emergency Medicine'
         WHEN speciality ILIKE '%critical care%' THEN 'Critical Care / ICU'
-        WHEN regexp_matches(speciality, 'radiology|nuclear medicine', 'i') THEN 'Radiology / Imaging'
+        WHEN speciality ILIKE '%radiology%' OR speciality ILIKE '%nuclear medicine%'
+            THEN 'Radiology / Imaging'
         ELSE 'Other / Unknown'
     END AS speciality_group
 FROM staged_providers AS p

@@ -79,7 +79,7 @@ class Study(Model):
         return self._candidates(table).where("broken_rule IS NULL")
 
     def _candidates(self, table: str) -> DataFrame:
-        """Anyone's rows, copies included, under the model's names and with their ``broken_rule``."""
+        """Anyone's rows, copies included, under the model's names and with a ``broken_rule``."""
         if table not in self._candidate_views:
             rows = self._kept_encounters if table == "encounters" else self.staged[table]
             if TABLES[table].source_id:
@@ -152,11 +152,11 @@ def _without_copies(name: str, rows: DataFrame, columns: Sequence[str]) -> DataF
     Grouping by the patient as well lets this reuse the shuffle of a join to the patients.
     """
     table = TABLES[name]
-    identity = [table.key] if table.source_id else list(table.unique)
-    if not identity:
+    own_ids = table.identifiers if table.source_id else table.unique
+    if not own_ids:
         return rows.selectExpr(*columns)
-    if PATIENT in table.links:
-        identity.append(PATIENT.column)
-    helpers = [column for column in identity if column not in columns]
+    helpers = [own_ids[0]] if set(own_ids).isdisjoint(columns) else []
+    if PATIENT in table.links and PATIENT.column not in columns:
+        helpers.append(PATIENT.column)
     distinct = rows.selectExpr(*helpers, *columns).distinct()
     return distinct.selectExpr(*columns) if helpers else distinct

@@ -26,7 +26,9 @@ def model_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 def row_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Missing required values, stops before starts, negative durations and unknown statuses."""
     broken = union_all(
-        broken_rules(tables[name], table.row_rules).selectExpr(f"'{name}' AS table_name", "rule_name")
+        broken_rules(tables[name], table.row_rules).selectExpr(
+            f"'{name}' AS table_name", "rule_name"
+        )
         for name, table in TABLES.items()
         if name in tables
     )

@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans.model.build import publish_model
+from carelake.plans.model.build import model_from_landing
 from carelake.plans.model.study import open_study
 from carelake.plans.operations import jobs, stays, workload
 from carelake.session import scratch_folder
-from carelake.sources.layers import Layer
 from carelake.window import STUDY_WINDOW
 
 
 def run_operations_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Store the model, publish the seven reports from it, and give the size of each."""
-    model = Layer.scratch(spark, "model")
-    publish_model(open_study(spark, folder), model, tables=("appointments", "conditions"))
-    reports = jobs.publish_operations_reports(spark, model.folder, scratch_folder(spark, "reports"))
+    model = model_from_landing(spark, folder, ("appointments", "conditions"))
+    reports = jobs.publish_operations_reports(spark, model, scratch_folder(spark, "reports"))
     return jobs.report_sizes(reports)
 
 

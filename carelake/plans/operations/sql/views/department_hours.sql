@@ -3,7 +3,8 @@ SELECT
     num_encounters,
     num_appointments,
     (((minutes + 3) // 6) * 0.1)::DECIMAL(18, 1) AS total_encounter_hours,
-    (((10 * minutes + 3 * closed) // nullif(6 * closed, 0)) * 0.01)::DECIMAL(18, 2) AS avg_stay_hours
+    (((10 * minutes + 3 * closed) // nullif(6 * closed, 0)) * 0.01)::DECIMAL(18, 2)
+        AS avg_stay_hours
 FROM (
     SELECT
         v.dept_group AS department,

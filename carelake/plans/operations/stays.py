@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carelake.functions.numbers import ratio, rounded_ratio, total
 from carelake.functions.times import whole_hours, whole_minutes
 from carelake.operators.joins import keep_matching
-from carelake.operators.ranking import largest_first, top
+from carelake.operators.ranking import most_frequent
 from carelake.plans.model.appointments import is_appointment
 from carelake.plans.model.schema import Model
 
@@ -42,12 +42,8 @@ def facility_stays(model: Model) -> DataFrame:
 def top_diagnoses(model: Model, k: int = 10) -> DataFrame:
     """The ``k`` diagnoses made most often at the window's visits."""
     diagnoses = model.select("conditions", "encounter_id", "code", "description")
-    cases = (
-        keep_matching(diagnoses, model.select("encounters", "encounter_id"), "encounter_id")
-        .groupBy("code", "description")
-        .agg(F.count("*").alias("num_cases"))
-    )
-    return top(cases, k, largest_first("num_cases", "code", "description"))
+    at_visits = keep_matching(diagnoses, model.select("encounters", "encounter_id"), "encounter_id")
+    return most_frequent(at_visits.drop("encounter_id"), k, "num_cases")
 
 
 def department_utilization(model: Model) -> DataFrame:

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.numbers import percentage, rounded_ratio
-from carelake.functions.records import record
+from carelake.functions.numbers import rounded_ratio
 from carelake.operators.joins import keep_matching, lookup
 from carelake.operators.nesting import newest_first
-from carelake.operators.ranking import largest_first, row_count, top, top_per_group
+from carelake.operators.ranking import largest_first, most_frequent, top_per_group
+from carelake.operators.summaries import count_cases, row_count
 from carelake.plans.population.views import PATIENT, DescriptionTest, Population
 from carelake.session import checkpoint
 
@@ -34,7 +34,7 @@ def matching(pattern: str) -> DescriptionTest:
 
 
 def search(population: Population, pattern: str) -> DataFrame:
-    """Patients with any diagnosis that matches ``pattern``; an empty one matches every diagnosis."""
+    """Patients with a diagnosis that matches ``pattern``; an empty one matches any diagnosis."""
     patients = population.patients(
         "name", "total_encounters", "total_expenses", hits=matching(pattern)
     )
@@ -51,7 +51,7 @@ def patients_with_active(population: Population, condition: str = WATCHED_CONDIT
 def with_active_conditions(
     patients: DataFrame, population: Population, newest: int | None = None
 ) -> DataFrame:
-    """Add each patient's ``active_conditions``, newest first: all of them, or the ``newest`` few."""
+    """Add each patient's ``active_conditions``, newest first: all, or only the ``newest`` few."""
     active = keep_matching(_active(population), patients, PATIENT)
     if newest is not None:
         order = [F.desc("start_time"), F.desc("description")]
@@ -66,25 +66,13 @@ def prevalence(population: Population, patterns: Sequence[str] = TRACKED_CONDITI
     """The number and percentage of patients whom each pattern matches, from one pass."""
     names = {f"hits_{place}": pattern for place, pattern in enumerate(patterns)}
     patients = population.patients(**{name: matching(pattern) for name, pattern in names.items()})
-    counts = F.array(
-        *(
-            record(pattern=F.lit(pattern), num_patients=F.count_if(F.col(name) > 0))
-            for name, pattern in names.items()
-        )
-    )
-    return (
-        patients.agg(counts.alias("counts"), F.count("*").alias("everyone"))
-        .select(F.inline("counts"), "everyone")
-        .withColumn("percentage", percentage(F.col("num_patients"), F.col("everyone")))
-        .drop("everyone")
-    )
+    cases = [({"pattern": F.lit(pattern)}, F.col(name) > 0) for name, pattern in names.items()]
+    return count_cases(patients, cases, "num_patients")
 
 
 def commonest(population: Population, k: int) -> DataFrame:
     """The ``k`` descriptions with the most diagnosis rows, ranked."""
-    rows = population.diagnoses("description")
-    counts = rows.groupBy("description").agg(F.count("*").alias("num_records"))
-    return top(counts, k, largest_first("num_records", "description"))
+    return most_frequent(population.diagnoses("description"), k, "num_records")
 
 
 def top_conditions(population: Population, k: int = 10) -> DataFrame:
@@ -95,7 +83,7 @@ def top_conditions(population: Population, k: int = 10) -> DataFrame:
 
 
 def overlap(population: Population, condition: str, other: str) -> DataFrame:
-    """Patients diagnosed exactly with ``condition``, counted by whether they also have ``other``."""
+    """Patients with exactly ``condition``, counted by whether they also have exactly ``other``."""
     patients = population.patients(
         first=lambda description: description == condition,
         second=lambda description: description == other,

@@ -35,7 +35,7 @@ def facility_costs(population: Population, k: int = 8) -> DataFrame:
 
 
 def facility_performance(population: Population, k: int = 10) -> DataFrame:
-    """The top ``k`` facilities ``ranked_by`` revenue and by visits, with their distinct patients."""
+    """The top ``k`` facilities ``ranked_by`` revenue and by visits, with distinct patients."""
     visits, revenue, patients = F.count("*"), F.sum("claim"), F.count_distinct(PATIENT)
     facilities = (
         population.visits("facility", PATIENT, "claim")

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.clinical import is_chronic_for_care, is_chronic_for_finance
-from carelake.functions.numbers import or_zero, percentage, ratio, total
-from carelake.functions.records import named, record
-from carelake.operators.ranking import largest_first, row_count, top
+from carelake.functions.numbers import or_zero, ratio, total
+from carelake.functions.records import named
+from carelake.operators.ranking import largest_first, top
+from carelake.operators.summaries import Case, count_cases, row_count
 from carelake.plans.population.conditions import TRACKED_CONDITIONS, with_active_conditions
 from carelake.plans.population.views import PATIENT, Population
 from carelake.session import checkpoint
@@ -22,7 +23,7 @@ EXTREME_COST = 1_000_000
 class CostBracket(NamedTuple):
     """Lifetime expenses from ``min_cost`` up to, but without, ``max_cost``."""
 
-    bracket: str
+    name: str
     caption: str
     min_cost: int
     max_cost: int
@@ -73,7 +74,7 @@ def chronic_burden(population: Population, at_least: int = 2, k: int = 10) -> Da
 
 
 def high_cost_patients(population: Population, threshold: int = HIGH_COST, k: int = 5) -> DataFrame:
-    """The ``k`` costliest patients above ``threshold``, with their three newest active conditions."""
+    """The ``k`` costliest patients above ``threshold`` and their three newest active conditions."""
     patients = population.patients("name", "total_expenses")
     costly = patients.where(is_high_cost(threshold))
     costliest = top(costly, k, largest_first("total_expenses", PATIENT))
@@ -103,26 +104,14 @@ def cost_distribution(
     population: Population, brackets: Sequence[CostBracket] = COST_BRACKETS
 ) -> DataFrame:
     """Patients per bracket, empty ones included. Those in no bracket still count in the whole."""
-    expenses = F.col("total_expenses")
-    counts = F.array(
-        *(
-            record(
-                bracket=F.lit(bracket),
-                caption=F.lit(caption),
-                min_cost=F.lit(low).cast("bigint"),
-                max_cost=F.lit(high).cast("bigint"),
-                num_patients=F.count_if((expenses >= low) & (expenses < high)),
-            )
-            for bracket, caption, low, high in brackets
-        )
-    )
-    return (
-        population.patients("total_expenses")
-        .agg(counts.alias("counts"), F.count("*").alias("everyone"))
-        .select(F.inline("counts"), "everyone")
-        .withColumn("percentage", percentage(F.col("num_patients"), F.col("everyone")))
-        .drop("everyone")
-    )
+
+    def case(bracket: CostBracket) -> Case:
+        low, high = F.lit(bracket.min_cost).cast("bigint"), F.lit(bracket.max_cost).cast("bigint")
+        names = {"bracket": F.lit(bracket.name), "caption": F.lit(bracket.caption)}
+        expenses = F.col("total_expenses")
+        return names | {"min_cost": low, "max_cost": high}, (expenses >= low) & (expenses < high)
+
+    return count_cases(population.patients("total_expenses"), map(case, brackets), "num_patients")
 
 
 def multimorbidity_cost_ratio(population: Population, at_least: int = 2) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.ranking import row_count
+from carelake.operators.summaries import row_count
 from carelake.plans.documents.jobs import documents_from_landing
 from carelake.plans.population import conditions, facilities, jobs, patients
 from carelake.plans.population.views import PATIENT, POPULATION_LISTS, open_population

@@ -1,4 +1,5 @@
-SELECT bracket, min_cost::BIGINT AS min_cost, max_cost::BIGINT AS max_cost, count(id) AS num_patients
+SELECT
+    bracket, min_cost::BIGINT AS min_cost, max_cost::BIGINT AS max_cost, count(id) AS num_patients
 FROM (
     -- The brackets of lifetime expenses.
     VALUES ('Low', 0, 10000), ('Medium', 10000, 50000), ('High', 50000, 100000),

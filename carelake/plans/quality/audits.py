@@ -36,8 +36,7 @@ def unreadable_values(raw: Mapping[str, DataFrame]) -> DataFrame:
             for name, kind in extract.fields.items()
             if kind.typed
         )
-        parsed = raw[table].select(F.array(*lost).alias("lost"))
-        return parsed.select(F.lit(table), F.inline("lost")).toDF(*finding)
+        return raw[table].select(F.lit(table), F.inline(F.array(*lost))).toDF(*finding)
 
     return (
         union_all(map(unreadable, raw))

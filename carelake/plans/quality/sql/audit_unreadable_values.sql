@@ -11,7 +11,8 @@ WITH typed_fields AS (
     UNION ALL BY NAME
     SELECT 'conditions' AS table_name, start_time, stop_time FROM raw_conditions
     UNION ALL BY NAME
-    SELECT 'medications' AS table_name, COLUMNS('_time|cost|coverage|dispenses') FROM raw_medications
+    SELECT 'medications' AS table_name, COLUMNS('_time|cost|coverage|dispenses')
+    FROM raw_medications
     UNION ALL BY NAME
     SELECT 'procedures' AS table_name, procedure_date, base_cost FROM raw_procedures
     UNION ALL BY NAME

@@ -11,7 +11,8 @@ WITH children AS (
 ),
 links AS (
     SELECT *
-    FROM children UNPIVOT (id FOR column_name IN (patient, organization, provider, payer, encounter))
+    FROM children
+    UNPIVOT (id FOR column_name IN (patient, organization, provider, payer, encounter))
 ),
 parents AS (
     SELECT 'patient' AS column_name, id FROM raw_patients

@@ -8,5 +8,6 @@ WHERE id IS NOT NULL
     AND stop_time <= start_time - INTERVAL 60 SECOND
     AND (
         encounterclass IS NULL
-        OR lower(encounterclass) IN ('ambulatory', 'outpatient', 'wellness', 'urgentcare', 'emergency')
+        OR lower(encounterclass)
+            IN ('ambulatory', 'outpatient', 'wellness', 'urgentcare', 'emergency')
     )

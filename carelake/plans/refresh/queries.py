@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.plans.dashboard import activity, snapshot
 from carelake.plans.documents.jobs import documents_from_landing, read_documents
-from carelake.plans.model.build import publish_model
-from carelake.plans.model.study import Study
+from carelake.plans.model.build import model_from_landing
 from carelake.plans.population.views import DocumentPopulation
 from carelake.plans.refresh import jobs
 from carelake.plans.staging.jobs import export_extracts
-from carelake.session import scratch_folder
+from carelake.session import run_together, scratch_folder
 from carelake.sources.extracts import MODEL_EXTRACTS
 from carelake.sources.landing import Landing
 from carelake.sources.layers import Layer
@@ -27,11 +26,17 @@ def refresh_all_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the current model with documents and a dashboard left from the previous window."""
-    landing = Landing(spark, folder)
-    model = publish_model(Study(landing.staged), Layer.scratch(spark, "model"), ["patients"])
-    pages = read_documents(spark, documents_from_landing(spark, folder, (), PREVIOUS_WINDOW))
-    counters = snapshot.patient_counters(DocumentPopulation(pages))
-    stale = snapshot.publish_snapshot(counters, Layer.scratch(spark, "snapshot"))
+
+    def stale_layers() -> tuple[DataFrame, DataFrame]:
+        pages = read_documents(spark, documents_from_landing(spark, folder, (), PREVIOUS_WINDOW))
+        counters = snapshot.patient_counters(DocumentPopulation(pages))
+        stored = snapshot.publish_snapshot(counters, Layer.scratch(spark, "snapshot"))
+        return pages, stored[snapshot.SNAPSHOT]
+
+    def current_patients() -> DataFrame:
+        return Layer(spark, model_from_landing(spark, folder, ["patients"])).current()["patients"]
+
+    layers = run_together(spark, {"stale": stale_layers, "patients": current_patients})
+    landing, (pages, counters) = Landing(spark, folder), layers["stale"]
     tally = activity.tally_feed(landing.activity(), landing.staged["organizations"])
-    dashboard = activity.live_counters(tally, stale[snapshot.SNAPSHOT])
-    return jobs.reconcile(model["patients"], pages, dashboard)
+    return jobs.reconcile(layers["patients"], pages, activity.live_counters(tally, counters))

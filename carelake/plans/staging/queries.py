@@ -1,12 +1,10 @@
 """Staging, run on a landing folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carelake.functions.text import recode
 from carelake.plans.staging import jobs
 from carelake.session import scratch_folder
-from carelake.sources.csv_files import field_count, parse_line
+from carelake.sources.csv_files import split_lines
 from carelake.sources.extracts import MODEL_EXTRACTS, SUPPLEMENTARY_EXTRACTS
 from carelake.sources.landing import Landing
 
@@ -22,21 +20,7 @@ def load_staging_area(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Split the landed CSV lines into fields and flag those with too few or too many."""
     widths = {name: len(extract.fields) for name, extract in SUPPLEMENTARY_EXTRACTS.items()}
-    width = recode(F.col("dataset"), {name: str(n) for name, n in widths.items()}).cast("int")
-    widest = [f"field_{place}" for place in range(max(widths.values()))]
-    line, surplus = F.col("line_text"), F.col("surplus")
-    return (
-        Landing(spark, folder)
-        .data_lines(*widths)
-        .withColumns({"parsed": parse_line(line, widest), "surplus": field_count(line) - width})
-        .select(
-            "file_name",
-            "line_no",
-            "dataset",
-            F.slice(F.array("parsed.*"), F.lit(1), width).alias("fields"),
-            F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("ok").alias("shape"),
-        )
-    )
+    return split_lines(Landing(spark, folder).data_lines(*widths), widths)
 
 
 def stage_patients(spark: SparkSession, folder: str) -> DataFrame:

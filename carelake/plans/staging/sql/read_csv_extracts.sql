@@ -3,7 +3,8 @@ SELECT
     line_no,
     dataset,
     list_resize(lines.fields, width) AS fields,
-    CASE sign(len(lines.fields) - width) WHEN -1 THEN 'short' WHEN 1 THEN 'long' ELSE 'ok' END AS shape
+    CASE sign(len(lines.fields) - width) WHEN -1 THEN 'short' WHEN 1 THEN 'long' ELSE 'ok' END
+        AS shape
 FROM split_lines AS lines
 JOIN (
     VALUES ('observations', 8), ('immunizations', 6), ('allergies', 6), ('careplans', 9),

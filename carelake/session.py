@@ -40,7 +40,11 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> None:
     """Apply those ``RUNTIME_DEFAULTS`` that the session's owner has not set."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    defaults = dict(RUNTIME_DEFAULTS)
+    if _is_local(spark):
+        # A stream opens a state store per partition, and Spark's 200 overwhelm one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -53,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if configured is None and context.master.partition("[")[0] != "local":
+        if configured is None and not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="carelake-"))
     return context.getCheckpointDir()
@@ -81,10 +85,14 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 
 def run_together[T](spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Submit independent Spark jobs at the same time, so that small ones do not idle the cluster."""
+    """Submit independent Spark jobs at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(task))
             for name, task in tasks.items()
         }
     return {name: future.result() for name, future in running.items()}
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -4,11 +4,12 @@ Fields bind by position and header names are ignored. An empty or missing field
 fields are ignored, and a backslash or the word ``NULL`` is plain text.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.text import recode
 from carelake.sources.extracts import EXTRACTS
 
 # A quote inside a quoted field is doubled, and spaces belong to the value.
@@ -59,10 +60,27 @@ def parse_line(line: Column, fields: Iterable[str]) -> Column:
     return F.from_csv(line, ", ".join(f"`{name}` string" for name in fields), DIALECT)
 
 
-def field_count(line: Column) -> Column:
-    """How many fields a CSV line has, empty ones included."""
-    separators = F.regexp_replace(line, '"[^"]*"?|[^,"]+', "")
-    return F.length(separators) + 1
+def split_lines(lines: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """Replace each ``line_text`` by as many ``fields`` as its ``dataset`` has, and its ``shape``.
+
+    The shape is ``short``, ``ok`` or ``long``, by how many fields the line really has.
+    """
+    line, widest = F.col("line_text"), max(widths.values())
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*"?', "")).otherwise(line)
+    found = F.col("_found")
+    width = recode(F.col("dataset"), {name: str(size) for name, size in widths.items()}).cast("int")
+    shape = F.when(found < width, "short").when(found > width, "long").otherwise("ok")
+    # The parser is many times slower on lines that do not match its schema, so all are padded.
+    padded = F.concat(line, F.repeat(F.lit(","), widest - found))
+    return (
+        lines.withColumn("_found", F.size(F.split(unquoted, ",")))
+        .withColumn("_parsed", parse_line(padded, map(str, range(widest))))
+        .select(
+            *(column for column in lines.columns if column != "line_text"),
+            F.slice(F.array("_parsed.*"), F.lit(1), width).alias("fields"),
+            shape.alias("shape"),
+        )
+    )
 
 
 def delivery_fingerprint(spark: SparkSession, folder: str) -> str:

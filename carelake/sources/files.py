@@ -1,6 +1,7 @@
 """Small text files on any file system that the cluster's Hadoop configuration can reach."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +20,15 @@ class Folder:
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob ``pattern``, if any does."""
-        matches = self._files.globStatus(self._path_class(self._root, pattern))
+        matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob ``pattern``, relative to the folder."""
+        depth = pattern.count("/") + 1
+        paths = (match.getPath().toString() for match in self._matches(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
     def read(self, name: str) -> str:
         """The content of a file."""
         stream = self._files.open(self._path_class(self._root, name))
@@ -41,3 +48,6 @@ class Folder:
         target = self._path_class(self._root, name)
         if self._files.exists(target) or not self._files.rename(pending, target):
             raise FileExistsError(f"{target.toString()} was written by someone else.")
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path_class(self._root, pattern)) or ()

@@ -74,7 +74,9 @@ class _StagedOnRead(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             staged = EXTRACTS[name].stage(self._landing.raw(name))
-            self._tables[name] = parse_once(staged, "start_time") if name == "encounters" else staged
+            if name == "encounters":
+                staged = parse_once(staged, "start_time")
+            self._tables[name] = staged
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:

@@ -132,6 +132,17 @@ class Layer:
             raise FileNotFoundError(f"Nothing has been published in {self.folder}.")
         return release
 
+    def superseded(self) -> list[str]:
+        """The table folders of earlier releases and failed jobs that the current release lacks.
+
+        Their owner can remove them once no reader is still on an earlier release.
+        """
+        current = self.current()
+        in_use = set(map(current.path, current))
+        written = Folder(self.spark, self.folder).find("release-*/*")
+        settled = (path for path in written if int(path.split("-")[1]) <= current.number)
+        return sorted({f"{self.folder}/{path}" for path in settled} - in_use)
+
     def draft(self) -> Draft:
         """Begin the next release."""
         return Draft(self, self.latest())

@@ -52,7 +52,9 @@ class EncounterIngest:
 
     def start(self, raw_encounters: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume loading; see ``for_each_batch``."""
-        return for_each_batch(raw_encounters, lambda rows, _: self.merge(rows), self.folder, interval)
+        return for_each_batch(
+            raw_encounters, lambda batch, _: self.merge(batch), self.folder, interval
+        )
 
     def merge(self, raw_encounters: DataFrame) -> None:
         """Add one batch of raw encounters to the two tables."""

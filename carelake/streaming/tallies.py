@@ -54,6 +54,7 @@ class LiveTally:
         tables = {name: view(draft[TALLY]) for name, view in self.views.items()}
         for name in self.with_changes:
             known = earlier is not None and name in earlier
-            tables[f"{name}_changes"] = tables[name].subtract(earlier[name]) if known else tables[name]
+            changes = tables[name].subtract(earlier[name]) if known else tables[name]
+            tables[f"{name}_changes"] = changes
         draft.write_all(tables)
         draft.publish(batch_id=batch_id)

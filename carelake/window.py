@@ -45,7 +45,9 @@ class StudyWindow:
 
     def covers(self, time: str) -> Column:
         """Whether the column ``time`` lies in the window."""
-        return F.expr(f"{time} >= TIMESTAMP_NTZ '{self.start}' AND {time} < TIMESTAMP_NTZ '{self.end}'")
+        return F.expr(
+            f"{time} >= TIMESTAMP_NTZ '{self.start}' AND {time} < TIMESTAMP_NTZ '{self.end}'"
+        )
 
 
 STUDY_WINDOW = StudyWindow.of_years(2017, 2018)

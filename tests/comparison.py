@@ -48,6 +48,7 @@ def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:
 @cache
 def _database(folder: str) -> Any:
     connection = duckdb.connect()
+    connection.execute("SET memory_limit = '8GB'")
     for table in Path(folder).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 from carelake.sources.extracts import MODEL_EXTRACTS, SUPPLEMENTARY_EXTRACTS
 
 TEXT, NUMBER, TIME = pa.string(), pa.int64(), pa.timestamp("us")
-SCHEMAS = {name: dict.fromkeys(extract.fields, TEXT) for name, extract in MODEL_EXTRACTS.items()} | {
+SCHEMAS = {
+    **{name: dict.fromkeys(extract.fields, TEXT) for name, extract in MODEL_EXTRACTS.items()},
     "extract_lines": {"file_name": TEXT, "line_no": NUMBER, "dataset": TEXT, "line_text": TEXT},
     "activity_feed": {
         "event_id": NUMBER,
@@ -89,8 +90,12 @@ SPECIALITIES = (
     *("PEDIATRIC_CARDIOLOGY", "cardiothoracic surgery", "Geriatric Psychiatry", "PSYCHIATRY"),
     *("family_practice", "NUCLEAR_MEDICINE", "Critical Care", "EMERGENCY MEDICINE", None),
 )
-FACILITY_NAMES = ("ST. ANN'S (ICU)", "st. ann's (icu)", "pcp42 WEST", "PCP WEST", "", None, "ÉCOLE  2")
-CSV_FIELDS = ("", '""', "NULL", "007", " a ", '"a,b"', '"say ""hi"""', '""""', "c:\\", "µg", "1.005")
+FACILITY_NAMES = (
+    *("ST. ANN'S (ICU)", "st. ann's (icu)", "pcp42 WEST", "PCP WEST", "", None, "ÉCOLE  2"),
+)
+CSV_FIELDS = (
+    *("", '""', "NULL", "007", " a ", '"a,b"', '"say ""hi"""', '""""', "c:\\", "µg", "1.005"),
+)
 
 
 def awkward_hospital(seed: int = 0) -> dict[str, list[dict]]:
@@ -126,7 +131,8 @@ def awkward_hospital(seed: int = 0) -> dict[str, list[dict]]:
                 return pick(DESCRIPTIONS)
             return pick(ODD_NUMBERS if MODEL_EXTRACTS[name].fields[field].typed else NAMES)
 
-        made = [{field: value(field, n) for field in MODEL_EXTRACTS[name].fields} for n in range(count)]
+        fields = MODEL_EXTRACTS[name].fields
+        made = [{field: value(field, n) for field in fields} for n in range(count)]
         return made if name == "payers" else made + rng.sample(made, count // 5)
 
     known = {"patient": 30, "organization": 7, "provider": 12, "payer": 4, "encounter": 150}
@@ -139,7 +145,7 @@ def awkward_hospital(seed: int = 0) -> dict[str, list[dict]]:
         return pick([f"{prefix}{rng.randrange(1, 45)}", f"{prefix}{rng.randrange(1, 6)}", None])
 
     years = ("2016", "2017", " 2018", "2019", "2017.0", "", "99999999999")
-    births = ("2000-02-29", "2000-02-28", "1950-03-01", "2020-02-28", "2019-03-01", "", "1987-13-01")
+    births = ("2000-02-29", "2000-02-28", "1950-03-01", "2020-02-28", "2019-03-01", "", "1987-13")
     payer_names = ("NO_INSURANCE", "unitedHEALTHcare", "acme_health 2", "", "no id")
     phones = ("(555) 010-0199", "1-555-010-0199", "n/a", "", None)
     events = [
@@ -154,7 +160,10 @@ def awkward_hospital(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "patients": rows("patients", 31, birthdate=lambda n: pick(births)),
         "organizations": rows(
-            "organizations", 8, org_name=lambda n: FACILITY_NAMES[n % 7], phone=lambda n: phones[n % 5]
+            "organizations",
+            8,
+            org_name=lambda n: FACILITY_NAMES[n % 7],
+            phone=lambda n: phones[n % 5],
         ),
         "providers": rows("providers", 13, speciality=lambda n: SPECIALITIES[n % 9]),
         "payers": rows("payers", 5, payer_name=lambda n: payer_names[n]),
@@ -169,7 +178,10 @@ def awkward_hospital(seed: int = 0) -> dict[str, list[dict]]:
         "medications": rows("medications", 120),
         "procedures": rows("procedures", 120),
         "payer_transitions": rows(
-            "payer_transitions", 90, start_year=lambda n: pick(years), end_year=lambda n: pick(years)
+            "payer_transitions",
+            90,
+            start_year=lambda n: pick(years),
+            end_year=lambda n: pick(years),
         ),
         "extract_lines": _awkward_lines(rng),
         "activity_feed": events + rng.sample(events, 80),
@@ -191,7 +203,7 @@ def _awkward_lines(rng: random.Random) -> list[dict]:
         return ",".join(rng.choice(choices) for _ in range(rng.randrange(4, 13)))
 
     return [
-        {"file_name": f"{dataset}_{part}.csv", "line_no": n, "dataset": dataset, "line_text": line()}
+        {"file_name": f"{dataset}{part}.csv", "line_no": n, "dataset": dataset, "line_text": line()}
         for dataset in (*SUPPLEMENTARY_EXTRACTS, "supplies")
         for part in range(2)
         for n in range(1, 25)

@@ -1,4 +1,4 @@
-"""Stored documents: pages, reports on them, updates, lookups and the JSON that leaves the system."""
+"""Stored documents: pages, reports on them, updates, lookups and the exported JSON."""
 
 import json
 from functools import partial
@@ -44,7 +44,8 @@ def json_lines(release: Release, name: str) -> list[dict]:
 def test_pages_merge_into_the_same_documents(spark, awkward, collection, short_pages):
     unpaged = jobs.read_documents(spark, collection).drop("metadata", "page", "num_pages")
     assert rows_of(assembly.whole_documents(short_pages).drop("metadata")) == rows_of(unpaged)
-    assert_matches_sql(assembly.clinical_summaries(short_pages), "migrate_patient_documents", awkward)
+    summaries = assembly.clinical_summaries(short_pages)
+    assert_matches_sql(summaries, "migrate_patient_documents", awkward)
 
 
 @pytest.mark.parametrize(
@@ -78,7 +79,8 @@ def test_an_update_replaces_all_pages_of_a_document(spark, collection, short_pag
     update = assembly.find_documents(jobs.read_documents(spark, collection), ["pat0", "nobody"])
     expected = rows_of(update.union(short_pages.where("_id != 'pat0'")))
     for _ in range(2):
-        assert rows_of(jobs.upsert_documents(spark, str(tmp_path), update)[jobs.DOCUMENTS]) == expected
+        merged = jobs.upsert_documents(spark, str(tmp_path), update)
+        assert rows_of(merged[jobs.DOCUMENTS]) == expected
 
 
 def test_a_patient_without_a_document_counts_as_an_error(spark, awkward, short_pages):
@@ -91,7 +93,8 @@ def test_json_export_loses_nothing(spark, short_pages, tmp_path):
     export = jobs.export_documents(short_pages, str(tmp_path))
     assert rows_of(export[jobs.DOCUMENTS]) == rows_of(assembly.whole_documents(short_pages))
 
-    as_declared = json.loads(json.dumps(rows_of(jobs.read_export(spark, str(tmp_path))), default=float))
+    read_back = rows_of(jobs.read_export(spark, str(tmp_path)))
+    as_declared = json.loads(json.dumps(read_back, default=float))
     assert sorted(json_lines(export, jobs.DOCUMENTS), key=lambda line: line["_id"]) == as_declared
 
 
@@ -108,7 +111,8 @@ def test_staff_feeds(spark, awkward, collection, tmp_path):
     )
     sql = partial(sql_rows, folder=awkward)
     matches = sql(
-        "SELECT name, total_encounters AS encounters, total_expenses::DOUBLE AS costs FROM profiles "
+        "SELECT name, total_encounters AS encounters, total_expenses::DOUBLE AS costs "
+        "FROM profiles "
         "WHERE list_contains(descriptions, 'COPD') ORDER BY patient_source_id"
     )
     assert search == {"pattern": "copd", "count": len(matches), "sample_patients": matches[:5]}
@@ -139,7 +143,8 @@ def test_executive_feeds(spark, awkward, collection, tmp_path):
     )
     assert feed["activity_date"] == "2019-03-10"
     assert feed["today_encounters"] == sum(facility["today_encounters"] for facility in today)
-    assert_same_rows([{key: row[key] for key in today[0]} for row in feed["department_activity"]], today)
+    listed = [{key: row[key] for key in today[0]} for row in feed["department_activity"]]
+    assert_same_rows(listed, today)
     assert [{"subject": alert["subject"]} for alert in feed["alerts"]] == sql(
         "SELECT facility AS subject FROM facility_ranking "
         "WHERE facility IS NOT NULL AND total_encounters > 250 ORDER BY rank"

@@ -15,7 +15,11 @@ CASES = {
     "blank": (text.blank_to_null, {"": None, " ": " ", None: None, "NULL": "NULL"}),
     "proper case": (
         text.proper_case,
-        {"O'NEIL-smith (ICU)": "O'neil-smith (icu)", " 1ST  AVE": " 1st  Ave", "éCOLE Ñu": "École Ñu"},
+        {
+            "O'NEIL-smith (ICU)": "O'neil-smith (icu)",
+            " 1ST  AVE": " 1st  Ave",
+            "éCOLE Ñu": "École Ñu",
+        },
     ),
     "patient name": (
         text.clean_patient_name,
@@ -92,7 +96,10 @@ CASES = {
             None: "Other / Unknown",
         },
     ),
-    "chronic for care": (clinical.is_chronic_for_care, {"Prediabetes": True, "Chronic pain": False}),
+    "chronic for care": (
+        clinical.is_chronic_for_care,
+        {"Prediabetes": True, "Chronic pain": False},
+    ),
     "chronic for finance": (
         clinical.is_chronic_for_finance,
         {"Prediabetes": False, "Chronic pain": True},

@@ -28,7 +28,13 @@ STAYS = """
         (
             SELECT count(*) FROM diagnoses AS d
             WHERE d.patient = s.patient AND d.start_time < s.stop_time
-        ) AS known_diagnoses
+        ) AS known_diagnoses,
+        (
+            SELECT count(*) FROM inpatient_stays AS r
+            WHERE r.patient = s.patient
+                AND r.start_time < s.stop_time
+                AND r.start_time >= s.stop_time - INTERVAL 90 DAY
+        ) AS recent_stays
     FROM inpatient_stays AS s
     JOIN patients AS p ON p.id = s.patient
     WHERE s.stop_time IS NOT NULL
@@ -48,7 +54,8 @@ def test_patient_estimates_are_close(spark, folder):
         "GROUP BY ALL ORDER BY ALL",
         folder,
     )
-    for estimate, truth in zip(tuples_of(approx_facility_patients(spark, folder)), exact, strict=True):
+    estimates = tuples_of(approx_facility_patients(spark, folder))
+    for estimate, truth in zip(estimates, exact, strict=True):
         *group, patients = truth.values()
         assert list(estimate[:3]) == group
         assert estimate[3] >= 1 and abs(estimate[3] - patients) <= max(2, 0.05 * patients)
@@ -70,7 +77,8 @@ def test_claim_percentiles_are_within_a_thousandth_of_their_rank(spark, folder):
 
 
 def test_patterns_are_those_of_an_exhaustive_search(spark, folder):
-    histories = [row["descriptions"] for row in sql_rows("SELECT descriptions FROM profiles", folder)]
+    profiles = sql_rows("SELECT descriptions FROM profiles", folder)
+    histories = [profile["descriptions"] for profile in profiles]
     holders: dict[str, set[int]] = {}
     for patient, descriptions in enumerate(histories):
         for description in descriptions:
@@ -82,7 +90,9 @@ def test_patterns_are_those_of_an_exhaustive_search(spark, folder):
             return
         if len(chosen) >= 2:
             support = len(sharing) / len(histories)
-            expected.append({"conditions": chosen, "num_patients": len(sharing), "support": support})
+            expected.append(
+                {"conditions": chosen, "num_patients": len(sharing), "support": support}
+            )
         for place, added in enumerate(candidates, 1):
             extend([*chosen, added], sharing & holders[added], candidates[place:])
 
@@ -90,16 +100,14 @@ def test_patterns_are_those_of_an_exhaustive_search(spark, folder):
     assert_same_rows(rows_of(queries.comorbidity_patterns(spark, folder)), expected)
 
 
-def test_features_use_only_diagnoses_from_before_the_stop(spark, awkward):
-    features = readmission_risk.stay_features(open_study(spark, awkward))
-    assert_same_rows(
-        rows_of(features.select("encounter_source_id", "readmitted", "log_diagnoses")),
-        sql_rows(
-            f"SELECT encounter_source_id, readmitted, ln(1 + known_diagnoses) AS log_diagnoses "
-            f"FROM ({STAYS})",
-            awkward,
-        ),
+def test_features_use_only_what_began_before_the_stop(spark, awkward):
+    expected = sql_rows(
+        "SELECT encounter_source_id, readmitted, ln(1 + known_diagnoses) AS log_diagnoses, "
+        f"ln(1 + recent_stays) AS log_recent_stays FROM ({STAYS})",
+        awkward,
     )
+    features = readmission_risk.stay_features(open_study(spark, awkward))
+    assert_same_rows(rows_of(features.select(*expected[0])), expected)
 
 
 def test_readmission_model_beats_plain_rankings_on_held_out_stays(spark, data_dir):
@@ -108,7 +116,8 @@ def test_readmission_model_beats_plain_rankings_on_held_out_stays(spark, data_di
     release = readmission_risk.publish_risk_model(
         study, STUDY_WINDOW, date(2018, 1, 1), Layer.scratch(spark, "risk")
     )
-    held_out = pd.DataFrame(sql_rows(STAYS, folder)).query("'2018-01-01' <= stop_time < '2018-12-02'")
+    closed = pd.DataFrame(sql_rows(STAYS, folder))
+    held_out = closed.query("'2018-01-01' <= stop_time < '2018-12-02'")
     scores = pd.DataFrame(rows_of(release["scores"]))
     stays = scores.merge(held_out, on=["encounter_source_id", "readmitted"])
     assert len(stays) == len(scores) == len(held_out)

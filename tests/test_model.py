@@ -33,7 +33,7 @@ CLINIC = {
         *[encounter("reversed", "bob", minutes=-1, organization="nameless")] * 2,
     ],
     "conditions": [diagnosis("bob", "Flu", encounter="a1"), diagnosis("bob", "")],
-    "medications": [diagnosis("bob", "Pill", payer="fund"), diagnosis("bob", "Pill", payer="other")],
+    "medications": [diagnosis("bob", "Pill", payer=payer) for payer in ("fund", "other")],
     "payer_transitions": [{"patient": "bob", "payer": "fund"}],
 }
 
@@ -84,7 +84,8 @@ def test_dense_keys_follow_the_source_ids(awkward_model):
 
 def test_a_sampled_study_keeps_only_the_drawn_patients(spark, awkward):
     drawn = "SELECT DISTINCT patient FROM kept_encounters ORDER BY md5('3:' || patient) LIMIT 5"
-    expected = sql_rows(f"SELECT id AS encounter_id FROM visits WHERE patient IN ({drawn})", awkward)
+    their_visits = f"SELECT id AS encounter_id FROM visits WHERE patient IN ({drawn})"
+    expected = sql_rows(their_visits, awkward)
     study = Study(Landing(spark, awkward).staged, sample=Sample.parse("5:3"))
     assert_same_rows(rows_of(study.select("encounters", "encounter_id")), expected)
 
@@ -111,7 +112,9 @@ def test_validation_finds_every_kind_of_violation(clinic):
     # The tables are corrupted on purpose.
     broken = dict(clinic) | {
         "payers": clinic["payers"].union(clinic["payers"]),
-        "encounters": clinic["encounters"].withColumn("stop_time", F.expr("start_time - INTERVAL 1 SECOND")),
+        "encounters": clinic["encounters"].withColumn(
+            "stop_time", F.expr("start_time - INTERVAL 1 SECOND")
+        ),
         "appointments": clinic["appointments"].withColumns(
             {"duration_minutes": F.lit(-1), "status": F.lit("lost")}
         ),
@@ -133,7 +136,7 @@ def test_validation_finds_every_kind_of_violation(clinic):
 def test_conflicting_rows_of_one_id_stop_the_publication(spark, landing, clinic):
     conflicting = CLINIC | {"patients": [{"id": "ann", "city": "A"}, {"id": "ann", "city": "B"}]}
     with pytest.raises(InvalidModel, match="repeated_patient_source_id"):
-        publish_model(open_study(spark, landing(**conflicting)), clinic.layer, ["patients"])
+        publish_model(open_study(spark, landing(**conflicting)), clinic.layer)
     assert clinic.layer.current().number == clinic.number
 
 
@@ -147,7 +150,8 @@ def test_deletion_cascades_and_is_idempotent(spark, clinic, request_table):
 
     again = deletion.delete_records(spark, clinic.layer.folder, wanted)
     assert all(rows_of(again[name]) == rows_of(model[name]) for name in TABLES)
-    assert set(tuples_of(again[deletion.DELETION_SUMMARY], "rows_deleted", "links_nulled")) == {(0, 0)}
+    summary = again[deletion.DELETION_SUMMARY]
+    assert set(tuples_of(summary, "rows_deleted", "links_nulled")) == {(0, 0)}
 
 
 def test_rekeying_carries_changes_and_reports_refusals(spark, clinic, request_table):
@@ -170,7 +174,8 @@ def test_rekeying_carries_changes_and_reports_refusals(spark, clinic, request_ta
     ]
     assert tuples_of(model["medications"], "payer_source_id") == [("trust",)]
     owners = model["encounters"].join(model["patients"], "patient_id")
-    assert tuples_of(owners, "encounter_source_id", "patient_source_id") == [("a1", "ann"), ("b1", "rob")]
+    owner_of = dict(tuples_of(owners, "encounter_source_id", "patient_source_id"))
+    assert owner_of == {"a1": "ann", "b1": "rob"}
     assert model.path("encounters") == clinic.path("encounters")
 
 
@@ -183,4 +188,5 @@ def test_a_stop_midway_leaves_the_model_intact(spark, clinic, request_table, mon
     for change in (deletion.delete_records, rekeying.rekey_records):
         with pytest.raises(InterruptedError):
             change(spark, clinic.layer.folder, wanted)
-    assert tuples_of(clinic.layer.current()["patients"], "patient_source_id") == [("ann",), ("bob",)]
+    patients = clinic.layer.current()["patients"]
+    assert tuples_of(patients, "patient_source_id") == [("ann",), ("bob",)]

@@ -39,11 +39,12 @@ def test_previous_row_is_the_same_for_small_and_large_groups(spark, max_rows):
     rng = random.Random(1)
     data = [(key, rng.randrange(5), n) for n, key in enumerate(skewed_keys(rng, 300))]
     rows = spark.createDataFrame(data, "key string, at int, id int")
-    result = sequences.with_previous(rows, "key", ["at", "id"], ["id"], max_rows)
+    large = sequences.large_groups(rows, "key", max_rows)
+    result = sequences.with_previous(rows, "key", ["at", "id"], ["id"], large)
 
     expected = dict.fromkeys(range(300))
     expected |= {b[2]: a[2] for a, b in pairwise(sorted(data)) if a[0] == b[0]}
-    assert tuples_of(result.select("id", F.col("previous.id").alias("before"))) == [*expected.items()]
+    assert tuples_of(result.selectExpr("id", "previous.id AS before")) == [*expected.items()]
 
 
 @pytest.mark.parametrize("slice_width", [1, 7, 1000])
@@ -54,13 +55,13 @@ def test_running_total_and_median(spark, slice_width):
     rows = spark.createDataFrame(data, "key string, value decimal(9,2)")
     groups = {key: [value for other, value in data if other == key] for key in keys}
 
-    totals = sequences.running_total(rows, ["key"], "value", F.lit(1), slice_width)
-    assert set(tuples_of(totals, "key", "value", "running_total", "group_total")) == {
+    totals = sequences.running_totals(rows, ["key"], "value", slice_width, n=F.lit(1))
+    assert set(tuples_of(totals, "key", "value", "n.so_far", "n.overall")) == {
         (key, value, sum(other <= value for other in groups[key]), len(groups[key]))
         for key, value in data
     }
     medians = sequences.exact_median(rows, ["key"], "value", slice_width)
-    assert dict(medians.collect()) == {key: statistics.median(group) for key, group in groups.items()}
+    assert dict(medians.collect()) == {key: statistics.median(groups[key]) for key in groups}
 
 
 @pytest.mark.parametrize("page_size", [1, 12, 1000])
@@ -75,7 +76,8 @@ def test_pages_are_bounded_and_add_up_to_the_whole_lists(spark, page_size):
     schema = "key string, at int, entry string"
     lists = {name: spark.createDataFrame(rows, schema) for name, rows in entries.items()}
     overcount = spark.createDataFrame([("childless",)] * 20, "key string")
-    pages = nesting.nest_in_pages(parents, lists, "key", page_size, [*lists.values(), overcount])
+    large = sequences.large_groups(joins.union_all([*lists.values(), overcount]), "key", page_size)
+    pages = nesting.nest_in_pages(parents, lists, "key", large, page_size)
 
     for key, rows in groupby(rows_of(pages), lambda page: page["key"]):
         own = list(rows)
@@ -86,7 +88,7 @@ def test_pages_are_bounded_and_add_up_to_the_whole_lists(spark, page_size):
         own = [(at or 0, entry) for other, at, entry in entries[name] if other == key]
         return [entry for _, entry in sorted(own, reverse=True)]
 
-    expected = [(key, newest_first("left", key), newest_first("right", key)) for key in sorted(keys)]
+    expected = [(key, *(newest_first(name, key) for name in lists)) for key in sorted(keys)]
     assert tuples_of(nesting.merge_pages(pages, lists=["left", "right"])) == expected
     assert tuples_of(nesting.nest(parents, lists, "key")) == expected
 

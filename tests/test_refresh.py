@@ -67,6 +67,7 @@ def test_every_command_runs(spark, data_dir, tmp_path, capsys):
         reconcile @lake --live @live
         delete @lake/model {landing}/record_requests.parquet
         rekey @lake/model {landing}/record_requests.parquet
+        superseded @lake/model
     """
     commands = [line.split() for line in script.replace(" @", f" {tmp_path}/").strip().splitlines()]
     assert {name for name, *_ in commands} | {"lookup"} == {"list", *cli.COMMANDS}
@@ -81,7 +82,8 @@ def test_every_command_runs(spark, data_dir, tmp_path, capsys):
         ("live", "counters", "run_live_dashboard"),
         ("ranking", "condition_ranking", "live_condition_leaderboard"),
     ):
-        assert_matches_sql(Layer(spark, f"{tmp_path}/{folder}").current()[table], query, str(landing))
+        published = Layer(spark, f"{tmp_path}/{folder}").current()
+        assert_matches_sql(published[table], query, str(landing))
 
     patient = Layer(spark, f"{tmp_path}/risk").current()["risk_scores"].first()
     capsys.readouterr()

@@ -30,7 +30,8 @@ def test_stays_use_whole_hours_and_utilization_whole_minutes(spark, landing):
     lengths = [encounter(str(minutes), "ann", minutes=minutes) for minutes in (59, 119, None)]
     folder = landing(patients=ANN, encounters=lengths)
     clinic = "Ambulatory / Clinic"
-    assert tuples_of(operations.length_of_stay(spark, folder)) == [(None, clinic, 2, Decimal("0.5"))]
+    stays = operations.length_of_stay(spark, folder)
+    assert tuples_of(stays) == [(None, clinic, 2, Decimal("0.5"))]
     operations.department_utilization(spark, folder)
     assert tuples_of(spark.table("department_utilization")) == [
         (clinic, 3, 3, Decimal("3.0"), Decimal("1.48"))
@@ -82,8 +83,10 @@ def test_thresholds_of_cost_and_risk(spark, landing):
     expenses = {"ann": "10000", "bob": "50000", "cy": "5000000"}
     folder = landing(
         patients=[{"id": id, "healthcare_expenses": amount} for id, amount in expenses.items()],
-        encounters=visits("ann", 6) + visits("bob", 5) + visits("cy", 1, start="2018-02-01T00:00:00"),
-        conditions=[diagnosis(id, text) for id in ("ann", "cy") for text in ("Prediabetes", "Diabetes")],
+        encounters=[*visits("ann", 6), *visits("bob", 5), encounter("later", "cy", "2018-02-01")],
+        conditions=[
+            diagnosis(id, text) for id in ("ann", "cy") for text in ("Prediabetes", "Diabetes")
+        ],
     )
     population, id = open_population(spark, folder), "patient_source_id"
     assert tuples_of(patients.risk_scores(population), id, "risk_score") == [("ann", 32.0)]
@@ -154,7 +157,7 @@ def test_a_readmission_starts_after_the_stop_and_within_720_hours(spark, landing
 
 def test_touching_visits_do_not_overlap_and_long_ones_do(spark, landing):
     lengths = {"2017-01-01T00:00:00": 10**6, "2017-06-01T08:00:00": 60, "2017-06-01T09:00:00": 60}
-    stays = [encounter(at, "ann", at, length, organization="north") for at, length in lengths.items()]
+    stays = [encounter(at, "ann", at, lengths[at], organization="north") for at in lengths]
     folder = landing(patients=ANN, organizations=NORTH, encounters=stays)
     assert tuples_of(journeys.facility_peak_load(spark, folder)) == [
         ("North Clinic", 2, datetime(2017, 6, 1, 8))

@@ -28,7 +28,10 @@ def allergy_lines(lines: list[str]) -> list[dict]:
 def test_lines_split_as_the_csv_module_joined_them(spark, landing):
     rng = random.Random(0)
     records = [
-        ["".join(rng.choices('a ,"\\é#\t', k=rng.randrange(5))) for _ in range(rng.randrange(1, 13))]
+        [
+            "".join(rng.choices('a ,"\\é#\t', k=rng.randrange(5)))
+            for _ in range(rng.randrange(1, 13))
+        ]
         for _ in range(3000)
     ]
     written = io.StringIO()
@@ -77,6 +80,17 @@ def test_a_release_replaces_all_tables_and_deletes_no_file(spark, tmp_path):
     assert first["b"].count() == 2
 
 
+def test_superseded_folders_exclude_carried_tables_and_running_jobs(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    first = layer.publish({"kept": spark.range(1), "replaced": spark.range(1)})
+    revision = layer.revise()
+    revision.carry_over(["kept"])
+    revision.write("replaced", spark.range(2))
+    revision.publish()
+    layer.draft().write("unfinished", spark.range(1))
+    assert layer.superseded() == [first.path("replaced")]
+
+
 def test_a_failed_job_leaves_the_earlier_release(spark, tmp_path):
     layer = Layer(spark, str(tmp_path))
     layer.publish({"a": spark.range(1)})

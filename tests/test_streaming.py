@@ -66,11 +66,13 @@ def test_counters_survive_a_stop_and_a_failure(
     population, seed = open_population(spark, awkward), Layer(spark, f"{tmp_path}/snapshot")
     counters = snapshot.patient_counters(population).union(snapshot.facility_counters(population))
     snapshot.publish_snapshot(counters, seed)
-    live, organizations = Layer(spark, f"{tmp_path}/live"), Landing(spark, awkward).staged["organizations"]
+    live = Layer(spark, f"{tmp_path}/live")
+    organizations = Landing(spark, awkward).staged["organizations"]
 
     def catch_up() -> None:
         feed = read_arrivals(spark, str(inbox), ACTIVITY_SCHEMA, files_per_batch=1)
-        dashboard.start_live_dashboard(feed, organizations, seed.folder, live.folder).awaitTermination()
+        stream = dashboard.start_live_dashboard(feed, organizations, seed.folder, live.folder)
+        stream.awaitTermination()
 
     first, *later = shuffled_thirds("activity_feed")
     deliver(inbox, "activity_feed", first)
@@ -89,7 +91,8 @@ def test_counters_survive_a_stop_and_a_failure(
 
 @pytest.mark.parametrize(("lateness", "first_day"), [(None, 2), ("2 days", 1)])
 def test_changed_days_and_late_events(spark, empty, inbox, tmp_path, lateness, first_day):
-    organizations, live = Landing(spark, empty).staged["organizations"], Layer(spark, f"{tmp_path}/live")
+    live = Layer(spark, f"{tmp_path}/live")
+    organizations = Landing(spark, empty).staged["organizations"]
     tenth = event(2, "2019-03-10T00:00:00")
     for events in (
         [event(1, "2019-03-01T10:00:00"), event(5, "2019-03-09T23:59:59"), tenth],
@@ -103,10 +106,11 @@ def test_changed_days_and_late_events(spark, empty, inbox, tmp_path, lateness, f
 
     days = [(date(2019, 3, 1), first_day), (date(2019, 3, 9), 2), (date(2019, 3, 10), 1)]
     assert tuples_of(live.current()["daily_encounters"]) == days
-    assert tuples_of(live.current()["daily_encounters_changes"]) == [day for day in days if day[1] == 2]
+    changed = [(day, count) for day, count in days if count == 2]
+    assert tuples_of(live.current()["daily_encounters_changes"]) == changed
 
 
-def test_live_totals_refuse_a_snapshot_of_only_the_busiest_facilities(spark, empty, inbox, tmp_path):
+def test_live_totals_refuse_a_snapshot_that_lacks_facilities(spark, empty, inbox, tmp_path):
     seed = Layer(spark, f"{tmp_path}/snapshot")
     counters = snapshot.facility_counters(open_population(spark, empty), 15)
     snapshot.publish_snapshot(counters, seed, facility_limit=15)
@@ -116,12 +120,13 @@ def test_live_totals_refuse_a_snapshot_of_only_the_busiest_facilities(spark, emp
         dashboard.start_live_dashboard(feed, organizations, seed.folder, f"{tmp_path}/live")
 
 
-def test_condition_ranking_counts_a_repeated_batch_once(spark, awkward, inbox, tmp_path, monkeypatch):
+def test_the_ranking_counts_a_repeated_batch_once(spark, awkward, inbox, tmp_path, monkeypatch):
     patients = open_study(spark, awkward).select("patients", "patient_source_id")
     ranking = Layer(spark, f"{tmp_path}/ranking")
 
     def catch_up() -> None:
-        files = read_arrivals(spark, str(inbox), EXTRACTS["conditions"].raw_schema, files_per_batch=1)
+        schema = EXTRACTS["conditions"].raw_schema
+        files = read_arrivals(spark, str(inbox), schema, files_per_batch=1)
         dashboard.start_condition_ranking(files, patients, ranking.folder).awaitTermination()
 
     deliver(inbox, "conditions", *shuffled_thirds("conditions"))
@@ -134,10 +139,12 @@ def test_condition_ranking_counts_a_repeated_batch_once(spark, awkward, inbox, t
 
 
 def test_ingest_stores_each_encounter_once(spark, awkward, inbox, tmp_path, monkeypatch):
-    ingest = EncounterIngest(spark, f"{tmp_path}/tables", Landing(spark, awkward).staged["patients"])
+    patients = Landing(spark, awkward).staged["patients"]
+    ingest = EncounterIngest(spark, f"{tmp_path}/tables", patients)
 
     def catch_up() -> None:
-        files = read_arrivals(spark, str(inbox), EXTRACTS["encounters"].raw_schema, files_per_batch=1)
+        schema = EXTRACTS["encounters"].raw_schema
+        files = read_arrivals(spark, str(inbox), schema, files_per_batch=1)
         ingest.start(files).awaitTermination()
 
     deliver(inbox, "encounters", *shuffled_thirds("encounters"))
