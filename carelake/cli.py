@@ -23,7 +23,7 @@ from carelake.plans.staging import jobs as staging_jobs
 from carelake.session import build_session
 from carelake.sources.extracts import EXTRACTS
 from carelake.sources.landing import ACTIVITY_SCHEMA, REQUESTS_SCHEMA
-from carelake.sources.layers import Layer
+from carelake.sources.layers import FORMAT_OPTIONS, Layer
 from carelake.streaming.arrivals import read_arrivals
 from carelake.streaming.dashboard import start_condition_ranking, start_live_dashboard
 from carelake.streaming.ingest import EncounterIngest
@@ -44,6 +44,7 @@ OPTIONS = {
     "interval": {"help": "keep running, with a batch every INTERVAL such as '10 seconds'"},
     "lateness": {"help": "bound the state by ignoring events later than this, such as '7 days'"},
     "output": {"help": "publish the result in this folder instead of showing its first rows"},
+    "file_format": {"choices": FORMAT_OPTIONS, "help": "the format of the published result"},
 }
 
 COMMANDS: dict[str, Callable[..., None]] = {}
@@ -250,13 +251,19 @@ def superseded(spark: SparkSession, layer: str) -> None:
 
 
 @command
-def query(spark: SparkSession, name: str, landing: str, output: str | None = None) -> None:
+def query(
+    spark: SparkSession,
+    name: str,
+    landing: str,
+    output: str | None = None,
+    file_format: str = "parquet",
+) -> None:
     """Run one query on a landing folder."""
     result = all_queries()[name](spark, landing)
     if output is None:
         result.show(truncate=60)
     else:
-        Layer(spark, output).publish({name: result})
+        Layer(spark, output).publish({name: result}, file_format)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -3,6 +3,8 @@
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +30,8 @@ def first_broken_rule(rules: Mapping[str, Column]) -> Column:
 def broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Each row once for every rule whose violation is true, with the ``rule_name``."""
     names = F.array(*(F.when(violation, name) for name, violation in rules.items()))
-    return rows.withColumn("rule_name", F.explode(names)).where(F.col("rule_name").isNotNull())
+    offenders = rows.where(reduce(or_, rules.values()))
+    return offenders.withColumn("rule_name", F.explode(names)).where(F.isnotnull("rule_name"))
 
 
 def missing_values(rows: DataFrame, required: Iterable[str]) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.numbers import whole_quotient
-from carelake.operators.joins import drop_matching, keep_matching, lookup, union_all
-from carelake.operators.sequences import position_in_group
+from carelake.operators.joins import lookup, union_all
+from carelake.operators.sequences import KeySet, position_in_group
 
 PAGE_COLUMNS = ("page", "num_pages")
 
@@ -38,7 +38,7 @@ def nest_in_pages(
     parents: DataFrame,
     lists: Mapping[str, DataFrame],
     key: str,
-    large: DataFrame | None,
+    large: KeySet | None,
     page_size: int,
 ) -> DataFrame:
     """Like ``nest``, but the parents in ``large`` get one row per ``page_size`` entries.
@@ -48,22 +48,22 @@ def nest_in_pages(
     page is whole and in order. No group ever holds more than one page.
     """
     single_page = {"page": F.lit(0), "num_pages": F.lit(1)}
-    if large is None:
+    if not large:
         return nest(parents, lists, key).withColumns(single_page)
 
     order = [F.desc(column) for column in ("at", *lists)]
-    paged = position_in_group(keep_matching(_stack(lists), large, key), key, order).withColumns(
+    paged = position_in_group(large.keep(_stack(lists)), key, order).withColumns(
         {
             "page": whole_quotient(F.col("position"), page_size).cast("int"),
             "num_pages": (whole_quotient(F.col("group_size") - 1, page_size) + 1).cast("int"),
         }
     )
-    paged_keys = paged.where("position = 0").select(key)
+    paged_keys = KeySet(paged.select(key).distinct())
     pages = _collect(paged, lists, key, *PAGE_COLUMNS)
-    long = lookup(pages, keep_matching(parents, large, key), key, how="inner")
+    long = lookup(pages, paged_keys.keep(parents), key, how="inner")
 
-    short_lists = {name: drop_matching(rows, large, key) for name, rows in lists.items()}
-    short = nest(drop_matching(parents, paged_keys, key), short_lists, key)
+    short_lists = {name: large.drop(rows) for name, rows in lists.items()}
+    short = nest(paged_keys.drop(parents), short_lists, key)
     return short.withColumns(single_page).unionByName(long)
 
 

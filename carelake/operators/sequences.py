@@ -15,10 +15,39 @@ from carelake.session import scratch_table
 MAX_ROWS_PER_WINDOW = 20_000
 
 
-def large_groups(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
-    """The keys that have more than ``limit`` rows, or ``None`` if there are none."""
-    large = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > limit)
-    return None if large.isEmpty() else scratch_table(large.select(key))
+class KeySet:
+    """Some values of a key column, by which tables are split in two.
+
+    Up to ``max_listed`` values become a filter, which Spark pushes down to the scans, so that
+    neither part pays for the other's rows. More than that are stored and joined.
+    """
+
+    def __init__(self, keys: DataFrame, max_listed: int = 1000) -> None:
+        (self.key,) = keys.columns
+        first = keys.orderBy(self.key).take(max_listed + 1)
+        self._listed = [value for (value,) in first]
+        self._stored = scratch_table(keys) if len(first) > max_listed else None
+
+    def __bool__(self) -> bool:
+        return bool(self._listed)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        if self._stored is not None:
+            return keep_matching(rows, self._stored, self.key)
+        return rows.where(F.col(self.key).isin(self._listed))
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        if self._stored is not None:
+            return drop_matching(rows, self._stored, self.key)
+        return rows.where(F.isnull(self.key) | ~F.col(self.key).isin(self._listed))
+
+
+def large_groups(rows: DataFrame, key: str, limit: int) -> KeySet:
+    """The keys that have more than ``limit`` rows."""
+    sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
+    return KeySet(sizes.where(F.col("count") > limit).select(key))
 
 
 def position_in_group(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
@@ -39,11 +68,7 @@ def position_in_group(rows: DataFrame, key: str, order: Sequence[Column | str])
 
 
 def with_previous(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    columns: Sequence[str],
-    large: DataFrame | None,
+    rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], large: KeySet
 ) -> DataFrame:
     """Add ``previous``: the ``columns`` of the row before in the same group, or null.
 
@@ -52,13 +77,13 @@ def with_previous(
     """
     values = F.struct(*columns)
     lagged = F.lag(values).over(Window.partitionBy(key).orderBy(*order))
-    if large is None:
+    if not large:
         return rows.withColumn("previous", lagged)
 
-    placed = position_in_group(keep_matching(rows, large, key), key, order)
+    placed = position_in_group(large.keep(rows), key, order)
     before = placed.select(key, (F.col("position") + 1).alias("position"), values.alias("previous"))
     joined = placed.join(before, [key, "position"], "left").drop("position", "group_size")
-    return drop_matching(rows, large, key).withColumn("previous", lagged).unionByName(joined)
+    return large.drop(rows).withColumn("previous", lagged).unionByName(joined)
 
 
 def running_totals(

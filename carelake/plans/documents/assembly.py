@@ -52,12 +52,18 @@ def document_pages(
             total_coverage=or_zero("healthcare_coverage"),
         ),
     )
-    entries = {name: LISTS[name](model) for name in lists}
+    return with_history(patients, model, lists, page_size).select(*_document(lists), *PAGE_COLUMNS)
+
+
+def with_history(
+    patients: DataFrame, model: Model, lists: Collection[str], page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Add the given ``lists`` to rows of the model's patients, in as many pages as each needs."""
     long_histories = None
     if lists:
         long_histories = large_groups(union_all(map(model.owners, lists)), "patient_id", page_size)
-    pages = nest_in_pages(patients, entries, "patient_id", long_histories, page_size)
-    return pages.select(*_document(lists), *PAGE_COLUMNS)
+    entries = {name: LISTS[name](model) for name in lists}
+    return nest_in_pages(patients, entries, "patient_id", long_histories, page_size)
 
 
 def whole_documents(pages: DataFrame) -> DataFrame:

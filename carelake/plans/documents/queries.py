@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.records import named
-from carelake.operators.nesting import PAGE_COLUMNS, merge_pages, nest
+from carelake.operators.nesting import PAGE_COLUMNS, merge_pages
 from carelake.plans.documents import assembly, jobs
 from carelake.plans.documents.jobs import DOCUMENTS
 from carelake.plans.documents.metrics import metrics_document
@@ -33,13 +33,14 @@ def patient_demographics(spark: SparkSession, folder: str, as_of: date = AS_OF)
 
 
 def nest_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each patient's visits as one list, newest first, with facility, clinician and payer names."""
-    return _nested(spark, folder, "encounters")
+    """Each patient's visits, newest first and page by page, with facility, clinician and payer."""
+    return _paged_lists(spark, folder, "encounters")
 
 
 def nest_clinical_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's lifetime diagnoses, procedures and prescriptions as lists, newest first."""
-    return _nested(spark, folder, "conditions", "procedures", "medications")
+    lists = ("conditions", "procedures", "medications")
+    return merge_pages(_paged_lists(spark, folder, *lists), lists=lists)
 
 
 def operational_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,8 +104,7 @@ def export_documents_json(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _nested(spark: SparkSession, folder: str, *lists: str) -> DataFrame:
+def _paged_lists(spark: SparkSession, folder: str, *lists: str) -> DataFrame:
     study = open_study(spark, folder)
     patients = study.select("patients", "patient_id", "patient_source_id")
-    entries = {name: LISTS[name](study) for name in lists}
-    return nest(patients, entries, "patient_id").drop("patient_id")
+    return assembly.with_history(patients, study, lists).drop("patient_id")

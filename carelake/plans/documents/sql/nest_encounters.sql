@@ -1,8 +1,7 @@
 WITH entries AS (
     SELECT
         v.patient,
-        v.start_time,
-        v.id,
+        row_number() OVER (PARTITION BY v.patient ORDER BY v.start_time DESC, v.id DESC) AS place,
         struct_pack(
             encounter_id := v.id,
             date := struct_pack(start := v.start_time, "end" := v.stop_time),
@@ -27,8 +26,9 @@ WITH entries AS (
 )
 SELECT
     p.id AS patient_source_id,
-    coalesce(list(entry ORDER BY start_time DESC, e.id DESC) FILTER (e.id IS NOT NULL), [])
-        AS encounters
+    coalesce(list(entry ORDER BY place) FILTER (place IS NOT NULL), []) AS encounters,
+    coalesce((place - 1) // 10000, 0)::INTEGER AS page,
+    (count(*) OVER (PARTITION BY p.id))::INTEGER AS num_pages
 FROM patients AS p
 LEFT JOIN entries AS e ON e.patient = p.id
-GROUP BY p.id
+GROUP BY p.id, page

@@ -11,6 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
 
+STARTUP_SETTINGS = {
+    "spark.app.name": "carelake",
+    "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which hides a hot key
+    # from adaptive execution. This keeps the true size of blocks that stand out.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording a Python call site for every column triples the time to build an expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -26,13 +36,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = (
-        SparkSession.builder.appName("carelake")
-        .config("spark.ui.enabled", "false")
-        # Recording a Python call site for every column triples the time to build a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.config(map=STARTUP_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from carelake.session import scratch_folder
 from carelake.sources.csv_files import DIALECT
 
 MAX_FILES_PER_BATCH = 10_000
@@ -33,15 +34,18 @@ def read_arrivals(
     )
 
 
-def replay(table: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Copy a stored table into ``folder`` and stream it in about that many ``batches``.
+def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int) -> DataFrame:
+    """Stream a stored Parquet table in about that many ``batches``, to backfill a streaming job.
 
-    This backfills a streaming job with history in bounded steps, whatever the table's file sizes.
+    A batch is made of whole files, so a table with too few is first copied into smaller ones.
     """
-    spark = table.sparkSession
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table.schema, files_per_batch=math.ceil(files / batches))
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < batches:
+        path = scratch_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    return read_arrivals(spark, path, schema, files_per_batch=files_per_batch)
 
 
 def first_arrivals(events: DataFrame, time_column: str, lateness: str | None = None) -> DataFrame:

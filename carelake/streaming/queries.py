@@ -58,9 +58,11 @@ def live_condition_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_encounter_ingest(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """The visit table after the encounter extract has been loaded in several batches."""
-    landing, work = Landing(spark, folder), scratch_folder(spark, "ingest")
-    ingest = EncounterIngest(spark, f"{work}/tables", landing.staged["patients"])
-    ingest.start(replay(landing.raw("encounters"), f"{work}/arrivals", batches)).awaitTermination()
+    landing = Landing(spark, folder)
+    schema = EXTRACTS["encounters"].raw_schema
+    files = replay(spark, landing.path("raw_encounters"), schema, batches)
+    ingest = EncounterIngest(spark, scratch_folder(spark, "visits"), landing.staged["patients"])
+    ingest.start(files).awaitTermination()
     return ingest.visits().select(
         "encounter_source_id",
         "patient_source_id",

@@ -34,6 +34,14 @@ def test_rows_are_numbered_in_code_point_order_for_any_layout(spark, partitions)
     assert tuples_of(number_rows(rows, ["id"], "number")) == list(enumerate(sorted(ids), 1))
 
 
+@pytest.mark.parametrize("max_listed", [1, 2])
+def test_a_key_set_splits_a_table_without_loss(spark, max_listed):
+    rows = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "key int")
+    keys = sequences.KeySet(spark.createDataFrame([(1,), (3,)], "key int"), max_listed)
+    assert tuples_of(keys.keep(rows)) == [(1,), (1,), (3,)]
+    assert tuples_of(keys.drop(rows)) == [(2,), (None,)]
+
+
 @pytest.mark.parametrize("max_rows", [3, 50, 1000])
 def test_previous_row_is_the_same_for_small_and_large_groups(spark, max_rows):
     rng = random.Random(1)
