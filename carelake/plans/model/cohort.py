@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import keep_matching
+from carelake.session import checkpoint
 from carelake.window import StudyWindow
 
 
@@ -45,7 +46,8 @@ def cohort_encounters(
     in_window = window_encounters(encounters, window)
     if sample is None:
         return in_window
-    return keep_matching(in_window, sample_patients(patient_pool(in_window), sample), "patient")
+    drawn = checkpoint(sample_patients(patient_pool(in_window), sample))
+    return keep_matching(in_window, drawn, "patient")
 
 
 def cohort_members(encounters: DataFrame, patients: DataFrame) -> DataFrame:

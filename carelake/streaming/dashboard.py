@@ -14,9 +14,9 @@ from carelake.plans.dashboard import activity
 from carelake.plans.dashboard.snapshot import COMMONEST_CONDITIONS, SNAPSHOT
 from carelake.plans.model.schema import TABLES
 from carelake.sources.extracts import EXTRACTS
-from carelake.sources.layers import Layer
+from carelake.sources.layers import Layer, Release
 from carelake.streaming.arrivals import first_arrivals
-from carelake.streaming.tallies import LiveTally, Step
+from carelake.streaming.tallies import LiveTally
 
 # Views of the activity alone. They grow with every day, so their changed rows are published too.
 DAILY_VIEWS = {
@@ -51,20 +51,16 @@ def start_live_dashboard(
     """
     spark = feed.sparkSession
     daily = {name: DAILY_VIEWS[name] for name in views if name in DAILY_VIEWS}
-    seeded: dict[str, Step] = {}
-    if len(daily) < len(views):
-        snapshot = _snapshot_of_all_facilities(Layer(spark, snapshot_folder))
-        seeded = {
-            name: partial(SNAPSHOT_VIEWS[name], snapshot=snapshot)
-            for name in views
-            if name not in daily
-        }
+    seeded = [name for name in views if name not in daily]
+    snapshot = _snapshot_of_all_facilities(Layer(spark, snapshot_folder)) if seeded else None
+    totals = {name: partial(SNAPSHOT_VIEWS[name], snapshot=snapshot[SNAPSHOT]) for name in seeded}
     tally = LiveTally(
         Layer(spark, output_folder),
         count=partial(activity.event_tallies, organizations=organizations),
         merge=activity.merge_tallies,
-        views=daily | seeded,
+        views=daily | totals,
         with_changes=daily,
+        basis=snapshot.path(SNAPSHOT) if seeded else None,
     )
     events = first_arrivals(activity.counted_events(feed), "event_time", lateness)
     return tally.start(events, interval)
@@ -98,11 +94,11 @@ def start_condition_ranking(
     return tally.start(raw_conditions, interval)
 
 
-def _snapshot_of_all_facilities(layer: Layer) -> DataFrame:
+def _snapshot_of_all_facilities(layer: Layer) -> Release:
     release = layer.current()
     if release.properties.get("facility_limit") is not None:
         raise ValueError(
             f"The snapshot in {layer.folder} holds only the busiest facilities, so the totals of "
             "the others would start from zero. Refresh it with all facilities."
         )
-    return release[SNAPSHOT]
+    return release

@@ -22,6 +22,9 @@ class LiveTally:
     ``count`` turns a batch into tally rows, and ``merge`` adds up tally rows of the same key. Each
     release holds the tally and its ``views``. For the views in ``with_changes`` it also holds
     ``<view>_changes``: the rows that are new or different since the release before.
+
+    ``basis`` names what the views add the tally to. It must stay the same across restarts, because
+    a newer basis would already contain some of the tallied rows.
     """
 
     layer: Layer
@@ -29,9 +32,19 @@ class LiveTally:
     merge: Step
     views: Mapping[str, Step]
     with_changes: Collection[str] = ()
+    basis: str | None = None
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume counting; see ``for_each_batch``."""
+        earlier = self.layer.latest()
+        if earlier is not None and earlier.properties["basis"] != self.basis:
+            raise ValueError(
+                f"{self.layer.folder} counts on top of {earlier.properties['basis']}. "
+                f"To start from {self.basis}, use a new folder and only later events."
+            )
+        if earlier is None and interval is not None:
+            # Readers should not have to wait for the first file to arrive.
+            self.add_batch(no_rows(self.layer.spark, stream.schema), -1)
         return for_each_batch(stream, self.add_batch, self.layer.folder, interval)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -57,4 +70,4 @@ class LiveTally:
             changes = tables[name].subtract(earlier[name]) if known else tables[name]
             tables[f"{name}_changes"] = changes
         draft.write_all(tables)
-        draft.publish(batch_id=batch_id)
+        draft.publish(batch_id=batch_id, basis=self.basis)

@@ -63,7 +63,7 @@ def request_table(spark, landing):
         workload.overloaded_providers,
         workload.workload_concentration,
         flat_history,
-        flow.patient_flow,
+        partial(flow.patient_flow, window_limit=30),
         flow.peak_load,
         spending.cost_by_reason,
         partial(spending.payer_coverage_mix, window=STUDY_WINDOW),

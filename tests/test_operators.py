@@ -34,6 +34,14 @@ def test_rows_are_numbered_in_code_point_order_for_any_layout(spark, partitions)
     assert tuples_of(number_rows(rows, ["id"], "number")) == list(enumerate(sorted(ids), 1))
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark):
+    numbered = number_rows(spark.range(5000).selectExpr("md5(string(id)) AS id"), ["id"], "number")
+    before = sorted(numbered.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == before
+
+
 @pytest.mark.parametrize("max_listed", [1, 2])
 def test_a_key_set_splits_a_table_without_loss(spark, max_listed):
     rows = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "key int")

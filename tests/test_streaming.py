@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -37,7 +38,8 @@ def inbox(tmp_path) -> Path:
 
 def deliver(inbox: Path, table: str, *files: list[dict]) -> None:
     for rows in files:
-        write_table(inbox / f"{len(list(inbox.iterdir()))}.parquet", table, rows)
+        write_table(inbox / "_writing", table, rows)
+        (inbox / "_writing").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
 def shuffled_thirds(table: str) -> list[list[dict]]:
@@ -110,6 +112,31 @@ def test_changed_days_and_late_events(spark, empty, inbox, tmp_path, lateness, f
     assert tuples_of(live.current()["daily_encounters_changes"]) == changed
 
 
+def test_a_running_dashboard_starts_from_one_snapshot(spark, awkward, inbox, tmp_path):
+    seed, live = Layer(spark, f"{tmp_path}/snapshot"), Layer(spark, f"{tmp_path}/live")
+    counters = snapshot.patient_counters(open_population(spark, awkward))
+    snapshot.publish_snapshot(counters, seed)
+    feed = read_arrivals(spark, str(inbox), ACTIVITY_SCHEMA)
+    organizations = Landing(spark, awkward).staged["organizations"]
+    start = partial(
+        dashboard.start_live_dashboard, feed, organizations, seed.folder, live.folder, ["counters"]
+    )
+
+    stream = start(interval="100 milliseconds")
+    try:
+        assert tuples_of(live.current()["counters"]) == [("total_patients", None, 30)]
+        deliver(inbox, "activity_feed", [event(1, None, "registration")] * 2)
+        while live.current().number == 1:
+            stream.processAllAvailable()
+        assert tuples_of(live.current()["counters"]) == [("total_patients", None, 31)]
+    finally:
+        stream.stop()
+
+    snapshot.publish_snapshot(counters, seed)
+    with pytest.raises(ValueError, match="new folder"):
+        start()
+
+
 def test_live_totals_refuse_a_snapshot_that_lacks_facilities(spark, empty, inbox, tmp_path):
     seed = Layer(spark, f"{tmp_path}/snapshot")
     counters = snapshot.facility_counters(open_population(spark, empty), 15)
