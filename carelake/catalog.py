@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import carelake
 
-type Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:

@@ -34,7 +34,12 @@ OPTIONS = {
     "window": {"type": StudyWindow.parse, "help": "START/END of the study; the end is excluded"},
     "as_of": {"type": date.fromisoformat, "help": "the day up to which ages are counted"},
     "sample": {"type": Sample.parse, "help": "keep only SIZE[:SEED] patients"},
-    "multiline": {"nargs": "+", "choices": EXTRACTS, "help": "extracts with line breaks in fields"},
+    "multiline": {
+        "nargs": "+",
+        "choices": EXTRACTS,
+        "metavar": "EXTRACT",
+        "help": "the extracts whose quoted fields may hold line breaks",
+    },
     "dense_keys": {"action": "store_true", "help": "number rows without gaps, in id order"},
     "all_facilities": {"action": "store_true", "help": "keep every facility, as live totals need"},
     "keep_pages": {"action": "store_true", "help": "write a long history as several lines"},
@@ -245,7 +250,7 @@ def ingest(
 
 @command
 def superseded(spark: SparkSession, layer: str) -> None:
-    """List the folders that a layer's current release no longer needs. Nothing is removed."""
+    """List the paths that a layer's current release no longer needs. Nothing is removed."""
     for path in Layer(spark, layer).superseded():
         print(path)
 

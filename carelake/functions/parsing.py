@@ -20,7 +20,8 @@ WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
 def parse_time(text: Column) -> Column:
     """A wall-clock time in whole seconds; fractions are cut off and a bare date is midnight."""
     usual = (text.rlike(USUAL_TIME) | text.rlike(USUAL_DATE)) & ~text.startswith("0000")
-    plain = F.trim(F.translate(F.substring_index(text, ".", 1), "TZ", " "))
+    zoneless = F.replace(F.substring_index(text, ".", 1), F.lit("Z"))
+    plain = F.trim(F.replace(zoneless, F.lit("T"), F.lit(" ")))
     readable = F.when(usual, F.substring(text, 1, 19)).when(plain.rlike(PLAIN_TIME), plain)
     return readable.try_cast("timestamp_ntz")
 

@@ -1,6 +1,5 @@
 """Constraint checks. Each returns what violates the constraint, so an empty result is a pass."""
 
-import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.records import named
 from carelake.operators.joins import union_all
+from carelake.operators.literals import nested_literal
 
 
 class TableColumn(NamedTuple):
@@ -79,7 +79,7 @@ def key_violations(
 
     member, rows, held = F.col("member"), F.col("num_rows"), F.col("counts")[0]
     counts = F.array(*(F.count_if(member == place) for place in range(max(map(len, families)))))
-    labels = F.from_json(F.lit(json.dumps(families)), "array<array<array<string>>>")
+    labels = nested_literal(families, "array<array<array<string>>>")
     label = labels[F.col("family")][member]
     return (
         values.where("value IS NOT NULL")

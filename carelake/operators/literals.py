@@ -1,4 +1,6 @@
-"""Tiny tables built inside the JVM, which unlike local Python rows need no Python worker."""
+"""Small values and tables built inside the JVM, so that they need no Python worker."""
+
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +9,11 @@ from pyspark.sql.types import StructType
 from carelake.functions.records import named
 
 
+def nested_literal(value: list | dict, sql_type: str) -> Column:
+    """A constant of nested lists and dictionaries, sent in one piece however many parts it has."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     """A single row of literals or scalar subqueries."""
     return spark.range(1, numPartitions=1).select(*named(**columns))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.literals import nested_literal
 from carelake.session import checkpoint
 
 
@@ -24,13 +25,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    rows_so_far = F.sum("size").over(Window.orderBy("_range"))
-    shifts = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
-        .select("_range", (rows_so_far - F.col("last_place")).alias("_shift"))
-    )
-    number = F.col("_place") + F.col("_shift")
-    others = [column for column in rows.columns if column != name]
-    return ranges.join(F.broadcast(shifts), "_range").select(number.alias(name), *others)
+    # One row per shuffle partition, however many rows there are.
+    ends = ranges.groupBy("_range").agg(F.count("*"), F.max("_place")).collect()
+    shifts, rows_so_far = [], 0
+    for index, size, last_place in sorted(ends):
+        rows_so_far += size
+        # An empty range has no row here, but needs its slot in the list.
+        shifts += [rows_so_far - last_place] * (index + 1 - len(shifts))
+
+    number = F.col("_place") + F.get(nested_literal(shifts, "array<bigint>"), "_range")
+    return ranges.select(number.alias(name), *(column for column in rows.columns if column != name))

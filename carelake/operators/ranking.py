@@ -12,10 +12,11 @@ def largest_first(measure: str, *tie_breakers: str) -> list[Column]:
 def top(rows: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows with their ``rank``.
 
-    Each task keeps only its own first ``k``, so the window that numbers them sees ``k`` rows.
+    Each task passes on only its own first ``k``. The winners then lie in order in one partition,
+    where Spark's row ids count from 0.
     """
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
+    winners = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return winners.selectExpr("int(monotonically_increasing_id() + 1) AS rank", "*")
 
 
 def most_frequent(rows: DataFrame, k: int, count: str) -> DataFrame:

@@ -9,7 +9,7 @@ from carelake.functions.numbers import percentage
 from carelake.functions.records import record
 
 # The literal columns that label a case, and the condition that a row meets to belong to it.
-type Case = tuple[Mapping[str, Column], Column]
+Case = tuple[Mapping[str, Column], Column]
 
 
 def count_cases(rows: DataFrame, cases: Iterable[Case], count: str) -> DataFrame:

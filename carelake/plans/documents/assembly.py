@@ -19,8 +19,13 @@ from carelake.functions.times import utc_now
 from carelake.operators.joins import keep_matching, lookup, union_all
 from carelake.operators.nesting import PAGE_COLUMNS, merge_pages, nest_in_pages
 from carelake.operators.sequences import large_groups
-from carelake.plans.documents.sections import LISTS, clinical_summary, demographics
-from carelake.plans.model.schema import Model
+from carelake.plans.documents.sections import (
+    DEMOGRAPHIC_COLUMNS,
+    LISTS,
+    clinical_summary,
+    demographics,
+)
+from carelake.plans.model.schema import TABLES, Model
 from carelake.window import AS_OF, StudyWindow
 
 DATA_VERSION = "1.0"
@@ -42,7 +47,8 @@ def document_pages(
         data_timeframe=F.lit(window.label),
         data_version=F.lit(DATA_VERSION),
     )
-    patients = model.select("patients").select(
+    ids, figures = TABLES["patients"].identifiers, ("healthcare_expenses", "healthcare_coverage")
+    patients = model.select("patients", *ids, *DEMOGRAPHIC_COLUMNS, *figures).select(
         "patient_id",
         *named(
             _id="patient_source_id",

@@ -10,7 +10,7 @@ from carelake.operators.nesting import PAGE_COLUMNS, merge_pages
 from carelake.plans.documents import assembly, jobs
 from carelake.plans.documents.jobs import DOCUMENTS
 from carelake.plans.documents.metrics import metrics_document
-from carelake.plans.documents.sections import LISTS, demographics
+from carelake.plans.documents.sections import DEMOGRAPHIC_COLUMNS, LISTS, demographics
 from carelake.plans.model.build import model_from_landing
 from carelake.plans.model.study import open_study
 from carelake.session import scratch_folder
@@ -27,7 +27,8 @@ def migrate_patient_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_demographics(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The demographics section of every patient's document."""
-    patients = open_study(spark, folder).select("patients")
+    study = open_study(spark, folder)
+    patients = study.select("patients", "patient_id", "patient_source_id", *DEMOGRAPHIC_COLUMNS)
     sections = patients.select("patient_source_id", demographics(as_of).alias("demographics"))
     return sections.select("patient_source_id", "demographics.*")
 

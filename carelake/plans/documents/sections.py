@@ -13,6 +13,25 @@ from carelake.functions.times import moment, whole_years
 from carelake.operators.joins import lookup
 from carelake.plans.model.schema import Model
 
+# The patient's columns that ``demographics`` reads. Identity numbers stay out of documents.
+DEMOGRAPHIC_COLUMNS = (
+    "first_name",
+    "last_name",
+    "prefix",
+    "suffix",
+    "birthdate",
+    "gender",
+    "race",
+    "ethnicity",
+    "marital",
+    "address",
+    "city",
+    "state",
+    "zip",
+    "lat",
+    "lon",
+)
+
 
 @cache
 def age_on(as_of: date) -> Column:

@@ -9,7 +9,7 @@ from carelake.operators.joins import keep_matching, lookup, union_all
 from carelake.operators.sequences import exact_median
 from carelake.plans.model.schema import Model
 from carelake.plans.population.patients import is_high_cost
-from carelake.plans.population.views import Population
+from carelake.plans.population.views import PATIENT, Population
 from carelake.session import checkpoint
 from carelake.window import StudyWindow
 
@@ -85,9 +85,10 @@ def cost_by_reason(model: Model) -> DataFrame:
             items("medications", "total_cost", "medication_cost"),
         ]
     )
+    visit_ids = model.select("encounters", "encounter_id")
     costs = {cost: total(cost) for cost in ("encounter_cost", "procedure_cost", "medication_cost")}
     return (
-        union_all([visits, keep_matching(treatments, visits, "encounter_id")])
+        union_all([visits, keep_matching(treatments, visit_ids, "encounter_id")])
         .groupBy("reason_code")
         .agg(
             *named(
@@ -108,7 +109,7 @@ def cost_by_segment(population: Population) -> DataFrame:
         record(segment_level=F.lit("decade"), age_decade=decade, gender=no_gender),
         record(segment_level=F.lit("all"), age_decade=no_decade, gender=no_gender),
     )
-    patients = checkpoint(population.patients("age", "gender", "total_expenses"))
+    patients = checkpoint(population.patients("age", "gender", "total_expenses").drop(PATIENT))
     members = patients.select(F.explode(segments).alias("segment"), "total_expenses")
     totals = members.groupBy("segment").agg(
         *named(

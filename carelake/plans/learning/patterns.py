@@ -11,7 +11,7 @@ from carelake.functions.numbers import ratio
 from carelake.functions.records import named
 from carelake.operators.joins import keep_matching
 from carelake.plans.population.views import PATIENT, Population
-from carelake.session import checkpoint
+from carelake.session import checkpoint, scratch_table
 
 
 def shared_diagnoses(
@@ -21,14 +21,14 @@ def shared_diagnoses(
     everyone = population.patients().count()
     needed = max(min_patients, math.ceil(everyone * min_share))
 
-    # Only common descriptions can be part of a common set. Dropping the others first bounds a
-    # basket by their number, however many diagnoses its patient has.
-    held = population.diagnoses(PATIENT, "description").distinct()
-    common = held.groupBy("description").count().where(F.col("count") >= needed)
+    # A description with fewer rows than that cannot be part of a shared set. Dropping those first
+    # bounds a basket by the number of common ones, however many diagnoses its patient has.
+    recorded = population.diagnoses("description", any_patient=True).groupBy("description").count()
+    common = scratch_table(recorded.where(F.col("count") >= needed))
     baskets = checkpoint(
-        keep_matching(held, common, "description")
+        keep_matching(population.diagnoses(PATIENT, "description"), common, "description")
         .groupBy(PATIENT)
-        .agg(F.collect_list("description").alias("items"))
+        .agg(F.collect_set("description").alias("items"))
         .where(F.size("items") >= 2)
         .select("items")
     )

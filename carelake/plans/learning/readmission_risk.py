@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carelake.functions.numbers import or_zero, ratio, total
 from carelake.functions.records import named, record
 from carelake.functions.times import DAY, epoch_seconds, moment, seconds_between, whole_years
-from carelake.operators.joins import lookup, union_all
+from carelake.operators.joins import keep_matching, lookup, union_all
 from carelake.operators.literals import one_row
 from carelake.operators.sequences import running_totals
 from carelake.plans.journeys.readmissions import followed_up_by, stays_with_outcome
@@ -142,7 +142,8 @@ def _history_at(moments: DataFrame, diagnoses: DataFrame, stays: DataFrame) -> D
     recent = F.array(
         record(second=known, stay=F.lit(1)), record(second=known + RECENT, stay=F.lit(-1))
     )
-    dated = diagnoses.where(F.isnotnull("start_time"))
+    inpatients = moments.select("patient_id").distinct()
+    dated = keep_matching(diagnoses.where(F.isnotnull("start_time")), inpatients, "patient_id")
     timeline = union_all(
         [
             moments,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.numbers import or_zero
-from carelake.operators.literals import one_row
+from carelake.operators.literals import nested_literal, one_row
 from carelake.plans.population.views import Population
 from carelake.session import checkpoint, run_together
 from carelake.sources.layers import Layer, Release
@@ -77,7 +77,7 @@ def publish_segments(population: Population, layer: Layer, k: int = 5) -> Releas
         layer.spark,
         means=F.lit(segmentation.means),
         deviations=F.lit(segmentation.deviations),
-        centres=F.lit(segmentation.centres).cast("array<array<double>>"),
+        centres=nested_literal(segmentation.centres, "array<array<double>>"),
     )
     return layer.publish({"segments": segmentation.assign(patients), "segmentation": saved})
 

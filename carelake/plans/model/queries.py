@@ -17,14 +17,14 @@ def select_cohort(
     spark: SparkSession, folder: str, window: StudyWindow = STUDY_WINDOW
 ) -> DataFrame:
     """Everyone with an encounter in the window, and whether they have a patient record."""
-    staged = Landing(spark, folder).staged
-    encounters = cohort.window_encounters(staged["encounters"], window)
-    return cohort.cohort_members(encounters, staged["patients"])
+    landing = Landing(spark, folder)
+    encounters = cohort.window_encounters(landing.timed_encounters(), window)
+    return cohort.cohort_members(encounters, landing.staged["patients"])
 
 
 def sample_cohort(spark: SparkSession, folder: str, sample: Sample = Sample()) -> DataFrame:
     """All the window's encounters of a reproducible sample of its patients."""
-    encounters = Landing(spark, folder).staged["encounters"]
+    encounters = Landing(spark, folder).timed_encounters()
     return (
         cohort.cohort_encounters(encounters, STUDY_WINDOW, sample)
         .select("id", "patient", "start_time")

@@ -1,5 +1,6 @@
 """Which staged rows belong to the model, as views that read only the columns asked for."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from functools import cache, cached_property
 
@@ -126,7 +127,8 @@ class Study(Model):
 
 def open_study(spark: SparkSession, folder: str, window: StudyWindow = STUDY_WINDOW) -> Study:
     """The study of a window, read straight from a landing folder."""
-    return Study(Landing(spark, folder).staged, window)
+    landing = Landing(spark, folder)
+    return Study(ChainMap({"encounters": landing.timed_encounters()}, landing.staged), window)
 
 
 @cache

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.numbers import ratio, rounded_ratio, total
+from carelake.functions.records import named
 from carelake.functions.times import whole_hours, whole_minutes
 from carelake.operators.joins import keep_matching
 from carelake.operators.ranking import most_frequent
@@ -15,28 +16,21 @@ UTILIZATION_VIEW = "department_utilization"
 
 def length_of_stay(model: Model) -> DataFrame:
     """Closed visits and their mean whole hours per facility and department group."""
-    count = F.count("*")
-    return (
-        _closed_visits(model, "dept_group")
-        .groupBy(
-            F.col("facility").alias("organization_name"), F.col("dept_group").alias("department")
-        )
-        .agg(
-            count.alias("num_encounters"),
-            rounded_ratio(F.sum("hours"), count, 18, 1).alias("avg_stay_hours"),
+    return _closed_visit_hours(model, "dept_group").select(
+        *named(
+            organization_name="facility",
+            department="dept_group",
+            num_encounters="visits",
+            avg_stay_hours=rounded_ratio(F.col("hours"), F.col("visits"), 18, 1),
         )
     )
 
 
 def facility_stays(model: Model) -> DataFrame:
     """Closed visits and their unrounded mean whole hours per known facility."""
-    count = F.count("*")
-    return (
-        _closed_visits(model)
-        .where(F.isnotnull("facility"))
-        .groupBy("facility")
-        .agg(count.alias("encounter_count"), ratio(F.sum("hours"), count).alias("avg_stay_hours"))
-    )
+    known = _closed_visit_hours(model).where(F.isnotnull("facility"))
+    mean = ratio(F.col("hours"), F.col("visits"))
+    return known.select("facility", *named(encounter_count="visits", avg_stay_hours=mean))
 
 
 def top_diagnoses(model: Model, k: int = 10) -> DataFrame:
@@ -71,7 +65,12 @@ def department_volume(model: Model) -> DataFrame:
     return utilization.withColumnRenamed("total_encounter_hours", "total_hours")
 
 
-def _closed_visits(model: Model, *columns: str) -> DataFrame:
-    hours = whole_hours(F.col("start_time"), F.col("stop_time"))
-    visits = model.facility_visits("start_time", "stop_time", *columns)
-    return visits.withColumn("hours", hours).where(F.isnotnull("hours"))
+def _closed_visit_hours(model: Model, *columns: str) -> DataFrame:
+    """Closed ``visits`` and the sum of their whole ``hours``, per facility and ``columns``."""
+    return (
+        model.facility_visits("start_time", "stop_time", *columns)
+        .withColumn("stay", whole_hours(F.col("start_time"), F.col("stop_time")))
+        .groupBy("facility", *columns)
+        .agg(*named(visits=F.count("stay"), hours=F.sum("stay")))
+        .where(F.col("visits") > 0)
+    )

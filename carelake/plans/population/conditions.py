@@ -102,15 +102,17 @@ def cooccurrence(
 
     A diagnosis is paired only with its patient's primaries, never with all their diagnoses.
     """
-    held = population.diagnoses(PATIENT, "description").distinct()
     own_primaries = (
-        held.where(F.col("description").isin(*primaries))
+        population.diagnoses(PATIENT, "description")
+        .where(F.col("description").isin(*primaries))
         .groupBy(PATIENT)
-        .agg(F.collect_set("description").alias("primaries"))
+        .agg(F.sort_array(F.collect_set("description")).alias("primaries"))
     )
+    diagnoses = population.diagnoses(PATIENT, "description", any_patient=True)
     pairs = checkpoint(
-        lookup(held, own_primaries, PATIENT, how="inner")
-        .select(F.explode("primaries").alias("primary_condition"), "description")
+        lookup(diagnoses, own_primaries, PATIENT, how="inner")
+        .distinct()
+        .withColumn("primary_condition", F.explode("primaries"))
         .groupBy("primary_condition", F.col("description").alias("co_condition"))
         .agg(F.count("*").alias("shared_patients"))
     )

@@ -7,7 +7,7 @@ from carelake.operators.summaries import row_count
 from carelake.plans.documents.jobs import documents_from_landing
 from carelake.plans.population import conditions, facilities, jobs, patients
 from carelake.plans.population.views import PATIENT, POPULATION_LISTS, open_population
-from carelake.session import checkpoint, scratch_folder
+from carelake.session import checkpoint, scratch_folder, scratch_table
 
 SEARCH_PATTERN = "diabet|heart (disease|failure)"
 
@@ -34,7 +34,7 @@ def active_condition_patients(
 ) -> DataFrame:
     """The patients who currently have ``condition``, with all their active conditions."""
     population = open_population(spark, folder)
-    matches = checkpoint(conditions.patients_with_active(population, condition))
+    matches = scratch_table(conditions.patients_with_active(population, condition))
     return conditions.with_active_conditions(matches, population).select(
         PATIENT,
         "name",

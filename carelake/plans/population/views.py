@@ -26,7 +26,7 @@ PATIENT = "patient_source_id"
 # The lists that documents need in order to serve as a population.
 POPULATION_LISTS = ("encounters", "conditions")
 
-type DescriptionTest = Callable[[Column], Column]
+DescriptionTest = Callable[[Column], Column]
 
 
 class Population(ABC):

@@ -17,7 +17,7 @@ def audit_unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_time_order(spark: SparkSession, folder: str) -> DataFrame:
     """Encounters that end before they start, once per rule that they break."""
-    return audits.reversed_encounters(Landing(spark, folder).staged["encounters"])
+    return audits.reversed_encounters(Landing(spark, folder).timed_encounters())
 
 
 def check_required_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,16 +52,14 @@ def load_staging(
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of every table and the nulls in each of its columns, from one scan per table."""
 
-    def profile(name: str, rows: DataFrame) -> DataFrame:
-        filled = rows.agg(
-            F.count("*").alias("num_rows"),
-            *(F.count(column).alias(column) for column in rows.columns),
-        )
-        return filled.unpivot("num_rows", rows.columns, "column_name", "num_filled").select(
-            F.lit(name).alias("table_name"),
-            "column_name",
-            "num_rows",
-            (F.col("num_rows") - F.col("num_filled")).alias("num_nulls"),
+    def counts(name: str, rows: DataFrame) -> DataFrame:
+        nulls = ", ".join(f"'{column}', count(*) - count(`{column}`)" for column in rows.columns)
+        return rows.selectExpr(
+            f"'{name}' AS table_name", "count(*) AS num_rows", f"map({nulls}) AS nulls"
         )
 
-    return union_all(profile(name, rows) for name, rows in tables.items())
+    return (
+        union_all(counts(name, rows) for name, rows in tables.items())
+        .select("*", F.explode("nulls").alias("column_name", "num_nulls"))
+        .select("table_name", "column_name", "num_rows", "num_nulls")
+    )

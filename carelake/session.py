@@ -4,10 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
 
@@ -88,7 +91,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def run_together[T](spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark jobs at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {

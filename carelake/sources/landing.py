@@ -46,6 +46,10 @@ class Landing:
         fields = parse_line(F.col("line_text"), extract.fields).alias("fields")
         return self.data_lines(name).select(fields).select("fields.*")
 
+    def timed_encounters(self) -> DataFrame:
+        """The staged encounters, for work that filters them by their start."""
+        return parse_once(self.staged["encounters"], "start_time")
+
     def data_lines(self, *datasets: str) -> DataFrame:
         """The lines of the given supplementary extracts, without headers and empty lines."""
         return self._read("extract_lines", LINES_SCHEMA).where(
@@ -73,10 +77,7 @@ class _StagedOnRead(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            staged = EXTRACTS[name].stage(self._landing.raw(name))
-            if name == "encounters":
-                staged = parse_once(staged, "start_time")
-            self._tables[name] = staged
+            self._tables[name] = EXTRACTS[name].stage(self._landing.raw(name))
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:

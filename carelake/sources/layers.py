@@ -9,6 +9,7 @@ midway leaves the earlier release as it was. Nothing is overwritten or deleted::
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
@@ -20,13 +21,15 @@ from pyspark.sql.types import StructType
 from carelake.session import apply_defaults, run_together, scratch_folder
 from carelake.sources.files import Folder
 
+MANIFESTS = "_releases"
+
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"},
 }
 
 # A table, or a function that builds it. Functions run at the same time, like the writes.
-type Output = DataFrame | Callable[[], DataFrame]
+Output = DataFrame | Callable[[], DataFrame]
 
 
 class Release(Mapping[str, DataFrame]):
@@ -57,6 +60,11 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    @property
+    def manifest_name(self) -> str:
+        """The manifest's file name, which sorts by release number."""
+        return f"{self.number:010d}.json"
+
     def path(self, name: str) -> str:
         """The folder that holds a table's files."""
         return f"{self.layer.folder}/{self._tables[name]['path']}"
@@ -102,7 +110,7 @@ class Draft(Release):
     def publish(self, **properties: Any) -> Release:
         """Make this the current release; fails if another was published since the draft began."""
         manifest = {"number": self.number, "tables": self._tables, "properties": properties}
-        self.layer.manifests.create(f"{self.number:010d}.json", json.dumps(manifest))
+        self.layer.manifests.create(self.manifest_name, json.dumps(manifest))
         return Release(self.layer, **manifest)
 
 
@@ -113,7 +121,7 @@ class Layer:
         apply_defaults(spark)
         self.spark = spark
         self.folder = folder
-        self.manifests = Folder(spark, f"{folder}/_releases")
+        self.manifests = Folder(spark, f"{folder}/{MANIFESTS}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
@@ -133,14 +141,15 @@ class Layer:
         return release
 
     def superseded(self) -> list[str]:
-        """The table folders of earlier releases and failed jobs that the current release lacks.
+        """The manifests and table folders, of failed jobs too, that the current release lacks.
 
         Their owner can remove them once no reader is still on an earlier release.
         """
-        current = self.current()
+        current, root = self.current(), Folder(self.spark, self.folder)
+        written = (*root.find("release-*/*"), *root.find(f"{MANIFESTS}/*.json"))
+        settled = {path for path in written if int(re.search(r"\d+", path)[0]) <= current.number}
+        settled.remove(f"{MANIFESTS}/{current.manifest_name}")
         in_use = set(map(current.path, current))
-        written = Folder(self.spark, self.folder).find("release-*/*")
-        settled = (path for path in written if int(path.split("-")[1]) <= current.number)
         return sorted({f"{self.folder}/{path}" for path in settled} - in_use)
 
     def draft(self) -> Draft:

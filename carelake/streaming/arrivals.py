@@ -71,6 +71,11 @@ def first_arrivals(events: DataFrame, time_column: str, lateness: str | None = N
     )
 
 
+def progress_folder(output_folder: str) -> str:
+    """Where a stream keeps its checkpoint: with its output, so that the two stay together."""
+    return f"{output_folder}/_checkpoint"
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -85,7 +90,7 @@ def for_each_batch(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/_checkpoint")
+        .option("checkpointLocation", progress_folder(folder))
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()

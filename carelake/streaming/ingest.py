@@ -10,7 +10,7 @@ from carelake.functions.times import month_label
 from carelake.operators.joins import drop_matching, keep_matching
 from carelake.operators.literals import no_rows
 from carelake.plans.model.study import Study
-from carelake.session import run_together, scratch_table
+from carelake.session import run_together
 from carelake.sources.extracts import EXTRACTS
 from carelake.sources.files import Folder
 from carelake.sources.landing import parse_once
@@ -58,15 +58,15 @@ class EncounterIngest:
 
     def merge(self, raw_encounters: DataFrame) -> None:
         """Add one batch of raw encounters to the two tables."""
-        screened = scratch_table(self._screen(raw_encounters))
-        # At most one row per month of the window.
-        months = [month for (month,) in screened.select(PARTITION).distinct().collect()]
-        accepted = F.isnull("broken_rule")
-        parts = {"visits": screened.where(accepted), "quarantine": screened.where(~accepted)}
-        run_together(
-            self.spark,
-            {name: partial(self._insert_new, name, rows, months) for name, rows in parts.items()},
-        )
+        screened = self._screen(raw_encounters).persist()
+        try:
+            # At most one row per month of the window.
+            months = [month for (month,) in screened.select(PARTITION).distinct().collect()]
+            accepted, insert = F.isnull("broken_rule"), partial(self._insert_new, months=months)
+            parts = {"visits": screened.where(accepted), "quarantine": screened.where(~accepted)}
+            run_together(self.spark, {name: partial(insert, name, parts[name]) for name in parts})
+        finally:
+            screened.unpersist()
 
     def visits(self) -> DataFrame:
         """The accepted encounters so far."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.joins import union_all
 from carelake.plans.dashboard.snapshot import facility_counters, patient_counters, publish_snapshot
-from carelake.plans.model.study import Study
-from carelake.plans.population.views import Population, StudyPopulation
+from carelake.plans.model.study import open_study
+from carelake.plans.population.views import Population, open_population
 from carelake.session import scratch_folder, scratch_table
 from carelake.sources.extracts import EXTRACTS
 from carelake.sources.landing import ACTIVITY_SCHEMA, Landing
@@ -50,7 +50,7 @@ def live_utilization_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def live_condition_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty commonest conditions, with the diagnosis extract read as a stream."""
     landing, output = Landing(spark, folder), Layer.scratch(spark, "ranking")
-    patients = scratch_table(Study(landing.staged).select("patients", "patient_source_id"))
+    patients = scratch_table(open_study(spark, folder).select("patients", "patient_source_id"))
     stream = read_arrivals(spark, landing.path("raw_conditions"), EXTRACTS["conditions"].raw_schema)
     dashboard.start_condition_ranking(stream, patients, output.folder).awaitTermination()
     return output.current()[dashboard.CONDITION_RANKING]
@@ -80,7 +80,7 @@ def _live_view(
     landing, output = Landing(spark, folder), Layer.scratch(spark, "live")
     snapshot = Layer.scratch(spark, "snapshot")
     if seeds:
-        population = StudyPopulation(Study(landing.staged))
+        population = open_population(spark, folder)
         publish_snapshot(union_all(counters(population) for counters in seeds), snapshot)
     feed = read_arrivals(spark, landing.path("activity_feed"), ACTIVITY_SCHEMA)
     dashboard.start_live_dashboard(

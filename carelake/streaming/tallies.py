@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators.literals import no_rows
-from carelake.sources.layers import Layer
-from carelake.streaming.arrivals import for_each_batch
+from carelake.sources.files import Folder
+from carelake.sources.layers import Layer, Release
+from carelake.streaming.arrivals import for_each_batch, progress_folder
 
 TALLY = "tally"
 
-type Step = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,9 @@ class LiveTally:
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume counting; see ``for_each_batch``."""
         earlier = self.layer.latest()
-        if earlier is not None and earlier.properties["basis"] != self.basis:
-            raise ValueError(
-                f"{self.layer.folder} counts on top of {earlier.properties['basis']}. "
-                f"To start from {self.basis}, use a new folder and only later events."
-            )
-        if earlier is None and interval is not None:
+        if earlier is not None:
+            self._require_resumable(earlier)
+        elif interval is not None:
             # Readers should not have to wait for the first file to arrive.
             self.add_batch(no_rows(self.layer.spark, stream.schema), -1)
         return for_each_batch(stream, self.add_batch, self.layer.folder, interval)
@@ -71,3 +69,14 @@ class LiveTally:
             tables[f"{name}_changes"] = changes
         draft.write_all(tables)
         draft.publish(batch_id=batch_id, basis=self.basis)
+
+    def _require_resumable(self, earlier: Release) -> None:
+        folder, basis = self.layer.folder, earlier.properties["basis"]
+        if basis != self.basis:
+            raise ValueError(
+                f"{folder} counts on top of {basis}. "
+                f"To start from {self.basis}, use a new folder and only later events."
+            )
+        has_counted = earlier.properties["batch_id"] >= 0
+        if has_counted and not Folder(self.layer.spark, progress_folder(folder)).exists():
+            raise ValueError(f"{folder} has counts but no checkpoint to tell what they include.")

@@ -62,7 +62,14 @@ def test_visits_are_read_narrowly_parsed_once_and_shuffled_once(spark, awkward):
 
 
 def test_patient_reports_read_each_table_once(spark, awkward):
-    assert plan_of(queries.chronic_burden(spark, awkward)).count("FileScan") == 3
+    plan = plan_of(queries.chronic_burden(spark, awkward))
+    assert plan.count("FileScan") == 3
+    assert "TakeOrderedAndProject(limit=10" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("query", ["check_references", "check_unique_keys"])
+def test_key_audits_read_no_times(spark, awkward, query):
+    assert "_time" not in plan_of(all_queries()[query](spark, awkward))
 
 
 def test_documents_are_read_by_the_leaf_and_looked_up_in_the_scan(spark, awkward):

@@ -88,7 +88,7 @@ def test_superseded_folders_exclude_carried_tables_and_running_jobs(spark, tmp_p
     revision.write("replaced", spark.range(2))
     revision.publish()
     layer.draft().write("unfinished", spark.range(1))
-    assert layer.superseded() == [first.path("replaced")]
+    assert layer.superseded() == [f"{tmp_path}/_releases/0000000001.json", first.path("replaced")]
 
 
 def test_a_failed_job_leaves_the_earlier_release(spark, tmp_path):

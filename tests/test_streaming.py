@@ -17,6 +17,7 @@ from carelake.sources.layers import Draft, Layer
 from carelake.streaming import dashboard
 from carelake.streaming.arrivals import read_arrivals
 from carelake.streaming.ingest import EncounterIngest
+from carelake.streaming.tallies import LiveTally
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows, tuples_of
 from tests.hospital import awkward_hospital, event, write_table
 
@@ -165,6 +166,13 @@ def test_the_ranking_counts_a_repeated_batch_once(spark, awkward, inbox, tmp_pat
     assert_matches_sql(result, "live_condition_leaderboard", awkward)
 
 
+def test_counts_without_their_checkpoint_are_not_resumed(spark, inbox, tmp_path):
+    tally = LiveTally(Layer(spark, f"{tmp_path}/live"), lambda rows: rows, lambda rows: rows, {})
+    tally.add_batch(spark.range(1), 0)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        tally.start(read_arrivals(spark, str(inbox), "id bigint"))
+
+
 def test_ingest_stores_each_encounter_once(spark, awkward, inbox, tmp_path, monkeypatch):
     patients = Landing(spark, awkward).staged["patients"]
     ingest = EncounterIngest(spark, f"{tmp_path}/tables", patients)
