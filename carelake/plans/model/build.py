@@ -159,9 +159,8 @@ def load_summary(model: Mapping[str, DataFrame]) -> DataFrame:
 def _linked_rows(study: Study, name: str, written: Mapping[str, DataFrame]) -> DataFrame:
     if name == "appointments":
         return appointments_of(written["encounters"])
-    # Resolving the patient link drops the rows of other people, so most tables need no earlier
-    # join. Those with ids of their own keep it, because dropping their copies shares its shuffle.
-    rows = study.in_use(name, study.select(name, any_patient=TABLES[name].source_id is None))
+    # Resolving the link to the patient drops other people's rows, so no earlier join has to.
+    rows = study.in_use(name, study.select(name, any_patient=name != "patients"))
     for link in TABLES[name].links:
         rows = resolve_link(rows, link, written[link.parent])
     return rows

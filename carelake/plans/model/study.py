@@ -48,7 +48,8 @@ class Study(Model):
     def select(self, table: str, *columns: str, any_patient: bool = False) -> DataFrame:
         rows = self._accepted(table)
         wanted = columns or [column for column in rows.columns if column != "broken_rule"]
-        return _without_copies(table, rows if any_patient else self._enrolled(table, rows), wanted)
+        rows = _without_copies(table, rows, wanted)
+        return (rows if any_patient else self._enrolled(table, rows)).selectExpr(*wanted)
 
     def owners(self, table: str) -> DataFrame:
         return self.staged[table].selectExpr("patient AS patient_id")
@@ -56,7 +57,8 @@ class Study(Model):
     def screened(self, table: str) -> DataFrame:
         """A table's candidates with their ``broken_rule``, which is null for the accepted ones."""
         rows = self._candidates(table)
-        return _without_copies(table, self._enrolled(table, rows), rows.columns)
+        distinct = _without_copies(table, rows, rows.columns)
+        return self._enrolled(table, distinct).selectExpr(*rows.columns)
 
     def in_use(self, table: str, rows: DataFrame) -> DataFrame:
         """Narrow organizations or providers to those that a kept encounter names."""
@@ -67,9 +69,7 @@ class Study(Model):
 
         The one pass that counts the visits also tells who is a patient of the study.
         """
-        kept = _without_copies(
-            "encounters", self._candidates("encounters"), ["patient_id", "broken_rule"]
-        )
+        kept = _without_copies("encounters", self._candidates("encounters"), ["broken_rule"])
         visits = F.count_if(F.isnull("broken_rule")).alias("total_encounters")
         on_record = self.select("patients", "patient_id", *columns, any_patient=True)
         return on_record.join(kept.groupBy("patient_id").agg(visits), "patient_id")
@@ -149,16 +149,16 @@ def _columns(name: str) -> list[Column]:
 
 
 def _without_copies(name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows that share an id are copies and count once; rows without an id of their own all count.
+    """At least ``columns`` and the patient, once per id. Rows without an id of their own all count.
 
-    Grouping by the patient as well lets this reuse the shuffle of a join to the patients.
+    This comes before any join, so that copies are merged before they are shuffled. A join would
+    send them to one task, and they compress too well for adaptive execution to notice.
     """
     table = TABLES[name]
     own_ids = table.identifiers if table.source_id else table.unique
     if not own_ids:
-        return rows.selectExpr(*columns)
-    helpers = [own_ids[0]] if set(own_ids).isdisjoint(columns) else []
-    if PATIENT in table.links and PATIENT.column not in columns:
-        helpers.append(PATIENT.column)
-    distinct = rows.selectExpr(*helpers, *columns).distinct()
-    return distinct.selectExpr(*columns) if helpers else distinct
+        return rows
+    identity = [own_ids[0]] if set(own_ids).isdisjoint(columns) else []
+    if "patient_id" in rows.columns:
+        identity.append("patient_id")
+    return rows.selectExpr(*dict.fromkeys([*identity, *columns])).distinct()

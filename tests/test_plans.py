@@ -11,6 +11,7 @@ from carelake.plans.documents.jobs import documents_from_landing, read_documents
 from carelake.plans.operations.queries import department_utilization
 from carelake.plans.population import facilities, queries
 from carelake.plans.population.views import DocumentPopulation
+from tests.hospital import encounter
 
 
 def plan_of(result: DataFrame) -> str:
@@ -47,18 +48,30 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, awkward, query):
     assert not re.search("Python|Cartesian|NestedLoop|BroadcastExchange", plan)
 
 
-def test_visits_are_read_narrowly_parsed_once_and_shuffled_once(spark, awkward):
+def test_visits_are_read_narrowly_and_parsed_once(spark, awkward):
     plan = plan_of(department_utilization(spark, awkward))
     assert re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+", "", plan)) == [
         "id,start_time,stop_time,patient,encounterclass",
         "id",
     ]
     assert plan.count("as timestamp_ntz") == 2
-    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, 8\)", plan) == [
-        "dept_group",
-        *["patient_id"] * 3,
-    ]
-    assert plan.count("Exchange") == 4
+    # Two shuffles each for visits and patients, to drop copies and to join, and one to aggregate.
+    assert plan.count("Exchange") == 5
+
+
+@pytest.mark.parametrize("query", ["department_utilization", "cost_distribution", "risk_scores"])
+def test_copies_are_merged_before_any_shuffle(spark, landing, settings, query):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    folder = landing(patients=[{"id": "ann"}] * 1000, encounters=[encounter("visit", "ann")] * 1000)
+    result = all_queries()[query](spark, folder)
+    result.collect()
+
+    def shuffled_rows(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    assert 0 < shuffled_rows(result._jdf.queryExecution().executedPlan()) < 20
 
 
 def test_patient_reports_read_each_table_once(spark, awkward):
