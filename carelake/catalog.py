@@ -1,4 +1,4 @@
-"""Find the queries: the public functions of every ``queries`` module."""
+"""Find the hospital queries: the public functions of the plans' and streams' ``queries`` modules."""
 
 import inspect
 from collections.abc import Callable
@@ -7,7 +7,7 @@ from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 
-import carelake
+from carelake import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,8 @@ def all_queries() -> dict[str, Query]:
     """Every query by name. Each takes a session and a landing folder."""
     modules = (
         import_module(found.name)
-        for found in walk_packages(carelake.__path__, "carelake.")
+        for package in (plans, streaming)
+        for found in walk_packages(package.__path__, f"{package.__name__}.")
         if found.name.endswith(".queries")
     )
     return {

@@ -1,6 +1,5 @@
 """Session settings, shared scratch storage and concurrent job submission."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -59,14 +58,12 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may fall back on a temporary folder when the setting is missing.
+    Without that setting it lies in the SQL warehouse, which executors must be able to reach too.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if configured is None and not _is_local(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="carelake-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/carelake-scratch"
+        context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or in_warehouse)
     return context.getCheckpointDir()
 
 

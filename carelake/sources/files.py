@@ -1,4 +1,4 @@
-"""Small text files on any file system that the cluster's Hadoop configuration can reach."""
+"""Small files on any file system that the cluster's Hadoop configuration can reach."""
 
 import uuid
 from collections.abc import Sequence
@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files, each of which appears whole or not at all."""
+    """A folder of small files, each of which appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -37,12 +37,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, content: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Write a new file under a hidden name and rename it into place."""
         pending = self._path_class(self._root, f"_pending-{uuid.uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
-            stream.write(content.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         target = self._path_class(self._root, name)
