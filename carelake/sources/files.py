@@ -14,6 +14,11 @@ class Folder:
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether the folder has been created."""
         return self._files.exists(self._root)
