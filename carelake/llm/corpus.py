@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.records import record
 from carelake.operators.joins import lookup
-from carelake.session import apply_defaults
+from carelake.session import apply_defaults, scratch_table
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The column by which a table of findings names its documents; see ``row_key``.
 KEY = "row_key"
 
+# This many keys make a hash table of some 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``<folder>/<name>.parquet``."""
@@ -51,3 +54,12 @@ def join_findings(docs: DataFrame, key: Column, findings: DataFrame) -> tuple[Da
     on, found = free_name(docs, "key"), free_name(docs, "found")
     packed = findings.select(F.col(KEY).alias(on), F.struct(*findings.drop(KEY).columns).alias(found))
     return lookup(docs.withColumn(on, key), packed, on).drop(on), found
+
+
+def stored_for_join(keys: DataFrame) -> DataFrame:
+    """Store rows of a small, fixed width that are about to be joined to whole documents.
+
+    Up to ``MAX_BROADCAST_KEYS`` of them are broadcast, which spares the texts a shuffle.
+    """
+    stored = scratch_table(keys)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored

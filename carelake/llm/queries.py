@@ -8,9 +8,14 @@ from carelake.llm.boilerplate import remove_boilerplate
 from carelake.llm.corpus import read_table
 from carelake.llm.language import identify_language, learn_dictionaries
 from carelake.llm.mixing import plan_mix
+from carelake.llm.near_duplicates import mark_near_duplicates
+from carelake.llm.neighbours import build_index, search
 from carelake.llm.packing import cut_pieces, pack_pieces
+from carelake.llm.quality import COUNTS, judge_quality
 from carelake.llm.secret_scan import KNOWN_SHAPES, RANDOM, scan_secrets
 from carelake.llm.tokenizing import Vocabulary
+from carelake.llm.warc import archived_pages, read_archives, write_archives
+from carelake.session import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 2048
@@ -41,6 +46,12 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for those whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def cross_site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that ten or more sources share."""
     cleaned = remove_boilerplate(read_table(spark, folder, "documents"))
@@ -59,6 +70,19 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and list what the archives then hold."""
+    archives = scratch_folder(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), archives)
+    return archived_pages(read_archives(spark, archives)).drop("payload")
+
+
+def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics, and whether they are usual for its language and source."""
+    judged = judge_quality(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "distance")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     planned = plan_mix(read_table(spark, folder, "documents"), **MIX)
@@ -72,3 +96,9 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     predicted = identify_language(docs, learn_dictionaries(docs.where(~F.col("held_out"))))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    marked = mark_near_duplicates(read_table(spark, folder, "documents"))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")

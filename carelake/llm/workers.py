@@ -34,17 +34,17 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(f"{folder}/{LIBRARY_ARCHIVE}")
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch of non-null texts into runs of whole texts of about ``TEXT_BYTES_AT_ONCE``."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+def text_slices(*columns: pa.Array) -> Iterator[slice]:
+    """Cut columns of non-null texts into runs of whole rows of about ``TEXT_BYTES_AT_ONCE``."""
+    starts = offsets_of(sum(pc.binary_length(texts).to_numpy() for texts in columns))[:-1]
     _, firsts = np.unique(starts // TEXT_BYTES_AT_ONCE, return_index=True)
-    bounds = [*firsts.tolist(), len(texts)]
+    bounds = [*firsts.tolist(), len(starts)]
     return map(slice, bounds, bounds[1:])
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], *texts: str) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches cut by ``text_slices``."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch[text]))
+    return (batch[rows] for batch in batches for rows in text_slices(*batch.select(texts).columns))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
