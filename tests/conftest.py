@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from carelake.session import build_session
+from carelake.session import CHECKPOINT_DIR, build_session
 from tests.hospital import awkward_hospital, write_landing
 
 SETTINGS = {
@@ -25,8 +25,9 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory) -> SparkSession:
+    scratch = {CHECKPOINT_DIR: str(tmp_path_factory.mktemp("scratch"))}
+    session = build_session("local[*]", SETTINGS | scratch)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -34,6 +35,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the generated landing folders, one per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
