@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.records import named, record
 from carelake.llm.corpus import KEY, WORD, join_findings, row_key, text_or_empty
-from carelake.llm.robust_covariance import chi_squared_quantile, fit_mcd, squared_distance
+from carelake.llm.robust_covariance import fit_mcd, squared_distance
 from carelake.operators.joins import keep_matching, lookup
 from carelake.session import scratch_table
 
@@ -31,15 +31,15 @@ def judge_quality(
     docs: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    false_alarm_rate: float = 1e-4,
+    max_distance: float = 8.0,
     min_group_size: int = 50,
 ) -> DataFrame:
     """Add the ``COUNTS`` of ``text_statistics``, ``base_failed``, ``distance`` and ``kept``.
 
     A document fails the base rules if it has under ``min_words`` words or too many of them in
     repeated windows; null and empty texts do. The others are kept unless their Mahalanobis
-    ``distance`` from the robust estimate for their language and source is one that normal data
-    exceed with ``false_alarm_rate``.
+    ``distance`` from the robust estimate for their language and source exceeds ``max_distance``.
+    That is twice the usual cutoff for normal data, since text statistics have heavier tails.
 
     Estimates use every distinct text that passes the base rules, so copies cannot outvote the rest.
     A language and source with under ``min_group_size`` of them is judged by its whole language, or
@@ -63,8 +63,7 @@ def judge_quality(
     points = keep_matching(texts, judges.select("group").distinct(), "group")
     models = fit_mcd(scratch_table(points.select("group", *FEATURES)), list(FEATURES))
 
-    limit = chi_squared_quantile(1 - false_alarm_rate, len(FEATURES)) ** 0.5
-    is_usual = F.coalesce(F.col("distance") <= limit, F.lit(True))
+    is_usual = F.coalesce(F.col("distance") <= max_distance, F.lit(True))
     findings = (
         lookup(rows, lookup(judges, models, "group"), "origin")
         .select(KEY, *COUNTS, "base_failed", F.sqrt(squared_distance(list(FEATURES))).alias("distance"))
