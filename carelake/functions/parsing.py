@@ -13,7 +13,8 @@ USUAL_TIME = r"^\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 USUAL_DATE = r"^\d\d\d\d-\d\d-\d\d\z"
 
 PLAIN_TIME = r"^(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
-NUMBER = r"^ *[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?0*\d{1,4})? *\z"
+PLAIN_NUMBER = r"^ *[+-]?(\d++\.?\d*|\.\d+) *\z"
+SCIENTIFIC_NUMBER = r"^ *[+-]?(\d++\.?\d*|\.\d+)[eE][+-]?\d+ *\z"
 WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
 
 
@@ -33,7 +34,11 @@ def parse_date(text: Column) -> Column:
 
 def parse_decimal(text: Column, precision: int, scale: int) -> Column:
     """A number rounded half away from zero to ``scale``; null if it does not fit."""
-    return F.when(text.rlike(NUMBER), text).try_cast(f"decimal({precision},{scale})")
+    # The decimal cast cannot take extreme exponents. A double can, and tells zero and overflow.
+    magnitude = F.abs(text.try_cast("double"))
+    in_range = F.when(magnitude < 1e-40, "0").when(magnitude < 1e40, text)
+    readable = F.when(text.rlike(PLAIN_NUMBER), text).when(text.rlike(SCIENTIFIC_NUMBER), in_range)
+    return readable.try_cast(f"decimal({precision},{scale})")
 
 
 def parse_whole_number(text: Column, sql_type: str) -> Column:

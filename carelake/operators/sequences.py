@@ -87,7 +87,7 @@ def with_previous(
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], position: str, slice_width: int, **amounts: Column
+    rows: DataFrame, keys: Sequence[str], position: str, slice_width: float, **amounts: Column
 ) -> DataFrame:
     """One row per group and distinct ``position``, with a struct for each of the ``amounts``.
 

@@ -8,7 +8,7 @@ from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.numbers import or_zero, ratio, total
@@ -31,6 +31,9 @@ RECENT = 90 * DAY
 # Just enough shrinkage to keep the weights finite when a small sample is separable.
 RIDGE_PENALTY = 0.001
 
+# Probabilities are ranked in slices of this width, each in a task of its own.
+PROBABILITY_SLICE = 1e-5
+
 
 @dataclass(frozen=True)
 class RiskModel:
@@ -109,24 +112,19 @@ def stay_features(model: Model) -> DataFrame:
 
 
 def prediction_quality(scores: DataFrame) -> DataFrame:
-    """One row: the observed and the predicted rate, and the area under the ROC curve.
-
-    Probabilities are compared to five decimals, which bounds the window at 100,001 rows.
-    """
-    levels = scores.groupBy(F.round("probability", 5).alias("level")).agg(
-        *named(
-            positives=F.count_if("readmitted"),
-            negatives=F.count_if(~F.col("readmitted")),
-            expected=F.sum("probability"),
-        )
+    """One row: the observed and the predicted rate, and the exact area under the ROC curve."""
+    outcome = F.col("readmitted").cast("bigint")
+    levels = running_totals(
+        scores, [], "probability", PROBABILITY_SLICE, positives=outcome, negatives=1 - outcome
     )
-    outranked = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
-    positives, negatives = total("positives"), total("negatives")
-    return levels.withColumn("wins", F.col("positives") * outranked).agg(
+    outranked = F.col("negatives.so_far") - F.col("negatives.here") / 2
+    expected = F.col("probability") * (F.col("positives.here") + F.col("negatives.here"))
+    positives, negatives = total("positives.here"), total("negatives.here")
+    return levels.withColumn("wins", F.col("positives.here") * outranked).agg(
         *named(
             num_stays=positives + negatives,
             observed_rate=ratio(positives, positives + negatives),
-            predicted_rate=ratio(F.sum("expected"), positives + negatives),
+            predicted_rate=ratio(F.sum(expected), positives + negatives),
             area_under_roc=ratio(F.sum("wins"), positives.cast("double") * negatives),
         )
     )

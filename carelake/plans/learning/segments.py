@@ -21,11 +21,6 @@ MEASURES = ("age", "total_encounters", "total_conditions", "total_expenses")
 # k-means finds a local optimum, so it starts several times and the best result is kept.
 STARTS = (("k-means||", 1), ("k-means||", 2), ("random", 3))
 
-# Above this many patients, those within a cell this many standard deviations wide are merged into
-# one weighted point, so that the iterations no longer grow with the population.
-EXACT_POINTS = 200_000
-CELL_WIDTH = 0.1
-
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -36,8 +31,8 @@ class Segmentation:
     centres: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(cls, patients: DataFrame, k: int, exact_points: int = EXACT_POINTS) -> Self:
-        """Learn up to ``k`` segments from patients with the ``MEASURES``."""
+    def fit(cls, patients: DataFrame, k: int) -> Self:
+        """Learn up to ``k`` segments from all patients; equal ones become one weighted point."""
         size, means, deviations = patients.agg(
             F.count("*"),
             F.array(*(or_zero(F.avg(feature)) for feature in _features())),
@@ -47,10 +42,8 @@ class Segmentation:
             return cls(means, deviations, [])
 
         scaled = _scaled(means, deviations)
-        cell = scaled if size <= exact_points else [F.floor(x / CELL_WIDTH) for x in scaled]
-        points = patients.groupBy(*cell).agg(
-            array_to_vector(F.array(*map(F.avg, scaled))).alias("features"),
-            F.count("*").cast("double").alias("weight"),
+        points = patients.groupBy(F.array(*scaled).alias("point")).agg(
+            array_to_vector("point").alias("features"), F.count("*").cast("double").alias("weight")
         )
         return cls(means, deviations, _best_centres(points.select("features", "weight"), k))
 

@@ -70,6 +70,8 @@ CASES = {
             " -0.0005 ": Decimal("-0.001"),
             "+1.5e2": Decimal(150),
             "5.": Decimal(5),
+            **dict.fromkeys(("0e50", "0e10000", "1e-10000", "-7E-99999999999999"), Decimal(0)),
+            **dict.fromkeys(("1e10000", "1e99999999999999")),
             "999.9994": Decimal("999.999"),
             **dict.fromkeys(("999.9995", "1,204.50", "NaN", "1e", "1e999999999", "1\n", "٣", "-")),
         },

@@ -176,9 +176,6 @@ def test_segments_are_near_the_best_of_many_local_searches(spark, data_dir, scal
     assert_good_segments(assigned)
     assert rows_of(segments.Segmentation.load(release).assign(patients)) == assigned
 
-    from_cells = segments.Segmentation.fit(patients, 5, exact_points=0)
-    assert_good_segments(rows_of(from_cells.assign(patients)))
-
 
 @pytest.mark.parametrize("different", [0, 1, 3, 5])
 def test_few_different_patients_get_a_segment_each(spark, landing, different):

@@ -3,7 +3,6 @@
 import csv
 import io
 import random
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -109,15 +108,14 @@ def test_of_two_competing_drafts_only_one_is_published(spark, tmp_path):
     assert layer.current().properties == {"author": "first"}
 
 
-def test_only_a_local_session_may_do_without_a_checkpoint_folder():
-    def session(master: str, **configured: str) -> SimpleNamespace:
+def test_scratch_files_go_to_the_checkpoint_folder_or_else_the_warehouse():
+    def session(configured: dict[str, str]) -> SimpleNamespace:
         folders = [None]
         context = SimpleNamespace(
-            master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+            getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
         )
         return SimpleNamespace(sparkContext=context, conf=configured)
 
-    assert shared_folder(session("yarn", **{"spark.checkpoint.dir": "/shared"})) == "/shared"
-    assert Path(shared_folder(session("local[2]"))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session("yarn"))
+    warehouse = {"spark.sql.warehouse.dir": "/warehouse"}
+    assert shared_folder(session(warehouse | {"spark.checkpoint.dir": "/shared"})) == "/shared"
+    assert shared_folder(session(warehouse)) == "/warehouse/carelake-scratch"
