@@ -38,7 +38,7 @@ OPTIONS = {
         "nargs": "+",
         "choices": EXTRACTS,
         "metavar": "EXTRACT",
-        "help": "the extracts whose quoted fields may hold line breaks",
+        "help": "extracts known to have line breaks in quoted fields; others are examined",
     },
     "dense_keys": {"action": "store_true", "help": "number rows without gaps, in id order"},
     "all_facilities": {"action": "store_true", "help": "keep every facility, as live totals need"},

@@ -9,7 +9,6 @@ from carelake.plans.population.views import DocumentPopulation
 from carelake.plans.refresh import jobs
 from carelake.plans.staging.jobs import export_extracts
 from carelake.session import run_together, scratch_folder
-from carelake.sources.extracts import MODEL_EXTRACTS
 from carelake.sources.landing import Landing
 from carelake.sources.layers import Layer
 from carelake.window import PREVIOUS_WINDOW
@@ -20,7 +19,7 @@ def refresh_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_folder(spark, "layers")
     extracts, layers = f"{work}/extracts", jobs.LayerFolders.under(work)
     export_extracts(spark, folder, extracts)
-    jobs.refresh_layers(spark, extracts, layers, multiline=MODEL_EXTRACTS)
+    jobs.refresh_layers(spark, extracts, layers)
     return jobs.layer_counts(spark, layers)
 
 

@@ -37,7 +37,8 @@ def load_staging(
 ) -> Release:
     """Replace the staging layer with the fifteen extracts of a delivery.
 
-    ``multiline`` names the extracts whose quoted fields may hold line breaks.
+    Line breaks inside quoted fields are detected. ``multiline`` names extracts that are known to
+    have them, which saves that pass.
     """
     draft = Layer(spark, staging_folder).draft()
 

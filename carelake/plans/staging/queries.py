@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.plans.staging import jobs
 from carelake.session import scratch_folder
 from carelake.sources.csv_files import split_lines
-from carelake.sources.extracts import MODEL_EXTRACTS, SUPPLEMENTARY_EXTRACTS
+from carelake.sources.extracts import SUPPLEMENTARY_EXTRACTS
 from carelake.sources.landing import Landing
 
 
@@ -13,7 +13,7 @@ def load_staging_area(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver all extracts as CSV files, stage them, and count each column's rows and nulls."""
     work = scratch_folder(spark, "staging")
     jobs.export_extracts(spark, folder, f"{work}/extracts")
-    staging = jobs.load_staging(spark, f"{work}/extracts", f"{work}/staging", MODEL_EXTRACTS)
+    staging = jobs.load_staging(spark, f"{work}/extracts", f"{work}/staging")
     return jobs.null_profile(staging)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import recode
-from carelake.sources.extracts import EXTRACTS
+from carelake.sources.extracts import EXTRACTS, MODEL_EXTRACTS
 
 # A quote inside a quoted field is doubled, and spaces belong to the value.
 DIALECT = {
@@ -20,6 +20,15 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+
+# The first and the last line of a well-formed record that has a line break inside a quoted field.
+OPENS_FIELD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+CLOSES_FIELD = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\z'
+
+ONLY_SPACES = r"\A[\x00-\x20]+\z"
+
 
 def extract_path(folder: str, name: str) -> str:
     """Where a delivery keeps an extract, either as one file or as a folder of files."""
@@ -27,12 +36,36 @@ def extract_path(folder: str, name: str) -> str:
 
 
 def read_extract(spark: SparkSession, folder: str, name: str, multiline: bool = False) -> DataFrame:
-    """One extract as text columns, skipping each file's header and its blank lines.
+    """One extract as text columns, skipping only each file's header and its empty lines.
 
-    ``multiline`` allows line breaks inside quoted fields, at the price of one task per file.
+    A first pass over the lines tells whether quoted fields span them. Only then is each file left
+    to one task; otherwise files are split, and a stray quote spoils no line but its own. If the
+    lines of a model extract show both spanning fields and stray quotes, that is an error unless
+    ``multiline`` settles it. A supplementary extract is then taken to have a record per line.
     """
-    reader = spark.read.schema(EXTRACTS[name].raw_schema).options(**DIALECT)
-    return reader.csv(extract_path(folder, name), header=True, multiLine=multiline)
+    path, schema = extract_path(folder, name), EXTRACTS[name].raw_schema
+    reader = spark.read.schema(schema).options(**DIALECT, header=True)
+    if multiline:
+        return reader.csv(path, multiLine=True)
+
+    lines, line = spark.read.text(path), F.col("value")
+    unbalanced = F.when(line.contains('"'), F.regexp_count(line, F.lit('"')) % 2 == 1)
+    odd, opening, closing, well_formed, blank = lines.agg(
+        *(
+            F.count_if(F.when(unbalanced, line.rlike(shape)))
+            for shape in ("", OPENS_FIELD, CLOSES_FIELD, f"{OPENS_FIELD}|{CLOSES_FIELD}")
+        ),
+        F.count_if(line.rlike(ONLY_SPACES)),
+    ).first()
+    if odd and odd == well_formed and odd % 2 == 0 and min(opening, closing) >= odd / 2:
+        return reader.csv(path, multiLine=True)
+    if opening and closing and well_formed > 1 and name in MODEL_EXTRACTS:
+        raise ValueError(f"{path} has stray quotes and quoted line breaks; name it as multiline.")
+    if not blank:
+        return reader.csv(path)
+    # Line by line, Spark takes a line of spaces for an empty one, although it holds a value.
+    spaces = lines.where(line.rlike(ONLY_SPACES)).toDF(schema.names[0])
+    return reader.csv(path).unionByName(spaces, allowMissingColumns=True)
 
 
 def write_extract(raw: DataFrame, folder: str, name: str) -> None:
@@ -45,14 +78,11 @@ def write_extract_lines(lines: DataFrame, folder: str, name: str) -> None:
 
     Every task writes one file, so a large extract never passes through a single task.
     """
-    line = F.col("line_text")
-    # A line of only spaces holds a value, but readers take it for blank unless it is quoted.
-    line = F.when(line.rlike(r"^[\x00-\x20]+\z"), F.format_string('"%s"', line)).otherwise(line)
     # The lower 33 bits of this id count the rows of the task.
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
     header = F.when(opens_file, ",".join(EXTRACTS[name].fields))
-    writer = lines.select(F.concat_ws("\n", header, line)).write.option("maxRecordsPerFile", 0)
-    writer.text(extract_path(folder, name))
+    writer = lines.select(F.concat_ws("\n", header, "line_text")).write
+    writer.option("maxRecordsPerFile", 0).text(extract_path(folder, name))
 
 
 def parse_line(line: Column, fields: Iterable[str]) -> Column:

@@ -8,7 +8,6 @@ from carelake import cli
 from carelake.plans.refresh import jobs
 from carelake.plans.staging.jobs import export_extracts
 from carelake.sources.csv_files import delivery_fingerprint
-from carelake.sources.extracts import MODEL_EXTRACTS
 from carelake.sources.layers import Draft, Layer
 from tests.comparison import assert_matches_sql
 
@@ -25,7 +24,7 @@ def test_a_refresh_continues_after_each_stop(spark, awkward, tmp_path, monkeypat
         return publish(draft, **properties)
 
     def refresh() -> list[str]:
-        return jobs.refresh_layers(spark, extracts, folders, multiline=MODEL_EXTRACTS)
+        return jobs.refresh_layers(spark, extracts, folders)
 
     monkeypatch.setattr(Draft, "publish", stop_once_per_layer)
     for half_written in folders[1:]:

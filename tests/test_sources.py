@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carelake.plans.staging import jobs, queries
 from carelake.session import shared_folder
 from carelake.sources.csv_files import read_extract
-from carelake.sources.extracts import EXTRACTS, MODEL_EXTRACTS
+from carelake.sources.extracts import EXTRACTS
 from carelake.sources.landing import Landing
 from carelake.sources.layers import Layer
 from tests.comparison import rows_of, tuples_of
@@ -60,10 +60,32 @@ def test_a_single_file_binds_by_position(spark, tmp_path):
     ]
 
 
+def test_lines_of_spaces_and_quoted_line_breaks_need_no_option(spark, tmp_path):
+    files = dict.fromkeys(EXTRACTS, "header\n") | {
+        "payer_transitions": 'header\n   \nann,1,2,fund,"two\n\n""lines"""\n\nbob\n',
+        "careplans": 'header\n"a\nb",,,ann\n \n',
+        "imaging_studies": "header\n  \n\nscan,,ann\n",
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    staged = jobs.load_staging(spark, str(tmp_path), f"{tmp_path}/staging")
+    assert tuples_of(staged["payer_transitions"], "patient", "ownership") == [
+        ("   ", None),
+        ("ann", 'two\n\n"lines"'),
+        ("bob", None),
+    ]
+    assert tuples_of(staged["careplans"], "id", "patient") == [(" ", None), ("a\nb", "ann")]
+    assert tuples_of(staged["imaging_studies"], "id", "patient") == [("  ", None), ("scan", "ann")]
+
+    (tmp_path / "patients.csv").write_text('header\n"two\nlines"\nstray"quote\n')
+    with pytest.raises(ValueError, match="multiline"):
+        read_extract(spark, str(tmp_path), "patients")
+
+
 def test_staging_from_csv_equals_staging_from_the_landing_tables(spark, awkward, tmp_path):
     jobs.export_extracts(spark, awkward, f"{tmp_path}/csv")
     for _ in range(2):
-        jobs.load_staging(spark, f"{tmp_path}/csv", f"{tmp_path}/staging", MODEL_EXTRACTS)
+        jobs.load_staging(spark, f"{tmp_path}/csv", f"{tmp_path}/staging")
     stored, direct = Layer(spark, f"{tmp_path}/staging").current(), Landing(spark, awkward).staged
     for name in EXTRACTS:
         assert rows_of(stored[name]) == rows_of(direct[name]), name
