@@ -8,6 +8,7 @@ from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, parents: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -15,6 +16,15 @@ def lookup(rows: DataFrame, parents: DataFrame, *keys: str, how: str = "left") -
     return rows.join(_splittable(parents, parents.columns, keys), list(keys), how)
 
 
+def lookup_optional(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` for a key that is often null. Those rows are spread over all tasks."""
+
+    def spread(table: DataFrame) -> DataFrame:
+        return table.withColumn("_spread", F.when(F.isnull(key), F.hash("*")).otherwise(0))
+
+    return lookup(spread(rows), spread(parents), key, "_spread").drop("_spread")
+
+
 def keep_matching(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows whose key is among ``parents``, which hold each key once."""
     return rows.join(_splittable(parents, [key], [key]), key, "left_semi")

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from carelake.functions.numbers import whole_quotient
 from carelake.operators.joins import lookup, union_all
 from carelake.operators.sequences import KeySet, position_in_group
+from carelake.session import scratch_table
 
 PAGE_COLUMNS = ("page", "num_pages")
+PAGE_SIZE = 10_000
 
 
 def newest_first(at: Column, entry: Column) -> Column:
@@ -39,15 +41,19 @@ def nest_in_pages(
     lists: Mapping[str, DataFrame],
     key: str,
     large: KeySet | None,
-    page_size: int,
+    page_size: int = PAGE_SIZE,
+    **totals: Column,
 ) -> DataFrame:
     """Like ``nest``, but the parents in ``large`` get one row per ``page_size`` entries.
 
     ``large`` comes from ``large_groups`` and may name parents that turn out to be small. ``page``
     counts from 0 up to ``num_pages``. Page 0 holds the newest entries, and a list read page after
     page is whole and in order. No group ever holds more than one page.
+
+    Each of the ``totals`` is an amount computed from a row's lists. It is added up over the
+    parent's pages, and every page carries the sum.
     """
-    single_page = {"page": F.lit(0), "num_pages": F.lit(1)}
+    single_page = {"page": F.lit(0), "num_pages": F.lit(1), **totals}
     if not large:
         return nest(parents, lists, key).withColumns(single_page)
 
@@ -58,9 +64,16 @@ def nest_in_pages(
             "num_pages": (whole_quotient(F.col("group_size") - 1, page_size) + 1).cast("int"),
         }
     )
-    paged_keys = KeySet(paged.select(key).distinct())
-    pages = _collect(paged, lists, key, *PAGE_COLUMNS)
-    long = lookup(pages, paged_keys.keep(parents), key, how="inner")
+    pages = scratch_table(_collect(paged, lists, key, *PAGE_COLUMNS))
+    paged_keys = KeySet(pages.select(key).distinct())
+    owners = paged_keys.keep(parents)
+    if totals:
+        types = pages.withColumns(totals).schema
+        sums = (F.sum(part).cast(types[name].dataType).alias(name) for name, part in totals.items())
+        owners = owners.join(pages.groupBy(key).agg(*sums), key)
+    # A parent is repeated for each of its pages, so that they need not meet in one task.
+    per_page = lookup(pages.select(key, "page"), owners, key, how="inner")
+    long = pages.join(per_page, [key, "page"])
 
     short_lists = {name: large.drop(rows) for name, rows in lists.items()}
     short = nest(paged_keys.drop(parents), short_lists, key)

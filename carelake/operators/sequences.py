@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.numbers import or_zero
+from carelake.functions.numbers import or_zero, whole_quotient
 from carelake.functions.records import named, record
 from carelake.operators.joins import drop_matching, keep_matching, lookup
 from carelake.operators.numbering import number_rows, with_unique_key
@@ -57,16 +57,35 @@ def position_in_group(rows: DataFrame, key: str, order: Sequence[Column | str])
     """
     distinguishable = scratch_table(with_unique_key(rows, "_row"))
     numbered = number_rows(distinguishable, [key, *order, "_row"], "_number")
-    # Stored, so that the few groups are broadcast instead of each being shuffled back together.
-    groups = scratch_table(
-        numbered.groupBy(key).agg(*named(_first=F.min("_number"), group_size=F.count("*")))
+
+    def block(number: Column) -> Column:
+        return whole_quotient(number, MAX_ROWS_PER_WINDOW)
+
+    # A group's figures are repeated for each block of its numbers, so the join splits the group.
+    number, first, size = F.col("_number"), F.col("_first"), F.col("group_size")
+    groups = (
+        numbered.groupBy(key)
+        .agg(*named(_first=F.min(number), group_size=F.count("*")))
+        .withColumn("_block", F.explode(F.sequence(block(first), block(first + size - 1))))
     )
-    position = F.col("_number") - F.col("_first")
-    return lookup(numbered, groups, key).select(
-        *rows.columns, position.alias("position"), "group_size"
+    return lookup(numbered.withColumn("_block", block(number)), groups, key, "_block").select(
+        *rows.columns, (number - first).alias("position"), "group_size"
     )
 
 
+def number_repeats(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Add ``position``, which counts the rows of each non-null key from 0.
+
+    Most keys use a window. Only those with too many rows for one are numbered across tasks.
+    """
+    large = large_groups(rows, key, MAX_ROWS_PER_WINDOW)
+    position = F.row_number().over(Window.partitionBy(key).orderBy(order)).cast("bigint") - 1
+    small = large.drop(rows).withColumn("position", position)
+    if not large:
+        return small
+    return small.unionByName(position_in_group(large.keep(rows), key, [order]).drop("group_size"))
+
+
 def with_previous(
     rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], large: KeySet
 ) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from carelake.functions.numbers import rounded_ratio
 from carelake.operators.joins import keep_matching, lookup
-from carelake.operators.nesting import newest_first
+from carelake.operators.nesting import PAGE_SIZE, merge_pages, nest, nest_in_pages
 from carelake.operators.ranking import largest_first, most_frequent, top_per_group
+from carelake.operators.sequences import large_groups
 from carelake.operators.summaries import count_cases, row_count
 from carelake.plans.population.views import PATIENT, DescriptionTest, Population
 from carelake.session import checkpoint
@@ -51,15 +52,18 @@ def patients_with_active(population: Population, condition: str = WATCHED_CONDIT
 def with_active_conditions(
     patients: DataFrame, population: Population, newest: int | None = None
 ) -> DataFrame:
-    """Add each patient's ``active_conditions``, newest first: all, or only the ``newest`` few."""
-    active = keep_matching(_active(population), patients, PATIENT)
+    """Add each patient's ``active_conditions``, newest first: all, or only the ``newest`` few.
+
+    A long list is sorted across tasks, and only its finished pages are joined in one.
+    """
+    active = _active(population).selectExpr(PATIENT, "start_time AS at", "description AS entry")
+    active = keep_matching(active, patients, PATIENT)
     if newest is not None:
-        order = [F.desc("start_time"), F.desc("description")]
-        active = top_per_group(active, PATIENT, newest, order)
-    descriptions = newest_first(F.col("start_time"), F.col("description"))
-    lists = active.groupBy(PATIENT).agg(descriptions.alias("active_conditions"))
-    listed = patients.join(lists, PATIENT, "left")
-    return listed.withColumn("active_conditions", F.coalesce("active_conditions", F.array()))
+        latest = top_per_group(active, PATIENT, newest, [F.desc("at"), F.desc("entry")])
+        return nest(patients, {"active_conditions": latest.drop("rank")}, PATIENT)
+    long_lists = large_groups(active, PATIENT, PAGE_SIZE)
+    pages = nest_in_pages(patients, {"active_conditions": active}, PATIENT, long_lists)
+    return merge_pages(pages, lists=["active_conditions"])
 
 
 def prevalence(population: Population, patterns: Sequence[str] = TRACKED_CONDITIONS) -> DataFrame:
