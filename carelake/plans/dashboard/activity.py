@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from carelake.functions.numbers import total
 from carelake.functions.records import named
 from carelake.operators.joins import lookup, union_all
+from carelake.plans.dashboard import alerts
 from carelake.plans.dashboard.alerts import AlertLimits
 from carelake.plans.dashboard.snapshot import (
     FACILITY_VISITS,
+    HIGH_COST_PATIENTS,
     TOTAL_PATIENTS,
     as_counters,
     metric_total,
@@ -32,10 +34,14 @@ def counted_events(feed: DataFrame) -> DataFrame:
     return events.select("event_id", "kind", "event_time", "organization")
 
 
-def event_tallies(events: DataFrame, organizations: DataFrame) -> DataFrame:
-    """Each of the distinct ``events`` as a tally row of its own; ``organizations`` are staged."""
-    facilities = organizations.select("id", "org_name").distinct().toDF("organization", "facility")
-    return lookup(events, facilities, "organization").select(
+def event_tallies(events: DataFrame, organizations: DataFrame | None) -> DataFrame:
+    """Each of the distinct ``events`` as a tally row. Facilities need the staged directory."""
+    if organizations is None:
+        events = events.withColumn("facility", F.lit(None).cast("string"))
+    else:
+        facilities = organizations.select("id", "org_name").distinct()
+        events = lookup(events, facilities.toDF("organization", "facility"), "organization")
+    return events.select(
         "kind",
         F.col("event_time").cast("date").alias("activity_date"),
         "facility",
@@ -51,7 +57,7 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def tally_feed(feed: DataFrame, organizations: DataFrame) -> DataFrame:
+def tally_feed(feed: DataFrame, organizations: DataFrame | None = None) -> DataFrame:
     """The tally of a whole stored feed, with each event counted once."""
     return merge_tallies(event_tallies(counted_events(feed).distinct(), organizations))
 
@@ -120,6 +126,19 @@ def utilization_warnings(
     )
 
 
+def live_alerts(tally: DataFrame, snapshot: DataFrame, limits: AlertLimits = AlertLimits()) -> DataFrame:
+    """The alerts on the snapshot's high-cost share and on known facilities' running totals."""
+    costly, everyone = metric_total(HIGH_COST_PATIENTS), metric_total(TOTAL_PATIENTS)
+    network = alerts.exceeded(snapshot, alerts.high_cost_share(costly, everyone, limits))
+    facilities = facility_totals(tally, snapshot).where(F.isnotnull("facility"))
+    return network.union(alerts.exceeded(facilities, alerts.facility_utilization(limits)))
+
+
+def alerts_feed(tally: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The ``live_alerts`` as one document."""
+    return alerts.as_feed(live_alerts(tally, snapshot))
+
+
 def live_counters(tally: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The patient total, the daily encounters and the facility totals as snapshot-style rows."""
     no_item, day = F.lit(None).cast("string"), F.col("activity_date").cast("string")

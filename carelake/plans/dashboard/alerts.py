@@ -5,12 +5,27 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.numbers import ratio
+from carelake.functions.numbers import percentage, ratio
 from carelake.functions.records import record
+from carelake.operators.literals import one_row
+from carelake.operators.summaries import as_list
 from carelake.plans.population.facilities import FREQUENT_VISITS, facility_loads
 from carelake.plans.population.patients import is_high_cost
 from carelake.plans.population.views import Population
 
+# The severity of each rule, and the words in which the dashboard shows its alerts.
+RULES = {
+    "high_cost_share": (
+        "critical",
+        "🚨 CRITICAL: %s%% of patients are high-cost (>$50K) - Review cost management strategies",
+    ),
+    "facility_utilization": (
+        "warning",
+        "⚠️ WARNING: %s has extreme utilization (%s encounters) - Consider resource allocation",
+    ),
+    "frequent_visitors": ("alert", "%s has %s frequent visitors"),
+}
+
 
 class AlertLimits(NamedTuple):
     """An alert is raised when its limit is strictly exceeded."""
@@ -22,28 +37,50 @@ class AlertLimits(NamedTuple):
 
 
 def raised_alerts(population: Population, limits: AlertLimits = AlertLimits()) -> DataFrame:
-    """One row per exceeded limit: the rule, the facility if it has one, severity and value."""
-    share = ratio(F.count_if(is_high_cost()) * 100, F.count("*"))
-    network_rule = _rule(
-        "high_cost_share", F.lit(None), "critical", share, limits.high_cost_percent
-    )
-    network = population.patients("total_expenses").agg(network_rule.alias("rule")).select("rule.*")
-
-    facility, visits, visitors = map(F.col, ("facility", "total_encounters", "frequent_visitors"))
-    facility_rules = F.array(
-        _rule("facility_utilization", facility, "warning", visits, limits.facility_visits),
-        _rule("frequent_visitors", facility, "alert", visitors, limits.frequent_visitors),
-    )
+    """The alerts of all three rules on a population as it is stored."""
+    share = high_cost_share(F.count_if(is_high_cost()), F.count("*"), limits)
     loads = facility_loads(population, limits.visits_of_a_frequent_visitor)
-    checked = network.union(loads.select(F.inline(facility_rules)))
+    network = exceeded(population.patients("total_expenses"), share)
+    return network.union(exceeded(loads, facility_utilization(limits), frequent_visitors(limits)))
+
+
+def exceeded(rows: DataFrame, *rules: Column) -> DataFrame:
+    """One row per exceeded limit: the rule, its facility if any, severity, value and message."""
+    checked = rows.select(F.array(*rules).alias("rules")).select(F.inline("rules"))
     return checked.where(F.col("value") > F.col("limit")).drop("limit")
 
 
-def _rule(name: str, subject: Column, severity: str, value: Column, limit: float) -> Column:
+def high_cost_share(costly: Column, everyone: Column, limits: AlertLimits) -> Column:
+    """The rule on the share of high-cost patients in the whole network."""
+    share, shown = ratio(costly * 100, everyone), percentage(costly, everyone)
+    return _rule("high_cost_share", F.lit(None), share, limits.high_cost_percent, shown)
+
+
+def facility_utilization(limits: AlertLimits) -> Column:
+    """The rule on a ``facility`` and its ``total_encounters``."""
+    facility, visits = F.col("facility"), F.col("total_encounters")
+    return _rule("facility_utilization", facility, visits, limits.facility_visits, facility, visits)
+
+
+def frequent_visitors(limits: AlertLimits) -> Column:
+    """The rule on a ``facility`` and its ``frequent_visitors``."""
+    facility, visitors = F.col("facility"), F.col("frequent_visitors")
+    return _rule("frequent_visitors", facility, visitors, limits.frequent_visitors, facility, visitors)
+
+
+def as_feed(alerts: DataFrame) -> DataFrame:
+    """One document that lists the alerts, the critical ones first and then by value."""
+    order = F.struct(F.col("severity") != "critical", -F.col("value"))
+    return one_row(alerts.sparkSession, alerts=as_list(alerts, *alerts.columns, order=order))
+
+
+def _rule(name: str, subject: Column, value: Column, limit: float, *shown: Column) -> Column:
+    severity, wording = RULES[name]
     return record(
         rule_name=F.lit(name),
         subject=subject.cast("string"),
         severity=F.lit(severity),
         value=value.cast("double"),
+        message=F.format_string(wording, *(part.cast("string") for part in shown)),
         limit=F.lit(float(limit)),
     )

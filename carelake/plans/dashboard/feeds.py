@@ -9,14 +9,14 @@ from carelake.operators.joins import union_all
 from carelake.operators.literals import one_row
 from carelake.operators.ranking import largest_first, top
 from carelake.operators.summaries import as_list, row_count
-from carelake.plans.dashboard import activity
-from carelake.plans.dashboard.alerts import raised_alerts
+from carelake.plans.dashboard import activity, alerts
 from carelake.plans.dashboard.snapshot import (
     FACILITY_VISITS,
     HIGH_COST_PATIENTS,
+    SNAPSHOT,
     TOTAL_PATIENTS,
+    live_seed,
     metric_total,
-    read_snapshot,
 )
 from carelake.plans.population import conditions, facilities, patients
 from carelake.plans.population.views import PATIENT, Population, stored_population
@@ -52,10 +52,11 @@ def publish_executive_feeds(
 ) -> Release:
     """Replace the executive dashboard's seven feeds. ``tally`` holds the live activity."""
     population = stored_population(spark, document_folder)
-    snapshot = read_snapshot(spark, snapshot_folder)
+    stored = Layer(spark, snapshot_folder).current()
+    snapshot = stored[SNAPSHOT]
     feeds = {
         "executive_summary": lambda: executive_summary(population, snapshot),
-        "alerts": lambda: one_row(spark, alerts=_alerts(population)),
+        "alerts": lambda: _alerts(population, tally, live_seed(stored)),
         "patient_analytics": lambda: one_row(
             spark,
             demographics=_demographics(population),
@@ -131,10 +132,10 @@ def _cost_brackets(population: Population) -> Column:
     return as_list(patients.cost_distribution(population), *fields, order="min_cost")
 
 
-def _alerts(population: Population) -> Column:
-    alerts = raised_alerts(population)
-    critical_first = F.struct(F.col("severity") != "critical", -F.col("value"))
-    return as_list(alerts, *alerts.columns, order=critical_first)
+def _alerts(population: Population, tally: DataFrame, seed: DataFrame) -> DataFrame:
+    rule = alerts.frequent_visitors(alerts.AlertLimits())
+    crowded = alerts.exceeded(facilities.facility_loads(population), rule)
+    return alerts.as_feed(activity.live_alerts(tally, seed).union(crowded))
 
 
 def _demographics(population: Population) -> Column:

@@ -5,15 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.plans.dashboard import feeds, snapshot
 from carelake.plans.dashboard.activity import tally_feed
 from carelake.plans.dashboard.alerts import raised_alerts
-from carelake.plans.documents.jobs import documents_from_landing
-from carelake.plans.population.views import POPULATION_LISTS, open_population
+from carelake.plans.population.views import open_population, population_documents
 from carelake.session import checkpoint, scratch_folder
 from carelake.sources.landing import Landing
 
 
 def refresh_dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Store the documents, recompute the snapshot from them, and give its counters."""
-    documents = documents_from_landing(spark, folder, POPULATION_LISTS)
+    documents = population_documents(spark, folder)
     stored = snapshot.refresh_snapshot(spark, documents, scratch_folder(spark, "snapshot"))
     return stored[snapshot.SNAPSHOT].drop("updated_at")
 
@@ -27,19 +26,19 @@ def leaderboards(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def dashboard_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts on the share of high-cost patients, overused facilities and frequent visitors."""
-    return raised_alerts(open_population(spark, folder))
+    return raised_alerts(open_population(spark, folder)).drop("message")
 
 
 def export_staff_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the staff dashboard's JSON feeds and read its headline metrics back."""
-    documents = documents_from_landing(spark, folder, POPULATION_LISTS)
+    documents = population_documents(spark, folder)
     return feeds.publish_staff_feeds(spark, documents, scratch_folder(spark, "feeds"))["metrics"]
 
 
 def export_executive_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the executive dashboard's JSON feeds and read its summary back."""
     landing, work = Landing(spark, folder), scratch_folder(spark, "dashboard")
-    documents = documents_from_landing(spark, folder, POPULATION_LISTS)
+    documents = population_documents(spark, folder)
     snapshot.refresh_snapshot(spark, documents, f"{work}/snapshot")
     tally = checkpoint(tally_feed(landing.activity(), landing.staged["organizations"]))
     published = feeds.publish_executive_feeds(

@@ -1,22 +1,24 @@
 """The snapshot: the dashboard's counters as rows of ``metric``, ``item`` and ``value``."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numbers import total
-from carelake.functions.records import named
+from carelake.functions.records import named, record
 from carelake.functions.times import utc_now
 from carelake.operators.joins import union_all
 from carelake.operators.ranking import largest_first, top, top_per_group
 from carelake.plans.documents.assembly import DATA_VERSION
 from carelake.plans.population.conditions import commonest
-from carelake.plans.population.patients import cost_distribution, is_high_cost
+from carelake.plans.population.patients import COST_BRACKETS, CostBracket, is_high_cost
 from carelake.plans.population.views import Population, stored_population
 from carelake.sources.layers import Layer, Release
 
 SNAPSHOT = "snapshot"
+ALL_FACILITIES = "all_facilities"
 
 # How many facilities and conditions the dashboard ranks.
 BUSIEST_FACILITIES = 15
@@ -34,32 +36,36 @@ def refresh_snapshot(
     spark: SparkSession,
     document_folder: str,
     snapshot_folder: str,
-    facilities: int | None = BUSIEST_FACILITIES,
+    facilities: int = BUSIEST_FACILITIES,
     conditions: int = COMMONEST_CONDITIONS,
     **properties: Any,
 ) -> Release:
     """Replace the snapshot with counters from the stored documents.
 
-    It keeps the busiest ``facilities`` and the commonest ``conditions``. Live totals must start
-    from every facility, which ``facilities=None`` provides.
+    It shows the busiest ``facilities`` and the commonest ``conditions``. The counts of all
+    facilities are stored beside it, for the live totals to start from.
     """
     population = stored_population(spark, document_folder)
-    counters = union_all(
-        [
-            patient_counters(population),
-            facility_counters(population, facilities),
-            condition_counters(population, conditions),
-            bracket_counters(population),
-        ]
-    )
-    layer = Layer(spark, snapshot_folder)
-    return publish_snapshot(counters, layer, facility_limit=facilities, **properties)
+    counters = [
+        patient_counters(population, COST_BRACKETS),
+        facility_counters(population, facilities),
+        condition_counters(population, conditions),
+    ]
+    tables = {SNAPSHOT: _stamped(union_all(counters)), ALL_FACILITIES: facility_counters(population)}
+    return Layer(spark, snapshot_folder).publish(tables, **properties)
+
+
+def publish_snapshot(counters: DataFrame, layer: Layer) -> Release:
+    """Make counters of the caller's choice the layer's snapshot."""
+    return layer.publish({SNAPSHOT: _stamped(counters)})
 
 
-def publish_snapshot(counters: DataFrame, layer: Layer, **properties: Any) -> Release:
-    """Stamp counters with the time and the data version, and make them the layer's snapshot."""
-    stamped = counters.withColumns({"data_version": F.lit(DATA_VERSION), "updated_at": utc_now()})
-    return layer.publish({SNAPSHOT: stamped}, **properties)
+def live_seed(release: Release) -> DataFrame:
+    """A snapshot's counters with every facility, not only the busiest."""
+    if ALL_FACILITIES not in release:
+        return release[SNAPSHOT]
+    others = release[SNAPSHOT].where(F.col("metric") != FACILITY_VISITS)
+    return union_all([others, release[ALL_FACILITIES]])
 
 
 def read_snapshot(spark: SparkSession, snapshot_folder: str) -> DataFrame:
@@ -67,15 +73,18 @@ def read_snapshot(spark: SparkSession, snapshot_folder: str) -> DataFrame:
     return Layer(spark, snapshot_folder).current()[SNAPSHOT]
 
 
-def patient_counters(population: Population) -> DataFrame:
-    """How many patients there are, and how many of them are high-cost."""
-    counts = {TOTAL_PATIENTS: F.count("*"), HIGH_COST_PATIENTS: F.count_if(is_high_cost())}
-    return (
-        population.patients("total_expenses")
-        .agg(F.lit(None).cast("string").alias("item"), *named(**counts))
-        .unpivot("item", list(counts), "metric", "value")
-        .select("metric", "item", "value")
+def patient_counters(population: Population, brackets: Sequence[CostBracket] = ()) -> DataFrame:
+    """All patients, the high-cost ones, and those in each of the ``brackets``, in one pass."""
+
+    def counter(metric: str, item: str | None, counted: Column) -> Column:
+        return record(metric=F.lit(metric), item=F.lit(item).cast("string"), value=F.count_if(counted))
+
+    counters = F.array(
+        counter(TOTAL_PATIENTS, None, F.lit(True)),
+        counter(HIGH_COST_PATIENTS, None, is_high_cost()),
+        *(counter(COST_DISTRIBUTION, b.name.lower().replace(" ", "_"), b.holds()) for b in brackets),
     )
+    return population.patients("total_expenses").agg(counters.alias("all")).select(F.inline("all"))
 
 
 def facility_counters(population: Population, k: int | None = None) -> DataFrame:
@@ -91,12 +100,6 @@ def condition_counters(population: Population, k: int) -> DataFrame:
     return as_counters(commonest(population, k), TOP_CONDITIONS, "description", "num_records")
 
 
-def bracket_counters(population: Population) -> DataFrame:
-    """Patients per cost bracket, under names such as ``very_high``."""
-    item = F.translate(F.lower("bracket"), " ", "_")
-    return as_counters(cost_distribution(population), COST_DISTRIBUTION, item, "num_patients")
-
-
 def as_counters(rows: DataFrame, metric: str, item: Column | str, value: str) -> DataFrame:
     """The rows of a report as counters of one metric."""
     return rows.select(*named(metric=F.lit(metric), item=item, value=value))
@@ -112,3 +115,7 @@ def leaderboards(counters: DataFrame, k: int = 5) -> DataFrame:
     boards = counters.where(F.col("metric").isin(FACILITY_VISITS, TOP_CONDITIONS))
     ranked = top_per_group(boards, "metric", k, largest_first("value", "item"))
     return ranked.select("metric", "rank", "item", "value")
+
+
+def _stamped(counters: DataFrame) -> DataFrame:
+    return counters.withColumns({"data_version": F.lit(DATA_VERSION), "updated_at": utc_now()})

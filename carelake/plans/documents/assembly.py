@@ -2,12 +2,13 @@
 
 A history can be too long for one row: a placeholder id for unidentified patients may own a large
 share of all records. Such a document is stored as several pages of the same shape. Every page
-repeats the id, metadata, demographics and lifetime figures, holds the next stretch of the history
-and summarizes that stretch. All other documents have a single page.
+repeats the id, the metadata, the demographics and all totals, which are those of the patient. Only
+the lists, ``active_conditions`` among them, continue from page to page. Other documents have one.
 """
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +18,21 @@ from carelake.functions.records import named, record
 from carelake.functions.text import full_name
 from carelake.functions.times import utc_now
 from carelake.operators.joins import keep_matching, lookup, union_all
-from carelake.operators.nesting import PAGE_COLUMNS, merge_pages, nest_in_pages
-from carelake.operators.sequences import large_groups
+from carelake.operators.nesting import PAGE_COLUMNS, PAGE_SIZE, merge_pages, nest_in_pages
+from carelake.operators.sequences import KeySet, large_groups
 from carelake.plans.documents.sections import (
     DEMOGRAPHIC_COLUMNS,
     LISTS,
+    VISIT_FIELDS,
     clinical_summary,
     demographics,
+    encounter_entries,
+    history_totals,
 )
 from carelake.plans.model.schema import TABLES, Model
 from carelake.window import AS_OF, StudyWindow
 
 DATA_VERSION = "1.0"
-PAGE_SIZE = 10_000
 LIFETIME_FIGURES = "clinical_summary.healthcare_metrics"
 
 
@@ -39,6 +42,7 @@ def document_pages(
     as_of: date = AS_OF,
     lists: Collection[str] = LISTS,
     page_size: int = PAGE_SIZE,
+    visit_fields: Collection[str] = VISIT_FIELDS,
 ) -> DataFrame:
     """Every patient's document with the given ``lists``, in pages of ``page_size`` entries."""
     metadata = record(
@@ -58,18 +62,25 @@ def document_pages(
             total_coverage=or_zero("healthcare_coverage"),
         ),
     )
-    return with_history(patients, model, lists, page_size).select(*_document(lists), *PAGE_COLUMNS)
+    pages = with_history(patients, model, lists, page_size, visit_fields, **history_totals(lists))
+    return pages.select(*_document(lists), *PAGE_COLUMNS)
 
 
 def with_history(
-    patients: DataFrame, model: Model, lists: Collection[str], page_size: int = PAGE_SIZE
+    patients: DataFrame,
+    model: Model,
+    lists: Collection[str],
+    page_size: int = PAGE_SIZE,
+    visit_fields: Collection[str] = VISIT_FIELDS,
+    **totals: Column,
 ) -> DataFrame:
     """Add the given ``lists`` to rows of the model's patients, in as many pages as each needs."""
     long_histories = None
     if lists:
         long_histories = large_groups(union_all(map(model.owners, lists)), "patient_id", page_size)
-    entries = {name: LISTS[name](model) for name in lists}
-    return nest_in_pages(patients, entries, "patient_id", long_histories, page_size)
+    sources = LISTS | {"encounters": partial(encounter_entries, fields=visit_fields)}
+    entries = {name: sources[name](model) for name in lists}
+    return nest_in_pages(patients, entries, "patient_id", long_histories, page_size, **totals)
 
 
 def whole_documents(pages: DataFrame) -> DataFrame:
@@ -79,8 +90,8 @@ def whole_documents(pages: DataFrame) -> DataFrame:
         "_id",
         "metadata",
         "demographics",
-        f"{LIFETIME_FIGURES}.total_expenses",
-        f"{LIFETIME_FIGURES}.total_coverage",
+        *(f"clinical_summary.total_{name}" for name in lists),
+        f"{LIFETIME_FIGURES}.*",
         *lists,
         *PAGE_COLUMNS,
     )
@@ -97,7 +108,7 @@ def clinical_summaries(pages: DataFrame) -> DataFrame:
         "metadata.data_version",
         *PAGE_COLUMNS,
     )
-    return merge_pages(summaries, [*counts, "calculated_costs"], ["active_conditions"])
+    return merge_pages(summaries, lists=["active_conditions"])
 
 
 def find_documents(pages: DataFrame, ids: DataFrame | Collection[str]) -> DataFrame:
@@ -116,7 +127,10 @@ def patient_name() -> Column:
 
 
 def flat_history(model: Model, patient_source_ids: Collection[str] | None = None) -> DataFrame:
-    """A history as flat rows: each diagnosis made at a visit, with the visit and its patient."""
+    """A history as flat rows: each diagnosis made at a visit, with the visit and its patient.
+
+    For chosen patients the keys are resolved first, so that every scan skips the others' rows.
+    """
     patients = model.select(
         "patients",
         "patient_id",
@@ -126,8 +140,6 @@ def flat_history(model: Model, patient_source_ids: Collection[str] | None = None
         "birthdate",
         any_patient=True,
     )
-    if patient_source_ids is not None:
-        patients = patients.where(F.col("patient_source_id").isin(*patient_source_ids))
     visits = model.select(
         "encounters",
         "encounter_id",
@@ -141,6 +153,10 @@ def flat_history(model: Model, patient_source_ids: Collection[str] | None = None
     diagnoses = model.select(
         "conditions", "encounter_id", "code", "description", "start_time", "stop_time"
     ).withColumnsRenamed({"start_time": "condition_start", "stop_time": "condition_stop"})
+    if patient_source_ids is not None:
+        patients = patients.where(F.col("patient_source_id").isin(*patient_source_ids))
+        visits = KeySet(patients.select("patient_id")).keep(visits)
+        diagnoses = KeySet(visits.select("encounter_id")).keep(diagnoses)
 
     visited = lookup(visits, patients, "patient_id", how="inner")
     history = lookup(diagnoses, visited, "encounter_id", how="inner")
@@ -149,5 +165,5 @@ def flat_history(model: Model, patient_source_ids: Collection[str] | None = None
 
 
 def _document(lists: Collection[str]) -> list[Column | str]:
-    summary = clinical_summary(lists, F.col("total_expenses"), F.col("total_coverage"))
-    return ["_id", "metadata", "demographics", summary.alias("clinical_summary"), *lists]
+    summary = clinical_summary(lists).alias("clinical_summary")
+    return ["_id", "metadata", "demographics", summary, *lists]

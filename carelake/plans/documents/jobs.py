@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.functions.times import utc_now
 from carelake.operators.joins import upsert
 from carelake.plans.documents.assembly import document_pages, whole_documents
-from carelake.plans.documents.metrics import metrics_document
-from carelake.plans.documents.sections import LISTS
+from carelake.plans.documents.metrics import collection_metrics, metrics_document
+from carelake.plans.documents.sections import LISTS, VISIT_FIELDS
 from carelake.plans.model.schema import StoredModel
 from carelake.plans.model.study import open_study
 from carelake.sources.layers import Draft, Layer, Release
@@ -65,7 +65,7 @@ def migrate_documents(
     model, window = StoredModel(stored), StudyWindow.parse(stored.properties["window"])
     draft = Layer(spark, document_folder).draft()
     _write_pages(draft, document_pages(model, window, as_of))
-    metrics = metrics_document(model, draft[DOCUMENTS], window)
+    metrics = metrics_document(model, window, draft[DOCUMENTS])
     draft.write(METRICS, metrics.withColumn("migrated_at", utc_now()))
     return draft.publish(**properties)
 
@@ -75,12 +75,14 @@ def documents_from_landing(
     landing_folder: str,
     lists: Collection[str] = LISTS,
     window: StudyWindow = STUDY_WINDOW,
+    visit_fields: Collection[str] = VISIT_FIELDS,
 ) -> str:
     """Store a working collection straight from a landing folder, and return where it lies.
 
-    It holds only the ``lists`` that its consumer needs.
+    It holds only the ``lists`` and the ``visit_fields`` that its consumer needs.
     """
-    pages = document_pages(open_study(spark, landing_folder, window), window, lists=lists)
+    study = open_study(spark, landing_folder, window)
+    pages = document_pages(study, window, lists=lists, visit_fields=visit_fields)
     draft = Layer.scratch(spark, "documents").draft()
     _write_pages(draft, pages)
     return draft.publish().layer.folder
@@ -92,10 +94,15 @@ def read_documents(spark: SparkSession, document_folder: str) -> DataFrame:
 
 
 def upsert_documents(spark: SparkSession, document_folder: str, updates: DataFrame) -> Release:
-    """Replace the stored documents that ``updates`` has ids for, insert the new, keep the rest."""
+    """Replace the stored documents that ``updates`` has ids for, insert the new, keep the rest.
+
+    A metrics document is computed anew from the merged collection.
+    """
     draft = Layer(spark, document_folder).revise()
-    draft.carry_over(draft.base)
     _write_pages(draft, upsert(draft.base[DOCUMENTS], updates, "_id"))
+    if METRICS in draft.base:
+        metrics = collection_metrics(draft[DOCUMENTS])
+        draft.write(METRICS, metrics.withColumn("migrated_at", utc_now()))
     return draft.publish()
 
 

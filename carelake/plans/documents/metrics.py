@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carelake.functions.records import named
 from carelake.operators.ranking import most_frequent
 from carelake.operators.summaries import as_list
-from carelake.plans.model.schema import Model
+from carelake.plans.model.schema import Model, StoredModel
 from carelake.plans.operations.stays import facility_stays
 from carelake.window import StudyWindow
 
@@ -18,9 +18,54 @@ def top_condition_records(model: Model, k: int = 10) -> DataFrame:
     return most_frequent(model.select("conditions", "description"), k, "num_records")
 
 
-def metrics_document(model: Model, pages: DataFrame, window: StudyWindow) -> DataFrame:
-    """One row: patients with and without a document, stays per facility and common conditions."""
-    migrated = pages.where(F.col("page") == 0).select("_id")
+def metrics_document(model: Model, window: StudyWindow, pages: DataFrame | None = None) -> DataFrame:
+    """One row: migrated patients, errors, stays per facility and common conditions.
+
+    An error is a patient whom the stored ``pages`` lack; without any, all count as migrated.
+    """
+    patients, has_document = model.select("patients", "patient_source_id"), F.lit(True)
+    if pages is not None:
+        stored = pages.where(F.col("page") == 0).select("_id")
+        patients = patients.join(stored, F.col("patient_source_id") == F.col("_id"), "left")
+        has_document = F.isnotnull("_id")
+    counts = named(
+        total_patients_migrated=F.count_if(has_document),
+        total_errors=F.count_if(~has_document),
+        data_timeframe=F.lit(window.label),
+    )
+    return _with_reports(patients.agg(*counts), model)
+
+
+def collection_metrics(pages: DataFrame) -> DataFrame:
+    """The metrics of documents that may come from several models, so their errors are unknown."""
+    timeframe = F.col("metadata.data_timeframe")
+    years = F.min(F.substring_index(timeframe, "-", 1)), F.max(F.substring_index(timeframe, "-", -1))
+    counts = named(
+        total_patients_migrated=F.count_if(F.col("page") == 0),
+        total_errors=F.lit(None).cast("bigint"),
+        data_timeframe=F.concat_ws("-", *years),
+    )
+    return _with_reports(pages.agg(*counts), _Unnested(pages))
+
+
+class _Unnested(StoredModel):
+    """As much of a model as the metrics need, read back from documents."""
+
+    def __init__(self, pages: DataFrame) -> None:
+        visit = {
+            "facility": "encounters.providers.organization",
+            "start_time": "encounters.date.start",
+            "stop_time": "encounters.date.end",
+        }
+        visits = pages.select(*named(**visit)).select(F.inline(F.arrays_zip(*visit)))
+        diagnoses = pages.select(F.explode("conditions.description").alias("description"))
+        super().__init__({"encounters": visits, "conditions": diagnoses})
+
+    def facility_visits(self, *columns: str) -> DataFrame:
+        return self.select("encounters", "facility", *columns)
+
+
+def _with_reports(counts: DataFrame, model: Model) -> DataFrame:
     stays = as_list(
         facility_stays(model),
         *named(
@@ -33,18 +78,5 @@ def metrics_document(model: Model, pages: DataFrame, window: StudyWindow) -> Dat
     conditions = as_list(
         top_condition_records(model), *named(condition="description"), "num_records"
     )
-    return (
-        model.select("patients", "patient_source_id")
-        .join(migrated, F.col("patient_source_id") == F.col("_id"), "left")
-        .agg(*named(migrated=F.count("_id"), failed=F.count_if(F.isnull("_id"))))
-        .select(
-            *named(
-                metrics_id=F.lit(METRICS_ID),
-                total_patients_migrated="migrated",
-                total_errors="failed",
-                data_timeframe=F.lit(window.label),
-                department_utilization=stays,
-                top_conditions=conditions,
-            )
-        )
-    )
+    reports = named(department_utilization=stays, top_conditions=conditions)
+    return counts.select(F.lit(METRICS_ID).alias("metrics_id"), "*", *reports)

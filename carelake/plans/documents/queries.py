@@ -10,7 +10,12 @@ from carelake.operators.nesting import PAGE_COLUMNS, merge_pages
 from carelake.plans.documents import assembly, jobs
 from carelake.plans.documents.jobs import DOCUMENTS
 from carelake.plans.documents.metrics import metrics_document
-from carelake.plans.documents.sections import DEMOGRAPHIC_COLUMNS, LISTS, demographics
+from carelake.plans.documents.sections import (
+    DEMOGRAPHIC_COLUMNS,
+    DIRECTORY_COLUMNS,
+    LISTS,
+    demographics,
+)
 from carelake.plans.model.build import model_from_landing
 from carelake.plans.model.study import open_study
 from carelake.session import scratch_folder
@@ -20,7 +25,7 @@ from carelake.window import AS_OF, PREVIOUS_WINDOW
 
 def migrate_patient_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Store the model, rebuild the documents from it, and show each one's clinical summary."""
-    model = model_from_landing(spark, folder, LISTS)
+    model = model_from_landing(spark, folder, ("patients", *DIRECTORY_COLUMNS, *LISTS))
     collection = jobs.migrate_documents(spark, model, scratch_folder(spark, "documents"))
     return assembly.clinical_summaries(collection[DOCUMENTS])
 
@@ -33,6 +38,13 @@ def patient_demographics(spark: SparkSession, folder: str, as_of: date = AS_OF)
     return sections.select("patient_source_id", "demographics.*")
 
 
+def patient_document_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's summary and history in pages of bounded size, however long the history is."""
+    study = open_study(spark, folder)
+    pages = assembly.document_pages(study, study.window)
+    return pages.select(*named(patient_source_id="_id"), *PAGE_COLUMNS, "clinical_summary", *LISTS)
+
+
 def nest_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's visits, newest first and page by page, with facility, clinician and payer."""
     return _paged_lists(spark, folder, "encounters")
@@ -46,9 +58,8 @@ def nest_clinical_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def operational_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics document: migration counts, stays at all facilities and common conditions."""
-    study = open_study(spark, folder)
-    pages = assembly.document_pages(study, study.window, lists=())
-    return metrics_document(study, pages, study.window)
+    study = open_study(spark, folder).with_stored_encounters("organization")
+    return metrics_document(study, study.window)
 
 
 def patient_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +69,9 @@ def patient_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch the stored documents that the records office has asked for."""
-    collection = jobs.documents_from_landing(spark, folder, ("encounters", "conditions"))
+    collection = jobs.documents_from_landing(
+        spark, folder, ("encounters", "conditions"), visit_fields=["encounter_id"]
+    )
     lookups = (F.col("request_kind") == "lookup") & (F.col("entity") == "patient")
     wanted = Landing(spark, folder).requests().where(lookups).select("source_id")
     found = assembly.find_documents(jobs.read_documents(spark, collection), wanted).select(
@@ -70,24 +83,22 @@ def lookup_documents(spark: SparkSession, folder: str) -> DataFrame:
         ),
         *PAGE_COLUMNS,
     )
-    return merge_pages(found, sums=["total_conditions"], lists=["encounter_ids"])
+    return merge_pages(found, lists=["encounter_ids"])
 
 
 def upsert_patient_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Merge this window's documents into the previous window's collection and describe it."""
-    lists = ("encounters",)
-    stored = jobs.documents_from_landing(spark, folder, lists, PREVIOUS_WINDOW)
+    parts = {"lists": ["encounters"], "visit_fields": ["encounter_id", "date.start", "date.end"]}
+    stored = jobs.documents_from_landing(spark, folder, window=PREVIOUS_WINDOW, **parts)
     study = open_study(spark, folder)
-    updates = assembly.document_pages(study, study.window, lists=lists)
+    updates = assembly.document_pages(study, study.window, **parts)
     pages = jobs.upsert_documents(spark, stored, updates)[DOCUMENTS]
-    costs = F.sum(f"{assembly.LIFETIME_FIGURES}.calculated_costs")
-    return pages.groupBy(*named(patient_source_id="_id"), "metadata.data_timeframe").agg(
-        *named(
-            total_encounters=F.sum("clinical_summary.total_encounters"),
-            calculated_costs=costs.cast("decimal(24,2)"),
-            latest_start=F.max(F.array_max("encounters.date.start")),
-        )
-    )
+    return pages.groupBy(
+        *named(patient_source_id="_id"),
+        "metadata.data_timeframe",
+        "clinical_summary.total_encounters",
+        f"{assembly.LIFETIME_FIGURES}.calculated_costs",
+    ).agg(F.max(F.array_max("encounters.date.start")).alias("latest_start"))
 
 
 def export_documents_json(spark: SparkSession, folder: str) -> DataFrame:

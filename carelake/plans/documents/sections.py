@@ -1,6 +1,6 @@
 """The parts of a patient document, from the model's columns. Missing amounts become zero."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import cache
 
@@ -11,7 +11,7 @@ from carelake.functions.numbers import or_zero
 from carelake.functions.records import record
 from carelake.functions.times import moment, whole_years
 from carelake.operators.joins import lookup
-from carelake.plans.model.schema import Model
+from carelake.plans.model.schema import TABLES, Model
 
 # The patient's columns that ``demographics`` reads. Identity numbers stay out of documents.
 DEMOGRAPHIC_COLUMNS = (
@@ -32,6 +32,31 @@ DEMOGRAPHIC_COLUMNS = (
     "lon",
 )
 
+# The fields of a visit's entry, and the columns that fill them.
+VISIT_FIELDS = {
+    "encounter_id": "encounter_source_id",
+    "date.start": "start_time",
+    "date.end": "stop_time",
+    "type": "description",
+    "class": "encounterclass",
+    "clinical.reason_code": "reason_code",
+    "clinical.reason_description": "reason_description",
+    "providers.organization": "org_name",
+    "providers.provider": "provider_name",
+    "providers.specialty": "specialty",
+    "financial.base_cost": "base_encounter_cost",
+    "financial.total_claim_cost": "total_claim_cost",
+    "financial.payer_coverage": "payer_coverage",
+    "financial.payer": "payer_name",
+}
+VISIT_AMOUNTS = ("base_encounter_cost", "total_claim_cost", "payer_coverage")
+DIRECTORY_COLUMNS = {
+    "organizations": ("org_name",),
+    "providers": ("provider_name", "specialty"),
+    "payers": ("payer_name",),
+}
+CLAIM = "financial.total_claim_cost"
+
 
 @cache
 def age_on(as_of: date) -> Column:
@@ -54,41 +79,26 @@ def demographics(as_of: date) -> Column:
     )
 
 
-def encounter_entries(model: Model) -> DataFrame:
-    """Visits, with the names of their facility, clinician and payer."""
-    visits = model.facility_visits(
-        "patient_id",
-        "encounter_source_id",
-        "provider_id",
-        "payer_id",
-        "start_time",
-        "stop_time",
-        "description",
-        "encounterclass",
-        "reason_code",
-        "reason_description",
-        "base_encounter_cost",
-        "total_claim_cost",
-        "payer_coverage",
-    )
-    providers = model.select("providers", "provider_id", "provider_name", "specialty")
-    payers = model.select("payers", "payer_id", "payer_name")
-    entry = record(
-        encounter_id="encounter_source_id",
-        date=record(start="start_time", end="stop_time"),
-        type="description",
-        **{"class": "encounterclass"},
-        clinical=record("reason_code", "reason_description"),
-        providers=record(organization="facility", provider="provider_name", specialty="specialty"),
-        financial=record(
-            base_cost=or_zero("base_encounter_cost"),
-            total_claim_cost=or_zero("total_claim_cost"),
-            payer_coverage=or_zero("payer_coverage"),
-            payer="payer_name",
-        ),
-    )
-    named = lookup(lookup(visits, providers, "provider_id"), payers, "payer_id")
-    return _entries(named, "start_time", entry)
+def encounter_entries(model: Model, fields: Collection[str] = VISIT_FIELDS) -> DataFrame:
+    """Visits with their start, their claim and ``fields``. Only directories in use are read."""
+    fields = {*fields, "date.start", CLAIM}
+    chosen = {field: column for field, column in VISIT_FIELDS.items() if field in fields}
+    directories = {
+        table: wanted
+        for table, columns in DIRECTORY_COLUMNS.items()
+        if (wanted := [column for column in columns if column in chosen.values()])
+    }
+    joined = {column for wanted in directories.values() for column in wanted}
+    own = (column for column in chosen.values() if column not in joined)
+    links = {table: TABLES[table].key for table in directories}
+    visits = model.select("encounters", "patient_id", *links.values(), *own, any_patient=True)
+    for table, link in links.items():
+        visits = lookup(visits, model.select(table, link, *directories[table]), link)
+    values = {
+        field: or_zero(column) if column in VISIT_AMOUNTS else F.col(column)
+        for field, column in chosen.items()
+    }
+    return _entries(visits, "start_time", _nested(values))
 
 
 def condition_entries(model: Model) -> DataFrame:
@@ -123,20 +133,37 @@ LISTS: dict[str, Callable[[Model], DataFrame]] = {
 }
 
 
-def clinical_summary(lists: Collection[str], expenses: Column, coverage: Column) -> Column:
-    """The patient's lifetime figures, and a summary of the ``lists`` in the same row."""
-    summary = {f"total_{name}": F.size(name).cast("bigint") for name in lists}
-    money = {"total_expenses": expenses, "total_coverage": coverage}
-    if "conditions" in lists:
-        active = F.filter("conditions", lambda entry: entry["timeline"]["is_active"])
-        summary["active_conditions"] = active["description"]
+def history_totals(lists: Collection[str]) -> dict[str, Column]:
+    """What the ``lists`` of one page contribute to the patient's totals."""
+    totals = {f"total_{name}": F.size(name).cast("bigint") for name in lists}
     if "encounters" in lists:
-        money["calculated_costs"] = F.aggregate(
-            "encounters.financial.total_claim_cost",
+        totals["calculated_costs"] = F.aggregate(
+            f"encounters.{CLAIM}",
             F.lit(0).cast("decimal(24,2)"),
             lambda subtotal, claim: (subtotal + claim).cast("decimal(24,2)"),
         )
-    return record(**summary, healthcare_metrics=record(**money))
+    return totals
+
+
+def clinical_summary(lists: Collection[str]) -> Column:
+    """The patient's lifetime figures and ``history_totals``, and the row's active conditions."""
+    active, money = {}, ["total_expenses", "total_coverage"]
+    if "conditions" in lists:
+        entries = F.filter("conditions", lambda entry: entry["timeline"]["is_active"])
+        active["active_conditions"] = entries["description"]
+    if "encounters" in lists:
+        money.append("calculated_costs")
+    counts = (f"total_{name}" for name in lists)
+    return record(*counts, **active, healthcare_metrics=record(*money))
+
+
+def _nested(values: Mapping[str, Column]) -> Column:
+    """A struct of the values, in which ``a.b`` is the field ``b`` of an inner struct ``a``."""
+    parts: dict[str, dict[str, Column]] = {}
+    for path, value in values.items():
+        outer, _, inner = path.partition(".")
+        parts.setdefault(outer, {})[inner] = value
+    return record(**{name: part[""] if "" in part else record(**part) for name, part in parts.items()})
 
 
 def _entries(rows: DataFrame, at: str, entry: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans.finance import spending
+from carelake.plans.finance import coverage, spending
 from carelake.plans.model.study import open_study
 from carelake.plans.population.views import open_population
 
@@ -13,9 +13,15 @@ def payer_coverage_mix(spark: SparkSession, folder: str) -> DataFrame:
     return spending.payer_coverage_mix(study, study.window)
 
 
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of years in which a patient had no insurance."""
+    return coverage.coverage_gaps(open_study(spark, folder))
+
+
 def diagnosis_cost_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The cost of visits, procedures and prescriptions by their recorded reason."""
-    return spending.cost_by_reason(open_study(spark, folder))
+    study = open_study(spark, folder).with_stored_encounters("reasoncode", "total_claim_cost")
+    return spending.cost_by_reason(study)
 
 
 def cost_by_segment(spark: SparkSession, folder: str) -> DataFrame:

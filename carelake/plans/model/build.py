@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numbers import total
+from carelake.functions.times import month_label
 from carelake.operators.checks import broken_rules
-from carelake.operators.joins import lookup, union_all
+from carelake.operators.joins import lookup, lookup_optional, union_all
 from carelake.operators.numbering import number_rows, with_unique_key
 from carelake.plans.model.appointments import appointments_of
 from carelake.plans.model.cohort import Sample
-from carelake.plans.model.schema import TABLES, Link
+from carelake.plans.model.schema import MONTH, PATIENT, TABLES, Link, Table
 from carelake.plans.model.study import Study, open_study
 from carelake.plans.model.validation import model_violations, require_none
 from carelake.session import run_together
@@ -52,53 +53,73 @@ def publish_model(
     study: Study, layer: Layer, dense_keys: bool = False, **properties: Any
 ) -> Release:
     """Write the ten tables and the rejected rows, and publish them if the tables are sound."""
-    draft = layer.draft()
+    study, draft = study.with_stored_encounters(), layer.draft()
 
     def write_and_validate() -> None:
         write_tables(study, draft, TABLES, dense_keys)
         require_none(model_violations(draft))
 
-    def write_quarantine() -> None:
-        draft.write(QUARANTINE, union_all(quarantine(study, name) for name in SCREENED_TABLES))
-
-    run_together(layer.spark, {"tables": write_and_validate, QUARANTINE: write_quarantine})
+    rejects = partial(write_quarantine, study, draft)
+    run_together(layer.spark, {"tables": write_and_validate, QUARANTINE: rejects})
     return draft.publish(window=str(study.window), **properties)
 
 
 def model_from_landing(
-    spark: SparkSession, landing_folder: str, tables: Collection[str] = TABLES
+    spark: SparkSession,
+    landing_folder: str,
+    tables: Collection[str] = TABLES,
+    window: StudyWindow = STUDY_WINDOW,
 ) -> str:
     """Store a working model straight from a landing folder, and return where it lies.
 
-    It holds only the ``tables`` that its consumer needs and their parents, and is not validated.
+    It holds only the ``tables`` that its consumer needs, and is not validated.
     """
-    study, draft = open_study(spark, landing_folder), Layer.scratch(spark, "model").draft()
-    write_tables(study, draft, tables)
-    return draft.publish(window=str(study.window)).layer.folder
+    study, draft = open_study(spark, landing_folder, window), Layer.scratch(spark, "model").draft()
+    write_tables(study.with_stored_encounters() if len(tables) > 1 else study, draft, tables)
+    return draft.publish(window=str(window)).layer.folder
 
 
 def write_tables(
     study: Study, draft: Draft, tables: Collection[str], dense_keys: bool = False
 ) -> None:
-    """Write ``tables`` and their parents with surrogate keys, each linked to its written parents.
+    """Write ``tables`` with surrogate keys, linked to each other; links to other tables are left out.
 
     Keys are unique but arbitrary. ``dense_keys`` numbers the tables that have source ids 1, 2, 3
     and so on in id order instead, which is the same on every run and costs a sort of each.
     """
 
     def write(name: str) -> None:
-        rows, table = _linked_rows(study, name, draft), TABLES[name]
+        rows, table = linked_rows(study, name, draft), TABLES[name]
         if dense_keys and table.source_id:
-            draft.write(name, number_rows(rows, [table.source_id], table.key))
+            keyed = laid_out(number_rows(rows, [table.source_id], table.key), table)
         else:
-            draft.write(name, with_unique_key(rows, table.key))
+            keyed = with_unique_key(laid_out(rows, table), table.key)
+        write_laid_out(draft, name, keyed)
 
-    for level in _parents_first(tables):
+    for level in parents_first(tables):
         run_together(draft.layer.spark, {name: partial(write, name) for name in level})
 
 
-def publish_table(study: Study, name: str, layer: Layer) -> Release:
-    """Publish one model table on its own with its rejected rows. Its links hold source ids."""
+def laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    """A table's rows in the order of its files, with their ``month`` if it is stored by month."""
+    if table.monthly_by:
+        by_month = rows.withColumn(MONTH, month_label(F.col(table.monthly_by)))
+        return by_month.hint("rebalance", MONTH).sortWithinPartitions(MONTH, table.sorted_by)
+    return rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
+
+
+def write_laid_out(draft: Draft, name: str, rows: DataFrame) -> None:
+    """Write the result of ``laid_out``."""
+    draft.write(name, rows, **({"partitionBy": MONTH} if MONTH in rows.columns else {}))
+
+
+def write_quarantine(study: Study, draft: Draft) -> None:
+    """Write the rejected rows of all tables."""
+    draft.write(QUARANTINE, union_all(quarantine(study, name) for name in SCREENED_TABLES))
+
+
+def with_source_links(study: Study, name: str) -> DataFrame:
+    """A model table whose links hold the source ids of existing rows, or null, and are named so."""
     table = TABLES[name]
     rows = study.in_use(name, study.select(name))
     for link in table.links:
@@ -107,8 +128,13 @@ def publish_table(study: Study, name: str, layer: Layer) -> Release:
             # A visit puts its own parents in use, but a provider's home facility may not be.
             parents = study.in_use(link.parent, parents) if name == "providers" else parents
             rows = resolve_link(rows, link, parents)
-    source_names = {link.column: TABLES[link.parent].source_id for link in table.links}
-    outputs = {name: with_unique_key(rows.withColumnsRenamed(source_names), table.key)}
+    return rows.withColumnsRenamed({link.column: TABLES[link.parent].source_id for link in table.links})
+
+
+def publish_table(study: Study, name: str, layer: Layer) -> Release:
+    """Publish one model table on its own with its rejected rows. Its links hold source ids."""
+    table = TABLES[name]
+    outputs = {name: with_unique_key(with_source_links(study, name), table.key)}
     if name in SCREENED_TABLES:
         outputs[QUARANTINE] = quarantine(study, name)
 
@@ -128,20 +154,33 @@ def resolve_link(rows: DataFrame, link: Link, parents: DataFrame) -> DataFrame:
     if link.column == parent.source_id:
         return rows
     keys = parents.selectExpr(f"{parent.source_id} AS {link.column}", f"{parent.key} AS _key")
-    joined = lookup(rows, keys, link.column, how="inner" if link.required else "left")
+    join = partial(lookup, how="inner") if link.required else lookup_optional
+    joined = join(rows, keys, link.column)
     return joined.selectExpr(*(f"_key AS {c}" if c == link.column else c for c in rows.columns))
 
 
 def quarantine(study: Study, name: str) -> DataFrame:
-    """A table's rejected candidates: the first rule that each breaks, and the row as JSON."""
+    """A table's rejected candidates."""
     rejected = study.in_use(name, study.screened(name).where("broken_rule IS NOT NULL"))
+    return as_quarantined(rejected, name, TABLES[name])
+
+
+def as_quarantined(rejected: DataFrame, name: str, table: Table) -> DataFrame:
+    """Each row as JSON, with the first rule that it breaks and its own and its patient's id."""
     return rejected.selectExpr(
         f"'{name}' AS table_name",
+        f"string({table.source_id or 'NULL'}) AS source_id",
+        f"string({'patient_id' if PATIENT in table.links else 'NULL'}) AS patient_source_id",
         "broken_rule",
         "to_json(struct(* EXCEPT (broken_rule))) AS record",
     )
 
 
+def lasting_properties(model: Release) -> dict[str, Any]:
+    """What a changed model inherits: everything but the mark of the refresh that built it."""
+    return {name: value for name, value in model.properties.items() if name != "refresh"}
+
+
 def load_summary(model: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows each table of a stored model holds, and how many it rejected."""
     loaded = (
@@ -156,24 +195,23 @@ def load_summary(model: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _linked_rows(study: Study, name: str, written: Mapping[str, DataFrame]) -> DataFrame:
+def linked_rows(study: Study, name: str, written: Mapping[str, DataFrame]) -> DataFrame:
+    """A table's rows with the keys of their ``written`` parents in their links."""
     if name == "appointments":
         return appointments_of(written["encounters"])
     # Resolving the link to the patient drops other people's rows, so no earlier join has to.
     rows = study.in_use(name, study.select(name, any_patient=name != "patients"))
     for link in TABLES[name].links:
-        rows = resolve_link(rows, link, written[link.parent])
+        is_written = link.parent in written
+        rows = resolve_link(rows, link, written[link.parent]) if is_written else rows.drop(link.column)
     return rows
 
 
-def _parents_first(tables: Collection[str]) -> Iterator[tuple[str, ...]]:
-    """``tables`` and their ancestors, in groups that depend only on earlier groups."""
-    needed, order = set(tables), TopologicalSorter()
-    for name in reversed(TABLES):
-        if name in needed:
-            parents = [link.parent for link in TABLES[name].links]
-            needed.update(parents)
-            order.add(name, *parents)
+def parents_first(tables: Collection[str]) -> Iterator[tuple[str, ...]]:
+    """``tables`` in groups that depend only on earlier groups."""
+    order = TopologicalSorter()
+    for name in tables:
+        order.add(name, *(link.parent for link in TABLES[name].links if link.parent in tables))
     order.prepare()
     while level := order.get_ready():
         yield level

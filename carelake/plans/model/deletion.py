@@ -3,44 +3,61 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numbers import total
-from carelake.operators.joins import keep_matching, lookup, union_all
+from carelake.functions.records import named
+from carelake.functions.text import recode
+from carelake.operators.joins import drop_matching, keep_matching, lookup, lookup_optional
+from carelake.operators.literals import nested_literal, one_row
+from carelake.plans.model.build import QUARANTINE, laid_out, lasting_properties, write_laid_out
 from carelake.plans.model.schema import ENTITIES, TABLES
 from carelake.plans.model.validation import key_and_link_violations, require_none
 from carelake.session import run_together, scratch_table
 from carelake.sources.layers import Layer, Release
 
 DELETION_SUMMARY = "deletion_summary"
+SUMMARY_FIELDS = "table_name: string, rows_deleted: bigint, rows_left: bigint, links_nulled: bigint"
 
 
 def delete_records(spark: SparkSession, model_folder: str, requests: DataFrame) -> Release:
     """Apply all ``delete`` requests at once and publish the remaining model with a summary.
 
     A row goes with a required parent and only loses its link to any other. Requests that repeat
-    or name nothing have no effect, so applying them again changes nothing. The quarantine is not
-    carried into the new release, since it may hold rows of the deleted patients.
+    or name nothing have no effect, so applying them again changes nothing. A table that no request can
+    reach keeps its files, and the quarantine loses only the rows that the requests name or own.
     """
     draft = Layer(spark, model_folder).revise()
     model = draft.base
-    doomed = doomed_parents(model, requests)
-
-    def write(name: str) -> DataFrame:
-        marked = mark_deletions(name, model[name], doomed)
-        draft.write(name, marked.where(~F.col("_deleted")).select(*model[name].columns))
-        return _summary(name, marked)
-
-    summaries = run_together(spark, {name: partial(write, name) for name in TABLES})
-    run_together(
-        spark,
-        {
-            "validate": lambda: require_none(key_and_link_violations(draft)),
-            "summarize": lambda: draft.write(DELETION_SUMMARY, union_all(summaries.values())),
-        },
-    )
-    return draft.publish(window=model.properties["window"])
+    draft.carry_over(TABLES)
+    doomed = {name: rows for name, rows in doomed_parents(model, requests).items() if rows.count()}
+
+    def write(name: str) -> dict[str, int]:
+        table = TABLES[name]
+        if doomed.keys().isdisjoint([name, *(link.parent for link in table.links)]):
+            return {"rows_deleted": 0, "rows_left": model[name].count(), "links_nulled": 0}
+        kept, counts = ~F.col("_deleted"), Observation()
+        # Counted in the stage that writes, where Spark takes each task's figures exactly once.
+        marked = laid_out(mark_deletions(name, model[name], doomed), table).observe(
+            counts,
+            *named(
+                rows_deleted=F.count_if("_deleted"),
+                rows_left=F.count_if(kept),
+                links_nulled=total(F.when(kept, F.col("_links_nulled"))),
+            ),
+        )
+        write_laid_out(draft, name, marked.where(kept).select(*model[name].columns))
+        return counts.get
+
+    counted = run_together(spark, {name: partial(write, name) for name in TABLES})
+    listed = [{"table_name": name, **counts} for name, counts in counted.items()]
+    summary = one_row(spark, tables=nested_literal(listed, f"array<struct<{SUMMARY_FIELDS}>>"))
+    draft.write(DELETION_SUMMARY, summary.select(F.inline("tables")))
+    if QUARANTINE in model:
+        draft.write(QUARANTINE, _unaffected(model[QUARANTINE], requests))
+    require_none(key_and_link_violations(draft))
+    return draft.publish(**lasting_properties(model))
 
 
 def doomed_parents(model: Mapping[str, DataFrame], requests: DataFrame) -> dict[str, DataFrame]:
@@ -70,15 +87,15 @@ def mark_deletions(name: str, rows: DataFrame, doomed: Mapping[str, DataFrame])
     table = TABLES[name]
     deleted, nulled, links = F.lit(False), F.lit(0), {}
 
-    def flag(rows: DataFrame, parent: str, column: str) -> DataFrame:
-        hits = doomed[parent].select(column, F.lit(True).alias(f"_doomed_{column}"))
-        return lookup(rows, hits, column)
+    def hits(parent: str, column: str) -> DataFrame:
+        return doomed[parent].select(column, F.lit(True).alias(f"_doomed_{column}"))
 
     if name in doomed:
-        rows = flag(rows, name, table.key)
+        rows = lookup(rows, hits(name, table.key), table.key)
         deleted = F.isnotnull(f"_doomed_{table.key}")
-    for link in table.links:
-        rows = flag(rows, link.parent, link.column)
+    for link in (link for link in table.links if link.parent in doomed):
+        join = lookup if link.required else lookup_optional
+        rows = join(rows, hits(link.parent, link.column), link.column)
         broken = F.isnotnull(f"_doomed_{link.column}")
         if link.required:
             deleted |= broken
@@ -88,11 +105,9 @@ def mark_deletions(name: str, rows: DataFrame, doomed: Mapping[str, DataFrame])
     return rows.withColumns({"_deleted": deleted, "_links_nulled": nulled, **links})
 
 
-def _summary(name: str, marked: DataFrame) -> DataFrame:
-    kept = ~F.col("_deleted")
-    return marked.agg(
-        F.lit(name).alias("table_name"),
-        F.count_if("_deleted").alias("rows_deleted"),
-        F.count_if(kept).alias("rows_left"),
-        total(F.when(kept, F.col("_links_nulled"))).alias("links_nulled"),
-    )
+def _unaffected(quarantine: DataFrame, requests: DataFrame) -> DataFrame:
+    table_name = recode(F.col("entity"), ENTITIES).alias("table_name")
+    deletes = requests.where(F.col("request_kind") == "delete").select(table_name, "source_id")
+    patients = deletes.where(F.col("table_name") == "patients").select("source_id").distinct()
+    others = drop_matching(quarantine, patients.toDF("patient_source_id"), "patient_source_id")
+    return others.join(deletes, ["table_name", "source_id"], "left_anti").select(*quarantine.columns)

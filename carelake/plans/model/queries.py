@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.joins import lookup
 from carelake.operators.numbering import number_rows
-from carelake.plans.model import build, cohort, deletion, rekeying
+from carelake.plans.model import build, cohort, deletion, rekeying, rolling, supplements
 from carelake.plans.model.cohort import Sample
 from carelake.plans.model.study import open_study
 from carelake.session import run_together
 from carelake.sources.landing import Landing
 from carelake.sources.layers import Layer
-from carelake.window import STUDY_WINDOW, StudyWindow
+from carelake.window import PREVIOUS_WINDOW, STUDY_WINDOW, StudyWindow
 
 
 def select_cohort(
@@ -142,6 +142,19 @@ def cascade_rekey(spark: SparkSession, folder: str) -> DataFrame:
     return rekeying.rekey_impact(model)
 
 
+def roll_model_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the previous window's model to the current one, and give the log of all its rows."""
+    earlier = Layer(spark, build.model_from_landing(spark, folder, window=PREVIOUS_WINDOW))
+    return rolling.move_model(earlier, open_study(spark, folder))[rolling.CHANGE_LOG]
+
+
+def link_clinical_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the six supplementary extracts to the model's patients and visits, and list them."""
+    model = Layer(spark, build.model_from_landing(spark, folder, ["patients", "encounters"])).current()
+    staged, layer = Landing(spark, folder).staged, Layer.scratch(spark, "supplements")
+    return supplements.loaded_records(supplements.publish_supplements(staged, model, layer), model)
+
+
 def resolve_id_chains(spark: SparkSession, folder: str) -> DataFrame:
     """The final id of every patient id that was changed, however many changes away it is."""
     return rekeying.final_ids(Landing(spark, folder).requests())

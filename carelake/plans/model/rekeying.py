@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.chains import follow_chains
-from carelake.operators.joins import lookup, union_all
+from carelake.operators.joins import lookup, lookup_optional, union_all
+from carelake.plans.model.build import QUARANTINE, laid_out, lasting_properties
 from carelake.plans.model.schema import ENTITIES, TABLES
 from carelake.plans.model.validation import key_and_link_violations, require_none
 from carelake.session import checkpoint
@@ -33,12 +34,14 @@ def rekey_records(spark: SparkSession, model_folder: str, requests: DataFrame) -
         changes = applied.where(F.col("entity") == entity)
         for name in TABLES:
             if column in (TABLES[name].source_id, *(link.column for link in TABLES[name].links)):
-                changed[name] = replace_ids(model[name], column, changes)
+                changed[name] = laid_out(replace_ids(model[name], column, changes), TABLES[name])
+    if changed and QUARANTINE in model:
+        changed[QUARANTINE] = _rekeyed_quarantine(model[QUARANTINE], applied)
     draft.write_all(changed)
 
     source_ids = [TABLES[name].source_id for name in ENTITIES.values()]
     require_none(key_and_link_violations(draft, source_ids))
-    return draft.publish(window=model.properties["window"])
+    return draft.publish(**lasting_properties(model))
 
 
 def latest_changes(requests: DataFrame) -> DataFrame:
@@ -80,8 +83,8 @@ def decide_changes(model: Mapping[str, DataFrame], requests: DataFrame) -> DataF
 def replace_ids(rows: DataFrame, column: str, changes: DataFrame) -> DataFrame:
     """Replace each ``source_id`` of ``changes`` in ``column`` by its ``new_source_id``."""
     mapping = changes.select(F.col("source_id").alias(column), "new_source_id")
-    renamed = lookup(rows, mapping, column).withColumn(column, F.coalesce("new_source_id", column))
-    return renamed.select(*rows.columns)
+    joined = lookup_optional(rows, mapping, column)
+    return joined.withColumn(column, F.coalesce("new_source_id", column)).select(*rows.columns)
 
 
 def rekey_impact(model: Mapping[str, DataFrame]) -> DataFrame:
@@ -107,3 +110,8 @@ def final_ids(requests: DataFrame, entity: str = "patient") -> DataFrame:
     changes = latest_changes(requests.where(F.col("entity") == entity))
     pointers = changes.select("source_id", "new_source_id").toDF("source", "target")
     return follow_chains(pointers).toDF("source_id", "final_source_id", "hops", "loops")
+
+
+def _rekeyed_quarantine(quarantine: DataFrame, applied: DataFrame) -> DataFrame:
+    """Rejected rows follow their patient's new id, so that a later deletion still finds them."""
+    return replace_ids(quarantine, "patient_source_id", applied.where(F.col("entity") == "patient"))

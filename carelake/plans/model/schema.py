@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carelake.functions.clinical import APPOINTMENT_STATUSES
 from carelake.operators.joins import lookup
 from carelake.sources.extracts import LINK_FIELDS
+from carelake.window import StudyWindow
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,11 @@ class Link:
 
 @dataclass(frozen=True)
 class Table:
-    """A model table. ``violations`` maps a rule's name to a SQL condition that no row may meet."""
+    """A model table. ``violations`` maps a rule's name to a SQL condition that no row may meet.
+
+    Its files are ``sorted_by`` the column that selective reads filter on, so that they skip the
+    other pages, and lie in a folder per month of the time ``monthly_by``.
+    """
 
     key: str
     source_id: str | None = None
@@ -36,6 +41,8 @@ class Table:
     required: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     violations: Mapping[str, str] = field(default_factory=dict)
+    sorted_by: str | None = None
+    monthly_by: str | None = None
 
     @property
     def identifiers(self) -> tuple[str, ...]:
@@ -55,6 +62,8 @@ class Table:
         return {f"missing_{column}": F.isnull(column) for column in filled} | self.content_rules
 
 
+MONTH = "month"
+
 PATIENT = Link("patient_id", "patients", required=True)
 ORGANIZATION = Link("org_id", "organizations")
 PROVIDER = Link("provider_id", "providers")
@@ -62,7 +71,7 @@ ENCOUNTER = Link("encounter_id", "encounters")
 
 # Parents come before their children.
 TABLES = {
-    "patients": Table("patient_id", "patient_source_id"),
+    "patients": Table("patient_id", "patient_source_id", sorted_by="patient_source_id"),
     "organizations": Table("org_id", "org_source_id", required=("org_name",)),
     "payers": Table("payer_id", "payer_source_id", required=("payer_name",)),
     "providers": Table("provider_id", "provider_source_id", links=(ORGANIZATION,)),
@@ -72,6 +81,7 @@ TABLES = {
         links=(PATIENT, ORGANIZATION, PROVIDER, Link("payer_id", "payers")),
         required=("start_time",),
         violations={"stop_before_start": "stop_time < start_time"},
+        sorted_by="patient_id",
     ),
     "appointments": Table(
         "appointment_id",
@@ -82,20 +92,31 @@ TABLES = {
             "negative_duration": "duration_minutes < 0",
             "unknown_status": f"status NOT IN {APPOINTMENT_STATUSES}",
         },
+        sorted_by="provider_id",
+        monthly_by="appointment_datetime",
     ),
     "conditions": Table(
-        "condition_id", links=(PATIENT, ENCOUNTER), required=("code", "description")
+        "condition_id",
+        links=(PATIENT, ENCOUNTER),
+        required=("code", "description"),
+        sorted_by="encounter_id",
     ),
     "procedures": Table(
-        "procedure_id", links=(PATIENT, ENCOUNTER), required=("code", "description")
+        "procedure_id",
+        links=(PATIENT, ENCOUNTER),
+        required=("code", "description"),
+        sorted_by="encounter_id",
     ),
     "medications": Table(
         "medication_id",
         links=(PATIENT, ENCOUNTER, Link("payer_source_id", "payers")),
         required=("code", "description"),
+        sorted_by="encounter_id",
     ),
     "payer_transitions": Table(
-        "transition_id", links=(PATIENT, Link("payer_id", "payers", required=True))
+        "transition_id",
+        links=(PATIENT, Link("payer_id", "payers", required=True)),
+        sorted_by="patient_id",
     ),
 }
 
@@ -122,6 +143,11 @@ class Model(ABC):
         """The ``patient_id`` of each row of a table and maybe more: a cheap bound on histories."""
         return self.select(table, "patient_id", any_patient=True)
 
+    def appointments_in(self, period: StudyWindow, *columns: str) -> DataFrame:
+        """The ``appointment_datetime`` and the given columns of a period's appointments."""
+        appointments = self.select("appointments", "appointment_datetime", *columns)
+        return appointments.where(period.covers("appointment_datetime"))
+
     def facilities(self) -> DataFrame:
         """The ``facility`` of each ``org_id``: its name, so equal names are one facility."""
         names = self.select("organizations", "org_id", "org_name")
@@ -141,3 +167,7 @@ class StoredModel(Model):
 
     def select(self, table: str, *columns: str, any_patient: bool = False) -> DataFrame:
         return self.tables[table].selectExpr(*columns or "*")
+
+    def appointments_in(self, period: StudyWindow, *columns: str) -> DataFrame:
+        in_months = F.col(MONTH).between(period.start.isoformat()[:7], period.end.isoformat()[:7])
+        return super().appointments_in(period, MONTH, *columns).where(in_months).drop(MONTH)

@@ -3,6 +3,7 @@
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from functools import cache, cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from carelake.operators.joins import keep_matching, lookup
 from carelake.plans.model.appointments import appointments_of
 from carelake.plans.model.cohort import Sample, cohort_encounters
 from carelake.plans.model.schema import PATIENT, TABLES, Model
+from carelake.session import scratch_table
 from carelake.sources.extracts import EXTRACTS, LINK_FIELDS
 from carelake.sources.landing import Landing
 from carelake.window import STUDY_WINDOW, StudyWindow
@@ -42,13 +44,28 @@ class Study(Model):
     ) -> None:
         self.staged = staged
         self.window = window
-        self._kept_encounters = cohort_encounters(staged["encounters"], window, sample)
+        self.kept_encounters = cohort_encounters(staged["encounters"], window, sample)
         self._candidate_views: dict[str, DataFrame] = {}
+        self._free_of_copies: tuple[str, ...] = ()
+
+    def with_stored_encounters(self, *columns: str) -> Self:
+        """The same study for work that needs the kept encounters more than once.
+
+        They are parsed, filtered and freed of copies in one pass, and stored. If staged ``columns``
+        are named, all others but the id, the patient and the times are null.
+        """
+        kept = self.kept_encounters
+        wanted = ["id", "patient", "start_time", "stop_time", *columns] if columns else kept.columns
+        stored = scratch_table(kept.select(*wanted).distinct())
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in kept.drop(*wanted).schema}
+        study = type(self)(ChainMap({"encounters": stored.withColumns(absent)}, self.staged), self.window)
+        study._free_of_copies = ("encounters", "appointments")
+        return study
 
     def select(self, table: str, *columns: str, any_patient: bool = False) -> DataFrame:
         rows = self._accepted(table)
         wanted = columns or [column for column in rows.columns if column != "broken_rule"]
-        rows = _without_copies(table, rows, wanted)
+        rows = self._without_copies(table, rows, wanted)
         return (rows if any_patient else self._enrolled(table, rows)).selectExpr(*wanted)
 
     def owners(self, table: str) -> DataFrame:
@@ -57,7 +74,7 @@ class Study(Model):
     def screened(self, table: str) -> DataFrame:
         """A table's candidates with their ``broken_rule``, which is null for the accepted ones."""
         rows = self._candidates(table)
-        distinct = _without_copies(table, rows, rows.columns)
+        distinct = self._without_copies(table, rows, rows.columns)
         return self._enrolled(table, distinct).selectExpr(*rows.columns)
 
     def in_use(self, table: str, rows: DataFrame) -> DataFrame:
@@ -69,11 +86,26 @@ class Study(Model):
 
         The one pass that counts the visits also tells who is a patient of the study.
         """
-        kept = _without_copies("encounters", self._candidates("encounters"), ["broken_rule"])
+        kept = self._without_copies("encounters", self._candidates("encounters"), ["broken_rule"])
         visits = F.count_if(F.isnull("broken_rule")).alias("total_encounters")
         on_record = self.select("patients", "patient_id", *columns, any_patient=True)
         return on_record.join(kept.groupBy("patient_id").agg(visits), "patient_id")
 
+    def _without_copies(self, name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """At least ``columns`` and the patient, once per id. Rows without an id all count.
+
+        This comes before any join, so that copies are merged before they are shuffled. A join would
+        send them to one task, and they compress too well for adaptive execution to notice.
+        """
+        table = TABLES[name]
+        own_ids = table.identifiers if table.source_id else table.unique
+        if not own_ids or name in self._free_of_copies:
+            return rows
+        identity = [own_ids[0]] if set(own_ids).isdisjoint(columns) else []
+        if "patient_id" in rows.columns:
+            identity.append("patient_id")
+        return rows.selectExpr(*dict.fromkeys([*identity, *columns])).distinct()
+
     def _accepted(self, table: str) -> DataFrame:
         if table == "appointments":
             return appointments_of(self._accepted("encounters"))
@@ -82,7 +114,7 @@ class Study(Model):
     def _candidates(self, table: str) -> DataFrame:
         """Anyone's rows, copies included, under the model's names and with a ``broken_rule``."""
         if table not in self._candidate_views:
-            rows = self._kept_encounters if table == "encounters" else self.staged[table]
+            rows = self.kept_encounters if table == "encounters" else self.staged[table]
             if TABLES[table].source_id:
                 rows = rows.where("id IS NOT NULL")
             self._candidate_views[table] = self._check_payer(table, rows.select(*_columns(table)))
@@ -113,7 +145,7 @@ class Study(Model):
 
     def _named(self, table: str, rows: DataFrame) -> DataFrame:
         key = TABLES[table].key
-        ids = self._kept_encounters.selectExpr(f"{LINK_FIELDS[table]} AS {key}").distinct()
+        ids = self.kept_encounters.selectExpr(f"{LINK_FIELDS[table]} AS {key}").distinct()
         return keep_matching(rows, ids, key)
 
     @cached_property
@@ -146,19 +178,3 @@ def _columns(name: str) -> list[Column]:
     if name == "encounters":
         columns["dept_group"] = department_group(F.col("encounterclass"))
     return named(**columns, broken_rule=first_broken_rule(table.content_rules))
-
-
-def _without_copies(name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """At least ``columns`` and the patient, once per id. Rows without an id of their own all count.
-
-    This comes before any join, so that copies are merged before they are shuffled. A join would
-    send them to one task, and they compress too well for adaptive execution to notice.
-    """
-    table = TABLES[name]
-    own_ids = table.identifiers if table.source_id else table.unique
-    if not own_ids:
-        return rows
-    identity = [own_ids[0]] if set(own_ids).isdisjoint(columns) else []
-    if "patient_id" in rows.columns:
-        identity.append("patient_id")
-    return rows.selectExpr(*dict.fromkeys([*identity, *columns])).distinct()

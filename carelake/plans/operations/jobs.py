@@ -1,17 +1,25 @@
 """Publish the operations reports from the stored model."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numbers import total
+from carelake.functions.records import named
 from carelake.operators.joins import union_all
-from carelake.plans.model.schema import StoredModel
+from carelake.operators.numbering import with_unique_key
+from carelake.operators.ranking import largest_first
+from carelake.operators.sequences import position_in_group
+from carelake.plans.model.schema import Model, StoredModel
 from carelake.plans.operations import stays, workload
 from carelake.sources.layers import Layer, Release
 from carelake.window import StudyWindow
 
+REPORTED_TABLES = ("patients", "organizations", "providers", "encounters", "appointments", "conditions")
+
 # The column in which each report counts the members of its groups.
 COUNT_COLUMNS = {
     "length_of_stay": "num_encounters",
@@ -24,29 +32,66 @@ COUNT_COLUMNS = {
 }
 
 
+class Reading(NamedTuple):
+    """What a report's lines are about, and whether they go by ``value`` or simply in sequence."""
+
+    value: str
+    subject: str
+    detail: str | None = None
+    largest_first: bool = True
+
+
+# How the reports that have no rank are read.
+READING_ORDER = {
+    "length_of_stay": Reading("avg_stay_hours", "organization_name", "department"),
+    "overloaded_providers": Reading("num_appointments", "provider_source_id"),
+    "provider_daily_workload": Reading("num_appointments", "provider_source_id", "appt_date", False),
+    "department_volume": Reading("num_encounters", "department"),
+    "department_utilization": Reading("num_encounters", "department"),
+}
+
+
 def publish_operations_reports(
     spark: SparkSession, model_folder: str, report_folder: str
 ) -> Release:
     """Replace the seven operations reports, and offer department utilization as a view."""
     stored = Layer(spark, model_folder).current()
     model, window = StoredModel(stored), StudyWindow.parse(stored.properties["window"])
-    reports = Layer(spark, report_folder).publish(
-        {
-            "length_of_stay": lambda: stays.length_of_stay(model),
-            "top_diagnoses": lambda: stays.top_diagnoses(model),
-            "provider_workload": lambda: workload.provider_workload(model),
-            "overloaded_providers": lambda: workload.overloaded_providers(model),
-            "provider_daily_workload": lambda: workload.provider_daily_workload(
-                model, window.start, window.end
-            ),
-            "department_volume": lambda: stays.department_volume(model),
-            "department_utilization": lambda: stays.department_utilization(model),
-        }
-    )
+    ranked = {
+        "top_diagnoses": partial(stays.top_diagnoses, model),
+        "provider_workload": partial(workload.provider_workload, model),
+    }
+    reports = Layer(spark, report_folder).publish(ranked | _ordered_reports(model, window))
     reports["department_utilization"].createOrReplaceTempView(stays.UTILIZATION_VIEW)
     return reports
 
 
+def export_ordered_reports(model: Model, window: StudyWindow, layer: Layer) -> Release:
+    """Replace the CSV export of the unranked reports. Their files, by name, are in reading order."""
+    return layer.publish(_ordered_reports(model, window), "csv")
+
+
+def exported_lines(export: Release) -> DataFrame:
+    """Every data line of the export, with its ``position`` in the files of its report."""
+
+    def lines(name: str, reading: Reading) -> DataFrame:
+        return with_unique_key(export[name], "line").select(
+            "line",
+            "_metadata.file_name",
+            *named(
+                report=F.lit(name),
+                subject=reading.subject,
+                detail=f"string({reading.detail or 'NULL'})",
+                value=F.col(reading.value).cast("decimal(18,1)"),
+            ),
+        )
+
+    all_lines = union_all(lines(*report) for report in READING_ORDER.items())
+    return position_in_group(all_lines, "report", ["file_name", "line"]).selectExpr(
+        "report", "position + 1 AS position", "subject", "detail", "value"
+    )
+
+
 def report_sizes(reports: Mapping[str, DataFrame]) -> DataFrame:
     """How many groups each report has, and how many members they have together."""
     return union_all(
@@ -55,3 +100,23 @@ def report_sizes(reports: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, count in COUNT_COLUMNS.items()
     )
+
+
+def _ordered_reports(model: Model, window: StudyWindow) -> dict[str, Callable[[], DataFrame]]:
+    reports = {
+        "length_of_stay": stays.length_of_stay,
+        "overloaded_providers": workload.overloaded_providers,
+        "provider_daily_workload": partial(
+            workload.provider_daily_workload, first_day=window.start, last_day=window.end
+        ),
+        "department_volume": stays.department_volume,
+        "department_utilization": stays.department_utilization,
+    }
+
+    def ordered(name: str) -> DataFrame:
+        reading = READING_ORDER[name]
+        about = list(filter(None, (reading.subject, reading.detail)))
+        order = largest_first(reading.value, *about) if reading.largest_first else about
+        return reports[name](model).orderBy(*order)
+
+    return {name: partial(ordered, name) for name in reports}

@@ -6,16 +6,24 @@ from carelake.plans.model.build import model_from_landing
 from carelake.plans.model.study import open_study
 from carelake.plans.operations import jobs, stays, workload
 from carelake.session import scratch_folder
+from carelake.sources.layers import Layer
 from carelake.window import STUDY_WINDOW
 
 
 def run_operations_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Store the model, publish the seven reports from it, and give the size of each."""
-    model = model_from_landing(spark, folder, ("appointments", "conditions"))
+    model = model_from_landing(spark, folder, jobs.REPORTED_TABLES)
     reports = jobs.publish_operations_reports(spark, model, scratch_folder(spark, "reports"))
     return jobs.report_sizes(reports)
 
 
+def export_ordered_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the five unranked reports as CSV files in reading order, and read their lines back."""
+    study = open_study(spark, folder).with_stored_encounters("organization", "provider", "encounterclass")
+    export = jobs.export_ordered_reports(study, study.window, Layer.scratch(spark, "reports"))
+    return jobs.exported_lines(export)
+
+
 def length_of_stay(spark: SparkSession, folder: str) -> DataFrame:
     """The average length of stay by facility and department group."""
     return stays.length_of_stay(open_study(spark, folder))

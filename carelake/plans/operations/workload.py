@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carelake.functions.numbers import ratio, rounded_ratio, total, whole_quotient
 from carelake.operators.joins import lookup
 from carelake.operators.ranking import largest_first, top
+from carelake.operators.sequences import KeySet
 from carelake.plans.model.schema import Model
 from carelake.session import checkpoint
 from carelake.window import StudyWindow
@@ -54,11 +55,11 @@ def provider_daily_workload(
 ) -> DataFrame:
     """Appointments and minutes per clinician and day, both bounds included; for one or for all."""
     providers = _providers(model)
+    period = StudyWindow(first_day, last_day + timedelta(days=1))
+    appointments = model.appointments_in(period, "provider_id", "duration_minutes")
     if provider_source_id is not None:
         providers = providers.where(F.col("provider_source_id") == provider_source_id)
-    appointments = model.select(
-        "appointments", "provider_id", "appointment_datetime", "duration_minutes"
-    ).where(StudyWindow(first_day, last_day + timedelta(days=1)).covers("appointment_datetime"))
+        appointments = KeySet(providers.select("provider_id")).keep(appointments)
     return (
         lookup(appointments, providers, "provider_id", how="inner")
         .groupBy(

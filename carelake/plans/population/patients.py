@@ -28,6 +28,11 @@ class CostBracket(NamedTuple):
     min_cost: int
     max_cost: int
 
+    def holds(self) -> Column:
+        """Whether a patient's ``total_expenses`` lie in the bracket."""
+        expenses = F.col("total_expenses")
+        return (expenses >= self.min_cost) & (expenses < self.max_cost)
+
 
 # The brackets of lifetime expenses, with the captions that the dashboards show.
 COST_BRACKETS = (
@@ -108,8 +113,7 @@ def cost_distribution(
     def case(bracket: CostBracket) -> Case:
         low, high = F.lit(bracket.min_cost).cast("bigint"), F.lit(bracket.max_cost).cast("bigint")
         names = {"bracket": F.lit(bracket.name), "caption": F.lit(bracket.caption)}
-        expenses = F.col("total_expenses")
-        return names | {"min_cost": low, "max_cost": high}, (expenses >= low) & (expenses < high)
+        return names | {"min_cost": low, "max_cost": high}, bracket.holds()
 
     return count_cases(population.patients("total_expenses"), map(case, brackets), "num_patients")
 

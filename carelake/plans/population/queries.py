@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.summaries import row_count
-from carelake.plans.documents.jobs import documents_from_landing
 from carelake.plans.population import conditions, facilities, jobs, patients
-from carelake.plans.population.views import PATIENT, POPULATION_LISTS, open_population
+from carelake.plans.population.views import PATIENT, open_population, population_documents
 from carelake.session import checkpoint, scratch_folder, scratch_table
 
 SEARCH_PATTERN = "diabet|heart (disease|failure)"
@@ -14,14 +13,14 @@ SEARCH_PATTERN = "diabet|heart (disease|failure)"
 
 def run_clinical_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Store the documents, publish the five clinical reports from them, and give their digest."""
-    documents = documents_from_landing(spark, folder, POPULATION_LISTS)
+    documents = population_documents(spark, folder)
     reports = jobs.publish_clinical_reports(spark, documents, scratch_folder(spark, "reports"))
     return jobs.clinical_digest(reports)
 
 
 def run_population_analytics(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
     """Publish the population reports ``runs`` times and give the one summary that is left."""
-    documents = documents_from_landing(spark, folder, POPULATION_LISTS)
+    documents = population_documents(spark, folder)
     report_folder = scratch_folder(spark, "reports")
     for _ in range(runs):
         reports = jobs.publish_population_analytics(spark, documents, report_folder)

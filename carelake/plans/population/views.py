@@ -16,16 +16,13 @@ from carelake.functions.records import named
 from carelake.functions.text import full_name
 from carelake.operators.nesting import PAGE_COLUMNS, merge_pages
 from carelake.plans.documents.assembly import LIFETIME_FIGURES, patient_name
-from carelake.plans.documents.jobs import read_documents
+from carelake.plans.documents.jobs import documents_from_landing, read_documents
 from carelake.plans.documents.sections import age_on
 from carelake.plans.model.study import Study, open_study
 from carelake.window import AS_OF
 
 PATIENT = "patient_source_id"
 
-# The lists that documents need in order to serve as a population.
-POPULATION_LISTS = ("encounters", "conditions")
-
 DescriptionTest = Callable[[Column], Column]
 
 
@@ -129,12 +126,10 @@ class DocumentPopulation(Population):
         "gender": "demographics.gender",
         "age": "demographics.age",
         "total_expenses": f"{LIFETIME_FIGURES}.total_expenses",
-    }
-    _PAGE_COUNTS = {
         "total_encounters": "clinical_summary.total_encounters",
         "total_conditions": "clinical_summary.total_conditions",
     }
-    _VISIT_FIELDS = {
+    VISIT_FIELDS = {
         "facility": "encounters.providers.organization",
         "start_time": "encounters.date.start",
         "claim": "encounters.financial.total_claim_cost",
@@ -149,7 +144,7 @@ class DocumentPopulation(Population):
         self.pages = pages
 
     def patients(self, *columns: str, **diagnosis_counts: DescriptionTest) -> DataFrame:
-        fields = self._PATIENT_FIELDS | self._PAGE_COUNTS | {"name": patient_name()}
+        fields = self._PATIENT_FIELDS | {"name": patient_name()}
         matches = {
             name: F.size(F.filter("conditions.description", test)).cast("bigint")
             for name, test in diagnosis_counts.items()
@@ -158,11 +153,10 @@ class DocumentPopulation(Population):
             *named(**{name: fields[name] for name in (PATIENT, *columns)}, **matches),
             *PAGE_COLUMNS,
         )
-        sums = [*(name for name in columns if name in self._PAGE_COUNTS), *matches]
-        return merge_pages(per_page, sums)
+        return merge_pages(per_page, sums=list(matches))
 
     def visits(self, *columns: str) -> DataFrame:
-        return self._entries(self._VISIT_FIELDS, columns)
+        return self._entries(self.VISIT_FIELDS, columns)
 
     def diagnoses(self, *columns: str, any_patient: bool = False) -> DataFrame:
         return self._entries(self._DIAGNOSIS_FIELDS, columns)
@@ -184,3 +178,10 @@ def open_population(spark: SparkSession, landing_folder: str) -> Population:
 def stored_population(spark: SparkSession, document_folder: str) -> Population:
     """The population of the current document collection."""
     return DocumentPopulation(read_documents(spark, document_folder))
+
+
+def population_documents(spark: SparkSession, landing_folder: str) -> str:
+    """Store as much of the documents as a population needs, and return where they lie."""
+    fields = [path.removeprefix("encounters.") for path in DocumentPopulation.VISIT_FIELDS.values()]
+    lists = ("encounters", "conditions")
+    return documents_from_landing(spark, landing_folder, lists, visit_fields=fields)

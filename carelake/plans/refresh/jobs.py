@@ -46,24 +46,30 @@ def refresh_layers(
 ) -> list[str]:
     """Build each layer from the one before it, and return the names of those that were built.
 
-    Every layer is stamped with the delivery's fingerprint and the parameters. Leading layers that
-    already bear the stamp are kept, so a run that was stopped continues after its last finished
-    layer, while changed files or parameters rebuild everything.
+    Every layer is stamped with the delivery's fingerprint and the parameters that it depends on.
+    Leading layers that already bear their stamp are kept, so a run that was stopped continues after
+    its last finished layer, and a new ``as_of`` rebuilds only the documents and the snapshot.
     """
-    parameters = (window, as_of, sample, sorted(multiline))
-    stamp = " ".join(map(str, (delivery_fingerprint(spark, extract_folder), *parameters)))
+    parameters = {
+        "staging": (delivery_fingerprint(spark, extract_folder), sorted(multiline)),
+        "model": (window, sample),
+        "documents": (as_of,),
+        "snapshot": (),
+    }
     steps = {
         "staging": partial(load_staging, spark, extract_folder, folders.staging, multiline),
         "model": partial(build_model, spark, folders.staging, folders.model, window, sample),
         "documents": partial(migrate_documents, spark, folders.model, folders.documents, as_of),
         "snapshot": partial(snapshot.refresh_snapshot, spark, folders.documents, folders.snapshot),
     }
-    built: list[str] = []
+    built, stamp = [], ""
     for name, build in steps.items():
+        stamp = " ".join(map(str, (stamp, *parameters[name]))).strip()
         release = Layer(spark, getattr(folders, name)).latest()
         if built or release is None or release.properties.get("refresh") != stamp:
-            build(refresh=stamp)
+            release = build(refresh=stamp)
             built.append(name)
+        stamp = f"{stamp} {name}-{release.number}"
     return built
 
 

@@ -6,7 +6,7 @@ from carelake.plans.dashboard import activity, snapshot
 from carelake.plans.documents.jobs import documents_from_landing, read_documents
 from carelake.plans.model.build import model_from_landing
 from carelake.plans.population.views import DocumentPopulation
-from carelake.plans.refresh import jobs
+from carelake.plans.refresh import jobs, live
 from carelake.plans.staging.jobs import export_extracts
 from carelake.session import run_together, scratch_folder
 from carelake.sources.landing import Landing
@@ -23,6 +23,15 @@ def refresh_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.layer_counts(spark, layers)
 
 
+def refresh_into_live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh all layers, continue the snapshot from the activity stream, and word its alerts."""
+    work = scratch_folder(spark, "layers")
+    export_extracts(spark, folder, f"{work}/extracts")
+    feed = Landing(spark, folder).path("activity_feed")
+    live.refresh_and_go_live(spark, f"{work}/extracts", feed, work).awaitTermination()
+    return live.dashboard_state(spark, work)
+
+
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the current model with documents and a dashboard left from the previous window."""
 
@@ -37,5 +46,5 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
 
     layers = run_together(spark, {"stale": stale_layers, "patients": current_patients})
     landing, (pages, counters) = Landing(spark, folder), layers["stale"]
-    tally = activity.tally_feed(landing.activity(), landing.staged["organizations"])
+    tally = activity.tally_feed(landing.activity())
     return jobs.reconcile(layers["patients"], pages, activity.live_counters(tally, counters))

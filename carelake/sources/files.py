@@ -19,9 +19,9 @@ class Folder:
         """The folder's full address, with the scheme of its file system."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
-    def exists(self) -> bool:
-        """Whether the folder has been created."""
-        return self._files.exists(self._root)
+    def exists(self, name: str | None = None) -> bool:
+        """Whether the folder, or the file of that name in it, has been created."""
+        return self._files.exists(self._path_class(self._root, name) if name else self._root)
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob ``pattern``, if any does."""

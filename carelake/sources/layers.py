@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carelake.session import apply_defaults, run_together, scratch_folder
+from carelake.sources.csv_files import DIALECT
 from carelake.sources.files import Folder
 
 MANIFESTS = "_releases"
@@ -26,6 +27,7 @@ MANIFESTS = "_releases"
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"},
+    "csv": DIALECT | {"header": "true", "multiLine": "true", "lineSep": "\n"},
 }
 
 # A table, or a function that builds it. Functions run at the same time, like the writes.
@@ -60,11 +62,6 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
-    @property
-    def manifest_name(self) -> str:
-        """The manifest's file name, which sorts by release number."""
-        return f"{self.number:010d}.json"
-
     def path(self, name: str) -> str:
         """The folder that holds a table's files."""
         return f"{self.layer.folder}/{self._tables[name]['path']}"
@@ -85,7 +82,7 @@ class Draft(Release):
         self._subfolder = f"release-{self.number}-{uuid.uuid4().hex[:8]}"
 
     def write(self, name: str, table: Output, file_format: str = "parquet", **options: str) -> None:
-        """Write one table."""
+        """Write one table. The ``options`` go to Spark's writer and may hold ``partitionBy``."""
         rows = table if isinstance(table, DataFrame) else table()
         path = f"{self._subfolder}/{name}"
         options = FORMAT_OPTIONS[file_format] | options
@@ -110,7 +107,7 @@ class Draft(Release):
     def publish(self, **properties: Any) -> Release:
         """Make this the current release; fails if another was published since the draft began."""
         manifest = {"number": self.number, "tables": self._tables, "properties": properties}
-        self.layer.manifests.create(self.manifest_name, json.dumps(manifest))
+        self.layer.manifests.create(_manifest_name(self.number), json.dumps(manifest))
         return Release(self.layer, **manifest)
 
 
@@ -122,6 +119,7 @@ class Layer:
         self.spark = spark
         self.folder = folder
         self.manifests = Folder(spark, f"{folder}/{MANIFESTS}")
+        self._last_seen = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
@@ -129,9 +127,19 @@ class Layer:
         return cls(spark, scratch_folder(spark, label))
 
     def latest(self) -> Release | None:
-        """The current release, or ``None`` if nothing has been published."""
-        name = self.manifests.last_name("*.json")
-        return None if name is None else Release(self, **json.loads(self.manifests.read(name)))
+        """The current release, or ``None`` if nothing has been published.
+
+        Only the first call lists the manifests. Later ones step on from the release last seen, so
+        a stream's batches do not slow down as releases pile up.
+        """
+        if self._last_seen and self.manifests.exists(_manifest_name(self._last_seen)):
+            while self.manifests.exists(_manifest_name(self._last_seen + 1)):
+                self._last_seen += 1
+        elif name := self.manifests.last_name("*.json"):
+            self._last_seen = int(name.removesuffix(".json"))
+        else:
+            return None
+        return Release(self, **json.loads(self.manifests.read(_manifest_name(self._last_seen))))
 
     def current(self) -> Release:
         """The current release, which must exist."""
@@ -148,7 +156,7 @@ class Layer:
         current, root = self.current(), Folder(self.spark, self.folder)
         written = (*root.find("release-*/*"), *root.find(f"{MANIFESTS}/*.json"))
         settled = {path for path in written if int(re.search(r"\d+", path)[0]) <= current.number}
-        settled.remove(f"{MANIFESTS}/{current.manifest_name}")
+        settled.remove(f"{MANIFESTS}/{_manifest_name(current.number)}")
         in_use = set(map(current.path, current))
         return sorted({f"{self.folder}/{path}" for path in settled} - in_use)
 
@@ -167,3 +175,7 @@ class Layer:
         draft = self.draft()
         draft.write_all(tables, file_format)
         return draft.publish(**properties)
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:010d}.json"

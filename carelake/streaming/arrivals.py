@@ -1,10 +1,9 @@
-"""Read arriving files as a stream, drop repeated deliveries, and run a job on each batch."""
+"""Read arriving files as a stream and run a job on each batch."""
 
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -48,29 +47,6 @@ def replay(spark: SparkSession, path: str, schema: StructType | str, batches: in
     return read_arrivals(spark, path, schema, files_per_batch=files_per_batch)
 
 
-def first_arrivals(events: DataFrame, time_column: str, lateness: str | None = None) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle, and a row is new exactly when its first and its latest batch are the same.
-
-    By default every row is remembered for good, so none is ever too late. A ``lateness`` such as
-    ``"7 days"`` bounds the state instead: rows further behind the latest time are forgotten, and
-    dropped if they still arrive.
-    """
-    keys = events.columns
-    if lateness is not None:
-        events = events.withColumn("_instant", F.col(time_column).cast("timestamp"))
-        events = events.withWatermark("_instant", lateness)
-    return (
-        events.withColumn("_batch", F.current_timestamp())
-        .groupBy(*events.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-        .where("_new")
-        .select(*keys)
-    )
-
-
 def progress_folder(output_folder: str) -> str:
     """Where a stream keeps its checkpoint: with its output, so that the two stay together."""
     return f"{output_folder}/_checkpoint"

@@ -1,6 +1,6 @@
 """Keep the dashboard's counters and its condition ranking current."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,18 +11,18 @@ from carelake.operators.checks import first_broken_rule
 from carelake.operators.joins import keep_matching
 from carelake.operators.ranking import largest_first, top
 from carelake.plans.dashboard import activity
-from carelake.plans.dashboard.snapshot import COMMONEST_CONDITIONS, SNAPSHOT
+from carelake.plans.dashboard.snapshot import COMMONEST_CONDITIONS, SNAPSHOT, live_seed
 from carelake.plans.model.schema import TABLES
 from carelake.sources.extracts import EXTRACTS
-from carelake.sources.layers import Layer, Release
-from carelake.streaming.arrivals import first_arrivals
-from carelake.streaming.tallies import LiveTally
+from carelake.sources.layers import Layer
+from carelake.streaming.tallies import LiveTally, Step
 
 # Views of the activity alone. They grow with every day, so their changed rows are published too.
 DAILY_VIEWS = {
     "daily_encounters": activity.daily_encounters,
     "facility_status": activity.facility_status,
 }
+DAILY_KEYS = {"daily_encounters": ["activity_date"], "facility_status": ["activity_date", "facility"]}
 
 # Views that add the activity to a snapshot.
 SNAPSHOT_VIEWS = {
@@ -31,39 +31,46 @@ SNAPSHOT_VIEWS = {
     "facility_totals": activity.facility_totals,
     "utilization_warnings": activity.utilization_warnings,
 }
+SNAPSHOT_FEEDS = {"alerts": activity.alerts_feed}
 
 CONDITION_RANKING = "condition_ranking"
 
 
 def start_live_dashboard(
     feed: DataFrame,
-    organizations: DataFrame,
+    organizations: DataFrame | None,
     snapshot_folder: str | None,
     output_folder: str,
-    views: Collection[str] = (*DAILY_VIEWS, *SNAPSHOT_VIEWS),
+    views: Collection[str] = (*DAILY_VIEWS, *SNAPSHOT_VIEWS, *SNAPSHOT_FEEDS),
     interval: str | None = None,
-    lateness: str | None = None,
+    may_start_over: bool = False,
 ) -> StreamingQuery:
     """Publish the named ``views`` after each batch of the activity stream ``feed``.
 
-    ``organizations`` is the staged directory. The snapshot must hold all facilities; the daily
-    views need none. Copies of an event count once, and late events count on their own day.
+    ``organizations`` is the staged directory, which only views of facilities need. The daily views
+    need no snapshot. Copies of an event count once and no event is ever too late, for which the
+    stream remembers each ``event_id``. For ``may_start_over`` see ``LiveTally``.
     """
-    spark = feed.sparkSession
+    spark, basis, seed = feed.sparkSession, None, None
     daily = {name: DAILY_VIEWS[name] for name in views if name in DAILY_VIEWS}
-    seeded = [name for name in views if name not in daily]
-    snapshot = _snapshot_of_all_facilities(Layer(spark, snapshot_folder)) if seeded else None
-    totals = {name: partial(SNAPSHOT_VIEWS[name], snapshot=snapshot[SNAPSHOT]) for name in seeded}
+    if len(daily) < len(views):
+        snapshot = Layer(spark, snapshot_folder).current()
+        basis, seed = snapshot.path(SNAPSHOT), live_seed(snapshot)
+
+    def seeded(offered: Mapping[str, Callable[..., DataFrame]]) -> dict[str, Step]:
+        return {name: partial(offered[name], snapshot=seed) for name in views if name in offered}
+
     tally = LiveTally(
         Layer(spark, output_folder),
         count=partial(activity.event_tallies, organizations=organizations),
         merge=activity.merge_tallies,
-        views=daily | totals,
-        with_changes=daily,
-        basis=snapshot.path(SNAPSHOT) if seeded else None,
+        views=daily | seeded(SNAPSHOT_VIEWS),
+        feeds=seeded(SNAPSHOT_FEEDS),
+        with_changes={name: DAILY_KEYS[name] for name in daily},
+        basis=basis,
+        may_start_over=may_start_over,
     )
-    events = first_arrivals(activity.counted_events(feed), "event_time", lateness)
-    return tally.start(events, interval)
+    return tally.start(activity.counted_events(feed).dropDuplicates(["event_id"]), interval)
 
 
 def start_condition_ranking(
@@ -92,13 +99,3 @@ def start_condition_ranking(
     layer = Layer(raw_conditions.sparkSession, output_folder)
     tally = LiveTally(layer, count, merge, views={CONDITION_RANKING: ranking})
     return tally.start(raw_conditions, interval)
-
-
-def _snapshot_of_all_facilities(layer: Layer) -> Release:
-    release = layer.current()
-    if release.properties.get("facility_limit") is not None:
-        raise ValueError(
-            f"The snapshot in {layer.folder} holds only the busiest facilities, so the totals of "
-            "the others would start from zero. Refresh it with all facilities."
-        )
-    return release

@@ -16,6 +16,9 @@ from carelake.streaming import dashboard
 from carelake.streaming.arrivals import read_arrivals, replay
 from carelake.streaming.ingest import EncounterIngest
 
+# Views that do not tell facilities apart.
+NETWORK_VIEWS = ("patient_total", "daily_encounters")
+
 
 def run_live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The patient, daily and facility counters: a stored snapshot plus the activity stream."""
@@ -83,7 +86,8 @@ def _live_view(
         population = open_population(spark, folder)
         publish_snapshot(union_all(counters(population) for counters in seeds), snapshot)
     feed = read_arrivals(spark, landing.path("activity_feed"), ACTIVITY_SCHEMA)
+    organizations = None if view in NETWORK_VIEWS else landing.staged["organizations"]
     dashboard.start_live_dashboard(
-        feed, landing.staged["organizations"], snapshot.folder, output.folder, views=[view]
+        feed, organizations, snapshot.folder, output.folder, views=[view]
     ).awaitTermination()
     return output.current()[view]

@@ -1,12 +1,16 @@
 """Add each batch to a stored tally exactly once, and publish views of the tally with it."""
 
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carelake.operators.joins import keep_matching
 from carelake.operators.literals import no_rows
+from carelake.session import scratch_table
 from carelake.sources.files import Folder
 from carelake.sources.layers import Layer, Release
 from carelake.streaming.arrivals import for_each_batch, progress_folder
@@ -21,34 +25,44 @@ class LiveTally:
     """Counts that grow with a stream.
 
     ``count`` turns a batch into tally rows, and ``merge`` adds up tally rows of the same key. Each
-    release holds the tally and its ``views``. For the views in ``with_changes`` it also holds
-    ``<view>_changes``: the rows that are new or different since the release before.
+    release holds the tally, its ``views``, and its ``feeds`` as JSON. ``with_changes`` gives the key
+    columns of the views that also get ``<view>_changes``: their rows that the batch has touched.
 
     ``basis`` names what the views add the tally to. It must stay the same across restarts, because
-    a newer basis would already contain some of the tallied rows.
+    a newer basis would already contain some of the tallied rows. If the tally ``may_start_over``,
+    a new basis discards the counts and the stream's progress instead.
     """
 
     layer: Layer
     count: Step
     merge: Step
     views: Mapping[str, Step]
-    with_changes: Collection[str] = ()
+    feeds: Mapping[str, Step] = field(default_factory=dict)
+    with_changes: Mapping[str, Sequence[str]] = field(default_factory=dict)
     basis: str | None = None
+    may_start_over: bool = False
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume counting; see ``for_each_batch``."""
         earlier = self.layer.latest()
-        if earlier is not None:
-            self._require_resumable(earlier)
-        elif interval is not None:
+        if self._continues(earlier):
+            has_progress = Folder(self.layer.spark, progress_folder(self._run_folder)).exists()
+            if earlier.properties["batch_id"] >= 0 and not has_progress:
+                raise ValueError(f"{self.layer.folder} has counts but no checkpoint to resume.")
+        elif earlier is not None and not self.may_start_over:
+            raise ValueError(
+                f"{self.layer.folder} counts on top of {earlier.properties['basis']}. "
+                f"To start from {self.basis}, use a new folder and only later events."
+            )
+        elif earlier is not None or interval is not None:
             # Readers should not have to wait for the first file to arrive.
             self.add_batch(no_rows(self.layer.spark, stream.schema), -1)
-        return for_each_batch(stream, self.add_batch, self.layer.folder, interval)
+        return for_each_batch(stream, self.add_batch, self._run_folder, interval)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the tally including ``batch``, unless the current release already includes it."""
         draft = self.layer.draft()
-        earlier = draft.base
+        earlier = draft.base if self._continues(draft.base) else None
         if earlier is not None and batch_id <= earlier.properties["batch_id"]:
             if batch_id < earlier.properties["batch_id"]:
                 raise RuntimeError(f"The checkpoint of {self.layer.folder} is behind its counts.")
@@ -56,27 +70,35 @@ class LiveTally:
             batch.write.format("noop").mode("append").save()
             return
 
-        added = self.count(batch)
+        counted = self.count(batch)
         # A stateful stream switches adaptive execution off in the batch's session. Starting the
         # plan from the layer's session keeps it, and with it the splitting of hot join keys.
-        so_far = no_rows(self.layer.spark, added.schema) if earlier is None else earlier[TALLY]
-        draft.write(TALLY, self.merge(so_far.unionByName(added)))
+        added = self.merge(no_rows(self.layer.spark, counted.schema).unionByName(counted))
+        if earlier is None:
+            draft.write(TALLY, added)
+        else:
+            added = scratch_table(added)
+            draft.write(TALLY, self.merge(earlier[TALLY].unionByName(added)))
 
         tables = {name: view(draft[TALLY]) for name, view in self.views.items()}
-        for name in self.with_changes:
-            known = earlier is not None and name in earlier
-            changes = tables[name].subtract(earlier[name]) if known else tables[name]
-            tables[f"{name}_changes"] = changes
+        for name, key in self.with_changes.items():
+            rows = tables[name]
+            touched = rows if earlier is None else _with_keys_of(rows, self.views[name](added), key)
+            tables[f"{name}_changes"] = touched
         draft.write_all(tables)
+        draft.write_all({name: feed(draft[TALLY]) for name, feed in self.feeds.items()}, "json")
         draft.publish(batch_id=batch_id, basis=self.basis)
 
-    def _require_resumable(self, earlier: Release) -> None:
-        folder, basis = self.layer.folder, earlier.properties["basis"]
-        if basis != self.basis:
-            raise ValueError(
-                f"{folder} counts on top of {basis}. "
-                f"To start from {self.basis}, use a new folder and only later events."
-            )
-        has_counted = earlier.properties["batch_id"] >= 0
-        if has_counted and not Folder(self.layer.spark, progress_folder(folder)).exists():
-            raise ValueError(f"{folder} has counts but no checkpoint to tell what they include.")
+    @property
+    def _run_folder(self) -> str:
+        """Each basis has a checkpoint of its own."""
+        return f"{self.layer.folder}/_runs/{sha256(str(self.basis).encode()).hexdigest()[:16]}"
+
+    def _continues(self, release: Release | None) -> bool:
+        return release is not None and release.properties["basis"] == self.basis
+
+
+def _with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    # A struct compares equal even if its fields are null.
+    whole_key = F.struct(*key).alias("_key")
+    return keep_matching(rows.select("*", whole_key), others.select(whole_key), "_key").drop("_key")

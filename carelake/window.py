@@ -38,6 +38,17 @@ class StudyWindow:
         """The calendar years that the window touches."""
         return range(self.start.year, (self.end - timedelta(days=1)).year + 1)
 
+    @property
+    def days(self) -> list[date]:
+        """Every day of the window."""
+        return [self.start + timedelta(days=n) for n in range((self.end - self.start).days)]
+
+    @property
+    def days_by_weekday(self) -> list[int]:
+        """How many Mondays, Tuesdays and so on the window has."""
+        weekdays = [day.weekday() for day in self.days]
+        return [weekdays.count(weekday) for weekday in range(7)]
+
     @property
     def label(self) -> str:
         """The first and last year, such as ``2017-2018``."""
