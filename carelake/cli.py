@@ -9,16 +9,22 @@ from pyspark.sql import SparkSession
 
 from carelake.catalog import all_queries
 from carelake.plans.dashboard import feeds
-from carelake.plans.dashboard.snapshot import BUSIEST_FACILITIES, read_snapshot, refresh_snapshot
+from carelake.plans.dashboard.snapshot import read_snapshot, refresh_snapshot
 from carelake.plans.documents import jobs as document_jobs
 from carelake.plans.documents.assembly import find_documents
+from carelake.plans.exchange.fhir import publish_resources
 from carelake.plans.model.build import build_model, load_summary
 from carelake.plans.model.cohort import Sample
 from carelake.plans.model.deletion import DELETION_SUMMARY, delete_records
 from carelake.plans.model.rekeying import REKEY_DECISIONS, rekey_records
-from carelake.plans.operations.jobs import publish_operations_reports
+from carelake.plans.model.rolling import CHANGE_LOG, roll_model
+from carelake.plans.model.schema import StoredModel
+from carelake.plans.model.study import Study
+from carelake.plans.model.supplements import publish_supplements
+from carelake.plans.operations.jobs import export_ordered_reports, publish_operations_reports
 from carelake.plans.population.jobs import publish_clinical_reports, publish_population_analytics
 from carelake.plans.refresh import jobs as refresh_jobs
+from carelake.plans.refresh.live import refresh_and_go_live
 from carelake.plans.staging import jobs as staging_jobs
 from carelake.session import build_session
 from carelake.sources.extracts import EXTRACTS
@@ -41,13 +47,11 @@ OPTIONS = {
         "help": "extracts known to have line breaks in quoted fields; others are examined",
     },
     "dense_keys": {"action": "store_true", "help": "number rows without gaps, in id order"},
-    "all_facilities": {"action": "store_true", "help": "keep every facility, as live totals need"},
     "keep_pages": {"action": "store_true", "help": "write a long history as several lines"},
     "search": {"help": "the regular expression of the search feed"},
     "facility": {"help": "the facility to watch instead of the busiest"},
     "live": {"help": "compare this folder's live counters instead of the snapshot"},
     "interval": {"help": "keep running, with a batch every INTERVAL such as '10 seconds'"},
-    "lateness": {"help": "bound the state by ignoring events later than this, such as '7 days'"},
     "output": {"help": "publish the result in this folder instead of showing its first rows"},
     "file_format": {"choices": FORMAT_OPTIONS, "help": "the format of the published result"},
 }
@@ -77,6 +81,20 @@ def refresh(
     refresh_jobs.layer_counts(spark, folders).show()
 
 
+@command
+def go_live(
+    spark: SparkSession,
+    extracts: str,
+    feed: str,
+    warehouse: str,
+    window: StudyWindow = STUDY_WINDOW,
+    as_of: date = AS_OF,
+    interval: str | None = None,
+) -> None:
+    """Refresh all layers, then keep the new snapshot's counters and alerts current."""
+    refresh_and_go_live(spark, extracts, feed, warehouse, window, as_of, interval).awaitTermination()
+
+
 @command
 def export_extracts(spark: SparkSession, landing: str, extracts: str) -> None:
     """Write a landing folder's tables as a delivery of CSV extracts."""
@@ -102,6 +120,26 @@ def normalize(
     load_summary(build_model(spark, staging, model, window, sample, dense_keys)).show()
 
 
+@command
+def roll(spark: SparkSession, staging: str, model: str, window: StudyWindow = STUDY_WINDOW) -> None:
+    """Move the model to another window, keeping the keys of surviving rows."""
+    log = roll_model(spark, staging, model, window)[CHANGE_LOG]
+    log.groupBy("table_name", "change").count().orderBy("table_name", "change").show(40)
+
+
+@command
+def link_supplements(spark: SparkSession, staging: str, model: str, target: str) -> None:
+    """Link observations and the other supplementary extracts to the model's patients and visits."""
+    staged, stored = Layer(spark, staging).current(), Layer(spark, model).current()
+    publish_supplements(staged, stored, Layer(spark, target))
+
+
+@command
+def export_fhir(spark: SparkSession, staging: str, export: str, window: StudyWindow = STUDY_WINDOW) -> None:
+    """Export the window's patients and their records as FHIR resources in JSON lines."""
+    publish_resources(Study(Layer(spark, staging).current(), window), Layer(spark, export))
+
+
 @command
 def delete(spark: SparkSession, model: str, requests: str) -> None:
     """Remove the records that a Parquet table of requests names, and what depends on them."""
@@ -149,6 +187,14 @@ def operations_reports(spark: SparkSession, model: str, reports: str) -> None:
     publish_operations_reports(spark, model, reports)
 
 
+@command
+def export_reports(spark: SparkSession, model: str, export: str) -> None:
+    """Export the unranked operations reports as CSV files in reading order."""
+    stored = Layer(spark, model).current()
+    window = StudyWindow.parse(stored.properties["window"])
+    export_ordered_reports(StoredModel(stored), window, Layer(spark, export))
+
+
 @command
 def clinical_reports(spark: SparkSession, documents: str, reports: str) -> None:
     """Publish the reports on active and common conditions, facility use, high cost and risk."""
@@ -162,11 +208,9 @@ def population_reports(spark: SparkSession, documents: str, reports: str) -> Non
 
 
 @command
-def take_snapshot(
-    spark: SparkSession, documents: str, snapshot: str, all_facilities: bool = False
-) -> None:
+def take_snapshot(spark: SparkSession, documents: str, snapshot: str) -> None:
     """Recompute the dashboard's counters from the patient documents."""
-    refresh_snapshot(spark, documents, snapshot, None if all_facilities else BUSIEST_FACILITIES)
+    refresh_snapshot(spark, documents, snapshot)
 
 
 @command
@@ -213,14 +257,11 @@ def live_dashboard(
     snapshot: str,
     live: str,
     interval: str | None = None,
-    lateness: str | None = None,
 ) -> None:
     """Keep the dashboard's counters current from a folder of Parquet activity files."""
     events = read_arrivals(spark, feed, ACTIVITY_SCHEMA)
     organizations = Layer(spark, staging).current()["organizations"]
-    start_live_dashboard(
-        events, organizations, snapshot, live, interval=interval, lateness=lateness
-    ).awaitTermination()
+    start_live_dashboard(events, organizations, snapshot, live, interval=interval).awaitTermination()
 
 
 @command
