@@ -1,12 +1,16 @@
 """Compare Spark results with their SQL definitions and with each other."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from carelake.definitions import query_sql, with_views
 
@@ -34,17 +38,40 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:
-    """The result equals the query's definition, apart from a leading key that must be unique."""
+    """The result equals the query's definition, apart from a generated key that must be unique.
+
+    That key is the first column, or the second and then unique within the first.
+    """
     columns, expected = _run(query_sql(query), folder)
     actual = rows_of(result)
-    if result.columns[1:] == columns:
-        keys = [row.pop(result.columns[0]) for row in actual]
-        assert None not in keys and len(set(keys)) == len(keys), "the key is not unique"
+    generated = [name for name in result.columns[:2] if name not in columns]
+    if len(generated) == 1 and result.drop(*generated).columns == columns:
+        keys = [(row[result.columns[0]], row.pop(*generated)) for row in actual]
+        assert all(key is not None for _, key in keys), "the key is null"
+        assert len(set(keys)) == len(keys), "the key is not unique"
     else:
         assert result.columns == columns, f"{result.columns} differs from {columns}"
     assert_same_rows(actual, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all tables that are written meanwhile."""
+    plans, writer_of = [], ClassicDataFrame.write.fget
+
+    def write(table: DataFrame):
+        plans.append(plan_of(table))
+        return writer_of(table)
+
+    with patch.object(ClassicDataFrame, "write", property(write)):
+        yield plans
+
+
 @cache
 def _database(folder: str) -> Any:
     connection = duckdb.connect()

@@ -40,6 +40,12 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def generated(data_dir) -> str:
+    """The smallest generated landing folder."""
+    return str(data_dir / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     """A small landing folder full of boundary cases and dirt."""

@@ -1,45 +1,70 @@
 """Every query against its SQL definition: on generated data, on awkward data and on no data."""
 
-from concurrent.futures import ThreadPoolExecutor
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
 from carelake.catalog import all_queries
 from carelake.definitions import defined_queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of, recorded_plans
+from tests.inputs import only_inputs_of
 
 QUERIES = all_queries()
+UNSCALABLE = "Python|Pandas|Arrow|Cartesian|NestedLoop"
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, awkward, empty):
-    """Run the selected comparisons several at a time, since each alone leaves most cores idle."""
-    folders = {"generated": str(data_dir / "sf0.001"), "awkward": awkward, "empty": empty}
+def plans():
+    with recorded_plans() as recorded:
+        yield recorded
 
-    def compare(query: str, data: str) -> None:
-        assert_matches_sql(QUERIES[query](spark, folders[data]), query, folders[data])
 
-    selected = (
-        (item.callspec.params["query"], item.callspec.params["data"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, plans, tmp_path_factory):
+    """Run a folder's selected comparisons several at a time, since each leaves most cores idle."""
+    selected = {
+        item.callspec.params["query"]: None
         for item in request.session.items
         if item.originalname == "test_query_matches_its_definition"
-    )
+    }
+
+    @cache
+    def start(folder: str) -> dict[str, Future]:
+        views = tmp_path_factory.mktemp("inputs")
+
+        def compare(query: str) -> None:
+            result = QUERIES[query](spark, only_inputs_of(query, folder, views / query))
+            plans.append(plan_of(result))
+            assert_matches_sql(result, query, folder)
+
+        return {query: pool.submit(compare, query) for query in selected}
+
     pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(compare, *case) for case in selected}
+    yield start
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["generated", "awkward", "empty"])
 @pytest.mark.parametrize("query", defined_queries())
-def test_query_matches_its_definition(comparisons, query, data):
-    comparisons[query, data].result()
+@pytest.mark.parametrize("data", ["generated", "awkward", "empty"])
+def test_query_matches_its_definition(request, comparisons, query, data):
+    comparisons(request.getfixturevalue(data))[query].result()
+
+
+def test_no_result_or_written_table_needed_python_or_a_cross_join(plans):
+    assert not [plan for plan in plans if re.search(UNSCALABLE, plan)]
 
 
-def test_only_estimates_and_learned_results_lack_a_definition():
+def test_only_queries_with_tests_of_their_own_lack_a_definition():
     assert set(QUERIES) - set(defined_queries()) == {
         "approx_claim_percentiles",
         "approx_facility_patients",
         "comorbidity_patterns",
+        "facility_access",
+        "forecast_facility_demand",
+        "patient_document_pages",
         "patient_segments",
         "predict_readmission",
+        "roll_model_forward",
     }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from carelake.plans.dashboard import feeds, snapshot
 from carelake.plans.dashboard.activity import tally_feed
-from carelake.plans.documents import assembly, jobs
+from carelake.plans.documents import assembly, jobs, queries
 from carelake.plans.documents.metrics import metrics_document
 from carelake.plans.model.study import open_study
 from carelake.plans.population import conditions, facilities, patients
@@ -20,6 +20,7 @@ from carelake.sources.landing import Landing
 from carelake.sources.layers import Layer, Release
 from carelake.window import STUDY_WINDOW
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows, tuples_of
+from tests.hospital import diagnosis, encounter
 
 
 @pytest.fixture(scope="module")
@@ -83,9 +84,35 @@ def test_an_update_replaces_all_pages_of_a_document(spark, collection, short_pag
         assert rows_of(merged[jobs.DOCUMENTS]) == expected
 
 
+def test_every_stored_page_holds_the_totals_of_the_whole_patient(spark, landing):
+    folder = landing(
+        patients=[{"id": "ann"}],
+        encounters=[encounter(str(n), "ann", total_claim_cost="2") for n in range(25_000)],
+        conditions=[diagnosis("ann", "Flu")] * 25_000,
+    )
+    pages = jobs.read_documents(spark, jobs.documents_from_landing(spark, folder))
+    totals = ("total_encounters", "total_conditions", "healthcare_metrics.calculated_costs")
+    assert tuples_of(pages.select("clinical_summary.*"), *totals) == [(25_000, 25_000, 50_000)] * 5
+    assert tuples_of(pages.selectExpr("size(encounters) + size(conditions)")) == [(10_000,)] * 5
+
+
+def test_the_pages_query_shows_the_stored_pages(spark, awkward, collection):
+    pages = queries.patient_document_pages(spark, awkward)
+    stored = jobs.read_documents(spark, collection).withColumnRenamed("_id", "patient_source_id")
+    assert rows_of(pages) == rows_of(stored.select(*pages.columns))
+
+
+def test_an_update_renews_the_metrics(spark, awkward, short_pages, tmp_path):
+    others = short_pages.where("_id != 'pat0'")
+    Layer(spark, str(tmp_path)).publish({jobs.DOCUMENTS: others, jobs.METRICS: spark.range(1)})
+    merged = jobs.upsert_documents(spark, str(tmp_path), short_pages.where("_id = 'pat0'"))
+    expected = metrics_document(open_study(spark, awkward), STUDY_WINDOW).drop("total_errors")
+    assert rows_of(merged[jobs.METRICS].select(*expected.columns)) == rows_of(expected)
+
+
 def test_a_patient_without_a_document_counts_as_an_error(spark, awkward, short_pages):
     incomplete = short_pages.where("_id != 'pat1'")
-    metrics = metrics_document(open_study(spark, awkward), incomplete, STUDY_WINDOW)
+    metrics = metrics_document(open_study(spark, awkward), STUDY_WINDOW, incomplete)
     assert tuples_of(metrics, "total_patients_migrated", "total_errors") == [(29, 1)]
 
 
@@ -146,8 +173,19 @@ def test_executive_feeds(spark, awkward, collection, tmp_path):
     listed = [{key: row[key] for key in today[0]} for row in feed["department_activity"]]
     assert_same_rows(listed, today)
     assert [{"subject": alert["subject"]} for alert in feed["alerts"]] == sql(
-        "SELECT facility AS subject FROM facility_ranking "
-        "WHERE facility IS NOT NULL AND total_encounters > 250 ORDER BY rank"
+        "SELECT facility AS subject FROM running_facility_totals "
+        "WHERE facility IS NOT NULL AND total_encounters > 250 ORDER BY total_encounters DESC"
+    )
+    (busiest,) = sql("SELECT max(total_encounters) AS n FROM running_facility_totals")
+    assert f"({busiest['n']} encounters)" in feed["alerts"][0]["message"]
+    assert [{"count": bracket["count"]} for bracket in feed["cost_distribution"]] == sql(
+        "SELECT num_patients AS count FROM bracket_counts ORDER BY min_cost"
+    )
+    assert feed["top_high_cost_patients"] and feed["top_high_cost_patients"] == sql(
+        "SELECT name, total_expenses::DOUBLE AS costs, total_encounters AS encounters, "
+        "len([d FOR d IN descriptions IF regexp_matches(d, 'Hypertension|Diabetes|Heart|Chronic')]) "
+        "AS chronic_conditions FROM expense_ranking "
+        "WHERE total_expenses > 1000000 ORDER BY rank LIMIT 5"
     )
     assert [{"name": facility["name"]} for facility in feed["departments"]] == sql(
         "SELECT facility AS name FROM facility_ranking ORDER BY rank LIMIT 10"

@@ -130,7 +130,7 @@ def test_readmission_model_beats_plain_rankings_on_held_out_stays(spark, data_di
     area = area_under_roc("probability")
     assert area > max(map(area_under_roc, ["age", "seconds", "known_diagnoses"]))
     assert stays.probability.mean() == pytest.approx(stays.readmitted.mean(), abs=0.03)
-    assert release["quality"].first().area_under_roc == pytest.approx(area, abs=1e-4)
+    assert release["quality"].first().area_under_roc == pytest.approx(area, abs=1e-12)
 
     rescored = readmission_risk.RiskModel.load(release).score(readmission_risk.stay_features(study))
     assert release["scores"].subtract(rescored.select(*scores.columns)).isEmpty()

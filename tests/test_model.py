@@ -1,6 +1,7 @@
 """The stored model: its keys, its validation and its maintenance."""
 
 import json
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from carelake.plans.documents.assembly import flat_history
 from carelake.plans.finance import spending
 from carelake.plans.journeys import flow, readmissions
-from carelake.plans.model import deletion, rekeying
+from carelake.plans.model import deletion, rekeying, rolling, supplements
 from carelake.plans.model.build import QUARANTINE, publish_model, publish_table
 from carelake.plans.model.cohort import Sample
 from carelake.plans.model.schema import ENTITIES, TABLES, StoredModel
@@ -18,7 +19,7 @@ from carelake.plans.model.validation import InvalidModel, model_violations
 from carelake.plans.operations import stays, workload
 from carelake.sources.landing import Landing
 from carelake.sources.layers import Draft, Layer, Release
-from carelake.window import STUDY_WINDOW
+from carelake.window import PREVIOUS_WINDOW, STUDY_WINDOW
 from tests.comparison import assert_same_rows, rows_of, sql_rows, tuples_of
 from tests.hospital import diagnosis, encounter, requests
 
@@ -154,6 +155,96 @@ def test_deletion_cascades_and_is_idempotent(spark, clinic, request_table):
     assert set(tuples_of(summary, "rows_deleted", "links_nulled")) == {(0, 0)}
 
 
+def test_deletion_spares_other_tables_and_other_rejected_rows(spark, clinic, request_table):
+    folder = clinic.layer.folder
+    model = deletion.delete_records(spark, folder, request_table(("delete", "encounter", "reversed")))
+    assert all(model.path(name) == clinic.path(name) for name in TABLES)
+    assert rows_of(model[QUARANTINE]) == rows_of(clinic[QUARANTINE].where("table_name != 'encounters'"))
+
+    wanted = request_table(("rekey", "patient", "bob", "rob"), ("delete", "patient", "rob"))
+    rekeying.rekey_records(spark, folder, wanted)
+    model = deletion.delete_records(spark, folder, wanted)
+    untouched = [name for name in TABLES if model.path(name) == clinic.path(name)]
+    assert untouched == ["organizations", "payers", "providers"]
+    assert tuples_of(model[QUARANTINE], "source_id") == [("nameless",)]
+
+
+def test_moving_the_window_keeps_keys_and_logs_every_change(spark, landing):
+    folder = landing(
+        patients=[{"id": name} for name in ("ann", "gone", "new")],
+        organizations=[{"id": "north", "org_name": "North"}],
+        providers=[{"id": "doc", "organization": "north"}],
+        encounters=[
+            encounter("2016", "ann", "2016-06-01T08:00:00", organization="north"),
+            encounter("2017", "ann", provider="doc"),
+            encounter("2018", "ann", "2018-06-01T08:00:00"),
+            encounter("last", "gone", "2016-06-01T08:00:00", -1),
+            encounter("first", "new", "2018-06-01T08:00:00", -1),
+        ],
+        conditions=[
+            *(diagnosis("ann", "Flu", encounter=at) for at in ("2016", "2017", "2018", None, None)),
+            *(diagnosis(name, "Flu") for name in ("gone", "new")),
+        ],
+    )
+    layer, study = Layer.scratch(spark, "model"), open_study(spark, folder)
+    earlier = publish_model(open_study(spark, folder, PREVIOUS_WINDOW), layer)
+    moved = rolling.move_model(layer, study)
+    log = tuples_of(moved[rolling.CHANGE_LOG])
+
+    visits = {"2016": "deleted", "2017": "unchanged", "2018": "inserted"}
+    people = {"ann": "unchanged", "gone": "deleted", "new": "inserted"}
+    assert Counter(row[:3] for row in log) == {
+        **{(name, *fate): 1 for name in ("encounters", "appointments") for fate in visits.items()},
+        **{(name, *fate): 1 for name in ("patients", "conditions") for fate in people.items()},
+        ("conditions", "ann", "unchanged"): 3,
+        ("conditions", "ann", "updated"): 2,
+        ("organizations", "north", "deleted"): 1,
+        ("providers", "doc", "updated"): 1,
+    }
+    for name, table in TABLES.items():
+        before, after = ({key for (key,) in tuples_of(m[name], table.key)} for m in (earlier, moved))
+        assert {row[3:] for row in log if row[0] == name} == {
+            (key if key in before else None, key if key in after else None) for key in before | after
+        }
+        assert all(key > max(before) for key in after - before)
+
+    again = rolling.move_model(layer, study)
+    assert all(rows_of(again[name]) == rows_of(moved[name]) for name in TABLES)
+
+
+def test_a_moved_model_equals_one_that_is_built_anew(spark, awkward, awkward_model):
+    layer = Layer.scratch(spark, "model")
+    publish_model(open_study(spark, awkward, PREVIOUS_WINDOW), layer)
+    moved = rolling.move_model(layer, open_study(spark, awkward))
+
+    def by_source_ids(model: Release, name: str) -> list[dict]:
+        rows = model[name].drop(TABLES[name].key)
+        for link in TABLES[name].links:
+            parent = TABLES[link.parent]
+            ids = model[link.parent].select(*parent.identifiers)
+            rows = rows.join(ids, link.column, "left").drop(parent.key)
+        return rows_of(rows)
+
+    for name in TABLES:
+        assert by_source_ids(moved, name) == by_source_ids(awkward_model, name), name
+
+
+def test_supplements_are_linked_by_key_or_quarantined(spark, landing, clinic):
+    lines = ["header", *[",,bob,a1,7,Nuts"] * 2, ",,ann,reversed,7,Bees", ",,ann,a1,7", ",,eve,a1"]
+    allergies = [
+        {"line_no": n, "dataset": "allergies", "line_text": line} for n, line in enumerate(lines, 1)
+    ]
+    staged = Landing(spark, landing(extract_lines=allergies)).staged
+    linked = supplements.publish_supplements(staged, clinic, Layer.scratch(spark, "supplements"))
+    records = supplements.loaded_records(linked, clinic)
+    assert tuples_of(records, "patient_source_id", "encounter_source_id") == [
+        ("ann", None),
+        *[("bob", "a1")] * 2,
+    ]
+    rejected = tuples_of(linked[QUARANTINE], "patient_source_id", "broken_rule")
+    assert rejected == [("ann", "missing_description")]
+
+
 def test_rekeying_carries_changes_and_reports_refusals(spark, clinic, request_table):
     wanted = request_table(
         ("rekey", "payer", "fund", "superseded"),

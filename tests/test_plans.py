@@ -1,23 +1,26 @@
 """Properties of the physical plans that decide whether the queries scale."""
 
 import re
+from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelake.catalog import all_queries
-from carelake.plans.documents.assembly import find_documents
+from carelake.operators import joins, nesting, sequences
+from carelake.plans.documents.assembly import find_documents, flat_history
 from carelake.plans.documents.jobs import documents_from_landing, read_documents
+from carelake.plans.model.build import model_from_landing
+from carelake.plans.model.schema import StoredModel
 from carelake.plans.operations.queries import department_utilization
+from carelake.plans.operations.workload import provider_daily_workload
 from carelake.plans.population import facilities, queries
 from carelake.plans.population.views import DocumentPopulation
+from carelake.sources.layers import Layer
+from tests.comparison import plan_of, recorded_plans, rows_of
 from tests.hospital import encounter
 
 
-def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(autouse=True)
 def large_tables(settings):
     """Plan as if nothing were small enough to broadcast, and print scans in full."""
@@ -92,3 +95,45 @@ def test_documents_are_read_by_the_leaf_and_looked_up_in_the_scan(spark, awkward
         "financial:struct<total_claim_cost:decimal(14,2)>>>>"
     ) in plan_of(facilities.facility_costs(DocumentPopulation(pages)))
     assert "EqualTo(_id,pat0)" in plan_of(find_documents(pages, ["pat0"]))
+
+
+@pytest.mark.parametrize(
+    "query", ["build_relational_model", "operational_metrics", "diagnosis_cost_drivers"]
+)
+def test_the_encounter_extract_is_scanned_once(spark, awkward, query):
+    with recorded_plans() as plans:
+        plans.append(plan_of(all_queries()[query](spark, awkward)))
+    assert sum(plan.count("raw_encounters") for plan in plans) == 1
+
+
+def test_one_patient_and_one_week_are_found_in_the_scans(spark, awkward):
+    model = StoredModel(Layer(spark, model_from_landing(spark, awkward)).current())
+    history = flat_history(model, ["pat1"])
+    for pushed in (r"EqualTo\(patient_source_id,", r"EqualTo\(patient_id,", r"In\(encounter_id,"):
+        assert re.search(rf"PushedFilters: \[.*{pushed}", plan_of(history))
+    assert rows_of(history) == rows_of(flat_history(model).where("patient_source_id = 'pat1'"))
+
+    days = date(2017, 5, 29), date(2017, 6, 4)
+    week = provider_daily_workload(model, *days, "pro0")
+    assert re.search(r"PartitionFilters: .*2017-05.*2017-06.*EqualTo\(provider_id,", plan_of(week))
+    everyone = provider_daily_workload(model, *days)
+    assert rows_of(week) == rows_of(everyone.where("provider_source_id = 'pro0'"))
+
+
+def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(sequences, "MAX_ROWS_PER_WINDOW", 200)
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "0 AS at", "1 AS entry")
+    parents = rows.select("key").distinct()
+
+    def largest_task(table, weight="1") -> int:
+        loads = table.groupBy(F.spark_partition_id()).agg(F.expr(f"sum({weight})")).collect()
+        assert sum(load for _, load in loads) == 30_000
+        return max(load for _, load in loads)
+
+    assert largest_task(sequences.position_in_group(rows, "key", ["at"])) < 3000
+    often_null = rows.withColumn("key", F.nullif("key", F.lit(0)))
+    assert largest_task(joins.lookup_optional(often_null, spark.range(9).toDF("key"), "key")) < 3000
+    hot = sequences.large_groups(rows, "key", 200)
+    pages = nesting.nest_in_pages(parents, {"entries": rows}, "key", hot, 200)
+    assert largest_task(pages, "size(entries)") < 3000

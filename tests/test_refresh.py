@@ -1,15 +1,17 @@
 """The whole chain of layers, through the library and through the command line."""
 
 import json
+from datetime import date
 
 import pytest
 
 from carelake import cli
-from carelake.plans.refresh import jobs
+from carelake.plans.refresh import jobs, live
 from carelake.plans.staging.jobs import export_extracts
 from carelake.sources.csv_files import delivery_fingerprint
 from carelake.sources.layers import Draft, Layer
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, tuples_of
+from tests.hospital import encounter, event
 
 
 def test_a_refresh_continues_after_each_stop(spark, awkward, tmp_path, monkeypatch):
@@ -35,6 +37,8 @@ def test_a_refresh_continues_after_each_stop(spark, awkward, tmp_path, monkeypat
     assert refresh() == []
     assert [Layer(spark, folder).current().number for folder in folders] == [1, 1, 1, 1]
     assert_matches_sql(jobs.layer_counts(spark, folders), "refresh_all_layers", awkward)
+    later = jobs.refresh_layers(spark, extracts, folders, as_of=date(2020, 1, 1))
+    assert later == ["documents", "snapshot"]
 
     before = delivery_fingerprint(spark, extracts)
     (tmp_path / "extracts" / "patients.csv" / "more.csv").write_text("id\nnewcomer\n")
@@ -42,6 +46,38 @@ def test_a_refresh_continues_after_each_stop(spark, awkward, tmp_path, monkeypat
     assert refresh() == list(folders._fields)
 
 
+def test_a_new_delivery_restarts_the_live_counters_and_their_alerts(spark, landing, tmp_path):
+    folder = landing(
+        patients=[{"id": "ann", "healthcare_expenses": "60000"}],
+        organizations=[{"id": "north", "org_name": "North"}],
+        encounters=[encounter(name, name, organization="north") for name in ("ann", "bob")],
+        activity_feed=[event(n, None, organization="north") for n in range(249)],
+    )
+    extracts, output = f"{tmp_path}/extracts", f"{tmp_path}/lake"
+    export_extracts(spark, folder, extracts)
+
+    def state() -> list[tuple]:
+        feed = f"{folder}/activity_feed.parquet"
+        live.refresh_and_go_live(spark, extracts, feed, output).awaitTermination()
+        return tuples_of(live.dashboard_state(spark, output))
+
+    critical = "🚨 CRITICAL: 100.0% of patients are high-cost (>$50K) - Review cost management strategies"
+    for _ in range(2):
+        assert state() == [
+            ("departments", "North", 1, 250, None, None),
+            ("high_cost_patients", None, 1, 1, "critical", critical),
+            ("total_patients", None, 1, 1, None, None),
+        ]
+
+    (tmp_path / "extracts" / "patients.csv" / "more.csv").write_text("id\nbob\n")
+    warning = "⚠️ WARNING: North has extreme utilization (251 encounters) - Consider resource allocation"
+    assert state() == [
+        ("departments", "North", 2, 251, "warning", warning),
+        ("high_cost_patients", None, 1, 1, None, None),
+        ("total_patients", None, 2, 2, None, None),
+    ]
+
+
 def test_every_command_runs(spark, data_dir, tmp_path, capsys):
     landing = data_dir / "sf0.001"
     script = f"""
@@ -57,13 +93,18 @@ def test_every_command_runs(spark, data_dir, tmp_path, capsys):
         operations-reports @lake/model @operations
         clinical-reports @lake/documents @clinical
         population-reports @lake/documents @population
-        take-snapshot @lake/documents @seed --all-facilities
+        take-snapshot @lake/documents @seed
         live-dashboard {landing}/activity_feed.parquet @lake/staging @seed @live
         live-conditions @csv/conditions.csv @lake/model @ranking
         ingest @csv/encounters.csv @lake/staging @visits
         staff-feeds @lake/documents @staff --search diabet
         executive-feeds @lake/documents @lake/snapshot @live @executive
         reconcile @lake --live @live
+        go-live @csv {landing}/activity_feed.parquet @lake
+        export-reports @lake/model @ordered
+        export-fhir @staging @fhir
+        link-supplements @staging @lake/model @supplements
+        roll @staging @earlier
         delete @lake/model {landing}/record_requests.parquet
         rekey @lake/model {landing}/record_requests.parquet
         superseded @lake/model

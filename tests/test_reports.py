@@ -7,6 +7,7 @@ import pytest
 
 from carelake.plans.dashboard.alerts import raised_alerts
 from carelake.plans.dashboard.feeds import headline_metrics
+from carelake.plans.finance import queries as finance
 from carelake.plans.journeys import queries as journeys
 from carelake.plans.model.queries import derive_appointments
 from carelake.plans.model.study import open_study
@@ -14,8 +15,9 @@ from carelake.plans.operations import queries as operations
 from carelake.plans.operations import workload
 from carelake.plans.population import conditions, facilities, patients
 from carelake.plans.population.views import open_population
+from carelake.plans.refresh.queries import reconcile_layers
 from tests.comparison import tuples_of
-from tests.hospital import diagnosis, encounter
+from tests.hospital import diagnosis, encounter, event
 
 ANN = [{"id": "ann"}]
 NORTH = [{"id": "north", "org_name": "NORTH CLINIC"}]
@@ -162,3 +164,119 @@ def test_touching_visits_do_not_overlap_and_long_ones_do(spark, landing):
     assert tuples_of(journeys.facility_peak_load(spark, folder)) == [
         ("North Clinic", 2, datetime(2017, 6, 1, 8))
     ]
+
+
+def spans(patient: str, payer: str, *years: tuple[str | None, str | None]) -> list[dict]:
+    return [{"patient": patient, "payer": payer, "start_year": a, "end_year": b} for a, b in years]
+
+
+def test_overlapping_spans_back_a_visit_once(spark, landing):
+    costs = {"total_claim_cost": "10", "payer_coverage": "4"}
+    folder = landing(
+        patients=ANN,
+        payers=[{"id": "fund", "payer_name": "Fund"}],
+        payer_transitions=spans("ann", "fund", ("2016", "2017"), ("2017", "2017"), (None, "2018")),
+        encounters=[
+            *visits("ann", 2, payer="fund", **costs),
+            encounter("later", "ann", "2018-01-01T00:00:00", payer="fund"),
+            encounter("stray", "ann", payer="unknown", **costs),
+        ],
+    )
+    assert tuples_of(finance.payer_coverage_mix(spark, folder)) == [
+        ("fund", 2017, "Fund", 2, 20, 8, 0),
+        ("fund", 2018, "Fund", 1, 0, 0, 1),
+        (None, 2017, None, 1, 10, 4, 1),
+    ]
+
+
+def test_gaps_lie_between_merged_spans_and_end_with_the_observation(spark, landing):
+    people = [*ANN, {"id": "bob", "deathdate": "2018-02-01"}, {"id": "cy"}]
+    folder = landing(
+        patients=people,
+        encounters=[encounter(person["id"], person["id"], minutes=-1) for person in people],
+        payers=[{"id": "fund", "payer_name": "Fund"}, {"id": "none", "payer_name": "NO_INSURANCE"}],
+        payer_transitions=[
+            *spans("ann", "fund", ("2005", "2010"), ("2006", "2007"), ("2011", "2015"), ("2018", "1")),
+            *spans("cy", "none", ("-2147483648", "2019")),
+            *spans("cy", "fund", ("2001", "2001"), ("2003", None)),
+        ],
+    )
+    assert tuples_of(finance.coverage_gaps(spark, folder)) == [
+        ("ann", 2016, 2019, 4),
+        ("bob", 2017, 2018, 2),
+        ("cy", -(2**31), 2000, 2**31 + 2001),
+        ("cy", 2002, 2002, 1),
+    ]
+
+
+def test_each_cost_goes_under_its_own_reason(spark, landing):
+    folder = landing(
+        patients=[*ANN, {"id": "bob"}],
+        encounters=[encounter("a", "ann", reasoncode="flu", total_claim_cost="100"), encounter("b", "bob")],
+        procedures=[diagnosis("bob", "Scan", encounter="a", reasoncode="flu", base_cost="20")] * 2,
+        medications=[diagnosis("ann", "Pill", encounter=at, totalcost="3") for at in ("a", "none")],
+    )
+    assert tuples_of(finance.diagnosis_cost_drivers(spark, folder)) == [
+        ("flu", 100, 40, 0, 140, 2),
+        (None, 0, 0, 3, 3, 2),
+    ]
+
+
+def test_segments_and_ages_of_four_patients(spark, landing):
+    fields = ("id", "gender", "birthdate", "healthcare_expenses")
+    people = [
+        ("ann", "F", "1989-02-28", "10"),
+        ("bea", "F", "1979-03-01", "60000"),
+        ("cy", "M", "1985-01-01", None),
+        ("dan", "M", None, "30"),
+    ]
+    folder = landing(
+        patients=[dict(zip(fields, person)) for person in people],
+        encounters=[encounter(name, name) for name, *_ in people],
+    )
+    assert tuples_of(finance.cost_by_segment(spark, folder)) == [
+        ("all", None, None, 4, 60040, 20, 1),
+        ("decade", 30, None, 3, 60010, 10, 1),
+        ("decade", None, None, 1, 30, 30, 0),
+        ("decade_gender", 30, "F", 2, 60010, 30005, 1),
+        ("decade_gender", 30, "M", 1, 0, 0, 0),
+        ("decade_gender", None, "M", 1, 30, 30, 0),
+    ]
+    assert tuples_of(patients.demographic_summary(open_population(spark, folder))) == [
+        ("F", 2, 34.5, Decimal("34.3")),
+        ("M", 2, 34, Decimal("34.3")),
+    ]
+
+
+def test_moves_follow_start_times_and_then_ids(spark, landing):
+    stays = [("b", 0, "inpatient"), ("a", 0, "emergency"), ("c", 3, "urgentcare"), ("d", 8, "inpatient")]
+    moves = [encounter(id, "ann", f"2017-06-01T0{hour}:00:00", encounterclass=kind) for id, hour, kind in stays]
+    assert tuples_of(journeys.patient_flow(spark, landing(patients=ANN, encounters=moves))) == [
+        ("Acute Care (ER/Urgent)", "Inpatient / Acute", 2, 1, 2.5),
+        ("Inpatient / Acute", "Acute Care (ER/Urgent)", 1, 1, 3),
+    ]
+
+
+def test_companions_count_patients_and_stop_at_three(spark, landing):
+    histories = {"ann": ["COPD", "Zoster", "Flu", "Flu", "Gout", "Acne"], "bob": ["COPD", "Zoster"]}
+    histories["cy"] = ["Diabetes"]
+    folder = landing(
+        patients=[{"id": name} for name in histories],
+        encounters=[encounter(name, name) for name in histories],
+        conditions=[diagnosis(name, found) for name in histories for found in histories[name]],
+    )
+    assert tuples_of(conditions.cooccurrence(open_population(spark, folder))) == [
+        ("COPD", 1, "Zoster", 2, 2),
+        ("COPD", 2, "Acne", 1, 2),
+        ("COPD", 3, "Flu", 1, 2),
+    ]
+
+
+def test_reconciliation_shows_who_came_and_who_went(spark, landing):
+    years = {"gone": 2016, "ann": 2017, "new": 2018, "newer": 2018}
+    folder = landing(
+        patients=[{"id": name} for name in years],
+        encounters=[encounter(name, name, f"{year}-06-01T00:00:00") for name, year in years.items()],
+        activity_feed=[event(n % 5, None, "registration") for n in range(8)],
+    )
+    assert tuples_of(reconcile_layers(spark, folder)) == [(3, 2, 7, 2, 1)]

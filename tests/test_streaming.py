@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from carelake.plans.dashboard import snapshot
 from carelake.plans.model.study import open_study
-from carelake.plans.population.views import open_population
+from carelake.plans.population.views import open_population, population_documents
 from carelake.sources.extracts import EXTRACTS
+from carelake.sources.files import Folder
 from carelake.sources.landing import ACTIVITY_SCHEMA, Landing
 from carelake.sources.layers import Draft, Layer
 from carelake.streaming import dashboard
@@ -92,10 +93,8 @@ def test_counters_survive_a_stop_and_a_failure(
         assert_matches_sql(release[view], query, awkward)
 
 
-@pytest.mark.parametrize(("lateness", "first_day"), [(None, 2), ("2 days", 1)])
-def test_changed_days_and_late_events(spark, empty, inbox, tmp_path, lateness, first_day):
+def test_changed_days_and_late_events(spark, inbox, tmp_path):
     live = Layer(spark, f"{tmp_path}/live")
-    organizations = Landing(spark, empty).staged["organizations"]
     tenth = event(2, "2019-03-10T00:00:00")
     for events in (
         [event(1, "2019-03-01T10:00:00"), event(5, "2019-03-09T23:59:59"), tenth],
@@ -104,10 +103,10 @@ def test_changed_days_and_late_events(spark, empty, inbox, tmp_path, lateness, f
         deliver(inbox, "activity_feed", events)
         feed = read_arrivals(spark, str(inbox), ACTIVITY_SCHEMA)
         dashboard.start_live_dashboard(
-            feed, organizations, None, live.folder, ["daily_encounters"], lateness=lateness
+            feed, None, None, live.folder, ["daily_encounters"]
         ).awaitTermination()
 
-    days = [(date(2019, 3, 1), first_day), (date(2019, 3, 9), 2), (date(2019, 3, 10), 1)]
+    days = [(date(2019, 3, 1), 2), (date(2019, 3, 9), 2), (date(2019, 3, 10), 1)]
     assert tuples_of(live.current()["daily_encounters"]) == days
     changed = [(day, count) for day, count in days if count == 2]
     assert tuples_of(live.current()["daily_encounters_changes"]) == changed
@@ -138,14 +137,24 @@ def test_a_running_dashboard_starts_from_one_snapshot(spark, awkward, inbox, tmp
         start()
 
 
-def test_live_totals_refuse_a_snapshot_that_lacks_facilities(spark, empty, inbox, tmp_path):
-    seed = Layer(spark, f"{tmp_path}/snapshot")
-    counters = snapshot.facility_counters(open_population(spark, empty), 15)
-    snapshot.publish_snapshot(counters, seed, facility_limit=15)
-    feed = read_arrivals(spark, str(inbox), ACTIVITY_SCHEMA)
-    organizations = Landing(spark, empty).staged["organizations"]
-    with pytest.raises(ValueError, match="busiest"):
-        dashboard.start_live_dashboard(feed, organizations, seed.folder, f"{tmp_path}/live")
+def test_live_totals_start_from_facilities_that_the_snapshot_does_not_show(spark, awkward, tmp_path):
+    seed, live = f"{tmp_path}/snapshot", Layer(spark, f"{tmp_path}/live")
+    snapshot.refresh_snapshot(spark, population_documents(spark, awkward), seed, facilities=1)
+    landing = Landing(spark, awkward)
+    feed = read_arrivals(spark, landing.path("activity_feed"), ACTIVITY_SCHEMA)
+    dashboard.start_live_dashboard(
+        feed, landing.staged["organizations"], seed, live.folder, ["facility_totals"]
+    ).awaitTermination()
+    assert_matches_sql(live.current()["facility_totals"], "live_facility_totals", awkward)
+
+
+def test_batches_do_not_list_the_earlier_releases(spark, tmp_path, monkeypatch):
+    tally = LiveTally(Layer(spark, str(tmp_path)), lambda rows: rows, lambda rows: rows, {})
+    for batch_id in range(5):
+        tally.add_batch(spark.range(1), batch_id)
+        if batch_id == 1:
+            monkeypatch.delattr(Folder, "last_name")
+    assert tally.layer.current()["tally"].count() == 5
 
 
 def test_the_ranking_counts_a_repeated_batch_once(spark, awkward, inbox, tmp_path, monkeypatch):
