@@ -88,7 +88,9 @@ def _without(lines: Column, line_nos: Column) -> Column:
     kept_runs = F.zip_with(
         F.array_prepend(ordered, -1),
         F.array_append(ordered, F.size(lines)),
-        lambda before, after: F.struct((before + 2).alias("first"), (after - before - 1).alias("n")),
+        lambda before, after: F.struct(
+            (before + 2).alias("first"), (after - before - 1).alias("n")
+        ),
     )
     # Bound to a lambda's variable, the text is split once instead of once per run.
     kept = F.transform(

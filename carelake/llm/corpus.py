@@ -52,7 +52,9 @@ def join_findings(docs: DataFrame, key: Column, findings: DataFrame) -> tuple[Da
     ``findings`` holds each ``KEY`` at most once; documents that it lacks get a null struct.
     """
     on, found = free_name(docs, "key"), free_name(docs, "found")
-    packed = findings.select(F.col(KEY).alias(on), F.struct(*findings.drop(KEY).columns).alias(found))
+    packed = findings.select(
+        F.col(KEY).alias(on), F.struct(*findings.drop(KEY).columns).alias(found)
+    )
     return lookup(docs.withColumn(on, key), packed, on).drop(on), found
 
 

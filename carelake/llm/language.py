@@ -54,7 +54,9 @@ def learn_dictionaries(
     if not last_draws:
         return {}
 
-    last_draw = F.create_map(*(F.lit(value) for pair in last_draws for value in pair))[F.col("lang")]
+    last_draw = F.create_map(
+        *(F.lit(value) for pair in last_draws for value in pair)
+    )[F.col("lang")]
     start = F.pmod("draw", F.greatest(F.length("text") - passage_length + 1, F.lit(1)))
     passage = F.substr("text", start.cast("int") + 1, F.lit(passage_length))
     chosen = labelled.where(F.col("draw") <= last_draw).select("lang", "draw", passage).distinct()
@@ -121,7 +123,9 @@ def _best_fits(batches: Iterator[pa.Array], contents: Sequence[bytes]) -> Iterat
 
     fit_type = pa.struct([("language", pa.int32()), ("margin", pa.float64())])
     for texts in batches:
-        yield pa.array([best_fit(text.as_py()) if text.is_valid else None for text in texts], fit_type)
+        yield pa.array(
+            [best_fit(text.as_py()) if text.is_valid else None for text in texts], fit_type
+        )
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -128,7 +128,9 @@ class MinHash:
             shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in pairs])
             union = np.array([len(a) + len(b) for a, b in pairs]) - shared
             rest = batch.drop_columns(["text", "other_text"])
-            yield rest.append_column("shared", pa.array(shared)).append_column("union", pa.array(union))
+            yield rest.append_column("shared", pa.array(shared)).append_column(
+                "union", pa.array(union)
+            )
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

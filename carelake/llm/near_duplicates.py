@@ -49,7 +49,9 @@ def mark_near_duplicates(
         KEY, "n_shingles", *named(component_id=F.coalesce("other", "node"), kept=F.isnull("other"))
     )
     joined, found = join_findings(docs, row_key("text"), findings)
-    return joined.withColumns({name: F.col(found)[name] for name in findings.columns[1:]}).drop(found)
+    return joined.withColumns(
+        {name: F.col(found)[name] for name in findings.columns[1:]}
+    ).drop(found)
 
 
 def drop_near_duplicates(
@@ -119,7 +121,9 @@ class _Search:
         Members of a bucket's largest group are not compared with each other.
         """
         nodes = sets.select("set_id", F.col(KEY).id.alias("node"))
-        labels = lookup(nodes, groups, "node").select("set_id", F.coalesce("other", "node").alias("group"))
+        labels = lookup(nodes, groups, "node").select(
+            "set_id", F.coalesce("other", "node").alias("group")
+        )
         labelled = lookup(members, labels, "set_id")
         mixed = (
             labelled.groupBy("bucket", "group")
@@ -143,12 +147,18 @@ class _Search:
         is_outsider = F.col("group") != F.col("largest")
         member = record(KEY, "group", "n_shingles", "bits", "bands", is_outsider=is_outsider)
         rows = unsettled.where(is_outsider).select(
-            "bucket", *named(row=own_block("outsiders"), column=all_blocks("bucket_size"), one=member)
+            "bucket", *named(
+                row=own_block("outsiders"), column=all_blocks("bucket_size"), one=member
+            )
         )
         columns = unsettled.select(
-            "bucket", *named(row=all_blocks("outsiders"), column=own_block("bucket_size"), another=member)
+            "bucket", *named(
+                row=all_blocks("outsiders"), column=own_block("bucket_size"), another=member
+            )
+        )
+        in_one_direction = ~F.col("another.is_outsider") | (
+            F.col("one.group") > F.col("another.group")
         )
-        in_one_direction = ~F.col("another.is_outsider") | (F.col("one.group") > F.col("another.group"))
         first_bucket = F.get(F.array_intersect("one.bands", "another.bands"), 0)
         return rows.join(columns, ["bucket", "row", "column"]).where(
             F.when(in_one_direction & self._may_link(), first_bucket == F.col("bucket"))
@@ -169,18 +179,24 @@ class _Search:
     def _confirmed(self, candidates: DataFrame) -> DataFrame:
         """The links among pairs ``(one, another)``. Only the texts of those pairs are shuffled."""
         pairs = scratch_table(candidates.select(*named(one=f"one.{KEY}", another=f"another.{KEY}")))
-        wanted = stored_for_join(pairs.select(F.explode(F.array("one", "another")).alias(KEY)).distinct())
+        wanted = stored_for_join(
+            pairs.select(F.explode(F.array("one", "another")).alias(KEY)).distinct()
+        )
         texts = scratch_table(keep_matching(self._texts, wanted, KEY).dropDuplicates([KEY]))
         pairs = lookup(pairs, texts.toDF("one", "text"), "one")
         pairs = lookup(pairs, texts.toDF("another", "other_text"), "another")
         overlaps = self._scheme.overlaps(
             pairs.select(*named(node="one.id", other="another.id"), "text", "other_text")
         )
-        return overlaps.where(self._reaches(F.col("shared"), F.col("union"))).select("node", "other")
+        return overlaps.where(
+            self._reaches(F.col("shared"), F.col("union"))
+        ).select("node", "other")
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """The ``bucket``, ``set_id`` and ``bucket_size`` of every band that several sets share."""
     bands = sets.select("set_id", F.explode("bands").alias("bucket"))
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return scratch_table(lookup(bands, sizes.where(F.col("bucket_size") > 1), "bucket", how="inner"))
+    return scratch_table(
+        lookup(bands, sizes.where(F.col("bucket_size") > 1), "bucket", how="inner")
+    )

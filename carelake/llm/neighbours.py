@@ -112,7 +112,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
-    return usable.where(F.size("vector") == dimension).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return usable.where(F.size("vector") == dimension).groupBy("vec_id").agg(
+        F.min("vector").alias("vector")
+    )
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -126,13 +128,17 @@ def _encode(frame: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         rotated = (_matrix(batch["vector"]) - centre) @ rotation
         norm = np.linalg.norm(rotated, axis=1)
         # The cosine between a vector and its code; it is about 0.8.
-        cosine = np.divide(np.abs(rotated).sum(axis=1), norm * bits**0.5, np.ones_like(norm), where=norm > 0)
+        cosine = np.divide(
+            np.abs(rotated).sum(axis=1), norm * bits**0.5, np.ones_like(norm), where=norm > 0
+        )
         codes = np.packbits(rotated > 0, axis=1)
         yield pa.record_batch(
             {
                 "vec_id": batch["vec_id"],
                 "vector": batch["vector"],
-                "code": cut_bytes(codes.ravel(), np.arange(len(codes) + 1) * (bits // 8)).cast(pa.binary()),
+                "code": cut_bytes(
+                    codes.ravel(), np.arange(len(codes) + 1) * (bits // 8)
+                ).cast(pa.binary()),
                 "scale": norm / (cosine * bits**0.5),
                 "error": norm * np.sqrt(np.maximum(1 - cosine**2, 0) / (bits - 1)) / cosine,
             }

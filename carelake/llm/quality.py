@@ -55,9 +55,13 @@ def judge_quality(
         name: F.when(~fails, F.expr(f"rint({statistic} / {spread}D * {GRID_STEPS}) / {GRID_STEPS}"))
         for name, (statistic, spread) in FEATURES.items()
     }
-    rows = scratch_table(measured.drop("text").distinct().withColumns({"base_failed": fails, **features}))
+    rows = scratch_table(
+        measured.drop("text").distinct().withColumns({"base_failed": fails, **features})
+    )
 
-    texts = rows.where(~F.col("base_failed")).select("origin", f"{KEY}.content", *FEATURES).distinct()
+    texts = rows.where(~F.col("base_failed")).select(
+        "origin", f"{KEY}.content", *FEATURES
+    ).distinct()
     texts = texts.withColumn("group", F.explode(_groups_of(F.col("origin"))))
     judges = scratch_table(_narrowest_groups(texts, min_group_size))
     points = keep_matching(texts, judges.select("group").distinct(), "group")
@@ -66,11 +70,15 @@ def judge_quality(
     is_usual = F.coalesce(F.col("distance") <= max_distance, F.lit(True))
     findings = (
         lookup(rows, lookup(judges, models, "group"), "origin")
-        .select(KEY, *COUNTS, "base_failed", F.sqrt(squared_distance(list(FEATURES))).alias("distance"))
+        .select(
+            KEY, *COUNTS, "base_failed", F.sqrt(squared_distance(list(FEATURES))).alias("distance")
+        )
         .withColumn("kept", ~F.col("base_failed") & is_usual)
     )
     joined, found = join_findings(docs, key, findings)
-    return joined.withColumns({name: F.col(found)[name] for name in findings.columns[1:]}).drop(found)
+    return joined.withColumns(
+        {name: F.col(found)[name] for name in findings.columns[1:]}
+    ).drop(found)
 
 
 def text_statistics(texts: DataFrame) -> DataFrame:
@@ -121,7 +129,10 @@ def _groups_of(origin: Column) -> Column:
     nothing = F.lit(None).cast("string")
     scopes = ((origin.lang, origin.source), (origin.lang, nothing), (nothing, nothing))
     return F.array(
-        *(record(width=F.lit(width), lang=lang, source=source) for width, (lang, source) in enumerate(scopes))
+        *(
+            record(width=F.lit(width), lang=lang, source=source)
+            for width, (lang, source) in enumerate(scopes)
+        )
     )
 
 

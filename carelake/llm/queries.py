@@ -32,7 +32,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     known = [rule.kind for rule in KNOWN_SHAPES]
     return scan_secrets(read_table(spark, folder, "documents")).select(

@@ -33,7 +33,9 @@ def fit_mcd(
     binary grid, which makes their sums exact and bounds the memory of the medians.
     """
     moments = _Moments(features)
-    plain = moments.model(points.groupBy("group").agg(*moments.sums()), 1.0, "group", "'plain' AS start")
+    plain = moments.model(
+        points.groupBy("group").agg(*moments.sums()), 1.0, "group", "'plain' AS start"
+    )
     medians = points.groupBy("group").agg(*(F.median(name).alias(name) for name in features))
     models = scratch_table(plain.unionByName(moments.sphere(medians, "group", "'median' AS start")))
     while True:
@@ -69,7 +71,9 @@ def chi_squared_quantile(share: float, degrees: int) -> float:
     return high
 
 
-def _concentrate(points: DataFrame, models: DataFrame, moments: "_Moments", support: float) -> DataFrame:
+def _concentrate(
+    points: DataFrame, models: DataFrame, moments: "_Moments", support: float
+) -> DataFrame:
     """Refit each model on the ``support`` share of its group's points that is nearest to it.
 
     Instead of sorting a group, each task sums its points into narrow bins of distance. The nearest

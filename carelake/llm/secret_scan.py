@@ -57,7 +57,9 @@ def scan_secrets(
     rules = [*rules, Rule(RANDOM, f"[A-Za-z0-9+/_-]{{{min_token_length},}}")]
     is_token = F.col("rule") == len(rules) - 1
     is_plain = F.col("value").rlike(r"\A(?:[0-9]+|[A-Z]?[a-z]+)\z")
-    matches = _matches(docs, rules).withColumn("token", F.when(is_token & ~is_plain, F.col("value")))
+    matches = _matches(docs, rules).withColumn(
+        "token", F.when(is_token & ~is_plain, F.col("value"))
+    )
     tested = scratch_table(
         run_battery(matches)
         .where(~is_token | F.isnotnull("p_value"))

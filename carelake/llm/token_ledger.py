@@ -73,7 +73,9 @@ class TokenLedger:
             .where((documents != 0) | (tokens != 0)),
         )
         if impossible := draft["totals"].where((documents <= 0) | (tokens < 0)).first():
-            raise ValueError(f"Batch {batch} deletes what was never counted and leaves {impossible}.")
+            raise ValueError(
+                f"Batch {batch} deletes what was never counted and leaves {impossible}."
+            )
         draft.publish(batches=reached | {writer: batch})
         return True
 

@@ -52,7 +52,9 @@ def read_archives(
     """
     ship_library(spark)
     schema = StructType.fromDDL(RECORD_SCHEMA)
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    files = spark.read.load(
+        path, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
+    )
     read = partial(_read, to_arrow_schema(schema), strict, max_record_bytes)
     return files.select("_metadata.file_path").mapInArrow(read, schema)
 
@@ -80,7 +82,9 @@ def write_archives(
     ship_library(pages.sparkSession)
 
     pages = pages.select(
-        F.col("page_id").cast("bigint"), "url", text_or_empty("html").cast("binary").alias("payload")
+        F.col(
+            "page_id"
+        ).cast("bigint"), "url", text_or_empty("html").cast("binary").alias("payload")
     )
     # SHA-1 is the customary digest, but collisions of it can be crafted, so it decides nothing.
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
@@ -129,7 +133,9 @@ def _digest(payload: Column) -> Column:
         F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0),
         lambda part: F.lpad(F.conv(part, 16, 32), 8, "0"),
     )
-    return F.translate(F.array_join(parts, ""), (digits + ascii_uppercase)[:32], ascii_uppercase + "234567")
+    return F.translate(
+        F.array_join(parts, ""), (digits + ascii_uppercase)[:32], ascii_uppercase + "234567"
+    )
 
 
 def _record(crawled_at: datetime) -> Column:
@@ -141,7 +147,9 @@ def _record(crawled_at: datetime) -> Column:
 
     def header(first_line: str, fields: dict[str, Column | str]) -> Column:
         lines = (F.concat(F.lit(f"{name}: "), F.lit(value)) for name, value in fields.items())
-        return F.concat(F.concat_ws("\r\n", F.lit(first_line), *lines).cast("binary"), F.lit(BLANK_LINE))
+        return F.concat(
+            F.concat_ws("\r\n", F.lit(first_line), *lines).cast("binary"), F.lit(BLANK_LINE)
+        )
 
     is_revisit = F.isnotnull("original") & ~F.col("page_id").eqNullSafe(F.col("original"))
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))

@@ -102,7 +102,9 @@ def parse_record(record: bytes) -> dict:
     # A stated digest may describe a payload that is stored elsewhere, in part, or in chunks.
     algorithm, _, stated = headers.get("warc-payload-digest", "").partition(":")
     is_whole = headers["warc-type"] != "revisit" and not (
-        headers.keys() & {"warc-truncated", "warc-segment-number"} or "transfer-encoding" in http_headers
+        headers.keys() & {
+            "warc-truncated", "warc-segment-number"
+        } or "transfer-encoding" in http_headers
     )
     if is_whole and algorithm.lower() in ("sha1", "sha256"):
         digest = hashlib.new(algorithm, payload).digest()

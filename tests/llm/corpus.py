@@ -85,7 +85,9 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def assert_passed_through(result: DataFrame, rows: list[dict], *added: str) -> None:
     """The result of ``with_clashes`` has each column once, and only ``added`` ones are changed."""
     names = [name.lower() for name in result.columns]
-    assert sorted(names) == sorted({name.lower() for name in (*SCHEMA.names, *CLASHING_NAMES, *added)})
+    assert sorted(names) == sorted(
+        {name.lower() for name in (*SCHEMA.names, *CLASHING_NAMES, *added)}
+    )
     untouched = [name for name in CLASHING_NAMES if name.lower() not in added]
     assert {row[name] for row in rows for name in untouched} == {"mine"}
 
@@ -98,4 +100,6 @@ def assert_matches(result: DataFrame, sql: str, folder: Path) -> None:
     database = duckdb.connect()
     database.read_parquet(str(folder / "documents.parquet")).create_view("documents")
     expected = database.sql(sql)
-    assert_same_rows(rows_of(result), [dict(zip(expected.columns, row)) for row in expected.fetchall()])
+    assert_same_rows(
+        rows_of(result), [dict(zip(expected.columns, row)) for row in expected.fetchall()]
+    )

@@ -24,7 +24,9 @@ def test_lines_go_by_their_spread_and_not_their_frequency(spark):
         *[doc(5, "Footer\npair", source="a")] * 3,
         doc(6, "\n".join(f"footer\nline {n}" for n in range(30_000))),
     ]
-    assert tuples_of(remove_boilerplate(table(spark, rows), min_sites=3), "doc_id", "text", "n_removed") == [
+    assert tuples_of(
+        remove_boilerplate(table(spark, rows), min_sites=3), "doc_id", "text", "n_removed"
+    ) == [
         (1, "first\n\npair", 2),
         (2, "pair\n\nsecond", 1),
         (3, "", 1),

@@ -20,7 +20,9 @@ VERDICT = ("lang_pred", "score", "accepted")
 
 
 def test_whole_texts_decide_and_narrow_margins_are_rejected(spark):
-    labelled = table(spark, [doc(n, prose(n, lang=lang), lang) for lang in SYLLABLES for n in range(40)])
+    labelled = table(
+        spark, [doc(n, prose(n, lang=lang), lang) for lang in SYLLABLES for n in range(40)]
+    )
     dictionaries = learn_dictionaries(labelled, passages=30, passage_length=200)
     assert dictionaries == learn_dictionaries(labelled.union(labelled).repartition(7), 30, 200)
     assert all(len(content.decode()) <= 30 * 201 + 1 for content in dictionaries.values())
@@ -44,9 +46,15 @@ def test_whole_texts_decide_and_narrow_margins_are_rejected(spark):
 
 def test_ties_single_languages_and_nothing_to_learn(spark):
     docs, content = table(spark, [doc(1, prose(1), lang=None)]), prose(2, 2000).encode()
-    assert tuples_of(identify_language(docs, {"b": content, "a": content}), *VERDICT) == [("a", 0, False)]
-    assert tuples_of(identify_language(docs, {"a": content}), "lang_pred", "accepted") == [("a", True)]
-    assert tuples_of(identify_language(docs, learn_dictionaries(docs)), *VERDICT) == [("und", 0, False)]
+    assert tuples_of(
+        identify_language(docs, {"b": content, "a": content}), *VERDICT
+    ) == [("a", 0, False)]
+    assert tuples_of(
+        identify_language(docs, {"a": content}), "lang_pred", "accepted"
+    ) == [("a", True)]
+    assert tuples_of(
+        identify_language(docs, learn_dictionaries(docs)), *VERDICT
+    ) == [("und", 0, False)]
     assert identify_language(table(spark, []), {"a": content}).isEmpty()
 
 
@@ -54,6 +62,10 @@ def test_held_out_accuracy_of_the_query(spark, data_dir):
     folder = data_dir / "sf0.01"
     labels = {row["doc_id"]: row["lang"] for row in stored_rows(folder, "documents")}
     held_out = [row for row in rows_of(queries.language_id(spark, str(folder))) if row["held_out"]]
-    assert {row["doc_id"] for row in held_out} == {n for n in labels if zlib.crc32(b"%d" % n) % 4 == 2}
-    assert sum(row["lang_pred"] == labels[row["doc_id"]] for row in held_out) >= 0.97 * len(held_out)
+    assert {row["doc_id"] for row in held_out} == {
+        n for n in labels if zlib.crc32(b"%d" % n) % 4 == 2
+    }
+    assert sum(
+        row["lang_pred"] == labels[row["doc_id"]] for row in held_out
+    ) >= 0.97 * len(held_out)
     assert sum(row["accepted"] for row in held_out) >= 0.97 * len(held_out)

@@ -23,7 +23,9 @@ from tests.llm.corpus import (
 @pytest.fixture(scope="module")
 def four_sources(spark):
     sizes = {"B": 10, "a": 100, "é": 50, None: 240}
-    return table(spark, [doc(n, "w " * size, source=name) for n, (name, size) in enumerate(sizes.items())])
+    return table(
+        spark, [doc(n, "w " * size, source=name) for n, (name, size) in enumerate(sizes.items())]
+    )
 
 
 def test_the_excess_of_full_sources_is_shared_again(four_sources):
@@ -49,7 +51,9 @@ def test_sources_come_within_one_document_of_their_targets_however_partitioned(s
         assert row["size"] == len(words_of(row["text"]))
         by_source[row["source"], row["source_size"], row["target"]].append(row)
 
-    assert sum(target for _, _, target in by_source) == pytest.approx(1.5 * sum(r["size"] for r in found))
+    assert sum(target for _, _, target in by_source) == pytest.approx(
+        1.5 * sum(r["size"] for r in found)
+    )
     for (_, size, target), members in by_source.items():
         rate = target / size if size else 0
         assert size == sum(row["size"] for row in members) and rate <= 2
@@ -64,7 +68,9 @@ def test_sources_come_within_one_document_of_their_targets_however_partitioned(s
 
 def test_running_copies_follow_running_expectations_across_tasks(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
-    rows = spark.range(2000).select("id", F.lit("all").alias("group"), (F.col("id") % 17 / 8).alias("expected"))
+    rows = spark.range(2000).select(
+        "id", F.lit("all").alias("group"), (F.col("id") % 17 / 8).alias("expected")
+    )
     draws = [rows_of(systematic_copies(rows, "group", ["id"], seed)) for seed in (0, 1, 2)]
     assert len({tuple(row["copies"] for row in drawn) for drawn in draws}) > 1
     for drawn in draws:

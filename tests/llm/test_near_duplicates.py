@@ -62,7 +62,11 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, centres):
     monkeypatch.setattr(near_duplicates, "CENTRES_PER_SET", centres)
     rows = [*hard_corpus(), *odd_documents()]
     sets = [(row["doc_id"], shingles(row["text"])) for row in rows if row["doc_id"] is not None]
-    links = [(m, n) for (m, a), (n, b) in combinations(sets, 2) if a & b and 4 * len(a & b) >= 3 * len(a | b)]
+    links = [
+        (m, n)
+        for (m, a), (n, b) in combinations(sets, 2)
+        if a & b and 4 * len(a & b) >= 3 * len(a | b)
+    ]
     expected = smallest_reachable(dict(sets), links)
 
     marked = mark_near_duplicates(with_clashes(table(spark, rows)))

@@ -47,7 +47,9 @@ def test_the_bounds_hold_and_spare_most_exact_products(spark):
     index = build_index(vector_table(spark, enumerate(matrix)))
     indexed, asked = index.rows.orderBy("vec_id").toArrow(), matrix[:50].astype(np.float64)
     assert len(indexed) == 4000 and len(indexed["code"][0].as_py()) == 32
-    upper, exact = np.array(list(_upper_bounds(index.frame.value, 3, asked, indexed))), asked @ matrix.T
+    upper, exact = np.array(
+        list(_upper_bounds(index.frame.value, 3, asked, indexed))
+    ), asked @ matrix.T
     assert (upper >= exact).mean() > 0.995
     assert (upper >= np.sort(exact)[:, [-20]]).mean() < 0.15
 
@@ -65,10 +67,14 @@ def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
 def test_fewer_candidates_than_asked_for(spark, size):
     usable = {n: [1.0, 2.0] for n in range(size)}
     vectors = vector_table(spark, usable.items())
-    assert tuples_of(search(build_index(vectors), vectors.where("vec_id = 0"))) == exhaustive(usable, 20)
+    assert tuples_of(
+        search(build_index(vectors), vectors.where("vec_id = 0"))
+    ) == exhaustive(usable, 20)
 
 
 def test_recall_of_the_query(spark, data_dir):
     folder = data_dir / "sf0.1"
     vectors = {row["vec_id"]: row["embedding"] for row in stored_rows(folder, "embeddings")}
-    assert_recall(tuples_of(queries.nearest_neighbours(spark, str(folder))), exhaustive(vectors, 20), 0.99)
+    assert_recall(
+        tuples_of(queries.nearest_neighbours(spark, str(folder))), exhaustive(vectors, 20), 0.99
+    )

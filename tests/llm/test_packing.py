@@ -47,7 +47,11 @@ def fewest_bins(items: tuple[int, ...], rooms: tuple[int, ...] = ()) -> int:
 
 
 def bins_of(patterns: list[Pattern]) -> list[list[int]]:
-    return [[size for size, items in runs for _ in range(items)] for runs, bins in patterns for _ in range(bins)]
+    return [
+        [size for size, items in runs for _ in range(items)]
+        for runs, bins in patterns
+        for _ in range(bins)
+    ]
 
 
 def assert_gapless(pieces: list[dict], capacity: int) -> int:
@@ -79,9 +83,13 @@ def test_ids_are_those_of_the_plain_tokenizer(vocabularies, file_name, texts):
 @given(ITEMS)
 def test_the_reduction_never_costs_a_bin(items):
     fixed, rest = fix_dominant_bins(Counter(items), CAPACITY)
-    assert len(bins_of(fixed)) + fewest_bins(tuple(Counter(rest).elements())) == fewest_bins(tuple(items))
+    assert len(bins_of(fixed)) + fewest_bins(
+        tuple(Counter(rest).elements())
+    ) == fewest_bins(tuple(items))
     packed = bins_of(plan_bins(Counter(items), CAPACITY))
-    assert sorted(sum(packed, [])) == sorted(items) and all(sum(each) <= CAPACITY for each in packed)
+    assert sorted(sum(packed, [])) == sorted(items) and all(
+        sum(each) <= CAPACITY for each in packed
+    )
 
 
 @THOROUGH
@@ -116,7 +124,10 @@ def test_documents_come_back_whole_from_their_sequences(spark, vocabularies):
     packed = pack_pieces(pieces, 64)
     placed = rows_of(packed)
     assert_gapless(placed, 64)
-    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row["sequence_id"]: np.frombuffer(row["ids"], "<u4")
+        for row in assemble_sequences(packed).collect()
+    }
 
     expected = Counter()
     for row in rows:
@@ -125,7 +136,12 @@ def test_documents_come_back_whole_from_their_sequences(spark, vocabularies):
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
             expected[row["doc_id"], piece, start, *ids[start:end]] += 1
     assert expected == Counter(
-        (p["doc_id"], p["piece"], p["start"], *sequences[p["sequence_id"]][p["offset"] :][: p["length"]])
+        (
+            p["doc_id"],
+            p["piece"],
+            p["start"],
+            *sequences[p["sequence_id"]][p["offset"] :][: p["length"]],
+        )
         for p in placed
     )
 
@@ -139,9 +155,14 @@ def test_no_documents_and_impossible_pieces(spark, vocabularies):
 def test_the_query_wastes_almost_no_room(spark, data_dir):
     folder = data_dir / "sf0.01"
     pieces = rows_of(queries.packed_sequences(spark, str(folder)))
-    ids = {row["doc_id"]: np.array([*plain_ids(row["text"]), 0], "<u4") for row in stored_rows(folder, "documents")}
+    ids = {
+        row["doc_id"]: np.array([*plain_ids(row["text"]), 0], "<u4")
+        for row in stored_rows(folder, "documents")
+    }
     tokens = sum(map(len, ids.values()))
     assert sum(piece["length"] for piece in pieces) == tokens
     assert assert_gapless(pieces, 2048) <= 1.01 * tokens / 2048
     for piece in pieces:
-        assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
+        assert piece["ids_crc32"] == zlib.crc32(
+            ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
+        )

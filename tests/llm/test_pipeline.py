@@ -15,8 +15,12 @@ def test_planted_cases_are_caught_and_clean_documents_reach_the_mix(spark):
     footer, languages = "kari tomu senlo vinak", list(SYLLABLES)
     clean = {n: prose(n, 200, languages[n % 3]) for n in range(60)}
     clean = {n: text.replace("\n", " ") for n, text in clean.items()}
-    rows = [doc(n, f"{text}\n{footer}", languages[n % 3], f"s{n % 12}") for n, text in clean.items()]
-    rows += [doc(100, "1234 !?"), doc(101, footer), doc(102, clean[0]), doc(103, f"{clean[3]} kari")]
+    rows = [
+        doc(n, f"{text}\n{footer}", languages[n % 3], f"s{n % 12}") for n, text in clean.items()
+    ]
+    rows += [
+        doc(100, "1234 !?"), doc(101, footer), doc(102, clean[0]), doc(103, f"{clean[3]} kari")
+    ]
 
     docs, results = table(spark, [*rows, *odd_documents()]), {}
     for name, stage in corpus_pipeline.STAGES:

@@ -25,7 +25,9 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -49,7 +51,9 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     assert len(models) == 2
     for model in models:
         inverse = [[model[f"inverse_{min(i, j)}_{max(i, j)}"] for j in range(3)] for i in range(3)]
-        assert [model[f"mean_{i}"] for i in range(3)] == pytest.approx(centres[model["group"]], abs=1)
+        assert [model[f"mean_{i}"] for i in range(3)] == pytest.approx(
+            centres[model["group"]], abs=1
+        )
         assert np.linalg.inv(inverse) == pytest.approx(covariance, abs=12)
 
 
@@ -69,7 +73,9 @@ def test_documents_are_counted_exactly_and_judged_by_their_own_source(spark):
         doc(502, " ".join(str(n * 7919) for n in range(100))),
         *(doc(n, prose(0).replace(" ", "$$$ ")) for n in range(600, 800)),
     ]
-    failing = [doc(900, "a b c " * 30), doc(901, prose(0, 49)), doc(902, "a a a a b\n\nx\r\nx\nx\n\n")]
+    failing = [
+        doc(900, "a b c " * 30), doc(901, prose(0, 49)), doc(902, "a a a a b\n\nx\r\nx\nx\n\n")
+    ]
     rows = [*usual, *junk, *failing, *odd_documents()]
 
     judged = judge_quality(with_clashes(table(spark, rows)))

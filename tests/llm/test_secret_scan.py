@@ -23,11 +23,17 @@ from tests.llm.corpus import (
 )
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-SHAPES = (("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
+SHAPES = (
+    ("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+)
 ORDINARY_TOKENS = (
     *("AbstractSingletonProxyFactoryBean", "usr/local/lib/python3/site-packages", "ab" * 20 + "XY"),
     *("this_is_a_long_variable_name_2", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "-" * 40, "9" * 23),
-    *("Donaudampfschifffahrtsgesellschaft", "how-to-bake-bread-in-2020", "MAX_CONCURRENT_JOBS_PER_NODE"),
+    *(
+        "Donaudampfschifffahrtsgesellschaft",
+        "how-to-bake-bread-in-2020",
+        "MAX_CONCURRENT_JOBS_PER_NODE",
+    ),
 )
 
 
@@ -44,19 +50,46 @@ def known_spans(text: str | None) -> list[dict]:
 def test_known_shapes_equal_a_plain_search(spark):
     rng = random.Random(1)
     parts = (
-        *("token", "PassWord", "api_key", "APIKEY", "secret", "ſecret", "passwd", "=", ":", " ", '"'),
-        *("'", "\n", "😀", "é", "abc", "hunter22", "AKIA", "ABCDEFGH23", "0123456789abcdef", "token="),
+        *(
+            "token",
+            "PassWord",
+            "api_key",
+            "APIKEY",
+            "secret",
+            "ſecret",
+            "passwd",
+            "=",
+            ":",
+            " ",
+            '"',
+        ),
+        *(
+            "'",
+            "\n",
+            "😀",
+            "é",
+            "abc",
+            "hunter22",
+            "AKIA",
+            "ABCDEFGH23",
+            "0123456789abcdef",
+            "token=",
+        ),
     )
     texts = ["".join(rng.choices(parts, k=80)) for _ in range(150)]
     texts += ["token=token = abcdefg", "f" * 24, "f" * 23, " ".join(["secret=abcdef"] * 20_000)]
-    rows = [*map(doc, range(len(texts)), texts), *[doc(None, "token: abcdef")] * 2, *odd_documents()]
+    rows = [
+        *map(doc, range(len(texts)), texts), *[doc(None, "token: abcdef")] * 2, *odd_documents()
+    ]
 
     scanned = scan_secrets(with_clashes(table(spark, rows)))
     found = rows_of(scanned)
     assert len(found) == len(rows)
     assert_passed_through(scanned, found, "secrets")
     for row in found:
-        assert [span for span in row["secrets"] if span["kind"] != "random"] == known_spans(row["text"])
+        assert [
+            span for span in row["secrets"] if span["kind"] != "random"
+        ] == known_spans(row["text"])
 
 
 def test_random_keys_are_found_and_ordinary_tokens_are_not(spark):
@@ -68,7 +101,9 @@ def test_random_keys_are_found_and_ordinary_tokens_are_not(spark):
         for _ in range(10)
     ]
     tokens = [*keys, *ORDINARY_TOKENS]
-    scanned = scan_secrets(table(spark, [doc(n, f"sée {token}.") for n, token in enumerate(tokens)]))
+    scanned = scan_secrets(
+        table(spark, [doc(n, f"sée {token}.") for n, token in enumerate(tokens)])
+    )
     flagged = {
         row["text"][span["start"] : span["end"]]
         for row in rows_of(scanned)
@@ -95,7 +130,9 @@ def test_the_statistics_of_one_token_worked_by_hand(spark):
     codes = [int(symbol, 16) for symbol in token]
     pairs = list(zip(codes, codes[1:]))
     expected = {
-        "p_symbols": chi_squared_tail(sum((codes.count(c) - 1.5) ** 2 / 1.5 for c in range(16)), 15),
+        "p_symbols": chi_squared_tail(
+            sum((codes.count(c) - 1.5) ** 2 / 1.5 for c in range(16)), 15
+        ),
         "p_classes": chi_squared_tail((16 - 15) ** 2 / 15 + (8 - 9) ** 2 / 9, 1),
         "p_runs": 2 * tail(abs(2 * sum((a < 8) != (b < 8) for a, b in pairs) - 23) / 23**0.5),
         "p_serial": 2 * tail(abs(sum((a - 7.5) * (b - 7.5) for a, b in pairs)) / 21.25 / 23**0.5),

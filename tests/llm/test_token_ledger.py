@@ -36,7 +36,9 @@ def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
     assert_totals()
     assert ledger.commit(inserts(counted([*odd, *first, *gone])), 0)
     assert_totals(old=[*odd, *first, *gone])
-    assert ledger.commit(deletes(counted(gone)).union(revisions(counted(first), counted(moved, NEW))), 1)
+    assert ledger.commit(
+        deletes(counted(gone)).union(revisions(counted(first), counted(moved, NEW))), 1
+    )
     assert ledger.commit(inserts(counted([])), 2)
     assert_totals(old=odd, new=moved)
 

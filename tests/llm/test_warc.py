@@ -85,7 +85,9 @@ def test_records_need_the_dictionary_of_the_leading_frame():
 
 def test_extension_frames_unsized_frames_and_folded_fields():
     unsized = zstandard.ZstdCompressor(write_content_size=False).compress(record(b"\0" * 400_000))
-    first, second = entries(unsized + struct.pack("<II", 0x184D2A50, 2) + b"hi" + zstandard.compress(record(b"")))
+    first, second = entries(
+        unsized + struct.pack("<II", 0x184D2A50, 2) + b"hi" + zstandard.compress(record(b""))
+    )
     assert (len(first["payload"]), first["headers"]["note"]) == (400_000, "folded line")
     assert (second["offset"], second["payload"]) == (len(unsized) + 10, b"")
 
@@ -127,5 +129,9 @@ def test_a_cut_or_flipped_archive_never_passes_for_whole(spark, tmp_path):
 def test_the_query_accounts_for_every_page(spark, data_dir):
     folder = data_dir / "sf0.01"
     payloads = {row["page_id"]: row["html"].encode() for row in stored_rows(folder, "pages")}
-    found = tuples_of(queries.warc_round_trip(spark, str(folder)), "page_id", "payload_bytes", "payload_digest")
-    assert found == sorted((page, len(payload), digest(payload)) for page, payload in payloads.items())
+    found = tuples_of(
+        queries.warc_round_trip(spark, str(folder)), "page_id", "payload_bytes", "payload_digest"
+    )
+    assert found == sorted(
+        (page, len(payload), digest(payload)) for page, payload in payloads.items()
+    )
