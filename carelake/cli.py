@@ -92,7 +92,9 @@ def go_live(
     interval: str | None = None,
 ) -> None:
     """Refresh all layers, then keep the new snapshot's counters and alerts current."""
-    refresh_and_go_live(spark, extracts, feed, warehouse, window, as_of, interval).awaitTermination()
+    refresh_and_go_live(
+        spark, extracts, feed, warehouse, window, as_of, interval
+    ).awaitTermination()
 
 
 @command
@@ -135,7 +137,9 @@ def link_supplements(spark: SparkSession, staging: str, model: str, target: str)
 
 
 @command
-def export_fhir(spark: SparkSession, staging: str, export: str, window: StudyWindow = STUDY_WINDOW) -> None:
+def export_fhir(
+    spark: SparkSession, staging: str, export: str, window: StudyWindow = STUDY_WINDOW
+) -> None:
     """Export the window's patients and their records as FHIR resources in JSON lines."""
     publish_resources(Study(Layer(spark, staging).current(), window), Layer(spark, export))
 
@@ -261,7 +265,9 @@ def live_dashboard(
     """Keep the dashboard's counters current from a folder of Parquet activity files."""
     events = read_arrivals(spark, feed, ACTIVITY_SCHEMA)
     organizations = Layer(spark, staging).current()["organizations"]
-    start_live_dashboard(events, organizations, snapshot, live, interval=interval).awaitTermination()
+    start_live_dashboard(
+        events, organizations, snapshot, live, interval=interval
+    ).awaitTermination()
 
 
 @command

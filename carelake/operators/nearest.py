@@ -33,7 +33,9 @@ def nearest_km(places: DataFrame, sites: DataFrame) -> DataFrame:
     places = places.select("place").distinct()
     candidates = sites.select(_cell("site", CELL_EDGES[0]).alias("cell"), "site").distinct()
     for outer, edge in zip(CELL_EDGES, CELL_EDGES[1:]):
-        cells = places.select(*named(outer=_cell("place", outer), cell=_cell("place", edge))).distinct()
+        cells = places.select(
+            *named(outer=_cell("place", outer), cell=_cell("place", edge))
+        ).distinct()
         centre = F.array(*((F.col("cell")[axis] + 0.5) * edge - 2 for axis in range(3)))
         gap = _chord(centre, F.col("site"))
         candidates = (

@@ -17,8 +17,12 @@ def access_by_town(study: Study) -> DataFrame:
     """Per town: its located patients' distance to the nearest facility, and to those they visit."""
     patients = study.select("patients", "patient_id", "state", "city", "lat", "lon")
     homes = scratch_table(patients.where(IS_LOCATED).withColumn("place", position("lat", "lon")))
-    organizations = study.in_use("organizations", study.select("organizations", "org_id", "lat", "lon"))
-    sites = scratch_table(organizations.where(IS_LOCATED).select("org_id", position("lat", "lon").alias("site")))
+    organizations = study.in_use(
+        "organizations", study.select("organizations", "org_id", "lat", "lon")
+    )
+    sites = scratch_table(
+        organizations.where(IS_LOCATED).select("org_id", position("lat", "lon").alias("site"))
+    )
 
     residents = lookup(homes, nearest_km(homes, sites), "place")
     visits = study.select("encounters", "patient_id", "org_id", any_patient=True)

@@ -39,7 +39,9 @@ def forecast_demand(model: Model, training: StudyWindow, horizon: StudyWindow) -
     # One row per day of the training period.
     rhythm = network_rhythm(dict(known.groupBy(day).sum("count").collect()), training, horizon)
 
-    exposure = [sum(rhythm[d] for d in training.days if d.weekday() == weekday) for weekday in range(7)]
+    exposure = [
+        sum(rhythm[d] for d in training.days if d.weekday() == weekday) for weekday in range(7)
+    ]
     level = F.sum("count") / sum(exposure)
     levels = (
         level * (total(F.when(F.weekday(day) == weekday, F.col("count"))) + PRIOR_VISITS)

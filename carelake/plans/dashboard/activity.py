@@ -126,7 +126,9 @@ def utilization_warnings(
     )
 
 
-def live_alerts(tally: DataFrame, snapshot: DataFrame, limits: AlertLimits = AlertLimits()) -> DataFrame:
+def live_alerts(
+    tally: DataFrame, snapshot: DataFrame, limits: AlertLimits = AlertLimits()
+) -> DataFrame:
     """The alerts on the snapshot's high-cost share and on known facilities' running totals."""
     costly, everyone = metric_total(HIGH_COST_PATIENTS), metric_total(TOTAL_PATIENTS)
     network = alerts.exceeded(snapshot, alerts.high_cost_share(costly, everyone, limits))

@@ -65,7 +65,9 @@ def facility_utilization(limits: AlertLimits) -> Column:
 def frequent_visitors(limits: AlertLimits) -> Column:
     """The rule on a ``facility`` and its ``frequent_visitors``."""
     facility, visitors = F.col("facility"), F.col("frequent_visitors")
-    return _rule("frequent_visitors", facility, visitors, limits.frequent_visitors, facility, visitors)
+    return _rule(
+        "frequent_visitors", facility, visitors, limits.frequent_visitors, facility, visitors
+    )
 
 
 def as_feed(alerts: DataFrame) -> DataFrame:

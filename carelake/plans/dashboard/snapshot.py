@@ -51,7 +51,9 @@ def refresh_snapshot(
         facility_counters(population, facilities),
         condition_counters(population, conditions),
     ]
-    tables = {SNAPSHOT: _stamped(union_all(counters)), ALL_FACILITIES: facility_counters(population)}
+    tables = {
+        SNAPSHOT: _stamped(union_all(counters)), ALL_FACILITIES: facility_counters(population)
+    }
     return Layer(spark, snapshot_folder).publish(tables, **properties)
 
 
@@ -77,12 +79,17 @@ def patient_counters(population: Population, brackets: Sequence[CostBracket] = (
     """All patients, the high-cost ones, and those in each of the ``brackets``, in one pass."""
 
     def counter(metric: str, item: str | None, counted: Column) -> Column:
-        return record(metric=F.lit(metric), item=F.lit(item).cast("string"), value=F.count_if(counted))
+        return record(
+            metric=F.lit(metric), item=F.lit(item).cast("string"), value=F.count_if(counted)
+        )
 
     counters = F.array(
         counter(TOTAL_PATIENTS, None, F.lit(True)),
         counter(HIGH_COST_PATIENTS, None, is_high_cost()),
-        *(counter(COST_DISTRIBUTION, b.name.lower().replace(" ", "_"), b.holds()) for b in brackets),
+        *(
+            counter(COST_DISTRIBUTION, b.name.lower().replace(" ", "_"), b.holds())
+            for b in brackets
+        ),
     )
     return population.patients("total_expenses").agg(counters.alias("all")).select(F.inline("all"))
 

@@ -18,7 +18,9 @@ def top_condition_records(model: Model, k: int = 10) -> DataFrame:
     return most_frequent(model.select("conditions", "description"), k, "num_records")
 
 
-def metrics_document(model: Model, window: StudyWindow, pages: DataFrame | None = None) -> DataFrame:
+def metrics_document(
+    model: Model, window: StudyWindow, pages: DataFrame | None = None
+) -> DataFrame:
     """One row: migrated patients, errors, stays per facility and common conditions.
 
     An error is a patient whom the stored ``pages`` lack; without any, all count as migrated.
@@ -39,7 +41,9 @@ def metrics_document(model: Model, window: StudyWindow, pages: DataFrame | None
 def collection_metrics(pages: DataFrame) -> DataFrame:
     """The metrics of documents that may come from several models, so their errors are unknown."""
     timeframe = F.col("metadata.data_timeframe")
-    years = F.min(F.substring_index(timeframe, "-", 1)), F.max(F.substring_index(timeframe, "-", -1))
+    years = F.min(F.substring_index(timeframe, "-", 1)), F.max(
+        F.substring_index(timeframe, "-", -1)
+    )
     counts = named(
         total_patients_migrated=F.count_if(F.col("page") == 0),
         total_errors=F.lit(None).cast("bigint"),

@@ -163,7 +163,9 @@ def _nested(values: Mapping[str, Column]) -> Column:
     for path, value in values.items():
         outer, _, inner = path.partition(".")
         parts.setdefault(outer, {})[inner] = value
-    return record(**{name: part[""] if "" in part else record(**part) for name, part in parts.items()})
+    return record(
+        **{name: part[""] if "" in part else record(**part) for name, part in parts.items()}
+    )
 
 
 def _entries(rows: DataFrame, at: str, entry: Column) -> DataFrame:

@@ -74,7 +74,9 @@ def resource_index(export: Mapping[str, DataFrame]) -> DataFrame:
     identified, absent = {"source_id": "identifier[0].value"}, "string(NULL)"
     paths = {
         **dict.fromkeys(("Patient", "Organization", "Practitioner"), identified),
-        "Encounter": identified | clinical("type[0]", absent, "status", "period.start", "period.end"),
+        "Encounter": identified | clinical(
+            "type[0]", absent, "status", "period.start", "period.end"
+        ),
         "Condition": clinical(
             "code", "encounter.reference", "clinicalStatus.coding[0].code", "onsetDateTime", "abatementDateTime"
         ),
@@ -91,7 +93,9 @@ def resource_index(export: Mapping[str, DataFrame]) -> DataFrame:
 
 def _patient() -> Elements:
     name = _element(
-        family="last_name", given=_list("first_name"), prefix=_list("prefix"), suffix=_list("suffix")
+        family="last_name", given=_list(
+            "first_name"
+        ), prefix=_list("prefix"), suffix=_list("suffix")
     )
     return {
         "name": _list(name),
@@ -108,15 +112,21 @@ def _organization() -> Elements:
 
 
 def _practitioner() -> Elements:
-    return {"name": _list(_element(text="provider_name")), "gender": _gender(), "address": _address()}
+    return {
+        "name": _list(_element(text="provider_name")), "gender": _gender(), "address": _address()
+    }
 
 
 def _encounter() -> Elements:
     known = recode(F.lower("encounterclass"), ENCOUNTER_CLASSES)
-    system = F.when(known.isNull(), f"{TERMINOLOGY}/v3-NullFlavor").otherwise(f"{TERMINOLOGY}/v3-ActCode")
+    system = F.when(known.isNull(), f"{TERMINOLOGY}/v3-NullFlavor").otherwise(
+        f"{TERMINOLOGY}/v3-ActCode"
+    )
     return {
         "status": _status("in-progress", "finished"),
-        "class": record(system=system, code=F.coalesce(known, F.lit("UNK")), display="encounterclass"),
+        "class": record(
+            system=system, code=F.coalesce(known, F.lit("UNK")), display="encounterclass"
+        ),
         "type": _list(_concept(SNOMED)),
         "subject": _reference("Patient"),
         "participant": _list(_element(individual=_reference("Practitioner"))),
@@ -127,7 +137,9 @@ def _encounter() -> Elements:
 
 
 def _condition() -> Elements:
-    status = record(system=F.lit(f"{TERMINOLOGY}/condition-clinical"), code=_status("active", "resolved"))
+    status = record(
+        system=F.lit(f"{TERMINOLOGY}/condition-clinical"), code=_status("active", "resolved")
+    )
     return {
         "clinicalStatus": record(coding=F.array(status)),
         "code": _concept(SNOMED),

@@ -20,13 +20,20 @@ def coverage_gaps(study: Study, last_year: int = AS_OF.year) -> DataFrame:
     """
     start, end = F.col("start_year").cast("bigint"), F.col("end_year").cast("bigint")
     payers = study.select("payers", "payer_id", "payer_name")
-    spans = study.select("payer_transitions", any_patient=True).where(start <= F.coalesce(end, start))
+    spans = study.select("payer_transitions", any_patient=True).where(
+        start <= F.coalesce(end, start)
+    )
     insures = F.col("payer_name") != NO_INSURANCE
     starts = (
         lookup(spans, payers, "payer_id")
-        .select("patient_id", *named(year=start, reach=F.when(insures, F.coalesce(end, F.lit(last_year)))))
+        .select(
+            "patient_id",
+            *named(year=start, reach=F.when(insures, F.coalesce(end, F.lit(last_year)))),
+        )
         .unionByName(
-            study.kept_encounters.selectExpr("patient AS patient_id", "year(start_time) AS year", "1 AS seen"),
+            study.kept_encounters.selectExpr(
+                "patient AS patient_id", "year(start_time) AS year", "1 AS seen"
+            ),
             allowMissingColumns=True,
         )
         .groupBy("patient_id", "year")
@@ -43,7 +50,9 @@ def coverage_gaps(study: Study, last_year: int = AS_OF.year) -> DataFrame:
 
     # A gap ends where a span starts, so the end of the observation is given a span of its own.
     closing = F.struct(*named(year=F.col("last") + 1, reach=F.col("last") + 1))
-    earlier = Window.partitionBy("patient_id").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("patient_id").orderBy("year").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     gaps = timelines.select("*", F.inline(F.array_append("spans", closing))).select(
         *named(
             patient_source_id="patient_id",

@@ -128,7 +128,9 @@ def with_source_links(study: Study, name: str) -> DataFrame:
             # A visit puts its own parents in use, but a provider's home facility may not be.
             parents = study.in_use(link.parent, parents) if name == "providers" else parents
             rows = resolve_link(rows, link, parents)
-    return rows.withColumnsRenamed({link.column: TABLES[link.parent].source_id for link in table.links})
+    return rows.withColumnsRenamed(
+        {link.column: TABLES[link.parent].source_id for link in table.links}
+    )
 
 
 def publish_table(study: Study, name: str, layer: Layer) -> Release:
@@ -203,7 +205,9 @@ def linked_rows(study: Study, name: str, written: Mapping[str, DataFrame]) -> Da
     rows = study.in_use(name, study.select(name, any_patient=name != "patients"))
     for link in TABLES[name].links:
         is_written = link.parent in written
-        rows = resolve_link(rows, link, written[link.parent]) if is_written else rows.drop(link.column)
+        rows = resolve_link(
+            rows, link, written[link.parent]
+        ) if is_written else rows.drop(link.column)
     return rows
 
 

@@ -110,4 +110,6 @@ def _unaffected(quarantine: DataFrame, requests: DataFrame) -> DataFrame:
     deletes = requests.where(F.col("request_kind") == "delete").select(table_name, "source_id")
     patients = deletes.where(F.col("table_name") == "patients").select("source_id").distinct()
     others = drop_matching(quarantine, patients.toDF("patient_source_id"), "patient_source_id")
-    return others.join(deletes, ["table_name", "source_id"], "left_anti").select(*quarantine.columns)
+    return others.join(
+        deletes, ["table_name", "source_id"], "left_anti"
+    ).select(*quarantine.columns)

@@ -22,9 +22,13 @@ CHANGE_LOG = "change_log"
 Tables = Mapping[str, DataFrame]
 
 
-def roll_model(spark: SparkSession, staging_folder: str, model_folder: str, window: StudyWindow) -> Release:
+def roll_model(
+    spark: SparkSession, staging_folder: str, model_folder: str, window: StudyWindow
+) -> Release:
     """Move the model to ``window`` of the staging layer; see ``move_model``."""
-    return move_model(Layer(spark, model_folder), Study(Layer(spark, staging_folder).current(), window))
+    return move_model(
+        Layer(spark, model_folder), Study(Layer(spark, staging_folder).current(), window)
+    )
 
 
 def move_model(layer: Layer, study: Study) -> Release:
@@ -44,7 +48,9 @@ def move_model(layer: Layer, study: Study) -> Release:
         key = F.coalesce("old_key", F.monotonically_increasing_id() + last_keys[name] + 1)
         paired = _paired(study, name, earlier, draft)
         moved = scratch_table(paired.withColumn("new_key", F.when(F.isnotnull("row"), key)))
-        rows = moved.where(F.isnotnull("new_key")).select(F.col("new_key").alias(table.key), "row.*")
+        rows = moved.where(F.isnotnull("new_key")).select(
+            F.col("new_key").alias(table.key), "row.*"
+        )
         build.write_laid_out(draft, name, build.laid_out(rows, table))
         return moved
 
@@ -114,4 +120,6 @@ def _log(name: str, moves: Tables) -> DataFrame:
         parents = moves["encounters" if name == "appointments" else "patients"]
         names = parents.select(*named(owner=F.coalesce("old_key", "new_key"), source_id="owner"))
         rows, source_id = lookup(rows, names, "owner"), "source_id"
-    return rows.select(*named(table_name=F.lit(name), source_id=source_id), "change", "old_key", "new_key")
+    return rows.select(
+        *named(table_name=F.lit(name), source_id=source_id), "change", "old_key", "new_key"
+    )

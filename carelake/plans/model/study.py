@@ -57,8 +57,12 @@ class Study(Model):
         kept = self.kept_encounters
         wanted = ["id", "patient", "start_time", "stop_time", *columns] if columns else kept.columns
         stored = scratch_table(kept.select(*wanted).distinct())
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in kept.drop(*wanted).schema}
-        study = type(self)(ChainMap({"encounters": stored.withColumns(absent)}, self.staged), self.window)
+        absent = {
+            field.name: F.lit(None).cast(field.dataType) for field in kept.drop(*wanted).schema
+        }
+        study = type(self)(
+            ChainMap({"encounters": stored.withColumns(absent)}, self.staged), self.window
+        )
         study._free_of_copies = ("encounters", "appointments")
         return study
 

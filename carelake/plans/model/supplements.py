@@ -55,8 +55,12 @@ def publish_supplements(staged: Mapping[str, DataFrame], model: Release, layer:
 
     def write(name: str) -> DataFrame:
         table = SUPPLEMENTS[name].table
-        rows = staged[name].withColumnsRenamed({"patient": "patient_id", "encounter": "encounter_id"})
-        screened = scratch_table(rows.withColumn("broken_rule", first_broken_rule(table.content_rules)))
+        rows = staged[name].withColumnsRenamed(
+            {"patient": "patient_id", "encounter": "encounter_id"}
+        )
+        screened = scratch_table(
+            rows.withColumn("broken_rule", first_broken_rule(table.content_rules))
+        )
         accepted = screened.where("broken_rule IS NULL").drop("broken_rule")
         for link in table.links:
             accepted = resolve_link(accepted, link, model[link.parent])
@@ -86,7 +90,9 @@ def loaded_records(tables: Mapping[str, DataFrame], model: Mapping[str, DataFram
         )
         for name, columns in SUPPLEMENTS.items()
     )
-    patients, visits = (model[name].select(*TABLES[name].identifiers) for name in ("patients", "encounters"))
+    patients, visits = (
+        model[name].select(*TABLES[name].identifiers) for name in ("patients", "encounters")
+    )
     return lookup_optional(lookup(records, patients, "patient_id"), visits, "encounter_id").select(
         "table_name",
         KEY,

@@ -18,7 +18,9 @@ from carelake.plans.operations import stays, workload
 from carelake.sources.layers import Layer, Release
 from carelake.window import StudyWindow
 
-REPORTED_TABLES = ("patients", "organizations", "providers", "encounters", "appointments", "conditions")
+REPORTED_TABLES = (
+    "patients", "organizations", "providers", "encounters", "appointments", "conditions"
+)
 
 # The column in which each report counts the members of its groups.
 COUNT_COLUMNS = {
@@ -45,7 +47,9 @@ class Reading(NamedTuple):
 READING_ORDER = {
     "length_of_stay": Reading("avg_stay_hours", "organization_name", "department"),
     "overloaded_providers": Reading("num_appointments", "provider_source_id"),
-    "provider_daily_workload": Reading("num_appointments", "provider_source_id", "appt_date", False),
+    "provider_daily_workload": Reading(
+        "num_appointments", "provider_source_id", "appt_date", False
+    ),
     "department_volume": Reading("num_encounters", "department"),
     "department_utilization": Reading("num_encounters", "department"),
 }

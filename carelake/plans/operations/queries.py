@@ -19,7 +19,9 @@ def run_operations_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_ordered_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Export the five unranked reports as CSV files in reading order, and read their lines back."""
-    study = open_study(spark, folder).with_stored_encounters("organization", "provider", "encounterclass")
+    study = open_study(spark, folder).with_stored_encounters(
+        "organization", "provider", "encounterclass"
+    )
     export = jobs.export_ordered_reports(study, study.window, Layer.scratch(spark, "reports"))
     return jobs.exported_lines(export)
 

@@ -22,7 +22,9 @@ DAILY_VIEWS = {
     "daily_encounters": activity.daily_encounters,
     "facility_status": activity.facility_status,
 }
-DAILY_KEYS = {"daily_encounters": ["activity_date"], "facility_status": ["activity_date", "facility"]}
+DAILY_KEYS = {
+    "daily_encounters": ["activity_date"], "facility_status": ["activity_date", "facility"]
+}
 
 # Views that add the activity to a snapshot.
 SNAPSHOT_VIEWS = {

@@ -47,7 +47,9 @@ def test_the_nearest_site_is_found_at_any_distance(spark):
         return scattered / np.linalg.norm(scattered, axis=1, keepdims=True)
 
     def table(positions: np.ndarray, name: str):
-        return spark.createDataFrame([(row,) for row in positions.tolist()], f"{name} array<double>")
+        return spark.createDataFrame(
+            [(row,) for row in positions.tolist()], f"{name} array<double>"
+        )
 
     sites = points(200)
     found = tuples_of(nearest_km(table(points(1000), "place"), table(sites, "site")))
@@ -76,7 +78,9 @@ def test_forecasts_beat_the_weekday_mean_and_follow_the_season(spark, data_dir,
     folder = str(data_dir / scale)
     forecasts = pd.DataFrame(rows_of(queries.forecast_facility_demand(spark, folder)))
     visits = pd.DataFrame(sql_rows("SELECT facility, start_time FROM visits", folder)).dropna()
-    training, later = visits.query("start_time < '2018-10-01'"), visits.query("start_time >= '2018-10-01'")
+    training, later = visits.query("start_time < '2018-10-01'"), visits.query(
+        "start_time >= '2018-10-01'"
+    )
     assert len(forecasts) == 92 * training.facility.nunique()
     assert forecasts.actual_visits.sum() == later.facility.isin(training.facility).sum()
 
@@ -96,5 +100,7 @@ def test_later_visits_never_affect_a_forecast(spark, landing, empty):
         folder = landing(patients=[{"id": "ann"}], organizations=north, encounters=visits)
         return tuples_of(queries.forecast_facility_demand(spark, folder).drop("actual_visits"))
 
-    assert forecasts("2018-09-30T23:59:59") == forecasts("2018-09-30T23:59:59", "2018-10-01T00:00:00")
+    assert forecasts("2018-09-30T23:59:59") == forecasts(
+        "2018-09-30T23:59:59", "2018-10-01T00:00:00"
+    )
     assert queries.forecast_facility_demand(spark, empty).isEmpty()

@@ -157,9 +157,13 @@ def test_deletion_cascades_and_is_idempotent(spark, clinic, request_table):
 
 def test_deletion_spares_other_tables_and_other_rejected_rows(spark, clinic, request_table):
     folder = clinic.layer.folder
-    model = deletion.delete_records(spark, folder, request_table(("delete", "encounter", "reversed")))
+    model = deletion.delete_records(
+        spark, folder, request_table(("delete", "encounter", "reversed"))
+    )
     assert all(model.path(name) == clinic.path(name) for name in TABLES)
-    assert rows_of(model[QUARANTINE]) == rows_of(clinic[QUARANTINE].where("table_name != 'encounters'"))
+    assert rows_of(model[QUARANTINE]) == rows_of(
+        clinic[QUARANTINE].where("table_name != 'encounters'")
+    )
 
     wanted = request_table(("rekey", "patient", "bob", "rob"), ("delete", "patient", "rob"))
     rekeying.rekey_records(spark, folder, wanted)
@@ -202,9 +206,13 @@ def test_moving_the_window_keeps_keys_and_logs_every_change(spark, landing):
         ("providers", "doc", "updated"): 1,
     }
     for name, table in TABLES.items():
-        before, after = ({key for (key,) in tuples_of(m[name], table.key)} for m in (earlier, moved))
+        before, after = (
+            {key for (key,) in tuples_of(m[name], table.key)} for m in (earlier, moved)
+        )
         assert {row[3:] for row in log if row[0] == name} == {
-            (key if key in before else None, key if key in after else None) for key in before | after
+            (
+                key if key in before else None, key if key in after else None
+            ) for key in before | after
         }
         assert all(key > max(before) for key in after - before)
 

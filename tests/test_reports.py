@@ -196,7 +196,9 @@ def test_gaps_lie_between_merged_spans_and_end_with_the_observation(spark, landi
         encounters=[encounter(person["id"], person["id"], minutes=-1) for person in people],
         payers=[{"id": "fund", "payer_name": "Fund"}, {"id": "none", "payer_name": "NO_INSURANCE"}],
         payer_transitions=[
-            *spans("ann", "fund", ("2005", "2010"), ("2006", "2007"), ("2011", "2015"), ("2018", "1")),
+            *spans(
+                "ann", "fund", ("2005", "2010"), ("2006", "2007"), ("2011", "2015"), ("2018", "1")
+            ),
             *spans("cy", "none", ("-2147483648", "2019")),
             *spans("cy", "fund", ("2001", "2001"), ("2003", None)),
         ],
@@ -212,7 +214,9 @@ def test_gaps_lie_between_merged_spans_and_end_with_the_observation(spark, landi
 def test_each_cost_goes_under_its_own_reason(spark, landing):
     folder = landing(
         patients=[*ANN, {"id": "bob"}],
-        encounters=[encounter("a", "ann", reasoncode="flu", total_claim_cost="100"), encounter("b", "bob")],
+        encounters=[
+            encounter("a", "ann", reasoncode="flu", total_claim_cost="100"), encounter("b", "bob")
+        ],
         procedures=[diagnosis("bob", "Scan", encounter="a", reasoncode="flu", base_cost="20")] * 2,
         medications=[diagnosis("ann", "Pill", encounter=at, totalcost="3") for at in ("a", "none")],
     )
@@ -249,8 +253,13 @@ def test_segments_and_ages_of_four_patients(spark, landing):
 
 
 def test_moves_follow_start_times_and_then_ids(spark, landing):
-    stays = [("b", 0, "inpatient"), ("a", 0, "emergency"), ("c", 3, "urgentcare"), ("d", 8, "inpatient")]
-    moves = [encounter(id, "ann", f"2017-06-01T0{hour}:00:00", encounterclass=kind) for id, hour, kind in stays]
+    stays = [
+        ("b", 0, "inpatient"), ("a", 0, "emergency"), ("c", 3, "urgentcare"), ("d", 8, "inpatient")
+    ]
+    moves = [
+        encounter(id, "ann", f"2017-06-01T0{hour}:00:00", encounterclass=kind)
+        for id, hour, kind in stays
+    ]
     assert tuples_of(journeys.patient_flow(spark, landing(patients=ANN, encounters=moves))) == [
         ("Acute Care (ER/Urgent)", "Inpatient / Acute", 2, 1, 2.5),
         ("Inpatient / Acute", "Acute Care (ER/Urgent)", 1, 1, 3),
@@ -276,7 +285,9 @@ def test_reconciliation_shows_who_came_and_who_went(spark, landing):
     years = {"gone": 2016, "ann": 2017, "new": 2018, "newer": 2018}
     folder = landing(
         patients=[{"id": name} for name in years],
-        encounters=[encounter(name, name, f"{year}-06-01T00:00:00") for name, year in years.items()],
+        encounters=[
+            encounter(name, name, f"{year}-06-01T00:00:00") for name, year in years.items()
+        ],
         activity_feed=[event(n % 5, None, "registration") for n in range(8)],
     )
     assert tuples_of(reconcile_layers(spark, folder)) == [(3, 2, 7, 2, 1)]

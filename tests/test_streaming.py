@@ -137,7 +137,9 @@ def test_a_running_dashboard_starts_from_one_snapshot(spark, awkward, inbox, tmp
         start()
 
 
-def test_live_totals_start_from_facilities_that_the_snapshot_does_not_show(spark, awkward, tmp_path):
+def test_live_totals_start_from_facilities_that_the_snapshot_does_not_show(
+    spark, awkward, tmp_path
+):
     seed, live = f"{tmp_path}/snapshot", Layer(spark, f"{tmp_path}/live")
     snapshot.refresh_snapshot(spark, population_documents(spark, awkward), seed, facilities=1)
     landing = Landing(spark, awkward)
