@@ -53,7 +53,7 @@ def fix_dominant_bins(
 
 
 def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Put each item, largest first, into the fullest bin that has room, many equal bins at a time."""
+    """Put each item, largest first, into the fullest bin that has room, many bins at a time."""
     by_room: list[tuple[int, Pattern]] = []
     for size in sorted(histogram, reverse=True):
         waiting = histogram[size]

@@ -58,6 +58,13 @@ def join_findings(docs: DataFrame, key: Column, findings: DataFrame) -> tuple[Da
     return lookup(docs.withColumn(on, key), packed, on).drop(on), found
 
 
+def with_findings(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
+    """Like ``join_findings``, but each finding becomes a column of its own."""
+    joined, found = join_findings(docs, key, findings)
+    added = {name: F.col(found)[name] for name in findings.drop(KEY).columns}
+    return joined.withColumns(added).drop(found)
+
+
 def stored_for_join(keys: DataFrame) -> DataFrame:
     """Store rows of a small, fixed width that are about to be joined to whole documents.
 

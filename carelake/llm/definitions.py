@@ -5,7 +5,8 @@ WITH split AS (
     SELECT doc_id, source, string_split(text, chr(10)) AS lines FROM documents
 ),
 numbered AS (
-    SELECT doc_id, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split
+    SELECT doc_id, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+    FROM split
 ),
 trimmed AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM numbered
@@ -16,7 +17,8 @@ spread AS (
 ),
 cleaned AS (
     SELECT doc_id,
-        coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT is_boilerplate), '') AS text,
+        coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT is_boilerplate), '')
+            AS text,
         count(*) AS n_lines,
         count(*) FILTER (is_boilerplate) AS n_removed
     FROM trimmed JOIN spread USING (content) GROUP BY doc_id
@@ -33,7 +35,8 @@ WITH RECURSIVE split AS (
     FROM documents
 ),
 numbered AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+        generate_subscripts(words, 1) AS place
     FROM split
 ),
 shingles AS (

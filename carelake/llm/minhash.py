@@ -66,7 +66,7 @@ class MinHash:
         return (agreeing * (1 - agreeing) / self.permutations) ** 0.5 / (1 - chance)
 
     def overlaps(self, pairs: DataFrame) -> DataFrame:
-        """Replace ``text`` and ``other_text`` by their full sets' ``shared`` and ``union`` sizes."""
+        """Replace ``text`` and ``other_text`` by their sets' ``shared`` and ``union`` sizes."""
         rest = pairs.drop("text", "other_text").schema.toDDL()
         return pairs.mapInArrow(self._overlaps, f"{rest}, shared bigint, `union` bigint")
 
@@ -128,9 +128,8 @@ class MinHash:
             shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in pairs])
             union = np.array([len(a) + len(b) for a, b in pairs]) - shared
             rest = batch.drop_columns(["text", "other_text"])
-            yield rest.append_column("shared", pa.array(shared)).append_column(
-                "union", pa.array(union)
-            )
+            names = [*rest.column_names, "shared", "union"]
+            yield pa.record_batch([*rest.columns, shared, union], names)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.numbers import or_zero, total
 from carelake.functions.records import named
-from carelake.llm.corpus import KEY, WORD, free_name, join_findings, row_key, text_or_empty
+from carelake.llm.corpus import KEY, WORD, free_name, row_key, text_or_empty, with_findings
 from carelake.operators.joins import lookup
 from carelake.operators.literals import nested_literal
 from carelake.operators.numbering import number_rows
@@ -51,9 +51,7 @@ def plan_mix(
         order=[F.desc("words"), F.xxhash64(F.lit(seed), KEY), KEY],
         seed=seed,
     )
-    added = ("size", "source_size", "target", "copies")
-    joined, found = join_findings(docs, key, drawn.select(KEY, *added))
-    return joined.withColumns({name: F.col(found)[name] for name in added}).drop(found)
+    return with_findings(docs, key, drawn.select(KEY, "size", "source_size", "target", "copies"))
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from carelake.functions.records import named, record
 from carelake.llm.components import connected_components
-from carelake.llm.corpus import KEY, free_name, join_findings, row_key, stored_for_join, text_or_empty
+from carelake.llm.corpus import (
+    KEY,
+    free_name,
+    row_key,
+    stored_for_join,
+    text_or_empty,
+    with_findings,
+)
 from carelake.llm.minhash import MinHash
 from carelake.operators.joins import keep_matching, lookup
 from carelake.operators.numbering import with_unique_key
@@ -32,7 +39,7 @@ TILE_SIDE = 1000
 def mark_near_duplicates(
     docs: DataFrame, threshold: float = 0.75, scheme: MinHash = MinHash()
 ) -> DataFrame:
-    """Add ``n_shingles``, the ``component_id`` of each document's group, and whether it is ``kept``.
+    """Add ``n_shingles``, the ``component_id`` of each row's group, and whether it is ``kept``.
 
     Two documents are linked if the Jaccard similarity of their shingle sets reaches ``threshold``.
     A group is all that links connect; its id is its smallest ``doc_id``, and that document is kept.
@@ -48,10 +55,7 @@ def mark_near_duplicates(
     findings = lookup(sizes, groups, "node").select(
         KEY, "n_shingles", *named(component_id=F.coalesce("other", "node"), kept=F.isnull("other"))
     )
-    joined, found = join_findings(docs, row_key("text"), findings)
-    return joined.withColumns(
-        {name: F.col(found)[name] for name in findings.columns[1:]}
-    ).drop(found)
+    return with_findings(docs, row_key("text"), findings)
 
 
 def drop_near_duplicates(
@@ -94,7 +98,7 @@ class _Search:
         return connected_components(groups.unionByName(across)) if across.count() else groups
 
     def _pairs_with_centres(self, sets: DataFrame, members: DataFrame) -> DataFrame:
-        """A bucket's centre is the member whose buckets are fullest, like a much-copied original."""
+        """A bucket's centre is the member whose buckets are fullest, like a copied original."""
         reach = members.groupBy("set_id").agg(F.sum("bucket_size").alias("reach"))
         centres = (
             lookup(members, reach, "set_id")
@@ -147,18 +151,14 @@ class _Search:
         is_outsider = F.col("group") != F.col("largest")
         member = record(KEY, "group", "n_shingles", "bits", "bands", is_outsider=is_outsider)
         rows = unsettled.where(is_outsider).select(
-            "bucket", *named(
-                row=own_block("outsiders"), column=all_blocks("bucket_size"), one=member
-            )
+            "bucket",
+            *named(row=own_block("outsiders"), column=all_blocks("bucket_size"), one=member),
         )
         columns = unsettled.select(
-            "bucket", *named(
-                row=all_blocks("outsiders"), column=own_block("bucket_size"), another=member
-            )
-        )
-        in_one_direction = ~F.col("another.is_outsider") | (
-            F.col("one.group") > F.col("another.group")
+            "bucket",
+            *named(row=all_blocks("outsiders"), column=own_block("bucket_size"), another=member),
         )
+        in_one_direction = F.expr("NOT another.is_outsider OR one.group > another.group")
         first_bucket = F.get(F.array_intersect("one.bands", "another.bands"), 0)
         return rows.join(columns, ["bucket", "row", "column"]).where(
             F.when(in_one_direction & self._may_link(), first_bucket == F.col("bucket"))
@@ -188,9 +188,8 @@ class _Search:
         overlaps = self._scheme.overlaps(
             pairs.select(*named(node="one.id", other="another.id"), "text", "other_text")
         )
-        return overlaps.where(
-            self._reaches(F.col("shared"), F.col("union"))
-        ).select("node", "other")
+        is_link = self._reaches(F.col("shared"), F.col("union"))
+        return overlaps.where(is_link).select("node", "other")
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:

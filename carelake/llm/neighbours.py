@@ -1,8 +1,8 @@
 """Largest inner products by randomly rotated one-bit codes, after Gao and Long's RaBitQ.
 
 A vector's code is the signs of its randomly rotated offset from the corpus mean. With two scalars,
-the code gives an unbiased estimate of any inner product and a bound on its error. Only vectors whose
-upper bound could beat the best results so far are multiplied out exactly.
+the code gives an unbiased estimate of any inner product and a bound on its error. Only vectors
+whose upper bound could beat the best results so far are multiplied out exactly.
 """
 
 from collections.abc import Iterator
@@ -27,6 +27,9 @@ MIN_CODE_BITS = 256
 BLOCK_BYTES = 16 << 20
 QUERIES_AT_ONCE = 128
 
+# The mean of the vectors and the random rotation.
+Frame = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Index:
@@ -36,7 +39,7 @@ class Index:
     size: int
     dimension: int
     bits: int
-    frame: Broadcast
+    frame: Broadcast[Frame]
 
 
 def build_index(vectors: DataFrame, seed: int = 0) -> Index:
@@ -70,7 +73,7 @@ def search(
     standard_errors: float = 3.0,
     block_rows: int | None = None,
 ) -> DataFrame:
-    """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
+    """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and exact ``score``.
 
     Queries are screened like the indexed vectors and never find the row of their own id. Ties go
     to the smaller id. A neighbour is missed only if its estimate falls short by more than
@@ -112,16 +115,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
-    return usable.where(F.size("vector") == dimension).groupBy("vec_id").agg(
-        F.min("vector").alias("vector")
-    )
+    comparable = usable.where(F.size("vector") == dimension)
+    return comparable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _encode(frame: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(frame: Broadcast[Frame], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     centre, rotation = frame.value
     bits = rotation.shape[1]
     for batch in filter(len, batches):
@@ -131,14 +133,12 @@ def _encode(frame: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         cosine = np.divide(
             np.abs(rotated).sum(axis=1), norm * bits**0.5, np.ones_like(norm), where=norm > 0
         )
-        codes = np.packbits(rotated > 0, axis=1)
+        codes = cut_bytes(np.packbits(rotated > 0), np.arange(len(batch) + 1) * (bits // 8))
         yield pa.record_batch(
             {
                 "vec_id": batch["vec_id"],
                 "vector": batch["vector"],
-                "code": cut_bytes(
-                    codes.ravel(), np.arange(len(codes) + 1) * (bits // 8)
-                ).cast(pa.binary()),
+                "code": codes.cast(pa.binary()),
                 "scale": norm / (cosine * bits**0.5),
                 "error": norm * np.sqrt(np.maximum(1 - cosine**2, 0) / (bits - 1)) / cosine,
             }
@@ -146,7 +146,7 @@ def _encode(frame: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _search_tile(
-    frame: tuple[np.ndarray, np.ndarray], k: int, standard_errors: float, asked: pa.Table, indexed: pa.Table
+    frame: Frame, k: int, standard_errors: float, asked: pa.Table, indexed: pa.Table
 ) -> pa.Table:
     hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(asked) and len(indexed):
@@ -167,7 +167,7 @@ def _search_tile(
 
 
 def _upper_bounds(
-    frame: tuple[np.ndarray, np.ndarray], standard_errors: float, queries: np.ndarray, indexed: pa.Table
+    frame: Frame, standard_errors: float, queries: np.ndarray, indexed: pa.Table
 ) -> Iterator[np.ndarray]:
     """For each query, what its inner products can be at most, judged by the codes alone."""
     centre, rotation = frame

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.records import named
 from carelake.llm.bin_patterns import Pattern, plan_bins
-from carelake.llm.corpus import KEY, free_name, join_findings, text_or_empty
+from carelake.llm.corpus import KEY, free_name, text_or_empty, with_findings
 from carelake.llm.tokenizing import ID_TYPE, Vocabulary
 from carelake.llm.workers import cut_bytes, offsets_of, small_batches
 from carelake.operators.literals import nested_literal, one_row
@@ -62,13 +62,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             (F.col("first_offset") + nth % items * F.col("size")).alias("offset"),
         )
     )
-    joined, found = join_findings(stored, F.col(row_id), places)
-    added = {name: F.col(found)[name] for name in ("sequence_id", "offset")}
-    return joined.withColumns(added).drop(found, row_id)
+    return with_findings(stored, F.col(row_id), places).drop(row_id)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

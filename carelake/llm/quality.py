@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.records import named, record
-from carelake.llm.corpus import KEY, WORD, join_findings, row_key, text_or_empty
+from carelake.llm.corpus import KEY, WORD, row_key, text_or_empty, with_findings
 from carelake.llm.robust_covariance import fit_mcd, squared_distance
 from carelake.operators.joins import keep_matching, lookup
 from carelake.session import scratch_table
@@ -43,7 +43,7 @@ def judge_quality(
 
     Estimates use every distinct text that passes the base rules, so copies cannot outvote the rest.
     A language and source with under ``min_group_size`` of them is judged by its whole language, or
-    else by the whole corpus. If even that is too small, the distance is null and the base rules decide.
+    else by the whole corpus. If even that is too small, the base rules alone decide.
     """
     key = row_key("lang", "source", "text")
     origin = record(lang=F.col("lang").cast("string"), source=F.col("source").cast("string"))
@@ -59,9 +59,8 @@ def judge_quality(
         measured.drop("text").distinct().withColumns({"base_failed": fails, **features})
     )
 
-    texts = rows.where(~F.col("base_failed")).select(
-        "origin", f"{KEY}.content", *FEATURES
-    ).distinct()
+    passed = rows.where(~F.col("base_failed"))
+    texts = passed.select("origin", f"{KEY}.content", *FEATURES).distinct()
     texts = texts.withColumn("group", F.explode(_groups_of(F.col("origin"))))
     judges = scratch_table(_narrowest_groups(texts, min_group_size))
     points = keep_matching(texts, judges.select("group").distinct(), "group")
@@ -75,10 +74,7 @@ def judge_quality(
         )
         .withColumn("kept", ~F.col("base_failed") & is_usual)
     )
-    joined, found = join_findings(docs, key, findings)
-    return joined.withColumns(
-        {name: F.col(found)[name] for name in findings.columns[1:]}
-    ).drop(found)
+    return with_findings(docs, key, findings)
 
 
 def text_statistics(texts: DataFrame) -> DataFrame:

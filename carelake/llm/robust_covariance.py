@@ -122,14 +122,15 @@ class _Moments:
         )
 
     def model(self, sums: DataFrame, share: float, *keys: str) -> DataFrame:
-        """Models from sums over the central ``share`` of the points, widened to describe them all."""
+        """Models from sums over the central ``share`` of the points, widened to fit them all."""
         size = len(self.features)
         widening = share / _chi_squared_share(chi_squared_quantile(share, size), size + 2)
         table = sums.selectExpr(
             *keys,
             *(f"sum_{i} / n AS mean_{i}" for i in range(size)),
             *(
-                f"{widening}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n + {int(i == j)} AS {_cell(i, j)}"
+                f"{widening}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n "
+                f"+ {int(i == j)} AS {_cell(i, j)}"
                 for i, j in self._cells
             ),
             "0D AS log_det",

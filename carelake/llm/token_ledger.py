@@ -55,7 +55,7 @@ class TokenLedger:
         """Apply a batch exactly once, and say whether this call did. It suits ``foreachBatch``.
 
         Each ``writer`` numbers its batches upwards; a number that it has reached is skipped unread.
-        The totals and that number are published in one step, so a commit that fails can be repeated.
+        The totals and that number are published in one step, so a failed commit can be repeated.
         Of two simultaneous commits one fails, as does a batch that deletes what was never counted.
         """
         draft = self._layer.draft()

@@ -81,11 +81,8 @@ def write_archives(
     target.create("_STARTED", "")
     ship_library(pages.sparkSession)
 
-    pages = pages.select(
-        F.col(
-            "page_id"
-        ).cast("bigint"), "url", text_or_empty("html").cast("binary").alias("payload")
-    )
+    payload = text_or_empty("html").cast("binary")
+    pages = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     # SHA-1 is the customary digest, but collisions of it can be crafted, so it decides nothing.
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
     repeated = (

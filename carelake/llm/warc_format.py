@@ -1,4 +1,4 @@
-"""The bytes of a ``.warc.zst`` file: an optional dictionary, then one Zstandard frame per record."""
+"""The bytes of a ``.warc.zst`` file: an optional dictionary, then one frame per record."""
 
 import base64
 import hashlib
@@ -52,14 +52,14 @@ def write_frames(records: Iterable[bytes], sink: BinaryIO, level: int) -> int:
 
 
 def read_records(source: BinaryIO, max_bytes: int) -> Iterator[dict]:
-    """Each record's ``offset``, ``headers``, ``http_headers`` and ``payload``, or else an ``error``.
+    """Each record's ``offset``, ``headers``, ``http_headers`` and ``payload``, or an ``error``.
 
     Only one frame is in memory at a time. A damaged record costs that record alone, unless the
     damage hides where the next frame starts; then the error is the archive's last entry.
     """
     frames, decompressor = _Frames(source, max_bytes), zstandard.ZstdDecompressor()
     try:
-        while magic := frames.begin():
+        while (magic := frames.begin()) is not None:
             if magic == zstandard.MAGIC_NUMBER:
                 frame = frames.data_frame()
                 try:
@@ -102,9 +102,8 @@ def parse_record(record: bytes) -> dict:
     # A stated digest may describe a payload that is stored elsewhere, in part, or in chunks.
     algorithm, _, stated = headers.get("warc-payload-digest", "").partition(":")
     is_whole = headers["warc-type"] != "revisit" and not (
-        headers.keys() & {
-            "warc-truncated", "warc-segment-number"
-        } or "transfer-encoding" in http_headers
+        headers.keys() & {"warc-truncated", "warc-segment-number"}
+        or "transfer-encoding" in http_headers
     )
     if is_whole and algorithm.lower() in ("sha1", "sha256"):
         digest = hashlib.new(algorithm, payload).digest()
@@ -129,8 +128,6 @@ class _Frames:
         if not self._frame:
             return None
         self._take(3)
-        if not any(self._frame):
-            raise WarcError("no record's frame starts here")
         return int.from_bytes(self._frame, "little")
 
     def skippable_frame(self) -> bytes:

@@ -1,4 +1,4 @@
-"""Tokenizing against the plain tokenizer, and packing against exhaustive and item-by-item versions."""
+"""Tokenizing against the plain tokenizer, and packing against searches item by item."""
 
 import os
 import zlib
