@@ -1,4 +1,4 @@
-"""Find the hospital queries: the public functions of the plans' and streams' ``queries`` modules."""
+"""Find the hospital queries: the public functions of their ``queries`` modules."""
 
 import inspect
 from collections.abc import Callable

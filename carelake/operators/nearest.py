@@ -24,7 +24,7 @@ def distance_km(one: str, another: str) -> Column:
 
 
 def nearest_km(places: DataFrame, sites: DataFrame) -> DataFrame:
-    """For each distinct ``place``, the ``nearest_km`` to a ``site``, however far; both are positions.
+    """For each distinct ``place``, the ``nearest_km`` to a ``site``. Both are positions.
 
     Every occupied cell inherits the sites of the cell around it and keeps those that could be the
     nearest for some point inside: no further from its centre than the nearest plus its diagonal.

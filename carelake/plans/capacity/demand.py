@@ -23,7 +23,7 @@ NEWTON_STEPS = 50
 
 
 def forecast_demand(model: Model, training: StudyWindow, horizon: StudyWindow) -> DataFrame:
-    """The actual and the forecast visits on each day of ``horizon``, per facility seen in ``training``.
+    """Actual and forecast visits on each day of ``horizon``, per facility seen in ``training``.
 
     Single facilities are too small to show a season, so the rhythm of weekdays and seasons is
     learned from the whole network. A facility departs from it only as far as its visits warrant.

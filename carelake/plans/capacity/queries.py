@@ -23,7 +23,6 @@ def forecast_facility_demand(
     spark: SparkSession, folder: str, cutover: date = date(2018, 10, 1)
 ) -> DataFrame:
     """Each facility's daily visits in the window's last quarter, forecast from those before it."""
-    training, horizon = StudyWindow(STUDY_WINDOW.start, cutover), StudyWindow(
-        cutover, STUDY_WINDOW.end
-    )
+    training = StudyWindow(STUDY_WINDOW.start, cutover)
+    horizon = StudyWindow(cutover, STUDY_WINDOW.end)
     return demand.forecast_demand(open_study(spark, folder), training, horizon)

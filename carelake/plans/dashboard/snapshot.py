@@ -52,7 +52,8 @@ def refresh_snapshot(
         condition_counters(population, conditions),
     ]
     tables = {
-        SNAPSHOT: _stamped(union_all(counters)), ALL_FACILITIES: facility_counters(population)
+        SNAPSHOT: _stamped(union_all(counters)),
+        ALL_FACILITIES: facility_counters(population),
     }
     return Layer(spark, snapshot_folder).publish(tables, **properties)
 

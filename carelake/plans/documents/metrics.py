@@ -40,14 +40,11 @@ def metrics_document(
 
 def collection_metrics(pages: DataFrame) -> DataFrame:
     """The metrics of documents that may come from several models, so their errors are unknown."""
-    timeframe = F.col("metadata.data_timeframe")
-    years = F.min(F.substring_index(timeframe, "-", 1)), F.max(
-        F.substring_index(timeframe, "-", -1)
-    )
+    first, last = (F.substring_index("metadata.data_timeframe", "-", end) for end in (1, -1))
     counts = named(
         total_patients_migrated=F.count_if(F.col("page") == 0),
         total_errors=F.lit(None).cast("bigint"),
-        data_timeframe=F.concat_ws("-", *years),
+        data_timeframe=F.concat_ws("-", F.min(first), F.max(last)),
     )
     return _with_reports(pages.agg(*counts), _Unnested(pages))
 

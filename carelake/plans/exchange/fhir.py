@@ -78,11 +78,19 @@ def resource_index(export: Mapping[str, DataFrame]) -> DataFrame:
             "type[0]", absent, "status", "period.start", "period.end"
         ),
         "Condition": clinical(
-            "code", "encounter.reference", "clinicalStatus.coding[0].code", "onsetDateTime", "abatementDateTime"
+            "code",
+            "encounter.reference",
+            "clinicalStatus.coding[0].code",
+            "onsetDateTime",
+            "abatementDateTime",
         ),
         "Procedure": clinical("code", "encounter.reference", "status", "performedDateTime", absent),
         "MedicationStatement": clinical(
-            "medicationCodeableConcept", "context.reference", "status", "effectivePeriod.start", "effectivePeriod.end"
+            "medicationCodeableConcept",
+            "context.reference",
+            "status",
+            "effectivePeriod.start",
+            "effectivePeriod.end",
         ),
     }
     return union_all(
@@ -93,9 +101,10 @@ def resource_index(export: Mapping[str, DataFrame]) -> DataFrame:
 
 def _patient() -> Elements:
     name = _element(
-        family="last_name", given=_list(
-            "first_name"
-        ), prefix=_list("prefix"), suffix=_list("suffix")
+        family="last_name",
+        given=_list("first_name"),
+        prefix=_list("prefix"),
+        suffix=_list("suffix"),
     )
     return {
         "name": _list(name),
@@ -113,7 +122,9 @@ def _organization() -> Elements:
 
 def _practitioner() -> Elements:
     return {
-        "name": _list(_element(text="provider_name")), "gender": _gender(), "address": _address()
+        "name": _list(_element(text="provider_name")),
+        "gender": _gender(),
+        "address": _address(),
     }
 
 

@@ -16,7 +16,7 @@ def coverage_gaps(study: Study, last_year: int = AS_OF.year) -> DataFrame:
 
     A patient is observed from the first year of a span or a kept encounter, through ``last_year``
     or the year of their death. A span without an end is open. Spans are reduced to the furthest
-    reach per starting year before they are sorted, so no patient has more rows than there are years.
+    reach per starting year before they are sorted, so no patient has more rows than years.
     """
     start, end = F.col("start_year").cast("bigint"), F.col("end_year").cast("bigint")
     payers = study.select("payers", "payer_id", "payer_name")

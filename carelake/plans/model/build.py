@@ -82,7 +82,7 @@ def model_from_landing(
 def write_tables(
     study: Study, draft: Draft, tables: Collection[str], dense_keys: bool = False
 ) -> None:
-    """Write ``tables`` with surrogate keys, linked to each other; links to other tables are left out.
+    """Write ``tables`` with surrogate keys, linked to each other and to nothing else.
 
     Keys are unique but arbitrary. ``dense_keys`` numbers the tables that have source ids 1, 2, 3
     and so on in id order instead, which is the same on every run and costs a sort of each.
@@ -204,10 +204,10 @@ def linked_rows(study: Study, name: str, written: Mapping[str, DataFrame]) -> Da
     # Resolving the link to the patient drops other people's rows, so no earlier join has to.
     rows = study.in_use(name, study.select(name, any_patient=name != "patients"))
     for link in TABLES[name].links:
-        is_written = link.parent in written
-        rows = resolve_link(
-            rows, link, written[link.parent]
-        ) if is_written else rows.drop(link.column)
+        if link.parent in written:
+            rows = resolve_link(rows, link, written[link.parent])
+        else:
+            rows = rows.drop(link.column)
     return rows
 
 

@@ -25,8 +25,8 @@ def delete_records(spark: SparkSession, model_folder: str, requests: DataFrame)
     """Apply all ``delete`` requests at once and publish the remaining model with a summary.
 
     A row goes with a required parent and only loses its link to any other. Requests that repeat
-    or name nothing have no effect, so applying them again changes nothing. A table that no request can
-    reach keeps its files, and the quarantine loses only the rows that the requests name or own.
+    or name nothing have no effect, so applying them again changes nothing. A table that no request
+    can reach keeps its files, and the quarantine loses only the rows of what was deleted.
     """
     draft = Layer(spark, model_folder).revise()
     model = draft.base
@@ -110,6 +110,5 @@ def _unaffected(quarantine: DataFrame, requests: DataFrame) -> DataFrame:
     deletes = requests.where(F.col("request_kind") == "delete").select(table_name, "source_id")
     patients = deletes.where(F.col("table_name") == "patients").select("source_id").distinct()
     others = drop_matching(quarantine, patients.toDF("patient_source_id"), "patient_source_id")
-    return others.join(
-        deletes, ["table_name", "source_id"], "left_anti"
-    ).select(*quarantine.columns)
+    kept = others.join(deletes, ["table_name", "source_id"], "left_anti")
+    return kept.select(*quarantine.columns)

@@ -150,9 +150,8 @@ def roll_model_forward(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_clinical_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Link the six supplementary extracts to the model's patients and visits, and list them."""
-    model = Layer(
-        spark, build.model_from_landing(spark, folder, ["patients", "encounters"])
-    ).current()
+    model_folder = build.model_from_landing(spark, folder, ["patients", "encounters"])
+    model = Layer(spark, model_folder).current()
     staged, layer = Landing(spark, folder).staged, Layer.scratch(spark, "supplements")
     return supplements.loaded_records(supplements.publish_supplements(staged, model, layer), model)
 

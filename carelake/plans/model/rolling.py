@@ -68,7 +68,7 @@ def move_model(layer: Layer, study: Study) -> Release:
 
 
 def _paired(study: Study, name: str, earlier: Tables, later: Tables) -> DataFrame:
-    """Each row of either model: its ``old_key``, its later ``row``, its ``change`` and its ``owner``."""
+    """Each row of either model: its ``old_key``, later ``row``, ``change`` and ``owner``."""
     table, stored = TABLES[name], earlier[name].drop(MONTH)
     columns = stored.drop(table.key).columns
     before = stored.select(*named(old_key=table.key, old_row=F.struct(*columns)))

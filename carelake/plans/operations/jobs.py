@@ -19,7 +19,12 @@ from carelake.sources.layers import Layer, Release
 from carelake.window import StudyWindow
 
 REPORTED_TABLES = (
-    "patients", "organizations", "providers", "encounters", "appointments", "conditions"
+    "patients",
+    "organizations",
+    "providers",
+    "encounters",
+    "appointments",
+    "conditions",
 )
 
 # The column in which each report counts the members of its groups.
@@ -71,7 +76,7 @@ def publish_operations_reports(
 
 
 def export_ordered_reports(model: Model, window: StudyWindow, layer: Layer) -> Release:
-    """Replace the CSV export of the unranked reports. Their files, by name, are in reading order."""
+    """Replace the CSV export of the unranked reports, whose files are in reading order by name."""
     return layer.publish(_ordered_reports(model, window), "csv")
 
 

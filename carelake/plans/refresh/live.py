@@ -57,7 +57,7 @@ def refresh_and_go_live(
 
 
 def dashboard_state(spark: SparkSession, output_folder: str) -> DataFrame:
-    """The patient and facility counters with their seeds and the alert, if any, that each raises."""
+    """The patient and facility counters with their seeds and the alerts that they raise."""
     live = Layer(spark, f"{output_folder}/{LIVE}").current()
     seed = live_seed(Layer(spark, LayerFolders.under(output_folder).snapshot).current())
     watched = named(metric=recode(F.col("rule_name"), WATCHED_METRICS), item="subject")

@@ -23,7 +23,8 @@ DAILY_VIEWS = {
     "facility_status": activity.facility_status,
 }
 DAILY_KEYS = {
-    "daily_encounters": ["activity_date"], "facility_status": ["activity_date", "facility"]
+    "daily_encounters": ["activity_date"],
+    "facility_status": ["activity_date", "facility"],
 }
 
 # Views that add the activity to a snapshot.

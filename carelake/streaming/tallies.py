@@ -25,8 +25,8 @@ class LiveTally:
     """Counts that grow with a stream.
 
     ``count`` turns a batch into tally rows, and ``merge`` adds up tally rows of the same key. Each
-    release holds the tally, its ``views``, and its ``feeds`` as JSON. ``with_changes`` gives the key
-    columns of the views that also get ``<view>_changes``: their rows that the batch has touched.
+    release holds the tally, its ``views``, and its ``feeds`` as JSON. ``with_changes`` gives the
+    key columns of the views that also get ``<view>_changes``: the rows that the batch has touched.
 
     ``basis`` names what the views add the tally to. It must stay the same across restarts, because
     a newer basis would already contain some of the tallied rows. If the tally ``may_start_over``,

@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``<sf_dir>/documents.parquet``, storing each result in the shared folder."""
+    """Apply the stages to ``<sf_dir>/documents.parquet``, storing each result for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))

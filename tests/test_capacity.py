@@ -13,7 +13,8 @@ ACCESS_BY_ALL_PAIRS = """
     WITH distances AS (
         SELECT p.id AS patient, o.id AS organization, p.state, p.city, 2 * 6371 * asin(sqrt(
             sin(radians(p.lat::DOUBLE - o.lat) / 2) ^ 2
-            + cos(radians(p.lat)) * cos(radians(o.lat)) * sin(radians(p.lon::DOUBLE - o.lon) / 2) ^ 2
+            + cos(radians(p.lat)) * cos(radians(o.lat))
+            * sin(radians(p.lon::DOUBLE - o.lon) / 2) ^ 2
         )) AS km
         FROM patients AS p
         LEFT JOIN organizations AS o

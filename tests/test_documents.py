@@ -183,7 +183,8 @@ def test_executive_feeds(spark, awkward, collection, tmp_path):
     )
     assert feed["top_high_cost_patients"] and feed["top_high_cost_patients"] == sql(
         "SELECT name, total_expenses::DOUBLE AS costs, total_encounters AS encounters, "
-        "len([d FOR d IN descriptions IF regexp_matches(d, 'Hypertension|Diabetes|Heart|Chronic')]) "
+        "len([d FOR d IN descriptions "
+        "IF regexp_matches(d, 'Hypertension|Diabetes|Heart|Chronic')]) "
         "AS chronic_conditions FROM expense_ranking "
         "WHERE total_expenses > 1000000 ORDER BY rank LIMIT 5"
     )

@@ -61,7 +61,9 @@ def test_a_new_delivery_restarts_the_live_counters_and_their_alerts(spark, landi
         live.refresh_and_go_live(spark, extracts, feed, output).awaitTermination()
         return tuples_of(live.dashboard_state(spark, output))
 
-    critical = "🚨 CRITICAL: 100.0% of patients are high-cost (>$50K) - Review cost management strategies"
+    critical = (
+        "🚨 CRITICAL: 100.0% of patients are high-cost (>$50K) - Review cost management strategies"
+    )
     for _ in range(2):
         assert state() == [
             ("departments", "North", 1, 250, None, None),
@@ -70,7 +72,9 @@ def test_a_new_delivery_restarts_the_live_counters_and_their_alerts(spark, landi
         ]
 
     (tmp_path / "extracts" / "patients.csv" / "more.csv").write_text("id\nbob\n")
-    warning = "⚠️ WARNING: North has extreme utilization (251 encounters) - Consider resource allocation"
+    warning = (
+        "⚠️ WARNING: North has extreme utilization (251 encounters) - Consider resource allocation"
+    )
     assert state() == [
         ("departments", "North", 2, 251, "warning", warning),
         ("high_cost_patients", None, 1, 1, None, None),
