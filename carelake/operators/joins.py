@@ -18,11 +18,11 @@ def lookup(rows: DataFrame, parents: DataFrame, *keys: str, how: str = "left") -
 
 def lookup_optional(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """A left ``lookup`` for a key that is often null. Those rows are spread over all tasks."""
-
-    def spread(table: DataFrame) -> DataFrame:
-        return table.withColumn("_spread", F.when(F.isnull(key), F.hash("*")).otherwise(0))
-
-    return lookup(spread(rows), spread(parents), key, "_spread").drop("_spread")
+    anywhere = F.when(F.isnull(key), F.hash("*", F.spark_partition_id())).otherwise(0)
+    # Always 0, but not a constant, which the planner would take out of the join's keys.
+    zero = F.hash(key) % 1
+    spread = rows.withColumn("_spread", anywhere)
+    return lookup(spread, parents.withColumn("_spread", zero), key, "_spread").drop("_spread")
 
 
 def keep_matching(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:

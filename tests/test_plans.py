@@ -123,7 +123,8 @@ def test_one_patient_and_one_week_are_found_in_the_scans(spark, awkward):
 def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, settings, monkeypatch):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
     monkeypatch.setattr(sequences, "MAX_ROWS_PER_WINDOW", 200)
-    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "0 AS at", "1 AS entry")
+    numbers = spark.range(30_000, numPartitions=64)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "0 AS at", "1 AS entry")
     parents = rows.select("key").distinct()
 
     def largest_task(table, weight="1") -> int:
