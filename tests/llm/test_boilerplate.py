@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from carelake.llm import definitions, queries
+from carelake.llm import definitions
+from carelake.llm.__main__ import main
 from carelake.llm.boilerplate import cross_site_lines, remove_boilerplate
 from tests.comparison import rows_of, tuples_of
 from tests.llm.corpus import (
@@ -55,7 +56,8 @@ def test_odd_rows_pass_unchanged(spark):
     assert remove_boilerplate(table(spark, [])).isEmpty()
 
 
-def test_the_query_matches_its_definition(spark, data_dir):
+def test_the_query_matches_its_definition_from_the_command_line(spark, data_dir, tmp_path):
     folder = data_dir / "sf0.01"
-    result = queries.cross_site_line_dedup(spark, str(folder))
+    main(["cross_site_line_dedup", str(folder), f"{tmp_path}/cleaned"])
+    result = spark.read.parquet(f"{tmp_path}/cleaned")
     assert_matches(result, definitions.CROSS_SITE_LINE_DEDUP, folder)
