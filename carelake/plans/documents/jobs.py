@@ -10,15 +10,19 @@ from carelake.functions.times import utc_now
 from carelake.operators.joins import upsert
 from carelake.plans.documents.assembly import document_pages, whole_documents
 from carelake.plans.documents.metrics import collection_metrics, metrics_document
-from carelake.plans.documents.sections import LISTS, VISIT_FIELDS
+from carelake.plans.documents.sections import LISTS, VISIT_FIELDS, staged_columns
 from carelake.plans.model.schema import StoredModel
 from carelake.plans.model.study import open_study
 from carelake.sources.layers import Draft, Layer, Release
 from carelake.window import AS_OF, STUDY_WINDOW, StudyWindow
 
 DOCUMENTS = "patient_documents"
+UPDATES = "updated_documents"
 METRICS = "operational_metrics"
 
+# Updates lie beside the collection until they amount to this share of its pages.
+MAX_UPDATE_SHARE = 0.1
+
 # An exported document as its consumers see it: days and times are ISO 8601 text without a zone.
 EXPORT_SCHEMA = """
     _id string,
@@ -82,6 +86,8 @@ def documents_from_landing(
     It holds only the ``lists`` and the ``visit_fields`` that its consumer needs.
     """
     study = open_study(spark, landing_folder, window)
+    if "encounters" in lists:
+        study = study.with_stored_encounters(*staged_columns(visit_fields))
     pages = document_pages(study, window, lists=lists, visit_fields=visit_fields)
     draft = Layer.scratch(spark, "documents").draft()
     _write_pages(draft, pages)
@@ -90,18 +96,26 @@ def documents_from_landing(
 
 def read_documents(spark: SparkSession, document_folder: str) -> DataFrame:
     """The pages of the current collection."""
-    return Layer(spark, document_folder).current()[DOCUMENTS]
+    return _pages_of(Layer(spark, document_folder).current())
 
 
 def upsert_documents(spark: SparkSession, document_folder: str, updates: DataFrame) -> Release:
     """Replace the stored documents that ``updates`` has ids for, insert the new, keep the rest.
 
-    A metrics document is computed anew from the merged collection.
+    A small change rewrites only the updates so far, which readers lay over the collection's files.
+    Once those have grown, both are merged. A metrics document is computed anew either way.
     """
     draft = Layer(spark, document_folder).revise()
-    _write_pages(draft, upsert(draft.base[DOCUMENTS], updates, "_id"))
-    if METRICS in draft.base:
-        metrics = collection_metrics(draft[DOCUMENTS])
+    stored = draft.base
+    pending = upsert(stored[UPDATES], updates, "_id") if UPDATES in stored else updates
+    pending = scratch_table(pending)
+    if pending.count() <= MAX_UPDATE_SHARE * stored[DOCUMENTS].count():
+        draft.carry_over([DOCUMENTS])
+        _write_pages(draft, pending, UPDATES)
+    else:
+        _write_pages(draft, upsert(stored[DOCUMENTS], pending, "_id"))
+    if METRICS in stored:
+        metrics = collection_metrics(_pages_of(draft))
         draft.write(METRICS, metrics.withColumn("migrated_at", utc_now()))
     return draft.publish()
 
@@ -120,10 +134,15 @@ def read_export(spark: SparkSession, export_folder: str) -> DataFrame:
     return Layer(spark, export_folder).current().read(DOCUMENTS, EXPORT_SCHEMA)
 
 
-def _write_pages(draft: Draft, pages: DataFrame) -> None:
+def _pages_of(release: Release) -> DataFrame:
+    pages = release[DOCUMENTS]
+    return upsert(pages, release[UPDATES], "_id") if UPDATES in release else pages
+
+
+def _write_pages(draft: Draft, pages: DataFrame, name: str = DOCUMENTS) -> None:
     # Ids are scattered over all files, so a Bloom filter is what lets a lookup skip row groups.
     index = {
         "parquet.bloom.filter.enabled#_id": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
     }
-    draft.write(DOCUMENTS, pages, **index)
+    draft.write(name, pages, **index)

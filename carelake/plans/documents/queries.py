@@ -92,7 +92,8 @@ def upsert_patient_documents(spark: SparkSession, folder: str) -> DataFrame:
     stored = jobs.documents_from_landing(spark, folder, window=PREVIOUS_WINDOW, **parts)
     study = open_study(spark, folder)
     updates = assembly.document_pages(study, study.window, **parts)
-    pages = jobs.upsert_documents(spark, stored, updates)[DOCUMENTS]
+    jobs.upsert_documents(spark, stored, updates)
+    pages = jobs.read_documents(spark, stored)
     return pages.groupBy(
         *named(patient_source_id="_id"),
         "metadata.data_timeframe",

@@ -12,6 +12,8 @@ from carelake.functions.records import record
 from carelake.functions.times import moment, whole_years
 from carelake.operators.joins import lookup
 from carelake.plans.model.schema import TABLES, Model
+from carelake.plans.model.study import MODEL_NAMES
+from carelake.sources.extracts import LINK_FIELDS
 
 # The patient's columns that ``demographics`` reads. Identity numbers stay out of documents.
 DEMOGRAPHIC_COLUMNS = (
@@ -101,6 +103,16 @@ def encounter_entries(model: Model, fields: Collection[str] = VISIT_FIELDS) -> D
     return _entries(visits, "start_time", _nested(values))
 
 
+def staged_columns(fields: Collection[str]) -> set[str]:
+    """The columns of the encounter extract that ``encounter_entries`` needs for these fields."""
+    staged = {
+        "encounter_source_id": "id",
+        **{name: column for column, name in MODEL_NAMES.items()},
+        **{name: LINK_FIELDS[at] for at, names in DIRECTORY_COLUMNS.items() for name in names},
+    }
+    return {staged.get(VISIT_FIELDS[field], VISIT_FIELDS[field]) for field in (*fields, CLAIM)}
+
+
 def condition_entries(model: Model) -> DataFrame:
     """Lifetime diagnoses; one without a stop is active."""
     timeline = record(start="start_time", end="stop_time", is_active=F.isnull("stop_time"))

@@ -34,7 +34,7 @@ def roll_model(
 def move_model(layer: Layer, study: Study) -> Release:
     """Publish the model of ``study`` as the next release, with a log of every row of either model.
 
-    A surviving row keeps its key, and a new one gets a key above all that its table has ever had,
+    A surviving row keeps its key, and a new one gets a key above all earlier ones of its table,
     so the layers downstream can apply the log. Moving to the same study again changes no row.
     """
     study, draft = study.with_stored_encounters(), layer.revise()

@@ -55,7 +55,8 @@ class Study(Model):
         are named, all others but the id, the patient and the times are null.
         """
         kept = self.kept_encounters
-        wanted = ["id", "patient", "start_time", "stop_time", *columns] if columns else kept.columns
+        chosen = {"id", "patient", "start_time", "stop_time", *(columns or kept.columns)}
+        wanted = [column for column in kept.columns if column in chosen]
         stored = scratch_table(kept.select(*wanted).distinct())
         absent = {
             field.name: F.lit(None).cast(field.dataType) for field in kept.drop(*wanted).schema

@@ -75,13 +75,18 @@ def test_reports_are_the_same_on_paged_documents(spark, awkward, short_pages, re
     assert_same_rows(rows_of(report(DocumentPopulation(short_pages))), expected)
 
 
-def test_an_update_replaces_all_pages_of_a_document(spark, collection, short_pages, tmp_path):
-    Layer(spark, str(tmp_path)).publish({jobs.DOCUMENTS: short_pages})
+@pytest.mark.parametrize("share", [0, 1])
+def test_an_update_replaces_all_pages_of_a_document(
+    spark, collection, short_pages, tmp_path, monkeypatch, share
+):
+    monkeypatch.setattr(jobs, "MAX_UPDATE_SHARE", share)
+    first = Layer(spark, str(tmp_path)).publish({jobs.DOCUMENTS: short_pages})
     update = assembly.find_documents(jobs.read_documents(spark, collection), ["pat0", "nobody"])
     expected = rows_of(update.union(short_pages.where("_id != 'pat0'")))
     for _ in range(2):
         merged = jobs.upsert_documents(spark, str(tmp_path), update)
-        assert rows_of(merged[jobs.DOCUMENTS]) == expected
+        assert rows_of(jobs.read_documents(spark, str(tmp_path))) == expected
+        assert (merged.path(jobs.DOCUMENTS) == first.path(jobs.DOCUMENTS)) == bool(share)
 
 
 def test_every_stored_page_holds_the_totals_of_the_whole_patient(spark, landing):

@@ -122,7 +122,9 @@ def test_alert_limits_must_be_exceeded(spark, landing, excess):
         ("frequent_visitors", "North Clinic", "alert", 51.0),
         ("high_cost_share", None, "critical", 4900 / 60),
     ]
-    assert tuples_of(raised_alerts(population)) == [
+    alerts = raised_alerts(population)
+    assert "North Clinic has extreme utilization (3" in tuples_of(alerts)[0][-1]
+    assert tuples_of(alerts.drop("message")) == [
         ("facility_utilization", "North Clinic", "warning", 3050.0 + excess),
         *(borderline if excess else []),
     ]

@@ -134,7 +134,7 @@ def test_scratch_files_go_to_the_checkpoint_folder_or_else_the_warehouse():
     def session(configured: dict[str, str]) -> SimpleNamespace:
         folders = [None]
         context = SimpleNamespace(
-            getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+            master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
         )
         return SimpleNamespace(sparkContext=context, conf=configured)
 
