@@ -5,9 +5,11 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.sources.files import Folder
+
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -64,6 +66,9 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/carelake-scratch"
         context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or in_warehouse)
+        if _is_local(spark) and not Folder(spark, context.getCheckpointDir()).exists():
+            # On one machine the warehouse defaults to the working directory, maybe read-only.
+            context.setCheckpointDir(SparkFiles.getRootDirectory())
     return context.getCheckpointDir()
 
 
