@@ -70,6 +70,11 @@ class MinHash:
         rest = pairs.drop("text", "other_text").schema.toDDL()
         return pairs.mapInArrow(self._overlaps, f"{rest}, shared bigint, `union` bigint")
 
+    def shingled(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by its full set of ``shingles``."""
+        rest = texts.drop("text").schema.toDDL()
+        return texts.mapInArrow(self._shingled, f"{rest}, shingles array<bigint>")
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted distinct 64-bit shingle hashes of each text, with A to Z lower-cased."""
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
@@ -120,6 +125,11 @@ class MinHash:
                 }
             )
 
+    def _shingled(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            sets = [shingles.view(np.int64) for shingles in self.shingle_sets(batch["text"])]
+            yield batch.drop_columns(["text"]).append_column("shingles", pa.array(sets))
+
     def _overlaps(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", "other_text"):
             texts = pa.concat_arrays([batch["text"], batch["other_text"]]).dictionary_encode()

@@ -6,8 +6,9 @@ the links. Only links that could join two groups are looked for, in three steps:
 1. Documents with equal sets are linked by a fingerprint, and one of them stands for all.
 2. Each set is compared with the most central sets of its band buckets. That connects a group of
    near copies, of any size, with work in proportion to its size.
-3. Buckets that still hold several groups are searched fully, in tiles of bounded size, for links
-   between those groups. No bucket is capped.
+3. Buckets that still hold several groups are searched for links between those groups. Small ones
+   are compared directly. A crowded one, typically the documents around a common passage, is first
+   cut up by prefix filtering on the full sets, which loses no link. Nothing is capped.
 """
 
 from fractions import Fraction
@@ -33,6 +34,7 @@ from carelake.session import scratch_table
 # A candidate is confirmed unless its estimate is this many standard errors below the threshold.
 STANDARD_ERRORS = 5
 CENTRES_PER_SET = 2
+CROWDED_ABOVE = 16
 TILE_SIDE = 1000
 
 
@@ -94,8 +96,9 @@ class _Search:
         members = _bucket_members(sets)
         central = self._confirmed(self._pairs_with_centres(sets, members))
         groups = connected_components(copies.unionByName(central))
-        across = scratch_table(self._confirmed(self._pairs_across(groups, sets, members)))
-        return connected_components(groups.unionByName(across)) if across.count() else groups
+        mergers = connected_components(self._confirmed(self._pairs_across(groups, sets, members)))
+        merged = lookup(groups, mergers.toDF("other", "onward"), "other")
+        return merged.selectExpr("node", "coalesce(onward, other) AS other").unionByName(mergers)
 
     def _pairs_with_centres(self, sets: DataFrame, members: DataFrame) -> DataFrame:
         """A bucket's centre is the member whose buckets are fullest, like a copied original."""
@@ -111,7 +114,8 @@ class _Search:
             .select("set_id", "centre")
             .distinct()
         )
-        signatures = sets.select("set_id", F.struct(KEY, "n_shingles", "bits"))
+        signature = record(KEY, "n_shingles", "bits", group=f"{KEY}.id", most_shared="n_shingles")
+        signatures = sets.select("set_id", signature)
         pairs = lookup(pairs, signatures.toDF("set_id", "one"), "set_id")
         pairs = lookup(pairs, signatures.toDF("centre", "another"), "centre")
 
@@ -120,74 +124,66 @@ class _Search:
         return ranked.where(F.col("rank") <= CENTRES_PER_SET)
 
     def _pairs_across(self, groups: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
-        """Every likely pair of sets that share a bucket but not yet a group, once.
-
-        Members of a bucket's largest group are not compared with each other.
-        """
-        nodes = sets.select("set_id", F.col(KEY).id.alias("node"))
-        labels = lookup(nodes, groups, "node").select(
-            "set_id", F.coalesce("other", "node").alias("group")
-        )
-        labelled = lookup(members, labels, "set_id")
-        mixed = (
-            labelled.groupBy("bucket", "group")
-            .count()
-            .groupBy("bucket")
-            .agg(
-                F.max(F.struct("count", "group")).group.alias("largest"),
-                (F.sum("count") - F.max("count")).alias("outsiders"),
-            )
-            .where(F.col("outsiders") > 0)
+        """Every likely pair of sets that share a bucket but not yet a group."""
+        labelled = lookup(sets.withColumn("node", F.col(KEY).id), groups, "node").select(
+            "set_id", KEY, "n_shingles", "bits", F.coalesce("other", "node").alias("group")
         )
-        unsettled = lookup(lookup(labelled, mixed, "bucket", how="inner"), sets, "set_id")
-        unsettled = scratch_table(unsettled.drop("fingerprint"))
+        unsettled = scratch_table(_in_mixed_buckets(lookup(members, labelled, "set_id")))
+        is_crowded = F.col("bucket_size") > CROWDED_ABOVE
+        small = unsettled.where(~is_crowded).withColumn("most_shared", F.col("n_shingles"))
 
-        def own_block(size: str) -> Column:
-            return F.pmod(F.xxhash64("set_id"), F.ceil(F.col(size) / TILE_SIDE))
+        crowd = scratch_table(unsettled.where(is_crowded).select(labelled.columns).distinct())
+        prefixes = _in_mixed_buckets(self._prefixes(crowd.drop("bits")))
+        refined = lookup(prefixes, crowd.select("set_id", KEY, "bits"), "set_id")
+        return _pairs_in_tiles(scratch_table(small.unionByName(refined))).where(self._may_link())
 
-        def all_blocks(size: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / TILE_SIDE) - 1))
+    def _prefixes(self, sets: DataFrame) -> DataFrame:
+        """A ``bucket`` for each shingle that could be the rarest one that a link's sets share.
 
-        is_outsider = F.col("group") != F.col("largest")
-        member = record(KEY, "group", "n_shingles", "bits", "bands", is_outsider=is_outsider)
-        rows = unsettled.where(is_outsider).select(
-            "bucket",
-            *named(row=own_block("outsiders"), column=all_blocks("bucket_size"), one=member),
-        )
-        columns = unsettled.select(
-            "bucket",
-            *named(row=all_blocks("outsiders"), column=own_block("bucket_size"), another=member),
+        If it is, they have at most ``most_shared`` in common: that shingle and the commoner ones.
+        For the shingles of a widespread passage that is too little, so they make no bucket.
+        """
+        texts = lookup(self._texts, stored_for_join(sets), KEY, how="inner").dropDuplicates([KEY])
+        shingled = scratch_table(self._scheme.shingled(texts.drop(KEY)))
+        rows = shingled.withColumn("bucket", F.explode("shingles")).drop("shingles")
+        common = (
+            rows.groupBy("bucket")
+            .agg(*named(holders=F.count("*"), smallest=F.min("n_shingles")))
+            .where(F.col("holders") > 1)
         )
-        in_one_direction = F.expr("NOT another.is_outsider OR one.group > another.group")
-        first_bucket = F.get(F.array_intersect("one.bands", "another.bands"), 0)
-        return rows.join(columns, ["bucket", "row", "column"]).where(
-            F.when(in_one_direction & self._may_link(), first_bucket == F.col("bucket"))
+        commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "bucket")
+        most_shared, size = F.col("most_shared"), F.col("n_shingles")
+        least_union = size + F.greatest(F.col("smallest") - most_shared, F.lit(0))
+        return scratch_table(
+            lookup(rows, common, "bucket", how="inner")
+            .withColumn("most_shared", F.row_number().over(commonest_first).cast("bigint"))
+            .where(self._reaches(most_shared, least_union))
+            .drop("holders", "smallest")
         )
 
     def _estimate(self) -> Column:
         return self._scheme.estimate("one.bits", "another.bits")
 
     def _may_link(self) -> Column:
-        sizes = ("one.n_shingles", "another.n_shingles")
-        return self._reaches(F.least(*sizes), F.greatest(*sizes)) & (
-            self._estimate() >= self._least_estimate
-        )
+        shared = F.least("one.most_shared", "another.most_shared")
+        union = F.col("one.n_shingles") + F.col("another.n_shingles") - shared
+        return self._reaches(shared, union) & (self._estimate() >= self._least_estimate)
 
     def _reaches(self, part: Column, whole: Column) -> Column:
         return part * self._threshold.denominator >= whole * self._threshold.numerator
 
     def _confirmed(self, candidates: DataFrame) -> DataFrame:
-        """The links among pairs ``(one, another)``. Only the texts of those pairs are shuffled."""
-        pairs = scratch_table(candidates.select(*named(one=f"one.{KEY}", another=f"another.{KEY}")))
+        """Links between the groups of ``one`` and ``another``. No other texts are shuffled."""
+        ends = named(one=f"one.{KEY}", another=f"another.{KEY}")
+        groups = named(node="one.group", other="another.group")
+        pairs = scratch_table(candidates.select(*ends, *groups).distinct())
         wanted = stored_for_join(
             pairs.select(F.explode(F.array("one", "another")).alias(KEY)).distinct()
         )
         texts = scratch_table(keep_matching(self._texts, wanted, KEY).dropDuplicates([KEY]))
         pairs = lookup(pairs, texts.toDF("one", "text"), "one")
         pairs = lookup(pairs, texts.toDF("another", "other_text"), "another")
-        overlaps = self._scheme.overlaps(
-            pairs.select(*named(node="one.id", other="another.id"), "text", "other_text")
-        )
+        overlaps = self._scheme.overlaps(pairs.drop("one", "another"))
         is_link = self._reaches(F.col("shared"), F.col("union"))
         return overlaps.where(is_link).select("node", "other")
 
@@ -199,3 +195,42 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     return scratch_table(
         lookup(bands, sizes.where(F.col("bucket_size") > 1), "bucket", how="inner")
     )
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several groups, and which lie outside the largest of them."""
+    mixed = (
+        members.groupBy("bucket", "group")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            *named(
+                bucket_size=F.sum("count"),
+                outsiders=F.sum("count") - F.max("count"),
+                largest=F.max(F.struct("count", "group")).group,
+            )
+        )
+        .where(F.col("outsiders") > 0)
+    )
+    joined = lookup(members.drop("bucket_size"), mixed, "bucket", how="inner")
+    return joined.withColumn("is_outsider", F.col("group") != F.col("largest"))
+
+
+def _pairs_in_tiles(members: DataFrame) -> DataFrame:
+    """Meet each outsider with the other groups of its bucket, in tiles that bound a task's work."""
+
+    def own_block(size: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), F.ceil(F.col(size) / TILE_SIDE))
+
+    def all_blocks(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / TILE_SIDE) - 1))
+
+    member = F.struct(KEY, "group", "n_shingles", "most_shared", "bits", "is_outsider")
+    rows = named(row=own_block("outsiders"), column=all_blocks("bucket_size"), one=member)
+    columns = named(row=all_blocks("outsiders"), column=own_block("bucket_size"), another=member)
+    return (
+        members.where("is_outsider")
+        .select("bucket", *rows)
+        .join(members.select("bucket", *columns), ["bucket", "row", "column"])
+        .where("NOT another.is_outsider OR one.group > another.group")
+    )

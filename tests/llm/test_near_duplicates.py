@@ -56,8 +56,9 @@ def hard_corpus() -> list[dict]:
     return list(map(doc, rng.sample(range(1000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("centres", [0, 2])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, centres):
+@pytest.mark.parametrize(("centres", "crowded_above"), [(0, 0), (0, 1000), (2, 16)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, centres, crowded_above):
+    monkeypatch.setattr(near_duplicates, "CROWDED_ABOVE", crowded_above)
     monkeypatch.setattr(near_duplicates, "TILE_SIDE", 16)
     monkeypatch.setattr(near_duplicates, "CENTRES_PER_SET", centres)
     rows = [*hard_corpus(), *odd_documents()]
