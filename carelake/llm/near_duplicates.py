@@ -65,10 +65,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``mark_near_duplicates`` keeps, unchanged; of repeated rows, one stays."""
     texts = docs.select(row_key("text").alias(KEY), text_or_empty().alias("text"))
-    groups = _Search(texts, scheme, threshold).groups(scratch_table(scheme.sign(texts)))
+    signed = scratch_table(scheme.sign(texts))
+    groups = _Search(texts, scheme, threshold).groups(signed)
+
     key = free_name(docs, "key")
     dropped = stored_for_join(groups.select(F.col("node").alias(key)))
     kept = docs.join(dropped, F.col("doc_id") == F.col(key), "left_anti")
+    # Only repeated rows, which no id tells apart, make it necessary to shuffle the texts.
+    if not signed.groupBy(KEY).count().where(F.col("count") > 1).count():
+        return kept
     return kept.withColumn(key, row_key("text")).dropDuplicates([key]).drop(key)
 
 
