@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
@@ -14,6 +14,10 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from carelake.definitions import query_sql, with_views
 
+# How far floating-point values may differ. Distances go through two different formulas.
+ROUNDING = 1e-12
+TOLERANCES = {"facility_access": 1e-9}
+
 
 def sql_rows(select: str, folder: str) -> list[dict[str, Any]]:
     """The result of a ``SELECT`` over a landing folder's tables and the shared views."""
@@ -30,11 +34,11 @@ def tuples_of(table: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows_of(table.select(*columns or "*"))]
 
 
-def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
+def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float = ROUNDING) -> None:
     """Equal as multisets; only floating-point values may differ, in their last digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows, but {len(expected)} expected"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert _close(got, wanted), f"{got} differs from {wanted}"
+        assert _close(got, wanted, tolerance), f"{got} differs from {wanted}"
 
 
 def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:
@@ -43,6 +47,8 @@ def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:
     That key is the first column, or the second and then unique within the first.
     """
     columns, expected = _run(query_sql(query), folder)
+    # The keys in a change log are as arbitrary, and have tests of their own.
+    result = result.drop("old_key", "new_key")
     actual = rows_of(result)
     generated = [name for name in result.columns[:2] if name not in columns]
     if len(generated) == 1 and result.drop(*generated).columns == columns:
@@ -51,7 +57,7 @@ def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:
         assert len(set(keys)) == len(keys), "the key is not unique"
     else:
         assert result.columns == columns, f"{result.columns} differs from {columns}"
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, expected, TOLERANCES.get(query, ROUNDING))
 
 
 def plan_of(result: DataFrame) -> str:
@@ -99,13 +105,14 @@ def _sort_key(value: Any) -> tuple:
     return 0, value
 
 
-def _close(got: Any, wanted: Any) -> bool:
+def _close(got: Any, wanted: Any, tolerance: float) -> bool:
+    close = partial(_close, tolerance=tolerance)
     if type(got) is not type(wanted):
         return False
     if isinstance(got, float):
-        return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12)
+        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(got, dict):
-        return list(got) == list(wanted) and all(_close(got[key], wanted[key]) for key in got)
+        return list(got) == list(wanted) and all(close(got[key], wanted[key]) for key in got)
     if isinstance(got, list):
-        return len(got) == len(wanted) and all(map(_close, got, wanted))
+        return len(got) == len(wanted) and all(map(close, got, wanted))
     return got == wanted

@@ -61,10 +61,8 @@ def test_only_queries_with_tests_of_their_own_lack_a_definition():
         "approx_claim_percentiles",
         "approx_facility_patients",
         "comorbidity_patterns",
-        "facility_access",
         "forecast_facility_demand",
         "patient_document_pages",
         "patient_segments",
         "predict_readmission",
-        "roll_model_forward",
     }
