@@ -2,11 +2,13 @@
 
 import hashlib
 import os
+from codecs import charmap_decode
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import chain, count, islice
 from pathlib import Path
+from struct import pack
 from typing import Self
 
 import numpy as np
@@ -23,7 +25,8 @@ ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of this many words of up to this many bytes: about 100 MB at most.
 MAX_REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_BYTES = 32
-WORDS_PER_CALL = 256
+
+WORD_ENDS = ",.;:!?\n"
 
 
 @dataclass(frozen=True)
@@ -74,50 +77,55 @@ class _WordEncoder:
     """Gives the same ids several times faster by tokenizing each distinct word only once."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._remembered: dict[bytes, bytes] = {}
-        # A byte-level vocabulary spells each byte as one character.
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # A byte-level vocabulary spells each byte as itself if it prints, else as a spare letter.
+        alphabet = set(pre_tokenizers.ByteLevel.alphabet())
+        spare = map(chr, count(256))
+        self._spelling = "".join(c if c in alphabet else next(spare) for c in map(chr, range(256)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = bytes_of(texts)
-        # A space starts a new token if a character beside it is certainly no white space.
-        is_ink = (data > 0x20) & (data < 0x7F)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (data[1:-1] == 0x20) & (is_ink[:-2] | is_ink[2:])
+        is_cut = _certain_token_starts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        word_ids = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
-        is_new = ~word_ids.astype(bool)
-        word_ids[is_new] = self._learn(distinct[is_new])
-        ids, word_offsets = bytes_of(pa.array(word_ids, pa.large_binary()).take(words.indices))
-        return ids.view(ID_TYPE), word_offsets[cuts.searchsorted(text_offsets)] // ID_TYPE.itemsize
-
-    def _learn(self, words: np.ndarray) -> np.ndarray:
-        """The packed ids of each word. The tokens' lengths tell where one word's ids end."""
-        encoded = self._tokenizer.encode_batch_fast(
-            list(map(list, batched(map(bytes.decode, words), WORDS_PER_CALL))),
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), ID_TYPE)
-        lengths = np.fromiter(map(len, words), np.int64)
-        firsts = offsets_of(self._token_bytes[ids]).searchsorted(offsets_of(lengths))
-        packed = cut_bytes(ids, firsts * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
-
         if len(self._remembered) > MAX_REMEMBERED_WORDS:
             # Frequent words were met first, so the later half is the one to forget.
             self._remembered = dict(islice(self._remembered.items(), MAX_REMEMBERED_WORDS // 2))
-        is_short = lengths <= MAX_REMEMBERED_BYTES
-        self._remembered.update(zip(words[is_short], packed[is_short]))
+        words, known = cut_bytes(data, cuts).dictionary_encode(), self._remembered.get
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        word_ids = pa.array(
+            [known(word) or self._learn(word) for word in distinct], pa.large_binary()
+        )
+        ids, word_offsets = bytes_of(word_ids.take(words.indices))
+        return ids.view(ID_TYPE), word_offsets[cuts.searchsorted(text_offsets)] // ID_TYPE.itemsize
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if text.removeprefix(" ").isalpha():
+            # The pre-tokenizer would leave such a word whole, and it costs more than the merges.
+            spelled, _ = charmap_decode(word, "strict", self._spelling)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = pack(f"<{len(ids)}I", *ids)
+        if len(word) <= MAX_REMEMBERED_BYTES:
+            self._remembered[word] = packed
         return packed
 
 
+def _certain_token_starts(data: np.ndarray) -> np.ndarray:
+    """A space beside a visible ASCII character, and ``WORD_ENDS`` after an ASCII letter."""
+    is_visible = (data > 0x20) & (data < 0x7F)
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_word_end = np.logical_or.reduce([data == code for code in WORD_ENDS.encode()])
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-2] = (data[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:])
+    is_start[1:-1] |= is_letter[:-1] & is_word_end[1:]
+    return is_start
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> _TextEncoder | _WordEncoder:
     # Spark gives each task one core.
@@ -129,7 +137,7 @@ def _encoder(definition: str) -> _TextEncoder | _WordEncoder:
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach across the space before a word, as in plain byte-level BPE."""
+    """Whether no token can reach across the border of a word, as in plain byte-level BPE."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -137,7 +145,6 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(token.content.isascii() and " " not in token.content for token in added)
-        and not any(token.lstrip or token.rstrip for token in added)
+        and all(set(token.content).isdisjoint(f" {WORD_ENDS}") for token in added)
+        and not any(token.lstrip or token.rstrip or token.content.isalpha() for token in added)
     )
