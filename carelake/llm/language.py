@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.corpus import free_name
@@ -12,6 +12,7 @@ from carelake.llm.workers import ship_library
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
+PASSAGES_PER_TEXT = 6
 
 # A long text soon becomes its own best dictionary, so it is compressed in blocks of this size.
 BLOCK_BYTES = 1024
@@ -36,33 +37,27 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang``, from a bounded sample of its texts.
 
-    The sample is one passage of up to ``passage_length`` characters from each of at most
-    ``passages`` distinct texts per language, all chosen by hash, so reruns agree. Rows without a
-    language or without a letter teach nothing, and copies of a text count once. More than
-    ``MAX_LANGUAGES`` languages are an error, which bounds the size of the model.
+    The sample is at most ``passages`` passages of ``passage_length`` characters per language. Every
+    text offers a few from along its length, each passage hashes to a slot, and a slot keeps its
+    smallest hash. So reruns agree, copies count once, and a frequent language is spread over all
+    tasks. Rows without a language or without a letter teach nothing. More than ``MAX_LANGUAGES``
+    languages are an error, which bounds the size of the model.
     """
-    labelled = docs.where(F.isnotnull("lang") & _has_letter(F.col("text"))).select(
-        F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw")
+    length = F.length("text")
+    stride = F.greatest(F.ceil(length / PASSAGES_PER_TEXT), F.lit(passage_length)).cast("int")
+    sample = (
+        docs.where(F.isnotnull("lang") & _has_letter(F.col("text")))
+        .select("lang", "text", F.explode(F.sequence(F.lit(1), length, stride)).alias("start"))
+        .select("lang", F.substr("text", "start", F.lit(passage_length)).alias("passage"))
+        .groupBy(F.col("lang").cast("string"), F.pmod(F.hash("passage"), F.lit(passages)))
+        .agg(F.min(F.struct(F.xxhash64("passage"), "passage")).passage)
+        .take(MAX_LANGUAGES * passages + 1)
     )
-    # A rank limit is applied in each task first, so a frequent language shuffles few rows.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = labelled.select("lang", "draw").distinct().withColumn("rank", rank)
-    last_draws = sample.where(F.col("rank") <= passages).groupBy("lang").agg(F.max("draw"))
-    last_draws = last_draws.take(MAX_LANGUAGES + 1)
-    if len(last_draws) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column holds more than {MAX_LANGUAGES} languages.")
-    if not last_draws:
-        return {}
-
-    last_draw = F.create_map(
-        *(F.lit(value) for pair in last_draws for value in pair)
-    )[F.col("lang")]
-    start = F.pmod("draw", F.greatest(F.length("text") - passage_length + 1, F.lit(1)))
-    passage = F.substr("text", start.cast("int") + 1, F.lit(passage_length))
-    chosen = labelled.where(F.col("draw") <= last_draw).select("lang", "draw", passage).distinct()
     contents: dict[str, list[str]] = {}
-    for lang, _, text in sorted(chosen.collect()):
-        contents.setdefault(lang, []).append(text)
+    for lang, _, passage in sorted(sample):
+        contents.setdefault(lang, []).append(passage)
+    if len(contents) > MAX_LANGUAGES:
+        raise ValueError(f"The lang column holds more than {MAX_LANGUAGES} languages.")
     return {lang: _letters_of(" ".join(texts).encode()) for lang, texts in contents.items()}
 
 
