@@ -17,6 +17,9 @@ PASSAGES_PER_TEXT = 6
 # A long text soon becomes its own best dictionary, so it is compressed in blocks of this size.
 BLOCK_BYTES = 1024
 
+# Zstandard stores a few words as they are, whatever the dictionary. This makes it try.
+PADDING = bytes(32)
+
 BLANK_NON_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 
 # Short matches carry the signal, and headers would only dilute it.
@@ -109,7 +112,7 @@ def _best_fits(batches: Iterator[pa.Array], contents: Sequence[bytes]) -> Iterat
     compressors = [_compressor(content) for content in (*contents, b"")]
 
     def best_fit(raw: bytes) -> tuple[int, float]:
-        text = _letters_of(raw)
+        text = _letters_of(raw) + PADDING
         blocks = [text[at : at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)]
         sizes = [sum(map(len, map(each.compress, blocks))) for each in compressors]
         best = sizes.index(min(sizes[:-1]))
