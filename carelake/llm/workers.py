@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +20,18 @@ LIBRARY_ARCHIVE = "carelake-library.zip"
 # Working arrays are some ten times as large as their text, so tasks take this much at a time.
 TEXT_BYTES_AT_ONCE = 4 << 20
 
+_SHIPPING = Lock()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, so that it need not be installed there."""
     context, package = spark.sparkContext, Path(carelake.__file__).parent
-    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = scratch_folder(spark, "library")
-    Folder(spark, folder).create(LIBRARY_ARCHIVE, packed.getvalue())
-    context.addPyFile(f"{folder}/{LIBRARY_ARCHIVE}")
+    with _SHIPPING:
+        # A library that runs from an archive has been sent along with the job.
+        if package.is_dir() and not any(f.endswith(LIBRARY_ARCHIVE) for f in context.listFiles):
+            folder = scratch_folder(spark, "library")
+            Folder(spark, folder).create(LIBRARY_ARCHIVE, _zipped(package))
+            context.addPyFile(f"{folder}/{LIBRARY_ARCHIVE}")
 
 
 def text_slices(*columns: pa.Array) -> Iterator[slice]:
@@ -64,3 +64,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``bytes_of``: a view of ``data`` as one binary per pair of offsets."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _zipped(package: Path) -> bytes:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    return packed.getvalue()
