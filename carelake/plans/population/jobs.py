@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.numbers import or_zero
 from carelake.functions.times import utc_now
-from carelake.operators.joins import union_all, upsert
+from carelake.operators.joins import union_all
 from carelake.plans.population import conditions, facilities, patients
 from carelake.plans.population.views import PATIENT, stored_population
 from carelake.sources.layers import Layer, Release
@@ -66,7 +66,7 @@ def publish_population_analytics(
         )
         if draft.base is None:
             return summary
-        return upsert(draft.base[SUMMARIES], summary, "summary_id")
+        return draft.base[SUMMARIES].where(F.col("summary_id") != summary_id).unionByName(summary)
 
     draft.write_all(
         {
