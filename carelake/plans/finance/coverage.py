@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.records import named
-from carelake.operators.joins import lookup
+from carelake.operators.joins import lookup, union_all
 from carelake.plans.model.study import Study
 from carelake.window import AS_OF
 
@@ -20,22 +20,17 @@ def coverage_gaps(study: Study, last_year: int = AS_OF.year) -> DataFrame:
     """
     start, end = F.col("start_year").cast("bigint"), F.col("end_year").cast("bigint")
     payers = study.select("payers", "payer_id", "payer_name")
-    spans = study.select("payer_transitions", any_patient=True).where(
-        start <= F.coalesce(end, start)
+    reach = F.when(F.col("payer_name") != NO_INSURANCE, F.coalesce(end, F.lit(last_year)))
+    spans = (
+        lookup(study.select("payer_transitions", any_patient=True), payers, "payer_id")
+        .where(start <= F.coalesce(end, start))
+        .select("patient_id", *named(year=start, reach=reach))
+    )
+    encounters = study.kept_encounters.select(
+        *named(patient_id="patient", year=F.year("start_time"), seen=F.lit(True))
     )
-    insures = F.col("payer_name") != NO_INSURANCE
     starts = (
-        lookup(spans, payers, "payer_id")
-        .select(
-            "patient_id",
-            *named(year=start, reach=F.when(insures, F.coalesce(end, F.lit(last_year)))),
-        )
-        .unionByName(
-            study.kept_encounters.selectExpr(
-                "patient AS patient_id", "year(start_time) AS year", "1 AS seen"
-            ),
-            allowMissingColumns=True,
-        )
+        union_all([spans, encounters])
         .groupBy("patient_id", "year")
         .agg(*named(reach=F.max("reach"), seen=F.max("seen")))
     )
@@ -43,16 +38,15 @@ def coverage_gaps(study: Study, last_year: int = AS_OF.year) -> DataFrame:
     timelines = (
         starts.groupBy("patient_id")
         .agg(*named(first=F.min("year"), spans=F.collect_list(insured), seen=F.max("seen")))
-        .where(F.isnotnull("seen"))
+        .where("seen")
         .join(study.select("patients", "patient_id", "deathdate", any_patient=True), "patient_id")
         .withColumn("last", F.least(F.year("deathdate"), F.lit(last_year)).cast("bigint"))
     )
 
     # A gap ends where a span starts, so the end of the observation is given a span of its own.
     closing = F.struct(*named(year=F.col("last") + 1, reach=F.col("last") + 1))
-    earlier = Window.partitionBy("patient_id").orderBy("year").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    by_year = Window.partitionBy("patient_id").orderBy("year")
+    earlier = by_year.rowsBetween(Window.unboundedPreceding, -1)
     gaps = timelines.select("*", F.inline(F.array_append("spans", closing))).select(
         *named(
             patient_source_id="patient_id",

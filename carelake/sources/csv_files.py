@@ -57,10 +57,15 @@ def read_extract(spark: SparkSession, folder: str, name: str, multiline: bool =
         ),
         F.count_if(line.rlike(ONLY_SPACES)),
     ).first()
-    if odd and odd == well_formed and odd % 2 == 0 and min(opening, closing) >= odd / 2:
+    paired_off = odd == well_formed and odd % 2 == 0 and min(opening, closing) >= odd / 2
+    if name in MODEL_EXTRACTS:
+        if opening and closing and well_formed > 1 and not paired_off:
+            raise ValueError(f"{path} has stray quotes and quoted line breaks; set multiline.")
+    else:
+        # These promise a record per line, so a line that could open or close a field is a stray.
+        paired_off = paired_off and opening + closing == odd
+    if odd and paired_off:
         return reader.csv(path, multiLine=True)
-    if opening and closing and well_formed > 1 and name in MODEL_EXTRACTS:
-        raise ValueError(f"{path} has stray quotes and quoted line breaks; name it as multiline.")
     if not blank:
         return reader.csv(path)
     # Line by line, Spark takes a line of spaces for an empty one, although it holds a value.
