@@ -18,7 +18,8 @@ used AS (
     SELECT
         facility, weekday, hour_of_day,
         count(*) FILTER (start_time >= tick) AS arrivals,
-        sum(date_sub('second', greatest(start_time, tick), least(until, tick + INTERVAL 1 HOUR))) AS occupied
+        sum(date_sub('second', greatest(start_time, tick), least(until, tick + INTERVAL 1 HOUR)))
+            AS occupied
     FROM hours JOIN clock USING (tick)
     GROUP BY ALL
 )

@@ -13,7 +13,8 @@ FROM (
     UNION ALL BY NAME SELECT 'Organization' AS resource_type, id FROM organizations
     UNION ALL BY NAME SELECT 'Practitioner' AS resource_type, id FROM providers
     UNION ALL BY NAME
-    SELECT 'Encounter' AS resource_type, *, if(stop_time IS NULL, 'in-progress', 'finished') AS status
+    SELECT 'Encounter' AS resource_type, *,
+        if(stop_time IS NULL, 'in-progress', 'finished') AS status
     FROM visits
     UNION ALL BY NAME
     SELECT 'Condition' AS resource_type, *, if(stop_time IS NULL, 'active', 'resolved') AS status

@@ -6,7 +6,10 @@ WITH spans AS (
 ),
 first_years AS (
     SELECT patient, min(start_year) AS first_year
-    FROM (SELECT patient, start_year FROM spans UNION SELECT patient, year(start_time) FROM kept_encounters)
+    FROM (
+        SELECT patient, start_year FROM spans
+        UNION SELECT patient, year(start_time) FROM kept_encounters
+    )
     GROUP BY patient
 ),
 observed AS (

@@ -7,9 +7,11 @@ SELECT
     r.code,
     r.description
 FROM (
-    SELECT 'observations', patient, encounter, date, NULL, code, description FROM staged_observations
+    SELECT 'observations', patient, encounter, date, NULL, code, description
+    FROM staged_observations
     UNION ALL
-    SELECT 'immunizations', patient, encounter, date, NULL, code, description FROM staged_immunizations
+    SELECT 'immunizations', patient, encounter, date, NULL, code, description
+    FROM staged_immunizations
     UNION ALL
     SELECT 'allergies', patient, encounter, start, stop, code, description FROM staged_allergies
     UNION ALL
