@@ -1,5 +1,6 @@
 """Line dedup against exact counts of sites."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.llm import definitions
@@ -15,6 +16,8 @@ from tests.llm.corpus import (
     with_clashes,
 )
 
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
+
 
 def test_lines_go_by_their_spread_and_not_their_frequency(spark):
     rows = [

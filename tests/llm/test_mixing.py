@@ -19,6 +19,8 @@ from tests.llm.corpus import (
     words_of,
 )
 
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
+
 
 @pytest.fixture(scope="module")
 def four_sources(spark):

@@ -60,6 +60,7 @@ def hard_corpus() -> list[dict]:
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, centres, crowded_above):
     monkeypatch.setattr(near_duplicates, "CROWDED_ABOVE", crowded_above)
     monkeypatch.setattr(near_duplicates, "TILE_SIDE", 16)
+    monkeypatch.setattr("carelake.llm.corpus.MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(near_duplicates, "CENTRES_PER_SET", centres)
     rows = [*hard_corpus(), *odd_documents()]
     sets = [(row["doc_id"], shingles(row["text"])) for row in rows if row["doc_id"] is not None]

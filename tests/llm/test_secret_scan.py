@@ -22,6 +22,8 @@ from tests.llm.corpus import (
     with_clashes,
 )
 
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
+
 ASSIGNMENT = (
     r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 )

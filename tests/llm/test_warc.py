@@ -13,6 +13,7 @@ import zstandard
 from carelake.llm import queries
 from carelake.llm.warc import archived_pages, read_archives, write_archives
 from carelake.llm.warc_format import read_records, write_frames
+from carelake.session import scratch_table
 from tests.comparison import tuples_of
 from tests.llm.corpus import prose, stored_rows, table, with_clashes
 
@@ -69,6 +70,17 @@ def test_small_payloads_and_no_pages(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "none")).isEmpty()
 
 
+def test_tasks_that_run_twice_write_each_record_once(spark, tmp_path, monkeypatch):
+    def after_a_lost_attempt(files):
+        files.collect()
+        return scratch_table(files)
+
+    monkeypatch.setattr("carelake.llm.warc.scratch_table", after_a_lost_attempt)
+    rows = table(spark, [{"page_id": n, "html": prose(n)} for n in range(30)], SCHEMA)
+    write_archives(rows, f"{tmp_path}/archives")
+    assert read_archives(spark, f"{tmp_path}/archives").count() == 30
+
+
 def test_records_need_the_dictionary_of_the_leading_frame():
     blocks, sink = [prose(n).encode() for n in range(300)], io.BytesIO()
     write_frames(map(record, blocks), sink, level=3)
