@@ -21,6 +21,9 @@ from carelake.session import scratch_table
 BINS_PER_DOUBLING = 16
 REWEIGHTED_SHARE = 0.975
 
+# Up to this many values of models, some 40 MB, are sent to the points, which then never move.
+MAX_BROADCAST_VALUES = 5_000_000
+
 
 def fit_mcd(
     points: DataFrame, features: Sequence[str], support: float = 0.75, tolerance: float = 0.02
@@ -38,15 +41,21 @@ def fit_mcd(
     )
     medians = points.groupBy("group").agg(*(F.median(name).alias(name) for name in features))
     models = scratch_table(plain.unionByName(moments.sphere(medians, "group", "'median' AS start")))
+    is_small = models.count() * len(models.columns) <= MAX_BROADCAST_VALUES
+
+    def with_models(table: DataFrame) -> DataFrame:
+        # A merge join is the kind whose hot groups adaptive execution splits.
+        return lookup(points, table.hint("broadcast" if is_small else "merge"), "group")
+
     while True:
-        models = scratch_table(_concentrate(points, models, moments, support))
+        models = scratch_table(_concentrate(with_models(models), moments, support))
         if not models.where(F.col("earlier") - F.col("log_det") > tolerance).count():
             break
 
     rank = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start"))
     best = scratch_table(models.withColumn("rank", rank).where(F.col("rank") == 1))
     limit = chi_squared_quantile(REWEIGHTED_SHARE, len(features))
-    inliers = lookup(points, best, "group").where(squared_distance(features) <= limit)
+    inliers = with_models(best).where(squared_distance(features) <= limit)
     refitted = inliers.groupBy("group").agg(*moments.sums())
     return scratch_table(moments.model(refitted, REWEIGHTED_SHARE, "group"))
 
@@ -71,20 +80,16 @@ def chi_squared_quantile(share: float, degrees: int) -> float:
     return high
 
 
-def _concentrate(
-    points: DataFrame, models: DataFrame, moments: "_Moments", support: float
-) -> DataFrame:
-    """Refit each model on the ``support`` share of its group's points that is nearest to it.
+def _concentrate(points: DataFrame, moments: "_Moments", support: float) -> DataFrame:
+    """Refit each model on the ``support`` share of its joined ``points`` that is nearest to it.
 
     Instead of sorting a group, each task sums its points into narrow bins of distance. The nearest
     bins count in full, and the one on the border with the fraction that completes the share.
     """
     distance_bin = F.floor(F.log2(1 + squared_distance(moments.features)) * BINS_PER_DOUBLING)
-    bins = (
-        lookup(points, models, "group", how="inner")
-        .groupBy("group", "start", F.col("log_det").alias("earlier"), distance_bin.alias("bin"))
-        .agg(*moments.sums())
-    )
+    bins = points.groupBy(
+        "group", "start", F.col("log_det").alias("earlier"), distance_bin.alias("bin")
+    ).agg(*moments.sums())
     model = Window.partitionBy("group", "start")
     nearer = F.sum("n").over(model.orderBy("bin")) - F.col("n")
     weight = F.least((support * F.sum("n").over(model) - nearer) / F.col("n"), F.lit(1.0))

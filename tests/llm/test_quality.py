@@ -19,6 +19,8 @@ from tests.llm.corpus import (
     words_of,
 )
 
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
+
 
 def plain_counts(text: str | None) -> tuple[int, ...]:
     words = words_of(text)
@@ -37,7 +39,8 @@ def test_chi_squared_quantiles_match_the_tables():
     assert chi_squared_quantile(0.975, 7) == pytest.approx(16.0128, abs=1e-4)
 
 
-def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
+def test_a_fifth_of_outliers_does_not_move_the_estimate(spark, monkeypatch):
+    monkeypatch.setattr("carelake.llm.robust_covariance.MAX_BROADCAST_VALUES", 0)
     rng = np.random.default_rng(0)
     covariance = np.array([[100, 60, 0], [60, 100, -30], [0, -30, 50]])
     centres, rows = {"one": [0, 0, 0], "another": [200, -50, 10]}, []
