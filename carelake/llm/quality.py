@@ -1,5 +1,7 @@
 """Reject documents whose statistics are far from what is usual in their language and source."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,16 +87,17 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     one. ``n_repeat_words`` lie in a window of three words that the text has more than once.
     """
     text, words, lines = text_or_empty(), F.col("_words"), F.col("_lines")
-    windows = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, at: record(words=F.concat_ws(" ", word, words[at + 1], words[at + 2]), at=at),
-    )
     split = texts.withColumns(
         {
             "_words": F.regexp_extract_all(text, F.lit(WORD), 0),
             "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         }
-    ).withColumn("_windows", F.sort_array(windows))
+    )
+    # Sorting numbers is cheap, so only the few windows whose hash repeats are sorted as text.
+    suspects = _beside_an_equal(F.col("_hashes"), lambda hashed: F.shiftright(hashed, 32))
+    windows = F.transform(suspects, lambda hashed: _window(words, hashed.bitwiseAND(2**31 - 1)))
+    split = split.withColumn("_hashes", F.sort_array(_hashed_windows(words)))
+    split = split.withColumn("_windows", F.sort_array(windows))
 
     counts = {
         "n_words": F.size(words),
@@ -109,13 +112,31 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     return split.select(*texts.columns, *named(**{k: v.cast("bigint") for k, v in counts.items()}))
 
 
-def _words_in_repeats(ordered: Column) -> Column:
-    """Sorted, equal windows lie side by side, so even the longest text costs only one sort."""
-    repeated = F.filter(
-        ordered,
-        lambda window, i: (window.words == F.get(ordered, i - 1).words)
-        | (window.words == F.get(ordered, i + 1).words),
-    )
+def _hashed_windows(words: Column) -> Column:
+    """For each window of three words, a number with its hash above its position."""
+
+    def hashed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[at + 1], words[at + 2]).cast("bigint"), 32) + at
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hashed)
+
+
+def _window(words: Column, at: Column) -> Column:
+    return record(words=F.concat_ws(" ", words[at], words[at + 1], words[at + 2]), at=at)
+
+
+def _beside_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array whose key occurs more than once."""
+
+    def repeats(element: Column, i: Column) -> Column:
+        own = key(element)
+        return (own == key(F.get(ordered, i - 1))) | (own == key(F.get(ordered, i + 1)))
+
+    return F.filter(ordered, repeats)
+
+
+def _words_in_repeats(windows: Column) -> Column:
+    repeated = _beside_an_equal(windows, lambda window: window.words)
     places = F.transform(repeated, lambda window: F.array(window.at, window.at + 1, window.at + 2))
     return F.size(F.array_distinct(F.flatten(places)))
 
