@@ -5,8 +5,9 @@ import os
 from codecs import charmap_decode
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain, count, islice
+from operator import or_
 from pathlib import Path
 from struct import pack
 from typing import Self
@@ -26,7 +27,7 @@ ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_BYTES = 32
 
-WORD_ENDS = ",.;:!?\n"
+WORD_ENDS = ",.;:!?"
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,8 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer, self._model = tokenizer, tokenizer.model
         self._remembered: dict[bytes, bytes] = {}
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._added_initials = {token.content.encode()[0] for token in added}
         # A byte-level vocabulary spells each byte as itself if it prints, else as a spare letter.
         alphabet = set(pre_tokenizers.ByteLevel.alphabet())
         spare = map(chr, count(256))
@@ -86,7 +89,9 @@ class _WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = bytes_of(texts)
-        is_cut = _certain_token_starts(data)
+        is_cut = _certain_token_starts(data, self._added_initials)
+        # What follows a text's last byte belongs to the next text and proves nothing.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -115,14 +120,27 @@ class _WordEncoder:
         return packed
 
 
-def _certain_token_starts(data: np.ndarray) -> np.ndarray:
-    """A space beside a visible ASCII character, and ``WORD_ENDS`` after an ASCII letter."""
-    is_visible = (data > 0x20) & (data < 0x7F)
+def _certain_token_starts(data: np.ndarray, added_initials: set[int]) -> np.ndarray:
+    """Where UTF-8 bytes can be cut without changing an id.
+
+    That is before a space or line feed beside a visible character, after a line feed that one
+    follows, and before the ``WORD_ENDS`` that follow an ASCII letter.
+    """
+    # No character of two bytes from U+00C0 up is white space.
+    opens_pair = data - 0xC3 < 0x1D
+    is_visible = (data - 0x21 < 0x5E) | opens_pair
+    is_visible[1:] |= opens_pair[:-1]
+    for code in added_initials:
+        # The text before an added token is tokenized as if it ended there.
+        is_visible &= data != code
+    is_line_feed = data == 0x0A
+    is_gap = (data == 0x20) | is_line_feed
     is_letter = (data | 0x20) - ord("a") < 26
-    is_word_end = np.logical_or.reduce([data == code for code in WORD_ENDS.encode()])
+    is_word_end = reduce(or_, (data == code for code in WORD_ENDS.encode()))
+
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-2] = (data[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:])
-    is_start[1:-1] |= is_letter[:-1] & is_word_end[1:]
+    is_start[1:-2] = is_gap[1:-1] & (is_visible[:-2] | is_visible[2:])
+    is_start[1:-1] |= is_line_feed[:-1] & is_visible[1:] | is_letter[:-1] & is_word_end[1:]
     return is_start
 
 
@@ -145,6 +163,6 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(set(token.content).isdisjoint(f" {WORD_ENDS}") for token in added)
+        and all(set(token.content).isdisjoint(f" \n{WORD_ENDS}") for token in added)
         and not any(token.lstrip or token.rstrip or token.content.isalpha() for token in added)
     )

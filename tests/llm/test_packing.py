@@ -9,7 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -73,6 +73,7 @@ def vocabularies(spark):
 @pytest.mark.parametrize("file_name", [queries.VOCABULARY_FILE, "word_bpe_49k.json"])
 @THOROUGH
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=4))
+@example(["ends in blank lines\n\n", "a", "", "é é.\n\n\nÉ\n\n<|endoftext|>"])
 def test_ids_are_those_of_the_plain_tokenizer(vocabularies, file_name, texts):
     ids, offsets = vocabularies(file_name).encode(pa.array(texts, pa.string()))
     found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
