@@ -59,8 +59,11 @@ def join_findings(docs: DataFrame, key: Column, findings: DataFrame) -> tuple[Da
 
 
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
-    """Like ``join_findings``, but each finding becomes a column of its own."""
-    joined, found = join_findings(docs, key, findings)
+    """Like ``join_findings``, but each finding becomes a column of its own.
+
+    These ``findings`` have a row for every document, so neither side is ever broadcast.
+    """
+    joined, found = join_findings(docs, key, findings.hint("merge"))
     added = {name: F.col(found)[name] for name in findings.drop(KEY).columns}
     return joined.withColumns(added).drop(found)
 
