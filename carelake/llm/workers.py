@@ -19,12 +19,19 @@ LIBRARY_ARCHIVE = "carelake-library.zip"
 
 # Working arrays are some ten times as large as their text, so tasks take this much at a time.
 TEXT_BYTES_AT_ONCE = 4 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SHIPPING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, so that it need not be installed there."""
+    """Make this library importable on the executors, so that it need not be installed there.
+
+    Unless the session says otherwise, rows then reach it in small batches, since both the JVM and
+    the worker hold several copies of a batch outside any heap limit.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(TEXT_BYTES_AT_ONCE))
     context, package = spark.sparkContext, Path(carelake.__file__).parent
     with _SHIPPING:
         # A library that runs from an archive has been sent along with the job.
