@@ -23,8 +23,8 @@ from carelake.llm.workers import bytes_of, cut_bytes, offsets_of, ship_library,
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words of up to this many bytes: about 100 MB at most.
-MAX_REMEMBERED_WORDS = 600_000
+# A worker remembers the ids of this many words of up to this many bytes: about 80 MB at most.
+MAX_REMEMBERED_WORDS = 400_000
 MAX_REMEMBERED_BYTES = 32
 
 WORD_ENDS = ",.;:!?"
