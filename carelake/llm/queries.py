@@ -37,7 +37,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     known = [rule.kind for rule in KNOWN_SHAPES]
-    return scan_secrets(read_table(spark, folder, "documents")).select(
+    return scan_secrets(read_table(spark, folder, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in known),
         *named(

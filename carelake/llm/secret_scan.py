@@ -44,6 +44,7 @@ def scan_secrets(
     rules: Sequence[Rule] = KNOWN_SHAPES,
     min_token_length: int = 20,
     false_discovery_rate: float = 0.05,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the spans ``(kind, start, end)`` of each text, by start and then by rule.
 
@@ -52,6 +53,9 @@ def scan_secrets(
     token of at least ``min_token_length`` key characters that passes the battery of
     ``randomness``. Plain numbers and plain words, capitalized or not, are no such tokens.
 
+    A span covers its rule's group, the secret itself. With ``whole_matches`` it covers the whole
+    match, such as an assignment with its name; the least length still applies to the group.
+
     A null or empty text has no spans. Repeated rows get the same spans, and a token counts once
     in the false-discovery control however often it occurs. No secret is written to scratch storage.
     """
@@ -61,12 +65,14 @@ def scan_secrets(
     matches = _matches(docs, rules).withColumn(
         "token", F.when(is_token & ~is_plain, F.col("value"))
     )
+    covered = F.col("match_length") if whole_matches else F.length("value")
     tested = scratch_table(
         run_battery(matches)
         .where(~is_token | F.isnotnull("p_value"))
         .select(
             KEY,
             "rule",
+            (F.col("end") - covered).alias("start"),
             "end",
             "encoding",
             "p_value",
@@ -75,7 +81,7 @@ def scan_secrets(
         )
     )
 
-    span = record(start=F.col("end") - F.col("length"), rule="rule", end="end")
+    span = record("start", "rule", "end")
     findings = (
         control_false_discoveries(tested, false_discovery_rate)
         .where(~is_token | F.col("random"))
@@ -105,7 +111,7 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 
 
 def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per match: its document's key, the number of its ``rule``, its ``value`` and ``end``.
+    """One row per match: its document's key, ``rule`` number, ``value``, ``match_length``, ``end``.
 
     A match ends at the summed length of all matches up to it and of the gaps before them.
     """
@@ -118,7 +124,10 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     def steps(number: int, rule: Rule) -> Column:
         def step(match: Column, gap: Column) -> Column:
             value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-            return record(rule=F.lit(number), value=value, advance=F.length(gap) + F.length(match))
+            length = F.length(match)
+            return record(
+                rule=F.lit(number), value=value, match_length=length, advance=F.length(gap) + length
+            )
 
         matches = F.col("matches")[number]
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
@@ -132,6 +141,6 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .select(KEY, F.posexplode(all_steps))
         .select(KEY, "pos", "col.*")
         .distinct()
-        .select(KEY, "rule", "value", F.sum("advance").over(so_far).alias("end"))
+        .select(KEY, "rule", "value", "match_length", F.sum("advance").over(so_far).alias("end"))
         .where(F.length("value") >= min_lengths[F.col("rule")])
     )

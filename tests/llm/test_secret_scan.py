@@ -41,9 +41,9 @@ ORDINARY_TOKENS = (
 )
 
 
-def known_spans(text: str | None) -> list[dict]:
+def known_spans(text: str | None, whole_matches: bool = False) -> list[dict]:
     found = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(0 if whole_matches else group), order, match.end(group), kind)
         for order, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -172,7 +172,18 @@ def test_the_query_digests_the_known_spans(spark, data_dir):
     folder = data_dir / "sf0.01"
     found = {row["doc_id"]: row for row in rows_of(queries.secret_scan(spark, str(folder)))}
     for row in stored_rows(folder, "documents"):
-        spans, result = known_spans(row["text"]), found[row["doc_id"]]
+        spans, result = known_spans(row["text"], whole_matches=True), found[row["doc_id"]]
         spelled = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
         assert result["base_sha256"] == hashlib.sha256(spelled.encode()).hexdigest()
         assert result["n_assign"] + result["n_access"] + result["n_hex"] == len(spans)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = ["😀 Token = 'hunter22'", "password=short", "secret:" + "f" * 24, None]
+    table(spark, list(map(doc, range(4), texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(queries.secret_scan(spark, str(tmp_path)))
+    expected = ["assign:2:19", "", "assign:0:31,hex:7:31", ""]
+    assert [row["n_assign"] for row in found] == [1, 0, 1, 0]
+    assert [row["base_sha256"] for row in found] == [
+        hashlib.sha256(spans.encode()).hexdigest() for spans in expected
+    ]
