@@ -35,6 +35,15 @@ def drop_matching(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return rows.join(_splittable(parents, [key], [key]), key, "left_anti")
 
 
+def never_broadcast(parents: DataFrame) -> DataFrame:
+    """Mark ``parents`` that grow with the data, so that their next join shuffles them.
+
+    Spark sizes a few columns of a wide table by their share of its compressed files. That takes a
+    million ids for a few megabytes, although their hash table needs hundreds in one process.
+    """
+    return parents.hint("merge")
+
+
 def upsert(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Replace all stored rows of each key in ``updates``, insert new keys and keep the rest."""
     return updates.unionByName(drop_matching(stored, updates.select(key).distinct(), key))

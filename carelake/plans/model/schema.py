@@ -120,6 +120,9 @@ TABLES = {
     ),
 }
 
+# The tables that do not grow with the number of patients.
+DIRECTORIES = ("organizations", "providers", "payers")
+
 # The table of each entity that the records office can name in a request.
 ENTITIES = {entity: table for table, entity in LINK_FIELDS.items()}
 

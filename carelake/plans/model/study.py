@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from carelake.functions.clinical import department_group, speciality_group
 from carelake.functions.records import named
 from carelake.operators.checks import first_broken_rule
-from carelake.operators.joins import keep_matching, lookup
+from carelake.operators.joins import keep_matching, lookup, never_broadcast
 from carelake.plans.model.appointments import appointments_of
 from carelake.plans.model.cohort import Sample, cohort_encounters
-from carelake.plans.model.schema import PATIENT, TABLES, Model
+from carelake.plans.model.schema import DIRECTORIES, PATIENT, TABLES, Model
 from carelake.session import scratch_table
 from carelake.sources.extracts import EXTRACTS, LINK_FIELDS
 from carelake.sources.landing import Landing
@@ -143,15 +143,15 @@ class Study(Model):
         if table == "patients":
             return self._named(table, rows)
         if table in ("encounters", "appointments"):
-            return keep_matching(rows, self._on_record, "patient_id")
+            return keep_matching(rows, never_broadcast(self._on_record), "patient_id")
         if PATIENT in TABLES[table].links:
-            return keep_matching(rows, self._patient_ids, "patient_id")
+            return keep_matching(rows, never_broadcast(self._patient_ids), "patient_id")
         return rows
 
     def _named(self, table: str, rows: DataFrame) -> DataFrame:
         key = TABLES[table].key
         ids = self.kept_encounters.selectExpr(f"{LINK_FIELDS[table]} AS {key}").distinct()
-        return keep_matching(rows, ids, key)
+        return keep_matching(rows, ids if table in DIRECTORIES else never_broadcast(ids), key)
 
     @cached_property
     def _on_record(self) -> DataFrame:

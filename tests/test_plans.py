@@ -51,6 +51,19 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, awkward, query):
     assert not re.search("Python|Cartesian|NestedLoop|BroadcastExchange", plan)
 
 
+def broadcast_keys(spark, settings, query: str, folder: str) -> str:
+    """The keys of a query's broadcast joins when every table looks small."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    with recorded_plans() as plans:
+        plans.append(plan_of(all_queries()[query](spark, folder)))
+    return " ".join(re.findall(r"BroadcastHashJoin \[(.*?)\]", "".join(plans)))
+
+
+def test_reports_broadcast_directories_but_no_patients(spark, awkward, settings):
+    keys = broadcast_keys(spark, settings, "export_ordered_reports", awkward)
+    assert "provider_id" in keys and "patient" not in keys
+
+
 def test_visits_are_read_narrowly_and_parsed_once(spark, awkward):
     plan = plan_of(department_utilization(spark, awkward))
     assert re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+", "", plan)) == [
