@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from carelake.functions.records import named, record
 from carelake.functions.text import recode
 from carelake.operators.joins import union_all
-from carelake.plans.model.build import with_source_links
+from carelake.plans.model.build import stored_ids, with_source_links
 from carelake.plans.model.schema import TABLES
 from carelake.plans.model.study import Study
 from carelake.session import run_together
+from carelake.sources.csv_files import GZIP
 from carelake.sources.layers import Layer, Release
 
 Elements = dict[str, Column | str]
@@ -39,9 +40,16 @@ ENCOUNTER_CLASSES = {
 }
 
 
-def publish_resources(study: Study, layer: Layer) -> Release:
-    """Replace the export. Every reference in it names a resource of the same export."""
+def publish_resources(study: Study, layer: Layer, gzip: bool = False) -> Release:
+    """Replace the export. Every reference in it names a resource of the same export.
+
+    Resources spell out their element names and code systems, so ``gzip`` saves most of the space.
+    """
     study, draft = study.with_stored_encounters(), layer.draft()
+    ids = run_together(
+        layer.spark, {name: partial(stored_ids, study, name) for name in ("patients", "encounters")}
+    )
+    options = {"ignoreNullFields": "true"} | (GZIP if gzip else {})
 
     def write(resource_type: str) -> None:
         table, elements = RESOURCES[resource_type]
@@ -50,8 +58,8 @@ def publish_resources(study: Study, layer: Layer) -> Release:
         else:
             identity = {"id": F.monotonically_increasing_id().cast("string")}
         columns = named(resourceType=F.lit(resource_type), **identity, **elements())
-        resources = with_source_links(study, table).select(*columns)
-        draft.write(resource_type, resources, "json", ignoreNullFields="true")
+        resources = with_source_links(study, table, ids).select(*columns)
+        draft.write(resource_type, resources, "json", **options)
 
     run_together(layer.spark, {name: partial(write, name) for name in RESOURCES})
     return draft.publish(window=str(study.window))

@@ -9,5 +9,5 @@ from carelake.sources.layers import Layer
 
 def export_fhir_resources(spark: SparkSession, folder: str) -> DataFrame:
     """Export the model as FHIR resources, and list them as they are read back."""
-    export = fhir.publish_resources(open_study(spark, folder), Layer.scratch(spark, "fhir"))
-    return fhir.resource_index(export)
+    study, layer = open_study(spark, folder), Layer.scratch(spark, "fhir")
+    return fhir.resource_index(fhir.publish_resources(study, layer, gzip=True))

@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 from carelake.functions.numbers import total
 from carelake.functions.times import month_label
 from carelake.operators.checks import broken_rules
-from carelake.operators.joins import lookup, lookup_optional, union_all
+from carelake.operators.joins import (
+    keep_matching,
+    lookup,
+    lookup_optional,
+    never_broadcast,
+    union_all,
+)
 from carelake.operators.numbering import number_rows, with_unique_key
 from carelake.plans.model.appointments import appointments_of
 from carelake.plans.model.cohort import Sample
-from carelake.plans.model.schema import MONTH, PATIENT, TABLES, Link, Table
+from carelake.plans.model.schema import DIRECTORIES, MONTH, PATIENT, TABLES, Link, Table
 from carelake.plans.model.study import Study, open_study
 from carelake.plans.model.validation import model_violations, require_none
-from carelake.session import run_together
+from carelake.session import run_together, scratch_table
 from carelake.sources.layers import Draft, Layer, Release
 from carelake.window import STUDY_WINDOW, StudyWindow
 
@@ -118,12 +124,28 @@ def write_quarantine(study: Study, draft: Draft) -> None:
     draft.write(QUARANTINE, union_all(quarantine(study, name) for name in SCREENED_TABLES))
 
 
-def with_source_links(study: Study, name: str) -> DataFrame:
-    """A model table whose links hold the source ids of existing rows, or null, and are named so."""
+def stored_ids(study: Study, name: str) -> DataFrame:
+    """The identifiers of a table's rows, stored for several tables to link to."""
     table = TABLES[name]
-    rows = study.in_use(name, study.select(name))
+    return scratch_table(study.select(name, table.key)).withColumn(table.source_id, F.col(table.key))
+
+
+def with_source_links(
+    study: Study, name: str, ids: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """A model table whose links hold the source ids of existing rows, or null, and are named so.
+
+    ``ids`` may hold the ``stored_ids`` of patients and encounters, which saves deriving them again.
+    """
+    table, ids = TABLES[name], ids or {}
+    enrolled_by_ids = PATIENT in table.links and PATIENT.parent in ids
+    rows = study.in_use(name, study.select(name, any_patient=enrolled_by_ids))
+    if enrolled_by_ids:
+        rows = keep_matching(rows, never_broadcast(ids[PATIENT.parent]), PATIENT.column)
     for link in table.links:
-        if not link.required:
+        if not link.required and link.parent in ids:
+            rows = resolve_link(rows, link, ids[link.parent])
+        elif not link.required:
             parents = study.select(link.parent, *TABLES[link.parent].identifiers)
             # A visit puts its own parents in use, but a provider's home facility may not be.
             parents = study.in_use(link.parent, parents) if name == "providers" else parents
@@ -157,7 +179,7 @@ def resolve_link(rows: DataFrame, link: Link, parents: DataFrame) -> DataFrame:
         return rows
     keys = parents.selectExpr(f"{parent.source_id} AS {link.column}", f"{parent.key} AS _key")
     join = partial(lookup, how="inner") if link.required else lookup_optional
-    joined = join(rows, keys, link.column)
+    joined = join(rows, keys if link.parent in DIRECTORIES else never_broadcast(keys), link.column)
     return joined.selectExpr(*(f"_key AS {c}" if c == link.column else c for c in rows.columns))
 
 

@@ -20,6 +20,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Writer options for text files that are compressed, at the level that costs the least time.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 

@@ -64,6 +64,11 @@ def test_reports_broadcast_directories_but_no_patients(spark, awkward, settings)
     assert "provider_id" in keys and "patient" not in keys
 
 
+def test_resources_are_linked_without_broadcasting_patients_or_visits(spark, awkward, settings):
+    keys = broadcast_keys(spark, settings, "export_fhir_resources", awkward)
+    assert "org_id" in keys and not re.search("patient|encounter", keys)
+
+
 def test_visits_are_read_narrowly_and_parsed_once(spark, awkward):
     plan = plan_of(department_utilization(spark, awkward))
     assert re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+", "", plan)) == [
