@@ -18,7 +18,7 @@ def refresh_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Go from CSV extracts through staging, model and documents to the snapshot; count each."""
     work = scratch_folder(spark, "layers")
     extracts, layers = f"{work}/extracts", jobs.LayerFolders.under(work)
-    export_extracts(spark, folder, extracts)
+    export_extracts(spark, folder, extracts, gzip=True)
     jobs.refresh_layers(spark, extracts, layers)
     return jobs.layer_counts(spark, layers)
 
@@ -26,7 +26,7 @@ def refresh_all_layers(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_into_live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh all layers, continue the snapshot from the activity stream, and word its alerts."""
     work = scratch_folder(spark, "layers")
-    export_extracts(spark, folder, f"{work}/extracts")
+    export_extracts(spark, folder, f"{work}/extracts", gzip=True)
     feed = Landing(spark, folder).path("activity_feed")
     live.refresh_and_go_live(spark, f"{work}/extracts", feed, work).awaitTermination()
     return live.dashboard_state(spark, work)

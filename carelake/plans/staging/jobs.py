@@ -9,21 +9,26 @@ from pyspark.sql import functions as F
 
 from carelake.operators.joins import union_all
 from carelake.session import run_together
-from carelake.sources.csv_files import read_extract, write_extract, write_extract_lines
+from carelake.sources.csv_files import GZIP, read_extract, write_extract, write_extract_lines
 from carelake.sources.extracts import EXTRACTS, MODEL_EXTRACTS
 from carelake.sources.landing import Landing
 from carelake.sources.layers import Layer, Release
 
 
-def export_extracts(spark: SparkSession, landing_folder: str, extract_folder: str) -> None:
-    """Write a landing zone's extracts as a delivery of CSV files, in a folder that holds none."""
-    landing = Landing(spark, landing_folder)
+def export_extracts(
+    spark: SparkSession, landing_folder: str, extract_folder: str, gzip: bool = False
+) -> None:
+    """Write a landing zone's extracts as a delivery of CSV files, in a folder that holds none.
+
+    With ``gzip`` a file cannot be split, but each holds only what one task read.
+    """
+    landing, options = Landing(spark, landing_folder), GZIP if gzip else {}
 
     def export(name: str) -> None:
         if name in MODEL_EXTRACTS:
-            write_extract(landing.raw(name), extract_folder, name)
+            write_extract(landing.raw(name), extract_folder, name, **options)
         else:
-            write_extract_lines(landing.data_lines(name), extract_folder, name)
+            write_extract_lines(landing.data_lines(name), extract_folder, name, **options)
 
     run_together(spark, {name: partial(export, name) for name in EXTRACTS})
 

@@ -15,6 +15,9 @@ T = TypeVar("T")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
 
+# Ids make up most of a table. Zstandard halves them, while Snappy leaves them as they are.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 STARTUP_SETTINGS = {
     "spark.app.name": "carelake",
     "spark.ui.enabled": "false",
@@ -89,7 +92,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     A join then broadcasts them if they are small and shuffles if they are not.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, **PARQUET_OPTIONS)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -76,12 +76,12 @@ def read_extract(spark: SparkSession, folder: str, name: str, multiline: bool =
     return reader.csv(path).unionByName(spaces, allowMissingColumns=True)
 
 
-def write_extract(raw: DataFrame, folder: str, name: str) -> None:
+def write_extract(raw: DataFrame, folder: str, name: str, **options: str) -> None:
     """Deliver a table of text columns as CSV files, each with a header."""
-    raw.write.options(**DIALECT).csv(extract_path(folder, name), header=True)
+    raw.write.options(**DIALECT, **options).csv(extract_path(folder, name), header=True)
 
 
-def write_extract_lines(lines: DataFrame, folder: str, name: str) -> None:
+def write_extract_lines(lines: DataFrame, folder: str, name: str, **options: str) -> None:
     """Deliver the unparsed ``line_text`` of data lines as CSV files, each with a header.
 
     Every task writes one file, so a large extract never passes through a single task.
@@ -90,7 +90,7 @@ def write_extract_lines(lines: DataFrame, folder: str, name: str) -> None:
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
     header = F.when(opens_file, ",".join(EXTRACTS[name].fields))
     writer = lines.select(F.concat_ws("\n", header, "line_text")).write
-    writer.option("maxRecordsPerFile", 0).text(extract_path(folder, name))
+    writer.options(maxRecordsPerFile=0, **options).text(extract_path(folder, name))
 
 
 def parse_line(line: Column, fields: Iterable[str]) -> Column:

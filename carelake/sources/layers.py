@@ -18,14 +18,14 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from carelake.session import apply_defaults, run_together, scratch_folder
+from carelake.session import PARQUET_OPTIONS, apply_defaults, run_together, scratch_folder
 from carelake.sources.csv_files import DIALECT
 from carelake.sources.files import Folder
 
 MANIFESTS = "_releases"
 
 FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": PARQUET_OPTIONS,
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"},
     "csv": DIALECT | {"header": "true", "multiLine": "true", "lineSep": "\n"},
 }

@@ -91,6 +91,15 @@ def test_staging_from_csv_equals_staging_from_the_landing_tables(spark, awkward,
         assert rows_of(stored[name]) == rows_of(direct[name]), name
 
 
+def test_a_compressed_delivery_is_staged_whole_into_compressed_tables(spark, awkward, tmp_path):
+    jobs.export_extracts(spark, awkward, f"{tmp_path}/csv", gzip=True)
+    stored = jobs.load_staging(spark, f"{tmp_path}/csv", f"{tmp_path}/staging")
+    assert {file.suffix for file in tmp_path.glob("csv/*/part-*")} == {".gz"}
+    assert {file.suffixes[-2] for file in tmp_path.glob("staging/*/*/part-*")} == {".zstd"}
+    for name, direct in Landing(spark, awkward).staged.items():
+        assert rows_of(stored[name]) == rows_of(direct), name
+
+
 def test_a_release_replaces_all_tables_and_deletes_no_file(spark, tmp_path):
     layer = Layer(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
