@@ -73,3 +73,8 @@ def contains_any(text: Column, phrases: Iterable[str], ignore_case: bool = False
 def full_name(first: Column, last: Column) -> Column:
     """First and last name; null if either is missing."""
     return F.concat(first, F.lit(" "), last)
+
+
+def digest(text: Column | str) -> Column:
+    """The first 16 bytes of a text's SHA-256, to stand for it in a shuffle; null stays null."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

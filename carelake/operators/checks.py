@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from carelake.functions.records import named
 from carelake.operators.joins import union_all
@@ -53,6 +54,42 @@ def outside_domain(
     )
 
 
+def doubtful_keys(
+    tables: Mapping[str, DataFrame], keys: Mapping[TableColumn, Sequence[TableColumn]]
+) -> dict[TableColumn, Sequence[TableColumn]]:
+    """Those of the ``keys`` for which ``key_violations`` may find anything; the rest are sound.
+
+    Whole numbers are marked in bit masks of 64 neighbours, so runs of them shrink before the
+    shuffle. A key is sound if it has a bit for each of its rows and its links add no other.
+    Other values are marked by their hash, which can prove them unique but cannot prove a link.
+    """
+
+    def is_whole(member: TableColumn) -> bool:
+        return isinstance(tables[member.table].schema[member.column].dataType, IntegralType)
+
+    cells, doubtful = defaultdict(list), set()
+    for family, (key, links) in enumerate(keys.items()):
+        whole = all(map(is_whole, (key, *links)))
+        if links and not whole:
+            doubtful.add(family)
+            continue
+        for member, (table, column) in enumerate((key, *links)):
+            value = f"{'bigint' if whole else 'xxhash64'}(`{column}`)"
+            cells[table].append(f"struct({family} AS family, {member} AS member, {value} AS value)")
+    if cells:
+        values = union_all(
+            tables[table].selectExpr(f"inline(array({', '.join(structs)}))")
+            for table, structs in cells.items()
+        )
+        is_key, bit = F.col("member") == 0, F.expr("shiftleft(1L, int(value & 63))")
+        held = F.bit_or(F.when(is_key, bit).otherwise(0))
+        sound = (F.count_if(is_key) == F.bit_count(held)) & (F.bit_or(bit) == held)
+        blocks = values.where("value IS NOT NULL").groupBy("family", F.shiftright("value", 6))
+        unsound = blocks.agg(sound.alias("sound")).where("NOT sound").select("family").distinct()
+        doubtful.update(family for (family,) in unsound.collect())
+    return {key: keys[key] for family, key in enumerate(keys) if family in doubtful}
+
+
 def key_violations(
     tables: Mapping[str, DataFrame], keys: Mapping[TableColumn, Sequence[TableColumn]]
 ) -> DataFrame:

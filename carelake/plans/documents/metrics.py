@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.records import named
+from carelake.operators.joins import never_broadcast
 from carelake.operators.ranking import most_frequent
 from carelake.operators.summaries import as_list
 from carelake.plans.model.schema import Model, StoredModel
@@ -27,7 +28,7 @@ def metrics_document(
     """
     patients, has_document = model.select("patients", "patient_source_id"), F.lit(True)
     if pages is not None:
-        stored = pages.where(F.col("page") == 0).select("_id")
+        stored = never_broadcast(pages.where(F.col("page") == 0).select("_id"))
         patients = patients.join(stored, F.col("patient_source_id") == F.col("_id"), "left")
         has_document = F.isnotnull("_id")
     counts = named(

@@ -45,7 +45,7 @@ def publish_resources(study: Study, layer: Layer, gzip: bool = False) -> Release
 
     Resources spell out their element names and code systems, so ``gzip`` saves most of the space.
     """
-    study, draft = study.with_stored_encounters(), layer.draft()
+    study, draft = study.with_stored_cohort(), layer.draft()
     ids = run_together(
         layer.spark, {name: partial(stored_ids, study, name) for name in ("patients", "encounters")}
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numbers import total
+from carelake.functions.text import digest
 from carelake.functions.times import month_label
 from carelake.operators.checks import broken_rules
 from carelake.operators.joins import (
@@ -59,7 +60,7 @@ def publish_model(
     study: Study, layer: Layer, dense_keys: bool = False, **properties: Any
 ) -> Release:
     """Write the ten tables and the rejected rows, and publish them if the tables are sound."""
-    study, draft = study.with_stored_encounters(), layer.draft()
+    study, draft = study.with_stored_cohort(), layer.draft()
 
     def write_and_validate() -> None:
         write_tables(study, draft, TABLES, dense_keys)
@@ -81,7 +82,7 @@ def model_from_landing(
     It holds only the ``tables`` that its consumer needs, and is not validated.
     """
     study, draft = open_study(spark, landing_folder, window), Layer.scratch(spark, "model").draft()
-    write_tables(study.with_stored_encounters() if len(tables) > 1 else study, draft, tables)
+    write_tables(study.with_stored_cohort() if len(tables) > 1 else study, draft, tables)
     return draft.publish(window=str(window)).layer.folder
 
 
@@ -110,7 +111,7 @@ def laid_out(rows: DataFrame, table: Table) -> DataFrame:
     """A table's rows in the order of its files, with their ``month`` if it is stored by month."""
     if table.monthly_by:
         by_month = rows.withColumn(MONTH, month_label(F.col(table.monthly_by)))
-        return by_month.hint("rebalance", MONTH).sortWithinPartitions(MONTH, table.sorted_by)
+        return by_month.sortWithinPartitions(MONTH, table.sorted_by)
     return rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
 
 
@@ -126,8 +127,8 @@ def write_quarantine(study: Study, draft: Draft) -> None:
 
 def stored_ids(study: Study, name: str) -> DataFrame:
     """The identifiers of a table's rows, stored for several tables to link to."""
-    table = TABLES[name]
-    return scratch_table(study.select(name, table.key)).withColumn(table.source_id, F.col(table.key))
+    key, source_id = TABLES[name].identifiers
+    return scratch_table(study.select(name, key)).withColumn(source_id, F.col(key))
 
 
 def with_source_links(
@@ -174,13 +175,28 @@ def resolve_link(rows: DataFrame, link: Link, parents: DataFrame) -> DataFrame:
 
     Without a parent, a required link drops the row and an optional one becomes null.
     """
-    parent = TABLES[link.parent]
-    if link.column == parent.source_id:
-        return rows
-    keys = parents.selectExpr(f"{parent.source_id} AS {link.column}", f"{parent.key} AS _key")
-    join = partial(lookup, how="inner") if link.required else lookup_optional
-    joined = join(rows, keys if link.parent in DIRECTORIES else never_broadcast(keys), link.column)
-    return joined.selectExpr(*(f"_key AS {c}" if c == link.column else c for c in rows.columns))
+    return resolve_links(rows, {link: _keys_of(link, parents)})
+
+
+def resolve_links(rows: DataFrame, keys: Mapping[Link, DataFrame]) -> DataFrame:
+    """``resolve_link`` for several links, each with a table of ``source_id`` and ``key``.
+
+    Other columns of those tables are added to the rows. Directories come first and the other ids
+    travel as digests, so that the rows are as narrow as they can be when they are shuffled.
+    """
+    links = [link for link in keys if link.column != TABLES[link.parent].source_id]
+    shuffled = [link for link in links if link.parent not in DIRECTORIES]
+    rows = rows.withColumns({link.column: digest(link.column) for link in shuffled})
+    for link in sorted(links, key=lambda link: link in shuffled):
+        parents = keys[link].withColumnsRenamed({"source_id": link.column, "key": "_key"})
+        if link in shuffled:
+            parents = never_broadcast(parents.withColumn(link.column, digest(link.column)))
+        join = partial(lookup, how="inner") if link.required else lookup_optional
+        rows = join(rows, parents, link.column).selectExpr(
+            *(f"_key AS {c}" if c == link.column else c for c in rows.columns),
+            *(c for c in parents.columns if c not in (link.column, "_key")),
+        )
+    return rows
 
 
 def quarantine(study: Study, name: str) -> DataFrame:
@@ -225,12 +241,9 @@ def linked_rows(study: Study, name: str, written: Mapping[str, DataFrame]) -> Da
         return appointments_of(written["encounters"])
     # Resolving the link to the patient drops other people's rows, so no earlier join has to.
     rows = study.in_use(name, study.select(name, any_patient=name != "patients"))
-    for link in TABLES[name].links:
-        if link.parent in written:
-            rows = resolve_link(rows, link, written[link.parent])
-        else:
-            rows = rows.drop(link.column)
-    return rows
+    links = TABLES[name].links
+    keys = {link: _keys_of(link, written[link.parent]) for link in links if link.parent in written}
+    return resolve_links(rows.drop(*(link.column for link in links if link not in keys)), keys)
 
 
 def parents_first(tables: Collection[str]) -> Iterator[tuple[str, ...]]:
@@ -242,3 +255,8 @@ def parents_first(tables: Collection[str]) -> Iterator[tuple[str, ...]]:
     while level := order.get_ready():
         yield level
         order.done(*level)
+
+
+def _keys_of(link: Link, parents: DataFrame) -> DataFrame:
+    parent = TABLES[link.parent]
+    return parents.selectExpr(f"{parent.source_id} AS source_id", f"{parent.key} AS key")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carelake.functions.clinical import department_group, speciality_group
 from carelake.functions.records import named
 from carelake.operators.checks import first_broken_rule
+from carelake.operators.copies import stored_distinct
 from carelake.operators.joins import keep_matching, lookup, never_broadcast
 from carelake.plans.model.appointments import appointments_of
 from carelake.plans.model.cohort import Sample, cohort_encounters
@@ -47,17 +48,18 @@ class Study(Model):
         self.kept_encounters = cohort_encounters(staged["encounters"], window, sample)
         self._candidate_views: dict[str, DataFrame] = {}
         self._free_of_copies: tuple[str, ...] = ()
+        self._stored_names: dict[str, DataFrame] = {}
 
     def with_stored_encounters(self, *columns: str) -> Self:
         """The same study for work that needs the kept encounters more than once.
 
-        They are parsed, filtered and freed of copies in one pass, and stored. If staged ``columns``
+        They are parsed and filtered in one pass, and stored without copies. If staged ``columns``
         are named, all others but the id, the patient and the times are null.
         """
         kept = self.kept_encounters
         chosen = {"id", "patient", "start_time", "stop_time", *(columns or kept.columns)}
         wanted = [column for column in kept.columns if column in chosen]
-        stored = scratch_table(kept.select(*wanted).distinct())
+        stored = stored_distinct(kept.select(*wanted), "id")
         absent = {
             field.name: F.lit(None).cast(field.dataType) for field in kept.drop(*wanted).schema
         }
@@ -67,6 +69,15 @@ class Study(Model):
         study._free_of_copies = ("encounters", "appointments")
         return study
 
+    def with_stored_cohort(self) -> Self:
+        """The same study for work on many tables: patients, and who was seen, are stored too."""
+        study = self.with_stored_encounters()
+        patients = stored_distinct(self.staged["patients"], "id")
+        study.staged = ChainMap({"patients": patients}, study.staged)
+        study._free_of_copies += ("patients",)
+        study._stored_names = {"patients": scratch_table(study._names("patients"))}
+        return study
+
     def select(self, table: str, *columns: str, any_patient: bool = False) -> DataFrame:
         rows = self._accepted(table)
         wanted = columns or [column for column in rows.columns if column != "broken_rule"]
@@ -149,10 +160,16 @@ class Study(Model):
         return rows
 
     def _named(self, table: str, rows: DataFrame) -> DataFrame:
-        key = TABLES[table].key
-        ids = self.kept_encounters.selectExpr(f"{LINK_FIELDS[table]} AS {key}").distinct()
+        key, ids = TABLES[table].key, self._names(table)
         return keep_matching(rows, ids if table in DIRECTORIES else never_broadcast(ids), key)
 
+    def _names(self, table: str) -> DataFrame:
+        """Each id of a table that a kept encounter names, once."""
+        if table in self._stored_names:
+            return self._stored_names[table]
+        link = f"{LINK_FIELDS[table]} AS {TABLES[table].key}"
+        return self.kept_encounters.selectExpr(link).distinct()
+
     @cached_property
     def _on_record(self) -> DataFrame:
         return self.staged["patients"].selectExpr("id AS patient_id").distinct()

@@ -9,7 +9,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.checks import TableColumn, broken_rules, key_violations
+from carelake.operators.checks import TableColumn, broken_rules, doubtful_keys, key_violations
 from carelake.operators.joins import union_all
 from carelake.plans.model.schema import TABLES
 
@@ -52,8 +52,9 @@ def key_and_link_violations(
         if only is None or column in only
     }
     rule = F.concat_ws("_", "problem", "column_name").alias("rule_name")
-    per_rule = key_violations(tables, keys).groupBy("table_name", rule)
-    return per_rule.agg(F.sum("num_rows").alias("num_rows"))
+    doubtful = doubtful_keys(tables, keys)
+    found = key_violations(tables, doubtful) if doubtful else key_violations(tables, keys).limit(0)
+    return found.groupBy("table_name", rule).agg(F.sum("num_rows").alias("num_rows"))
 
 
 def require_none(violations: DataFrame) -> None:

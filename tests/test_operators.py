@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carelake.operators import checks, joins, nesting, ranking, sequences
 from carelake.operators.chains import follow_chains
 from carelake.operators.checks import TableColumn
+from carelake.operators.copies import stored_distinct
 from carelake.operators.numbering import number_rows
 from tests.comparison import rows_of, tuples_of
 
@@ -126,6 +127,27 @@ def test_chains_end_where_a_walk_ends(spark, seed):
     assert tuples_of(result) == [walk(source) for source in sorted(pointers)]
 
 
+@pytest.mark.parametrize("max_repeated", [0, 10])
+def test_stored_rows_lose_their_copies_and_nothing_else(spark, max_repeated):
+    distinct = [("a", 1), ("a", 2), ("b", None), ("c", 3), (None, 4)]
+    rows = spark.createDataFrame(distinct + distinct[::2], "id string, value int")
+    assert tuples_of(stored_distinct(rows, "id", max_repeated)) == distinct
+
+
+def test_only_keys_that_are_proved_sound_are_cleared(spark):
+    rows = [(-1, 5, "a", "a", 63, 62), (63, 5, "b", "a", None, 63), (2**40, 6, "c", "b", -1, 63)]
+    schema = "id bigint, twice int, name string, alias string, link bigint, stray bigint"
+    tables = dict.fromkeys(("t", "u"), spark.createDataFrame(rows, schema))
+    sound = {TableColumn("t", "id"): [TableColumn("t", "link")], TableColumn("t", "name"): []}
+    doubtful = {
+        TableColumn("t", "twice"): [],
+        TableColumn("t", "alias"): [],
+        TableColumn("u", "id"): [TableColumn("t", "link"), TableColumn("t", "stray")],
+        TableColumn("u", "name"): [TableColumn("t", "alias")],
+    }
+    assert checks.doubtful_keys(tables, sound | doubtful) == doubtful
+
+
 def test_key_violations(spark):
     rng = random.Random(4)
     ids = [rng.choice([None, *range(20)]) for _ in range(25)]
