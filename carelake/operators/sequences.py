@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.numbers import or_zero, whole_quotient
 from carelake.functions.records import named, record
-from carelake.operators.joins import drop_matching, keep_matching, lookup
+from carelake.operators.joins import drop_matching, keep_matching, lookup, union_all
 from carelake.operators.numbering import number_rows, with_unique_key
 from carelake.session import scratch_table
 
@@ -73,17 +73,24 @@ def position_in_group(rows: DataFrame, key: str, order: Sequence[Column | str])
     )
 
 
-def number_repeats(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """Add ``position``, which counts the rows of each non-null key from 0.
+def pair_off(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A full join in which the n-th row of a non-null key meets only the other side's n-th.
 
-    Most keys use a window. Only those with too many rows for one are numbered across tasks.
+    Both sides share one shuffle. Only keys with too many rows for a window are numbered across
+    tasks.
     """
-    large = large_groups(rows, key, MAX_ROWS_PER_WINDOW)
-    position = F.row_number().over(Window.partitionBy(key).orderBy(order)).cast("bigint") - 1
-    small = large.drop(rows).withColumn("position", position)
-    if not large:
-        return small
-    return small.unionByName(position_in_group(large.keep(rows), key, [order]).drop("group_size"))
+    values = [column for column in (*left.columns, *right.columns) if column != key]
+    sides = (side.withColumn("_side", F.lit(n)) for n, side in enumerate((left, right)))
+    rows = union_all(sides).withColumn("_hash", F.hash(key))
+    large = large_groups(rows, "_hash", MAX_ROWS_PER_WINDOW)
+
+    position = F.row_number().over(Window.partitionBy(key, "_side").orderBy(*values))
+    parts = [large.drop(rows).drop("_hash").repartition(key).withColumn("position", position)]
+    if large:
+        grouped = large.keep(rows).withColumn("_group", F.struct(key, "_side"))
+        parts.append(position_in_group(grouped, "_group", values))
+    merged = [F.max(column).alias(column) for column in values]
+    return union_all(part.groupBy(key, "position").agg(*merged).drop("position") for part in parts)
 
 
 def with_previous(

@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.records import named
-from carelake.operators.joins import lookup, lookup_optional, union_all
-from carelake.operators.sequences import number_repeats
+from carelake.functions.records import named, record
+from carelake.functions.text import digest
+from carelake.operators.joins import lookup, never_broadcast, union_all
+from carelake.operators.sequences import pair_off
 from carelake.plans.model import build
-from carelake.plans.model.schema import MONTH, TABLES
+from carelake.plans.model.schema import MONTH, TABLES, Link
 from carelake.plans.model.study import Study
 from carelake.plans.model.validation import model_violations, require_none
 from carelake.session import run_together, scratch_table
@@ -19,6 +20,9 @@ from carelake.window import StudyWindow
 
 CHANGE_LOG = "change_log"
 
+# By default JSON cuts times to milliseconds, which could hide a change.
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -37,7 +41,7 @@ def move_model(layer: Layer, study: Study) -> Release:
     A surviving row keeps its key, and a new one gets a key above all earlier ones of its table,
     so the layers downstream can apply the log. Moving to the same study again changes no row.
     """
-    study, draft = study.with_stored_encounters(), layer.revise()
+    study, draft = study.with_stored_cohort(), layer.revise()
     earlier, properties = draft.base, build.lasting_properties(draft.base)
     last_keys, moves = dict(properties.get("last_keys", {})), {}
 
@@ -45,9 +49,12 @@ def move_model(layer: Layer, study: Study) -> Release:
         table = TABLES[name]
         (last_key,) = earlier[name].agg(F.max(table.key)).first()
         last_keys[name] = max(last_key or 0, last_keys.get(name, 0))
-        key = F.coalesce("old_key", F.monotonically_increasing_id() + last_keys[name] + 1)
-        paired = _paired(study, name, earlier, draft)
-        moved = scratch_table(paired.withColumn("new_key", F.when(F.isnotnull("row"), key)))
+        stored = earlier[name].drop(MONTH)
+        if len(table.identifiers) > 1:
+            paired = _paired_by_id(name, stored, build.linked_rows(study, name, draft))
+        else:
+            paired = _paired_by_content(name, stored, study, moves)
+        moved = _stored_moves(name, paired, last_keys[name])
         rows = moved.where(F.isnotnull("new_key")).select(
             F.col("new_key").alias(table.key), "row.*"
         )
@@ -59,7 +66,7 @@ def move_model(layer: Layer, study: Study) -> Release:
     run_together(
         layer.spark,
         {
-            "log": lambda: draft.write(CHANGE_LOG, union_all(_log(name, moves) for name in TABLES)),
+            "log": lambda: draft.write(CHANGE_LOG, _log(moves)),
             "quarantine": partial(build.write_quarantine, study, draft),
             "validate": lambda: require_none(model_violations(draft)),
         },
@@ -67,59 +74,87 @@ def move_model(layer: Layer, study: Study) -> Release:
     return draft.publish(**properties | {"window": str(study.window), "last_keys": last_keys})
 
 
-def _paired(study: Study, name: str, earlier: Tables, later: Tables) -> DataFrame:
-    """Each row of either model: its ``old_key``, later ``row``, ``change`` and ``owner``."""
-    table, stored = TABLES[name], earlier[name].drop(MONTH)
+def _paired_by_id(name: str, stored: DataFrame, later: DataFrame) -> DataFrame:
+    """Each row of either model: its ``old_key``, later ``row``, ``differs`` and ``old_owner``."""
+    key, owner = TABLES[name].key, _owner_column(name)
+    values = stored.drop(key, owner).columns
+    content = digest(F.to_json(F.struct(*values), EXACT_TIMES))
+    before = stored.select(owner, *named(old_key=key, old_content=content))
+    after = later.select(owner, *values, F.lit(True).alias("present"))
+    return after.join(before, owner, "full").select(
+        "old_key",
+        *named(
+            row=F.when(F.col("present"), F.struct(*stored.drop(key).columns)),
+            differs=content != F.col("old_content"),
+            old_owner=owner,
+        ),
+    )
+
+
+def _paired_by_content(name: str, stored: DataFrame, study: Study, moves: Tables) -> DataFrame:
+    """The same for rows without an id, which are known by what they were. Equal ones pair off."""
+    table = TABLES[name]
     columns = stored.drop(table.key).columns
-    before = stored.select(*named(old_key=table.key, old_row=F.struct(*columns)))
-    if len(table.identifiers) > 1:
-        owner = table.identifiers[1]
-        after = build.linked_rows(study, name, later).select(F.struct(*columns).alias("row"))
-        paired = before.join(after, F.col(f"old_row.{owner}") == F.col(f"row.{owner}"), "full")
-    else:
-        # Rows without an id are recognized by what they were, and equal ones are paired off.
-        owner, after = "patient_id", _as_now_and_before(study, name, columns, earlier, later)
-        paired = _numbered(before, "old_row", "old_key").join(
-            _numbered(after, "was", "row"), ["digest", "position"], "full"
+    links = {link.column: link for link in table.links if link.column == TABLES[link.parent].key}
+
+    def both_keys(link: Link) -> DataFrame:
+        parents = moves[link.parent]
+        return (parents.where(F.isnotnull("new_key")) if link.required else parents).selectExpr(
+            "owner AS source_id", "new_key AS key", f"old_key AS earlier_{link.column}"
         )
+
+    rows = study.select(name, any_patient=True)
+    linked = build.resolve_links(rows, {link: both_keys(link) for link in links.values()})
+    was = record(**{c: f"earlier_{c}" if c in links else c for c in columns})
+    after = scratch_table(linked.select(*named(was=was, links=F.struct(*links))))
+    before = stored.select(*named(was=F.struct(*columns), old_key=table.key))
+    row = record(**{c: f"links.{c}" if c in links else f"was.{c}" for c in columns})
+    return pair_off(before, after, "was").select(
+        "old_key",
+        *named(
+            row=F.when(F.isnotnull("links"), row),
+            differs=row != F.col("was"),
+            old_owner=f"was.{_owner_column(name)}",
+        ),
+    )
+
+
+def _stored_moves(name: str, paired: DataFrame, last_key: int) -> DataFrame:
+    """The paired rows with their ``new_key``, ``change`` and ``owner``."""
+    deleted = F.isnull("row")
+    key = F.coalesce("old_key", F.monotonically_increasing_id() + last_key + 1)
     change = (
-        F.when(F.isnull("row"), "deleted")
+        F.when(deleted, "deleted")
         .when(F.isnull("old_key"), "inserted")
-        .when(F.col("row") != F.col("old_row"), "updated")
+        .when(F.col("differs"), "updated")
         .otherwise("unchanged")
     )
-    logged = named(change=change, owner=F.coalesce(f"row.{owner}", f"old_row.{owner}"))
-    return paired.select("old_key", "row", *logged)
+    logged = named(
+        new_key=F.when(~deleted, key), change=change, owner=F.when(deleted, F.col("old_owner"))
+    )
+    moved = scratch_table(paired.select("old_key", "row", *logged))
+    return moved.withColumn("owner", F.coalesce(f"row.{_owner_column(name)}", "owner"))
 
 
-def _as_now_and_before(
-    study: Study, name: str, columns: list[str], earlier: Tables, later: Tables
-) -> DataFrame:
-    """Each ``row`` of the later model, and what it ``was`` with the links of the earlier one."""
-    rows = study.select(name, any_patient=True)
-    was = {column: column for column in columns}
-    for link in TABLES[name].links:
-        parent = TABLES[link.parent]
-        if link.column == parent.key:
-            was[link.column] = f"earlier_{link.column}"
-            keys = earlier[link.parent].select(parent.source_id, parent.key)
-            rows = lookup_optional(rows, keys.toDF(link.column, was[link.column]), link.column)
-            rows = build.resolve_link(rows, link, later[link.parent])
-    return scratch_table(rows.select(*named(row=F.struct(*columns), was=F.struct(*named(**was)))))
-
-
-def _numbered(rows: DataFrame, content: str, order: str) -> DataFrame:
-    digest = F.sha2(F.to_json(content), 256)
-    return number_repeats(rows.withColumn("digest", digest), "digest", order)
-
-
-def _log(name: str, moves: Tables) -> DataFrame:
-    """A row is logged under its own source id, or else under its visit's or its patient's."""
-    rows, source_id = moves[name], "owner"
-    if not TABLES[name].source_id:
-        parents = moves["encounters" if name == "appointments" else "patients"]
-        names = parents.select(*named(owner=F.coalesce("old_key", "new_key"), source_id="owner"))
-        rows, source_id = lookup(rows, names, "owner"), "source_id"
-    return rows.select(
-        *named(table_name=F.lit(name), source_id=source_id), "change", "old_key", "new_key"
-    )
+def _owner_column(name: str) -> str:
+    """A row's own source id, or else its link to its visit or to its patient."""
+    return (*TABLES[name].identifiers[1:], "patient_id")[0]
+
+
+def _log(moves: Tables) -> DataFrame:
+    """Every row under the source id of its owner. An owner's rows lie together and so compress."""
+    own_key, logged = F.coalesce("old_key", "new_key"), ("change", "old_key", "new_key")
+
+    def entries(name: str, **identity: Column | str) -> DataFrame:
+        return moves[name].select(*named(table_name=F.lit(name), **identity), *logged)
+
+    def family(parent: str) -> DataFrame:
+        children = [name for name in TABLES if _owner_column(name) == TABLES[parent].key]
+        if not children:
+            return entries(parent, source_id="owner")
+        owned = [entries(parent, owner=own_key), *(entries(c, owner="owner") for c in children)]
+        names = moves[parent].select(*named(owner=own_key, source_id="owner"))
+        return lookup(union_all(owned), never_broadcast(names), "owner")
+
+    families = (family(name) for name, table in TABLES.items() if table.source_id)
+    return union_all(rows.select("table_name", "source_id", *logged) for rows in families)

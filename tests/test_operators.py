@@ -148,6 +148,22 @@ def test_only_keys_that_are_proved_sound_are_cleared(spark):
     assert checks.doubtful_keys(tables, sound | doubtful) == doubtful
 
 
+@pytest.mark.parametrize("window_rows", [3, 1000])
+def test_equal_rows_are_paired_off_one_to_one(spark, monkeypatch, window_rows):
+    monkeypatch.setattr(sequences, "MAX_ROWS_PER_WINDOW", window_rows)
+    old = [("hot", None)] * 9 + [(None, "hot"), ("gone", "x"), ("kept", "x")]
+    new = [("hot", None)] * 7 + [(None, "hot")] * 2 + [("kept", "x"), (None, None)]
+    left, right = (
+        spark.createDataFrame([*enumerate(keys)], f"{name} int, key struct<a: string, b: string>")
+        for name, keys in (("old", old), ("new", new))
+    )
+    pairs = sequences.pair_off(left, right, "key").collect()
+    assert Counter(tuple(pair.key) for pair in pairs) == Counter(old) | Counter(new)
+    for name, keys in (("old", old), ("new", new)):
+        placed = [(pair[name], tuple(pair.key)) for pair in pairs if pair[name] is not None]
+        assert sorted(placed) == [*enumerate(keys)]
+
+
 def test_key_violations(spark):
     rng = random.Random(4)
     ids = [rng.choice([None, *range(20)]) for _ in range(25)]

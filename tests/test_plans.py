@@ -69,6 +69,14 @@ def test_resources_are_linked_without_broadcasting_patients_or_visits(spark, awk
     assert "org_id" in keys and not re.search("patient|encounter", keys)
 
 
+def test_a_roll_links_each_record_to_the_visits_of_both_models_at_once(spark, awkward):
+    with recorded_plans() as plans:
+        all_queries()["roll_model_forward"](spark, awkward)
+    linking = [plan for plan in plans if "raw_conditions" in plan]
+    # One join builds the earlier model, and one moves it.
+    assert sum(plan.count("Join [encounter_id") for plan in linking) == 2
+
+
 def test_visits_are_read_narrowly_and_parsed_once(spark, awkward):
     plan = plan_of(department_utilization(spark, awkward))
     assert re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+", "", plan)) == [
